@@ -12,8 +12,12 @@ from idlewatt.feeds import FEEDS, MEASURES, RECORD_FIELDS, Feed
 
 
 def stored(table: str) -> str:
-    """A typed table with NaN as null."""
-    known = ", ".join(f"CASE WHEN NOT isnan({m}) THEN {m} END AS {m}" for m in MEASURES)
+    """A typed table with NaN as null.
+
+    NaN is found by its spelling: DuckDB folds ``isnan`` away on the strength of Parquet
+    statistics, which do not cover NaN.
+    """
+    known = ", ".join(f"CASE WHEN {m}::VARCHAR NOT LIKE '%nan' THEN {m} END AS {m}" for m in MEASURES)
     return f"(SELECT * REPLACE ({known}) FROM {table})"
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from idlewatt.functions import ColumnOrName, column
 
+DAYS_PER_YEAR = 365.25
+
 
 def day_literal(day: dt.date) -> Column:
     """A constant date. It travels as text, which no time zone or calendar can shift."""
@@ -35,6 +37,11 @@ def month_index(day: ColumnOrName) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
+def month_of_index(index: ColumnOrName) -> Column:
+    """The first day of the month with this :func:`month_index`."""
+    return F.make_date((column(index) / 12).cast("int"), column(index) % 12 + 1, F.lit(1))
+
+
 def span_label(year: ColumnOrName, month: ColumnOrName) -> Column:
     """Name a level of a year and month rollup: ``YYYY-MM``, ``YYYY`` or ``all``."""
     return F.coalesce(month_label(month), F.lpad(column(year).cast("string"), 4, "0"), F.lit("all"))

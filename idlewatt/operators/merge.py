@@ -95,7 +95,8 @@ def replace_keys(
     if not table.exists:
         table.replace(rows)
         return
-    with cached(rows) as rows:
+    # Spark cannot cache the sorted batch of a stateful stream as it is, only a projection of it.
+    with cached(rows.select(*table.schema.names)) as rows:
         replaced = (rows if keys is None else keys).select(*key)
         if months := table.count_by_month(replaced):
             table.rewrite(

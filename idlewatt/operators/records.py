@@ -57,15 +57,17 @@ def typed_rows(
     An unreadable measure or unit number becomes null. A record whose period is not a real date
     is left out; with ``allow_undated`` an empty period is no fault and gives a null one.
     """
-    usable = records.where(is_complete(records, feed.name) & _has_period(allow_undated))
+    complete = all_present(feed.required)
+    usable = _with_all_fields(records, feed).where(complete & _has_period(allow_undated))
     columns = (PARSERS[name](name).alias(name) if name in PARSERS else name for name in feed.columns)
     return usable.select(*columns, *keep)
 
 
 def quarantined(records: DataFrame, feed: Feed, *, allow_undated: bool = False) -> DataFrame:
     """Exactly the records that :func:`typed_rows` leaves out, each with its ``reason``."""
-    complete = is_complete(records, feed.name)
-    return records.where(~(complete & _has_period(allow_undated))).withColumns(
+    complete = all_present(feed.required)
+    unusable = _with_all_fields(records, feed).where(~(complete & _has_period(allow_undated)))
+    return unusable.withColumns(
         {
             "reason": F.when(complete, MALFORMED_DATE).otherwise(MISSING_FIELDS),
             MISSING_FIELDS: missing_fields(records, feed.name),
@@ -94,6 +96,11 @@ def typed_across_feeds(rows_of: Callable[[Feed], DataFrame]) -> DataFrame:
     return across_feeds(rows_of).select("feed", *COLUMN_TYPES)
 
 
+def _with_all_fields(records: DataFrame, feed: Feed) -> DataFrame:
+    absent = [name for name in feed.required if name not in records.columns]
+    return records.withColumns(dict.fromkeys(absent, F.lit(None).cast("string"))) if absent else records
+
+
 def _has_period(allow_undated: bool) -> Column:
     dated = parse_day("period").isNotNull()
     return dated | (F.col("period") == "") if allow_undated else dated

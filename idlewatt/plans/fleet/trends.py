@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from idlewatt.feeds import PLANT
-from idlewatt.functions.dates import month_index, month_label, month_start, span_label
+from idlewatt.functions.dates import (
+    DAYS_PER_YEAR,
+    month_index,
+    month_label,
+    month_start,
+    span_label,
+)
 from idlewatt.functions.numeric import clamp, exact_mean, exact_total, megawatt_hours, round_scaled
 from idlewatt.operators.daily import in_date_order, known_days, per_day
 from idlewatt.parameters import Day
 from idlewatt.sources.warehouse import Warehouse
 
-DAYS_PER_YEAR = 365.25
 MIN_TREND_DAYS = 730
 
 

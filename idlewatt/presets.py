@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from idlewatt.feeds import FEEDS_BY_NAME, PLANTS, UNITS
 from idlewatt.jobs import intake, loads, maintenance
+from idlewatt.models import forecasts, recovery, risk
 from idlewatt.plans import browse
 from idlewatt.plans.dashboard import national
 
@@ -19,6 +20,7 @@ WINTER = {"start": "2024-12-01", "end": "2025-02-28"}
 LOAD_WINDOW = {"start": "2026-03-15", "end": "2026-03-20"}
 RELOAD_WINDOW = {"start": "2026-02-01", "end": "2026-02-14"}
 AUTUMN_DAY = "2025-10-16"
+BACKTEST_CUTOFF = "2025-07-01"
 
 
 def watched_plant_page(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +78,23 @@ def extract_load_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_plant_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse reloading two weeks of the plant table."""
     return maintenance.backfill_date_range(spark, data_dir, **RELOAD_WINDOW)
+
+
+def national_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily national forecast next to what happened from the backtest cutoff on."""
+    return forecasts.national_forecast(spark, data_dir, cutoff=BACKTEST_CUTOFF)
+
+
+def plant_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly plant forecasts next to what happened from the backtest cutoff on."""
+    return forecasts.plant_monthly_forecast(spark, data_dir, cutoff=BACKTEST_CUTOFF)
+
+
+def risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units' risk of a stop next to what happened from the backtest cutoff on."""
+    return risk.unit_outage_risk(spark, data_dir, cutoff=BACKTEST_CUTOFF)
+
+
+def recovery_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted rest of each outage next to what happened from the backtest cutoff on."""
+    return recovery.return_to_service(spark, data_dir, cutoff=BACKTEST_CUTOFF)

@@ -31,11 +31,12 @@ def is_ok() -> Column:
 def is_well_formed(body: ColumnOrName) -> Column:
     """The whole text is one JSON value.
 
-    Spark's parsers stop after the first value and overlook what follows it. So the body is put
-    inside an object, and the member after it is reached only if all of the body parses.
+    Spark's parsers stop after the first value and overlook what follows it. Only a single value
+    can stand both as a member and as an array's content, so the body is framed in both ways, and
+    the parser gets to the end of the frame only if it is one.
     """
-    framed = F.concat(F.lit('{"body":'), body, F.lit(',"reached":true}'))
-    return F.from_json(framed, "reached boolean", STRICT_JSON)["reached"].isNotNull()
+    framed = F.concat(F.lit('{"a":'), body, F.lit(',"b":['), body, F.lit('],"end_of_frame":true}'))
+    return F.from_json(framed, "end_of_frame boolean", STRICT_JSON)["end_of_frame"].isNotNull()
 
 
 def describe_responses(responses: DataFrame) -> DataFrame:
