@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from idlewatt.feeds import FEEDS, RECORD_FIELDS, RESPONSES_TABLE, Feed
 from idlewatt.jobs.loads import watch_typed_tables
-from idlewatt.operators.merge import append_new, replace_keys
+from idlewatt.operators.merge import append_new
 from idlewatt.operators.records import across_feeds, of_feed, quarantined, typed_rows
 from idlewatt.session import cached, concurrently
 from idlewatt.sources.pages import describe_responses, is_ok, is_well_formed, offered_records
 from idlewatt.sources.warehouse import Warehouse
-from idlewatt.streaming.runner import follow, run
+from idlewatt.streaming.runner import follow, run, upsert_into
 
 MALFORMED_PAGES = "malformed_pages"
 STREAM_QUARANTINE = "stream_quarantine"
@@ -63,7 +63,7 @@ def stream_feed_health(
     key = ("feed", "hour_start")
     table = store.output(FEED_HEALTH, day="hour_start", order=key)
     metrics = hourly_health(follow(store, RESPONSES_TABLE))
-    run(metrics, lambda hours: replace_keys(table, hours, key), store, FEED_HEALTH, every)
+    run(metrics, upsert_into(table, key), store, FEED_HEALTH, every)
     return table.read()
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from idlewatt.sources.table import MONTH_FOLDERS
+from idlewatt.operators.merge import replace_keys
+from idlewatt.sources.table import MONTH_FOLDERS, Table
 from idlewatt.sources.warehouse import CATALOG, Warehouse
 
 # A backlog is worked off in batches of this many files.
@@ -20,6 +21,12 @@ def follow(store: Warehouse, name: str) -> DataFrame:
     return reader.option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(files)
 
 
+def upsert_into(table: Table, key: Sequence[str]) -> Callable[[DataFrame], None]:
+    """A sink for a streaming aggregate: each updated row replaces the stored row of its key."""
+    # Spark fails to cache a batch that still carries the sort order of its stateful operator.
+    return lambda updated: replace_keys(table, updated.repartition(*key), key)
+
+
 def run(
     stream: DataFrame,
     apply: Callable[[DataFrame], None],

@@ -12,7 +12,7 @@ from idlewatt.operators.merge import REVISION_ORDER, latest, replace_keys
 from idlewatt.operators.records import keyed_readings
 from idlewatt.sources.warehouse import Warehouse
 from idlewatt.streaming.ledger import Ledger
-from idlewatt.streaming.runner import follow, run
+from idlewatt.streaming.runner import follow, run, upsert_into
 
 UNIT_STATUS = "unit_status"
 DAILY_TOTALS = "daily_totals"
@@ -30,7 +30,7 @@ def stream_unit_status(
     store = Warehouse.for_job(spark, data_dir, out_dir)
     table = store.output(UNIT_STATUS, order=UNIT)
     status = newest_readings(_unit_readings(store))
-    run(status, lambda updated: replace_keys(table, updated, UNIT), store, UNIT_STATUS, every)
+    run(status, upsert_into(table, UNIT), store, UNIT_STATUS, every)
     return table.read()
 
 
