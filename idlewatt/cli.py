@@ -26,7 +26,8 @@ def build_parser() -> argparse.ArgumentParser:
     for name in idlewatt.__all__:
         query = getattr(idlewatt, name)
         text = inspect.getdoc(query).replace("``", "")
-        _add_arguments(commands.add_parser(name, help=text.splitlines()[0], description=text), query)
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        _add_arguments(command, query)
     return parser
 
 

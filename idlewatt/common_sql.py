@@ -17,7 +17,7 @@ def stored(table: str) -> str:
     NaN is found by its spelling: DuckDB folds ``isnan`` away on the strength of Parquet
     statistics, which do not cover NaN.
     """
-    known = ", ".join(f"CASE WHEN {m}::VARCHAR NOT LIKE '%nan' THEN {m} END AS {m}" for m in MEASURES)
+    known = ", ".join(f"if({m}::VARCHAR LIKE '%nan', NULL, {m}) AS {m}" for m in MEASURES)
     return f"(SELECT * REPLACE ({known}) FROM {table})"
 
 
@@ -126,8 +126,8 @@ def runs(days: str, *key: str) -> str:
 
 def streaks(rows: str, key: str) -> str:
     """The longest run of offline rows per key."""
-    order = "ORDER BY period NULLS LAST, outage NULLS LAST"
-    breaks = f"count(*) FILTER (WHERE outage IS NULL OR outage <= 0) OVER (PARTITION BY {key} {order})"
+    order = f"PARTITION BY {key} ORDER BY period NULLS LAST, outage NULLS LAST"
+    breaks = f"count(*) FILTER (WHERE outage IS NULL OR outage <= 0) OVER ({order})"
     return f"""(
         SELECT {key}, max(length) AS streak_days FROM (
             SELECT {key}, count(*) AS length

@@ -11,11 +11,6 @@ EXACT = "decimal(38,12)"
 HOURS_PER_DAY = 24
 
 
-def nan_as_null(value: ColumnOrName) -> Column:
-    """Null for NaN, which Spark would otherwise treat as greater than every number."""
-    return F.nanvl(value, F.lit(None))
-
-
 def round_scaled(value: ColumnOrName, decimals: int) -> Column:
     """Scale a double, round half to even and scale back, which is how NumPy and pandas round.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -168,13 +168,22 @@ def paged_export(
     paged.write.parquet(folder)
     log.info("exported the pages of %s to %s", feed.table, folder)
 
-    key = F.struct(*feed.key)
-    pages = spark.read.schema(paged.schema).parquet(folder).groupBy("page")
-    index = pages.agg(
-        F.count("*").alias("records"),
-        F.min_by(key, "row_no").alias("first"),
-        F.max_by(key, "row_no").alias("last"),
-        F.count_if(is_offline()).alias("offline_rows"),
+    return page_index(spark.read.schema(paged.schema).parquet(folder), feed.key, page_size)
+
+
+def page_index(paged: DataFrame, key: Sequence[str], page_size: int) -> DataFrame:
+    """Describe each page. Keys are compared only for the two rows at the ends of a page."""
+    counts = paged.groupBy("page").agg(
+        F.count("*").alias("records"), F.count_if(is_offline()).alias("offline_rows")
+    )
+    at_an_end = (F.col("row_no") % page_size <= 1) | (F.col("row_no") == paged.count())
+    ends = (
+        paged.where(at_an_end)
+        .groupBy("page")
+        .agg(
+            F.min_by(F.struct(*key), "row_no").alias("first"),
+            F.max_by(F.struct(*key), "row_no").alias("last"),
+        )
     )
-    ends = (F.col(end)[name].alias(f"{end}_{name}") for end in ("first", "last") for name in feed.key)
-    return index.select("page", "records", *ends, "offline_rows")
+    keys = (F.col(end)[name].alias(f"{end}_{name}") for end in ("first", "last") for name in key)
+    return counts.join(ends, "page").select("page", "records", *keys, "offline_rows")

@@ -16,12 +16,15 @@ WHERE plant.outage > 0 QUALIFY place <= 10
 """
 
 _PAGE_ENDS = ", ".join(
-    f"{end}({name} ORDER BY row_no) AS {end}_{name}" for end in ("first", "last") for name in UNITS.key
+    f"{end}({name} ORDER BY row_no) AS {end}_{name}"
+    for end in ("first", "last")
+    for name in UNITS.key
 )
 
 PAGE_INDEX = f"""
 SELECT (row_no - 1) // 1000 + 1 AS page, count(*) AS records, {_PAGE_ENDS},
     {count_if("outage > 0")} AS offline_rows
-FROM (SELECT *, row_number() OVER (ORDER BY {", ".join(UNITS.row_order)}) AS row_no FROM {UNIT_ROWS})
+FROM (SELECT *, row_number() OVER (ORDER BY {", ".join(UNITS.row_order)}) AS row_no
+      FROM {UNIT_ROWS})
 GROUP BY 1
 """

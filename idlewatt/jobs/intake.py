@@ -55,8 +55,9 @@ def fetch_feed(
 
 def land_pull(store: Warehouse, responses: DataFrame) -> DataFrame:
     """Store every response of a pull, failed attempts included, then fail unless it is whole."""
-    landed = store.table(RESPONSES_TABLE).append(responses)
-    outcome = pull_outcomes(page_answers(describe_responses(landed)))
+    before, table = store.table(RESPONSES_TABLE), store.table(RESPONSES_TABLE)
+    table.append(responses)
+    outcome = pull_outcomes(page_answers(describe_responses(table.read_since(before))))
     if failed := outcome.where(F.col("failure").isNotNull()).first():
         raise FeedError(f"pull {failed.pull_id} of feed {failed.feed} failed: {failed.failure}")
     return outcome
@@ -81,13 +82,15 @@ def paged_source(
     responses = store.responses().where(F.col("feed") == feed_of(feed).name)
     answers = materialize(page_answers(describe_responses(responses)))
     failures = pull_outcomes(answers).where(F.col("failure").isNotNull())
-    failed = store.output(FAILED_PULLS).replace(failures)
+    failed = store.save(FAILED_PULLS, failures)
     if count := failed.count():
         log.warning("%d pulls failed; see %s/%s", count, store.out_dir, FAILED_PULLS)
     return whole_pull_records(responses, answers, failed, start, end)
 
 
-def validate_records(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def validate_records(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
     """Write each feed's complete raw records to ``accepted_FEED``, unchanged.
 
     Returns how many records were kept and dropped per feed and fetch day.
@@ -121,4 +124,4 @@ def validation_report(
     store = Warehouse.for_job(spark, data_dir, out_dir)
     records = across_feeds(lambda feed: rejected(store.read(feed.raw_table), feed.name))
     report = records.select("feed", *RECORD_FIELDS, "fetched_at", MISSING_FIELDS)
-    return store.output(REJECTED_RECORDS).replace(report)
+    return store.save(REJECTED_RECORDS, report)

@@ -8,12 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from idlewatt.feeds import FEEDS, RECORD_FIELDS, RESPONSES_TABLE, Feed
 from idlewatt.functions.parsing import parse_day
@@ -69,8 +67,7 @@ def incremental_extract(
         wanted = between_days(records, table.last_day() or first_day, end, parse_day("period"))
         extract_feed(table, wanted, feed)
 
-    with page_intake(store, store.read(RESPONSES_TABLE, fetched_since)) as records:
-        _for_each_feed(records, load)
+    load_pages(store, store.read(RESPONSES_TABLE, fetched_since), load)
     appended = across_feeds(lambda feed: store.table(feed.raw_table).read_since(before[feed]))
     return appended.select("feed", *RECORD_FIELDS)
 
@@ -88,12 +85,14 @@ def build_model(
     raw = {feed: store.read(feed.raw_table) for feed in FEEDS}
 
     unusable = across_feeds(lambda feed: quarantined(raw[feed], feed, allow_undated=True))
-    counts = _quarantine(store.output(MODEL_QUARANTINE), unusable)
+    counts = _quarantine(store, MODEL_QUARANTINE, unusable)
     if strict and (feeds := [feed for feed, reason in counts if reason == MALFORMED_DATE]):
         raise MalformedDateError(f"malformed dates in {', '.join(feeds)}; see {MODEL_QUARANTINE}")
 
     def rebuild(feed: Feed) -> DataFrame:
-        return store.table(feed.table).replace(typed_rows(raw[feed], feed, allow_undated=True))
+        table = store.table(feed.table)
+        table.replace(typed_rows(raw[feed], feed, allow_undated=True))
+        return table.read()
 
     written = dict(zip(FEEDS, concurrently(spark, (partial(rebuild, feed) for feed in FEEDS))))
     return typed_across_feeds(written.get)
@@ -108,8 +107,7 @@ def full_load(spark: SparkSession, data_dir: str, *, out_dir: str | None = None)
         extract_feed(table, records, feed)
         table.ensure_exists()
 
-    with page_intake(store, Warehouse(spark, data_dir).responses(), allow_undated=True) as records:
-        _for_each_feed(records, load)
+    load_pages(store, Warehouse(spark, data_dir).responses(), load, allow_undated=True)
     return build_model(spark, store.data_dir, out_dir=store.data_dir)
 
 
@@ -131,8 +129,7 @@ def incremental_refresh(
     def load(records: DataFrame, feed: Feed) -> None:
         refresh_table(store.table(feed.table), records, feed, include_last_day)
 
-    with page_intake(store, store.read(RESPONSES_TABLE, fetched_since)) as records:
-        _for_each_feed(records, load)
+    load_pages(store, store.read(RESPONSES_TABLE, fetched_since), load)
     return appended()
 
 
@@ -177,43 +174,48 @@ def refresh_table(table: Table, records: DataFrame, feed: Feed, include_last_day
 def watch_typed_tables(store: Warehouse) -> Callable[[], DataFrame]:
     """Note the state of the typed tables. The returned function reads back what was added since."""
     before = {feed: store.table(feed.table) for feed in FEEDS}
-    return partial(typed_across_feeds, lambda feed: store.table(feed.table).read_since(before[feed]))
 
+    def added(feed: Feed) -> DataFrame:
+        return store.table(feed.table).read_since(before[feed])
 
-@contextmanager
-def page_intake(
-    store: Warehouse, responses: DataFrame, allow_undated: bool = False
-) -> Iterator[DataFrame]:
-    """Parse the responses once and provide their records for the length of a block.
+    return partial(typed_across_feeds, added)
 
-    What is lost on the way is written down first: pages that never succeeded in ``failed_pages``,
-    and records that cannot become typed rows in ``page_quarantine``.
+
+def load_pages(
+    store: Warehouse,
+    responses: DataFrame,
+    load: Callable[[DataFrame, Feed], None],
+    allow_undated: bool = False,
+) -> None:
+    """Parse the responses once and hand each feed's records to ``load``.
+
+    What is lost on the way is written down: pages that never succeeded in ``failed_pages``, and
+    records that cannot become typed rows in ``page_quarantine``.
     """
+    origin = ("feed", "response_id", "record_no", "fetched_at")
+    records = offered_records(responses).select(*origin, *RECORD_FIELDS, "remark")
 
     def report_pages() -> None:
-        lost = store.output(FAILED_PAGES).replace(failed_pages(describe_responses(responses)))
-        if count := lost.count():
+        if count := store.save(FAILED_PAGES, failed_pages(describe_responses(responses))).count():
             log.warning("%d pages never succeeded; see %s/%s", count, store.out_dir, FAILED_PAGES)
 
-    origin = ("feed", "response_id", "record_no", "fetched_at")
-    with cached(offered_records(responses).select(*origin, *RECORD_FIELDS, "remark")) as records:
+    def report_records() -> None:
         unusable = across_feeds(
             lambda feed: quarantined(of_feed(records, feed), feed, allow_undated=allow_undated)
         )
-        report_records = partial(_quarantine, store.output(PAGE_QUARANTINE), unusable)
-        concurrently(store.spark, [report_records, report_pages])
-        yield records
-
+        _quarantine(store, PAGE_QUARANTINE, unusable)
 
-def _for_each_feed(records: DataFrame, load: Callable[[DataFrame, Feed], None]) -> None:
-    steps = (partial(load, of_feed(records, feed), feed) for feed in FEEDS)
-    concurrently(records.sparkSession, steps)
+    with cached(records):
+        log.info("the pages offer %d records", records.count())
+        loads = (partial(load, of_feed(records, feed), feed) for feed in FEEDS)
+        concurrently(store.spark, [*loads, report_records, report_pages])
 
 
-def _quarantine(table: Table, records: DataFrame) -> dict[tuple[str, str], int]:
+def _quarantine(store: Warehouse, name: str, records: DataFrame) -> dict[tuple[str, str], int]:
     """Store the records that a load sets aside; log and return the count per feed and reason."""
-    tally = table.replace(records).groupBy("feed", "reason").count()
+    tally = store.save(name, records).groupBy("feed", "reason").count()
     counts = {(feed, reason): count for feed, reason, count in sorted(tally.collect())}
+    path = f"{store.out_dir}/{name}"
     for (feed, reason), count in counts.items():
-        log.warning("%d %s records set aside for %s in %s", count, feed, reason, table.location.path)
+        log.warning("%d %s records set aside for %s; see %s", count, feed, reason, path)
     return counts

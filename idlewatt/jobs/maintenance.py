@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from idlewatt.feeds import PLANTS, UNITS, feed_of
 from idlewatt.functions.numeric import exact_total
 from idlewatt.operators.daily import dated
+from idlewatt.operators.day_masks import distinct_rows
 from idlewatt.operators.filters import within_days
 from idlewatt.operators.merge import append_new
 from idlewatt.operators.records import typed_rows
 from idlewatt.parameters import Day, required_day
-from idlewatt.sources.table import Table
+from idlewatt.sources.table import Table, months_between
 from idlewatt.sources.warehouse import Warehouse
 
 
@@ -24,7 +25,8 @@ def write_table(
     This is how a plain Parquet table is taken over: date ranges then read only their months.
     """
     stored = Warehouse.for_job(spark, data_dir, out_dir).table(feed_of(table).table)
-    return stored.replace(stored.read())
+    stored.replace(stored.read())
+    return stored.read()
 
 
 def append_dedup(
@@ -85,7 +87,7 @@ def replace_days(table: Table, rows: DataFrame, start: Day, end: Day) -> None:
     in_range = within_days(start, end)
     reloaded = rows.where(in_range).distinct()
     table.rewrite(
-        table.months_between(start, end),
+        months_between(start, end),
         lambda old: old.where(F.col("period").isNull() | ~in_range).unionByName(reloaded),
     )
 
@@ -99,7 +101,8 @@ def compact_history(
     """
     stored = Warehouse.for_job(spark, data_dir, out_dir).table(feed_of(table).table)
     old = stored.read()
-    new = stored.replace(old.distinct())
+    stored.replace(distinct_rows(old))
+    new = stored.read()
 
     year = F.zeroifnull(F.year("period")).alias("year")
     plant = F.col("facility") if "facility" in new.columns else F.lit(None)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from idlewatt.feeds import MEASURES, PLANTS, UNITS, feed_of
@@ -17,6 +17,7 @@ from idlewatt.operators.merge import (
     latest,
     replace_keys,
     stored_matches,
+    stored_months,
 )
 from idlewatt.operators.records import keyed_readings, typed_rows
 from idlewatt.session import cached, concurrently, materialize
@@ -39,13 +40,13 @@ def upsert_revisions(
     readings = keyed_readings(store.read(feed.raw_table), feed)
     labels = [name for name in readings.columns if name not in (*key, *REVISION_ORDER)]
     with cached(latest(readings, key, [*REVISION_ORDER, *labels]).select(*feed.columns)) as winners:
-        months = stored.count_by_month(winners)
-        held = stored_matches(stored, winners, key, months)
+        footprint = stored.footprint(winners)
+        held = stored_matches(stored, winners, key, footprint)
         outcomes = materialize(merge_outcomes(winners, held, key))
 
     changes = outcomes.where("outcome <> 'unchanged' OR stored_rows > 1")
     replace_keys(stored, changes.select(*feed.columns), key)
-    merged = stored_matches(stored, outcomes, key, months)
+    merged = stored_matches(stored, outcomes, key, footprint)
     return merged.join(outcomes.select(*key, "outcome"), key).select(*feed.columns, "outcome")
 
 
@@ -75,32 +76,58 @@ def revision_history(
     """
     store, feed = Warehouse.for_job(spark, data_dir, out_dir), feed_of(table)
     versions = reading_versions(keyed_readings(store.read(feed.raw_table), feed), feed.key)
-    history = store.output(f"{feed.table}_history", "valid_from", (*feed.key, "version_no"))
-    return history.replace(versions)
+    return store.save(f"{feed.table}_history", versions, "valid_from", (*feed.key, "version_no"))
 
 
 def reading_versions(readings: DataFrame, key: Sequence[str]) -> DataFrame:
     """A version begins when the measures differ from the previous fetch's; a resend begins none.
 
-    Resends are dropped within each hour before a key's whole history is put in order. A key that
-    is sent over and over is thus spread over many tasks, and only its changes come together.
+    A key may have been fetched any number of times, so its fetches are ordered hour by hour. One
+    row per hour then settles what crosses the hours: whether an hour opens with a resend, how
+    many versions came before it, and when the next one begins.
     """
     reading = F.struct(*MEASURES)
+    hour = F.unix_date(F.col("fetched_at").cast("date")) * 24 + F.hour("fetched_at")
+    in_hour = Window.partitionBy(*key, "hour").orderBy("fetched_at")
+    whole_hour = in_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    changes = (
+        latest(readings, [*key, "fetched_at"], REVISION_ORDER[1:])
+        .withColumn("hour", hour)
+        .withColumn("resent", reading.eqNullSafe(F.lag(reading).over(in_hour)))
+        .where(~F.col("resent"))
+        .withColumns(
+            {
+                "place": F.row_number().over(in_hour),
+                "next_change": F.lead("fetched_at").over(in_hour),
+                "changes": F.count("*").over(whole_hour),
+                "closing": F.last(reading).over(whole_hour),
+            }
+        )
+    )
 
-    def without_resends(rows: DataFrame, *group) -> DataFrame:
-        previous = F.lag(reading).over(Window.partitionBy(*group).orderBy("fetched_at"))
-        return rows.withColumn("resent", reading.eqNullSafe(previous)).where(~F.col("resent"))
-
-    fetches = latest(readings, [*key, "fetched_at"], REVISION_ORDER[1:])
-    hour = (F.col("fetched_at").cast("date"), F.hour("fetched_at"))
-    changes = without_resends(without_resends(fetches, *key, *hour), *key)
-    in_order = Window.partitionBy(*key).orderBy("fetched_at")
-    return changes.select(
+    by_hour = Window.partitionBy(*key).orderBy("hour")
+    later = by_hour.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    continues = F.col("continues")
+    opened_so_far = F.sum(F.col("changes") - continues.cast("int")).over(by_hour)
+    opens_at = F.when(continues, F.col("next_change")).otherwise(F.col("fetched_at"))
+    hours = (
+        changes.where("place = 1")
+        .withColumn("continues", reading.eqNullSafe(F.lag("closing").over(by_hour)))
+        .select(
+            *key,
+            "hour",
+            "continues",
+            (opened_so_far - F.col("changes")).alias("before"),
+            F.min(opens_at).over(later).alias("next_opening"),
+        )
+    )
+    versions = changes.join(hours, [*key, "hour"]).where("place > 1 OR NOT continues")
+    return versions.select(
         *key,
-        F.row_number().over(in_order).alias("version_no"),
+        F.expr("CAST(before + place AS INT) AS version_no"),
         *MEASURES,
         F.col("fetched_at").alias("valid_from"),
-        F.lead("fetched_at").over(in_order).alias("valid_to"),
+        F.coalesce("next_change", "next_opening").alias("valid_to"),
     )
 
 
@@ -124,10 +151,10 @@ def monthly_avg_upkeep(
 
     def find_changes() -> tuple[DataFrame, DataFrame]:
         with cached(typed_rows(store.read(PLANTS.raw_table), PLANTS).distinct()) as batch:
-            months = plants.count_by_month(batch)
-            held = stored_matches(plants, batch, PLANTS.columns, months)
+            footprint = plants.footprint(batch)
+            held = stored_matches(plants, batch, PLANTS.columns, footprint)
             new = materialize(absent_from(batch, held, PLANTS.columns))
-        affected = stored_matches(plants, new, ["facilityName", month_start("period")], months)
+        affected = stored_months(plants, new, ["facilityName"], footprint)
         return new, materialize(revised_means(affected, new))
 
     _, (new_rows, changes) = concurrently(spark, [create_summary, find_changes])
@@ -151,5 +178,5 @@ def revised_means(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
     return means.where(F.col("new_rows") > 0)
 
 
-def _by_name_and_month(plants: DataFrame):
+def _by_name_and_month(plants: DataFrame) -> GroupedData:
     return plants.groupBy("facilityName", month_start("period").alias("month"))

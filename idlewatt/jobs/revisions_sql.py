@@ -14,7 +14,7 @@ from idlewatt.feeds import MEASURES, PLANTS, UNITS
 
 _SAME_MEASURES = " AND ".join(f"won.{m} IS NOT DISTINCT FROM held.{m}" for m in MEASURES)
 _CHANGED = " OR ".join(f"{m} IS DISTINCT FROM lag({m}) OVER fetch_order" for m in MEASURES)
-_FETCH_ORDER = "WINDOW fetch_order AS (PARTITION BY facility, generator, period ORDER BY fetched_at)"
+_FETCH_ORDER = "fetch_order AS (PARTITION BY facility, generator, period ORDER BY fetched_at)"
 
 UPSERT_REVISIONS = f"""
 SELECT facility, generator, period, won.capacity, won.outage, won.percentOutage,
@@ -30,11 +30,12 @@ WITH fetches AS (
     QUALIFY row_number() OVER (
         PARTITION BY facility, generator, period, fetched_at ORDER BY {LATEST_FIRST}) = 1),
 changes AS (
-    SELECT * FROM fetches {_FETCH_ORDER} QUALIFY row_number() OVER fetch_order = 1 OR {_CHANGED})
+    SELECT * FROM fetches WINDOW {_FETCH_ORDER}
+    QUALIFY row_number() OVER fetch_order = 1 OR {_CHANGED})
 SELECT facility, generator, period, CAST(row_number() OVER fetch_order AS INTEGER) AS version_no,
     capacity, outage, percentOutage,
     fetched_at AS valid_from, lead(fetched_at) OVER fetch_order AS valid_to
-FROM changes {_FETCH_ORDER}
+FROM changes WINDOW {_FETCH_ORDER}
 """
 
 MONTHLY_AVG_UPKEEP = f"""

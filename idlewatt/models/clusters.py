@@ -13,7 +13,7 @@ from idlewatt.feeds import PLANT, UNIT
 from idlewatt.functions.dates import DAYS_PER_YEAR
 from idlewatt.functions.numeric import clamp, percent_of
 from idlewatt.functions.readings import BAND_FLOORS, is_offline
-from idlewatt.operators.daily import calendar_runs, known_days, per_day
+from idlewatt.operators.daily import calendar_runs, known_days, per_sparse_day
 from idlewatt.session import materialize
 from idlewatt.sources.warehouse import Warehouse
 
@@ -101,7 +101,7 @@ def outage_shapes(units: DataFrame, national: DataFrame) -> DataFrame:
     offline = units.where(is_offline()).withColumn("depth", clamp(stated, 0.0, 100.0))
     nation = known_days(national, [], "percentOutage").toDF("period", "national_pct")
     outages = calendar_runs(
-        per_day(offline, UNIT, "depth").join(F.broadcast(nation), "period", "left"),
+        per_sparse_day(offline, UNIT, "depth").join(F.broadcast(nation), "period", "left"),
         UNIT,
         F.max("depth").alias("peak_pct"),
         F.avg("depth").alias("mean_pct"),

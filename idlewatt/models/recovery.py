@@ -9,7 +9,7 @@ from idlewatt.feeds import UNIT, UNITS
 from idlewatt.functions.dates import day_literal
 from idlewatt.functions.numeric import clamp
 from idlewatt.functions.readings import FULL_STOP_PERCENT, is_offline
-from idlewatt.operators.daily import per_day, with_run
+from idlewatt.operators.daily import per_sparse_day, with_run
 from idlewatt.parameters import Day, required_day
 from idlewatt.plans.reliability.episodes import with_ending
 from idlewatt.session import materialize
@@ -50,7 +50,10 @@ def predict_remaining_days(
         .count()
         .withColumn("cell", F.explode(F.array(*cells)))
         .groupBy("cell")
-        .agg(F.percentile("actual_days", 0.5, F.col("count")).alias("median"), F.sum("count").alias("days"))
+        .agg(
+            F.percentile("actual_days", 0.5, F.col("count")).alias("median"),
+            F.sum("count").alias("days"),
+        )
         .where((F.col("days") >= MIN_TRAINING_DAYS) | (F.col("cell") == ""))
     )
     lookup = medians.select(F.map_from_entries(F.collect_list(F.struct("cell", "median"))))
@@ -77,7 +80,7 @@ def outage_days(units: DataFrame) -> DataFrame:
     phase = F.when(stopped, "stopped").when(restarting, "restarting").when(deepening, "deepening")
     stage = F.when(restarting, clamp(percent, 0, 100) / 20).otherwise(F.log2(elapsed) * 2)
     whole_outage = outage.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    days = with_run(per_day(units.where(is_offline()), UNIT, "percentOutage"), UNIT).select(
+    days = with_run(per_sparse_day(units.where(is_offline()), UNIT, "percentOutage"), UNIT).select(
         *UNITS.key,
         phase.otherwise("reduced").alias("phase"),
         stage.cast("int").alias("stage"),

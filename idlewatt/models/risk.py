@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from idlewatt.feeds import UNIT, UNITS
 from idlewatt.functions.dates import day_literal
 from idlewatt.functions.readings import BAND_FLOORS, is_online
 from idlewatt.models import PREDICTION_DECIMALS
-from idlewatt.operators.daily import in_date_order, per_day
+from idlewatt.operators.daily import daily_series, in_date_order
 from idlewatt.parameters import Day, required_day
 from idlewatt.session import cached, materialize
 from idlewatt.sources.warehouse import Warehouse
@@ -80,11 +80,11 @@ def online_days(units: DataFrame) -> DataFrame:
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     period, down = F.col("period"), F.col("down")
 
-    def days_since(condition):
+    def days_since(condition: Column) -> Column:
         return F.datediff(period, F.max(F.when(condition, period)).over(so_far))
 
     days = (
-        per_day(units, UNIT, "outage", "percentOutage")
+        daily_series(units, UNIT, "outage", "percentOutage")
         .withColumn("down", F.zeroifnull("percentOutage") >= BAND_FLOORS["hi"])
         .withColumns(
             {

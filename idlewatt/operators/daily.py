@@ -1,8 +1,12 @@
 """Daily series: one row per key and day, and runs of consecutive days.
 
-Stored keys repeat without limit. Reducing to one row per day first, which happens in the tasks
-that read the rows, leaves no key with more rows than the calendar has days. Windows over a
+Stored keys repeat without limit. Reducing to one value per day first, which happens in the tasks
+that read the rows, leaves no key with more values than the calendar has days. Windows over a
 plant or a unit are safe only after that.
+
+Nearly every key is unique, so grouping by day would shuffle the whole table row by row. Instead
+a key's month travels as one packed row: an array of 31 values per measure, and a mask of the
+days that were ``reported`` with bit 0 for the first.
 """
 
 from __future__ import annotations
@@ -12,8 +16,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from idlewatt.functions.dates import month_start
 from idlewatt.functions.readings import all_present, is_offline
 
+MONTH_SLOTS = range(31)
+
 
 def dated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows that have a period and a whole key."""
@@ -22,9 +29,22 @@ def dated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def per_day(rows: DataFrame, key: Sequence[str], *measures: str) -> DataFrame:
     """One row per key and day. Where rows repeat or disagree, each measure is the greatest."""
+    if not key:
+        return per_sparse_day(rows, key, *measures)
+    return unpack_months(pack_months(rows, key, *measures), key, *measures)
+
+
+def per_sparse_day(rows: DataFrame, key: Sequence[str], *measures: str) -> DataFrame:
+    """:func:`per_day` without packing, for rows that are few or fill little of their months."""
     return dated(rows, key).groupBy(*key, "period").agg(*(F.max(m).alias(m) for m in measures))
 
 
+def daily_series(rows: DataFrame, key: Sequence[str], *measures: str) -> DataFrame:
+    """:func:`per_day` ready for windows by key: months are brought together while still packed."""
+    months = pack_months(rows, key, *measures).repartition(*key)
+    return unpack_months(months.sortWithinPartitions(*key, "month"), key, *measures)
+
+
 def known_days(rows: DataFrame, key: Sequence[str], measure: str) -> DataFrame:
     """The days of :func:`per_day` on which a measure is known."""
     return per_day(rows.where(F.col(measure).isNotNull()), key, measure)
@@ -32,7 +52,47 @@ def known_days(rows: DataFrame, key: Sequence[str], measure: str) -> DataFrame:
 
 def offline_days(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The days of :func:`per_day` with an outage above 0. The rest never reach the shuffle."""
-    return per_day(rows.where(is_offline()), key, "outage")
+    return per_sparse_day(rows.where(is_offline()), key, "outage")
+
+
+def pack_months(
+    rows: DataFrame, key: Sequence[str], *measures: str, **conditions: Column
+) -> DataFrame:
+    """One packed row per key and ``month``, with a further mask for each named condition."""
+    bit = F.expr("shiftleft(1L, slot)")
+    masks = {"reported": bit, **{name: F.when(met, bit) for name, met in conditions.items()}}
+    return (
+        dated(rows, key)
+        .withColumn("slot", F.dayofmonth("period") - 1)
+        .groupBy(*key, month_start("period").alias("month"))
+        .agg(
+            *(F.zeroifnull(F.bit_or(bits)).alias(name) for name, bits in masks.items()),
+            *(each_slot(f"max(if(slot = {{slot}}, {m}, NULL))").alias(m) for m in measures),
+        )
+    )
+
+
+def pack_plants(unit_months: DataFrame, *aggregates: Column) -> DataFrame:
+    """Add packed unit months up to plants: for each day the ``units`` and their ``outage``."""
+    return unit_months.groupBy("facility", "month").agg(
+        F.bit_or("reported").alias("reported"),
+        each_slot("sum(getbit(reported, {slot}))").alias("units"),
+        each_slot("sum(outage[{slot}])").alias("outage"),
+        *aggregates,
+    )
+
+
+def unpack_months(months: DataFrame, keep: Sequence[str], *arrays: str) -> DataFrame:
+    """One row per ``reported`` day: the kept columns, ``period`` and that day's array values."""
+    days = months.withColumn("slot", F.explode(F.expr(f"sequence(0, {MONTH_SLOTS[-1]})")))
+    values = (f"{name}[slot] AS {name}" for name in arrays)
+    reported = days.where("getbit(reported, slot) = 1")
+    return reported.selectExpr(*map("`{}`".format, keep), "month + slot AS period", *values)
+
+
+def each_slot(expression: str) -> Column:
+    """An array of a SQL expression, with ``{slot}`` standing for each day of a month from 0."""
+    return F.expr(f"array({', '.join(expression.format(slot=slot) for slot in MONTH_SLOTS)})")
 
 
 def in_date_order(key: Sequence[str]) -> WindowSpec:

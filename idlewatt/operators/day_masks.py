@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from idlewatt.functions import ColumnOrName, column
 from idlewatt.functions.dates import month_start
 from idlewatt.functions.readings import BAND_FLOORS
-from idlewatt.operators.daily import dated
+from idlewatt.operators.daily import in_date_order, pack_months, unpack_months
 
 
 def day_bit(day: ColumnOrName) -> Column:
@@ -49,10 +49,17 @@ def last_day_in(mask: ColumnOrName) -> Column:
 
 
 def month_masks(rows: DataFrame, key: Sequence[str], **conditions: Column) -> DataFrame:
-    """One row per key and ``month``, with a mask for each named condition."""
-    bit = day_bit("period")
-    months = dated(rows, key).groupBy(*key, month_start("period").alias("month"))
-    return months.agg(*(days_where(met, bit).alias(name) for name, met in conditions.items()))
+    """One row per key and ``month``, with ``reported`` and a mask per named condition."""
+    return pack_months(rows, key, **conditions)
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """``distinct`` for daily rows. Equal readings of one month share a row in the shuffle."""
+    others = [name for name in rows.columns if name != "period"]
+    packed = rows.groupBy(*others, month_start("period").alias("month")).agg(
+        F.coalesce(F.bit_or(day_bit("period")), F.lit(1)).alias("reported")
+    )
+    return unpack_months(packed, others).select(*rows.columns)
 
 
 def band_masks(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -95,14 +102,12 @@ def mask_runs(masks: DataFrame, key: Sequence[str], mask: str) -> DataFrame:
             "ends": without(mask, day_after_in(mask, key)),
         }
     )
-    either = F.col("starts").bitwiseOR(F.col("ends"))
-    edge_days = (
-        edges.where(either != 0)
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(30))))
-        .where(F.getbit(either, "offset") == 1)
-        .withColumn("start_day", F.date_add("month", "offset"))
+    either = edges.withColumn("reported", F.expr("starts | ends")).where("reported <> 0")
+    next_edge = F.lead("period").over(in_date_order(key))
+    end_day = F.when(holds("ends", "period"), F.col("period")).otherwise(next_edge)
+    return (
+        unpack_months(either, [*key, "starts", "ends"])
+        .withColumn("end_day", end_day)
+        .where(holds("starts", "period"))
+        .select(*key, F.col("period").alias("start_day"), "end_day")
     )
-    next_edge = F.lead("start_day").over(Window.partitionBy(*key).orderBy("start_day"))
-    end_day = F.when(holds("ends", "start_day"), F.col("start_day")).otherwise(next_edge)
-    runs = edge_days.withColumn("end_day", end_day).where(holds("starts", "start_day"))
-    return runs.select(*key, "start_day", "end_day")

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from idlewatt.functions import ColumnOrName, column
 from idlewatt.functions.dates import day_literal
-from idlewatt.functions.numeric import nan_as_null
 from idlewatt.functions.readings import severity
 from idlewatt.parameters import Day, optional_day
 
 
 def without_nan(rows: DataFrame) -> DataFrame:
-    """Turn NaN into null in every double column, so that "unknown" has one form."""
-    doubles = [field.name for field in rows.schema if isinstance(field.dataType, T.DoubleType)]
-    return rows.withColumns({name: nan_as_null(name) for name in doubles}) if doubles else rows
+    """Turn NaN into null in every double column. Spark takes NaN for the greatest number."""
+    columns = (
+        f"nanvl(`{name}`, NULL) AS `{name}`" if kind == "double" else f"`{name}`"
+        for name, kind in rows.dtypes
+    )
+    return rows.selectExpr(*columns)
 
 
 def within_days(start: Day = None, end: Day = None, day: ColumnOrName = "period") -> Column:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from idlewatt.feeds import COLUMN_TYPES
 from idlewatt.functions import ColumnOrName
-from idlewatt.operators.filters import without_nan
+from idlewatt.functions.dates import month_start
+from idlewatt.operators.day_masks import distinct_rows
+from idlewatt.operators.filters import between_days, without_nan
 from idlewatt.session import cached
-from idlewatt.sources.table import Month, Table
+from idlewatt.sources.table import UNDATED, Footprint, Table
 
 # Between records of one key the greatest wins, compared in this order with nulls lowest.
 REVISION_ORDER = ("fetched_at", "outage", "capacity", "percentOutage")
@@ -21,7 +24,9 @@ MAX_BROADCAST_FINGERPRINTS = 2_000_000
 
 def union_without_repeats(first: DataFrame, second: DataFrame) -> DataFrame:
     """Each distinct row of two inputs once. Columns match by name; null and NaN are equal."""
-    return without_nan(first.unionByName(second, allowMissingColumns=True)).distinct()
+    rows = without_nan(first.unionByName(second, allowMissingColumns=True))
+    is_daily = ("period", "date") in rows.dtypes and set(rows.columns) <= set(COLUMN_TYPES)
+    return distinct_rows(rows) if is_daily else rows.distinct()
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str] = REVISION_ORDER) -> DataFrame:
@@ -34,23 +39,35 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str] = REVISION_
     return winners.select(*key, "winner.*")
 
 
-def stored_matches(
-    table: Table,
-    batch: DataFrame,
-    on: Sequence[ColumnOrName],
-    months: Mapping[Month, int] | None = None,
-) -> DataFrame:
-    """Narrow a large table to the rows that agree with some batch row on the given columns.
+def narrow(rows: DataFrame, wanted: DataFrame, on: Sequence[ColumnOrName], count: int) -> DataFrame:
+    """Cut many rows down to those that agree in ``on`` with one of ``count`` wanted rows.
 
-    Only the batch's months are read. A batch of checked size filters them in the scan, and a
-    larger one through a shuffle. Rows are matched by fingerprint: none is missed, and very rarely
-    one is included in vain. ``months`` saves counting the batch again.
+    Up to a checked size the wanted rows filter the others where they are read, and beyond it
+    through a shuffle. Rows are matched by fingerprint: none is missed, and very rarely a group
+    is included in vain.
     """
-    months = table.count_by_month(batch) if months is None else months
     fingerprint = F.xxhash64(*on)
-    small = sum(months.values()) <= MAX_BROADCAST_FINGERPRINTS
-    wanted = batch.select(fingerprint.alias("wanted")).hint("broadcast" if small else "merge")
-    return table.read_months(months).join(wanted, fingerprint == F.col("wanted"), "left_semi")
+    strategy = "broadcast" if count <= MAX_BROADCAST_FINGERPRINTS else "merge"
+    fingerprints = wanted.select(fingerprint.alias("wanted")).hint(strategy)
+    return rows.join(fingerprints, fingerprint == F.col("wanted"), "left_semi")
+
+
+def stored_matches(
+    table: Table, batch: DataFrame, on: Sequence[str], footprint: Footprint
+) -> DataFrame:
+    """:func:`narrow` a table to a batch, reading only its days. ``on`` must include the date."""
+    stored = table.read_months(footprint.months)
+    if footprint.first_day and UNDATED not in footprint.months:
+        stored = between_days(stored, footprint.first_day, footprint.last_day, table.day_of(stored))
+    return narrow(stored, batch, on, footprint.rows)
+
+
+def stored_months(
+    table: Table, batch: DataFrame, on: Sequence[str], footprint: Footprint
+) -> DataFrame:
+    """:func:`narrow` a table to the whole months in which a batch has rows of the same ``on``."""
+    stored = table.read_months(footprint.months)
+    return narrow(stored, batch, [*on, month_start("period")], footprint.rows)
 
 
 def absent_from(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -76,11 +93,11 @@ def append_new(table: Table, rows: DataFrame, identity: Sequence[str] | None = N
         rows = rows.distinct()
 
     with cached(rows) as batch:
-        months = table.count_by_month(batch)
-        if not months:
+        footprint = table.footprint(batch)
+        if not footprint.rows:
             return
         if table.exists:
-            batch = absent_from(batch, stored_matches(table, batch, identity, months), identity)
+            batch = absent_from(batch, stored_matches(table, batch, identity, footprint), identity)
         table.append(batch)
 
 
@@ -97,7 +114,20 @@ def replace_keys(
         return
     with cached(rows) as rows:
         replaced = (rows if keys is None else keys).select(*key)
-        if months := table.count_by_month(replaced):
+        footprint = table.footprint(replaced)
+        if footprint.rows:
             table.rewrite(
-                months, lambda old: old.join(replaced, list(key), "left_anti").unionByName(rows)
+                footprint.months,
+                lambda old: without_keys(old, replaced, footprint.rows).unionByName(rows),
             )
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    """An anti join against ``count`` keys. If they are few, only likely matches are shuffled."""
+    if count > MAX_BROADCAST_FINGERPRINTS:
+        return rows.join(keys.hint("merge"), keys.columns, "left_anti")
+    fingerprint = F.xxhash64(*keys.columns)
+    fingerprints = F.broadcast(keys.select(fingerprint.alias("wanted")))
+    clear = rows.join(fingerprints, fingerprint == F.col("wanted"), "left_anti")
+    doubtful = narrow(rows, keys, keys.columns, count)
+    return clear.unionByName(doubtful.join(keys, keys.columns, "left_anti"))

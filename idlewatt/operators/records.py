@@ -59,7 +59,7 @@ def typed_rows(
     """
     complete = all_present(feed.required)
     usable = _with_all_fields(records, feed).where(complete & _has_period(allow_undated))
-    columns = (PARSERS[name](name).alias(name) if name in PARSERS else name for name in feed.columns)
+    columns = (PARSERS.get(name, F.col)(name).alias(name) for name in feed.columns)
     return usable.select(*columns, *keep)
 
 
@@ -98,7 +98,8 @@ def typed_across_feeds(rows_of: Callable[[Feed], DataFrame]) -> DataFrame:
 
 def _with_all_fields(records: DataFrame, feed: Feed) -> DataFrame:
     absent = [name for name in feed.required if name not in records.columns]
-    return records.withColumns(dict.fromkeys(absent, F.lit(None).cast("string"))) if absent else records
+    nulls = (f"CAST(NULL AS STRING) AS {name}" for name in absent)
+    return records.selectExpr("*", *nulls) if absent else records
 
 
 def _has_period(allow_undated: bool) -> Column:

@@ -28,9 +28,10 @@ def longest_offline_runs(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     # Undated rows sort last, as the only day of a null month.
     bit = F.coalesce(day_bit("period"), F.lit(1))
+    offline_day = F.when(is_offline(), bit).alias("_day")
     summary = (
         rows.where(all_present(key))
-        .groupBy(*key, month_start("period").alias("_month"), F.when(is_offline(), bit).alias("_day"))
+        .groupBy(*key, month_start("period").alias("_month"), offline_day)
         .agg(
             F.count("*").alias("_rows"),
             days_where(F.col("outage") <= 0, bit).alias("_early"),

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idlewatt.feeds import FEEDS, FEEDS_BY_NAME, feed_of
+from idlewatt.feeds import FEEDS_BY_NAME, feed_of
 from idlewatt.functions.dates import iso_day
 from idlewatt.operators.filters import of_plant, with_severity_bands
 from idlewatt.operators.paging import ascending, page_count, page_of, with_totals

@@ -25,7 +25,8 @@ worst AS (
         {rounded("percentOutage", 1)} AS worst_day_pct
     FROM plants WHERE outage IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY facility ORDER BY outage DESC, period NULLS LAST, percentOutage NULLS LAST) = 1)
+        PARTITION BY facility
+        ORDER BY outage DESC, period NULLS LAST, percentOutage NULLS LAST) = 1)
 SELECT * EXCLUDE (total)
 FROM leaders JOIN details USING (facility) LEFT JOIN worst USING (facility)
 ORDER BY total DESC, facility, facilityName

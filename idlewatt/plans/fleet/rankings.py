@@ -12,10 +12,11 @@ from idlewatt.functions.readings import is_offline
 from idlewatt.operators.daily import dated, offline_days
 from idlewatt.operators.paging import greatest_first
 from idlewatt.parameters import DEFAULT_LIMIT, Day, check_count, check_limit
+from idlewatt.session import materialize
 from idlewatt.sources.warehouse import Warehouse
 
 LEADING_PLANTS = 10
-SIZE_CLASSES_PER_DOUBLING = 8
+SIZE_CLASSES_PER_DOUBLING = 64
 QUANTILES = {"p50_mw": 0.5, "p90_mw": 0.9, "p99_mw": 0.99}
 QUANTILE_ACCURACY = 1000
 TRAILING_DAYS = 30
@@ -40,14 +41,15 @@ def rank_plants_by_month(plants: DataFrame, limit: int = DEFAULT_LIMIT) -> DataF
     number of plants that were then level with it or ahead, which is a count against a broadcast
     of ``limit`` rows per month.
     """
-    losses = (
+    check_limit(limit)
+    losses = materialize(
         offline_days(plants, PLANT)
         .groupBy("facility", month_start("period").alias("month"))
         .agg(exact_total("outage").alias("lost"))
     )
     in_month = Window.partitionBy("month").orderBy(*greatest_first("lost", "facility"))
     placed = losses.withColumn("place", F.row_number().over(in_month))
-    leaders = placed.where(F.col("place") <= check_limit(limit))
+    leaders = materialize(placed.where(F.col("place") <= limit))
 
     looking_back = leaders.select("facility", "place", F.add_months("month", -1).alias("month"))
     earlier = losses.join(F.broadcast(looking_back), ["facility", "month"]).select(
@@ -122,13 +124,14 @@ def daily_concentration(plants: DataFrame) -> DataFrame:
 
     among_leaders = clamp(LEADING_PLANTS - F.col("plants_before"), 0, F.col("plants"))
     short_of_half = F.try_divide(F.expr("total - amount_before * 2"), (outage * 2).cast(EXACT))
+    in_first_half = clamp(F.ceil(short_of_half), 0, F.col("plants"))
     total = F.max("total").cast("double")
     return values.groupBy("period").agg(
         F.max("offline_plants").alias("offline_plants"),
         total.alias("outage_mw"),
         (F.try_divide(F.sum(among_leaders * outage), total) * 100).alias("top10_pct"),
         F.try_divide(F.max("squares"), total * total).alias("hhi"),
-        F.sum(clamp(F.ceil(short_of_half), 0, F.col("plants"))).cast("long").alias("plants_for_half"),
+        F.sum(in_first_half).cast("long").alias("plants_for_half"),
     )
 
 

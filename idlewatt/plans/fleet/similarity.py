@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from idlewatt.feeds import PLANT
@@ -69,19 +69,14 @@ def _neighbours(sets: DataFrame) -> DataFrame:
     orderings = max(32, math.ceil(12 * sets.count() ** 0.25))
     chooser = random.Random(0)
     choices = [chooser.sample(range(orderings), SIGNATURE_LENGTH) for _ in range(orderings)]
-
-    def min_hash(seed: Column) -> Column:
-        return F.array_min(F.transform("days", lambda day: F.hash(seed, day)))
-
-    hashed = sets.select(
-        "facility",
-        F.transform(F.sequence(F.lit(1), F.lit(orderings)), min_hash).alias("hashes"),
-    )
+    min_hashes = ", ".join(f"min(hash({seed}, day))" for seed in range(orderings))
+    days = sets.select("facility", F.explode("days").alias("day"))
     choice_table = F.from_json(F.lit(str(choices)), "array<array<int>>")
     signature = F.array(*(F.expr(f"hashes[choice[{place}]]") for place in range(SIGNATURE_LENGTH)))
     in_range = Window.partitionBy("range_no", "ordering").orderBy("signature", "shuffled")
     return (
-        materialize(hashed)
+        days.groupBy("facility")
+        .agg(F.expr(f"array({min_hashes}) AS hashes"))
         .select("*", F.posexplode(choice_table).alias("ordering", "choice"))
         .select(
             "facility",

@@ -14,7 +14,7 @@ from idlewatt.functions.dates import (
     span_label,
 )
 from idlewatt.functions.numeric import clamp, exact_mean, exact_total, megawatt_hours, round_scaled
-from idlewatt.operators.daily import in_date_order, known_days, per_day
+from idlewatt.operators.daily import daily_series, in_date_order, known_days, per_day
 from idlewatt.parameters import Day
 from idlewatt.sources.warehouse import Warehouse
 
@@ -32,7 +32,7 @@ def carry_forward(plants: DataFrame) -> DataFrame:
     """Repeat each known day up to the next one, which needs no calendar to join with."""
     covered = F.datediff(F.lead("period").over(in_date_order(PLANT)), "period")
     return (
-        known_days(plants, PLANT, "outage")
+        daily_series(plants.where(F.col("outage").isNotNull()), PLANT, "outage")
         .withColumn("holes", F.zeroifnull(covered - 1))
         .withColumn("days_carried", F.explode(F.sequence(F.lit(0), "holes")))
         .withColumn("period", F.date_add("period", "days_carried"))
@@ -51,7 +51,7 @@ def trailing_figures(plants: DataFrame) -> DataFrame:
     """Missing and unknown days are skipped; they neither count as 0 nor stretch the span."""
     week = in_date_order(PLANT).rangeBetween(-6, 0)
     month = in_date_order(PLANT).rangeBetween(-29, 0)
-    return per_day(plants, PLANT, "outage").select(
+    return daily_series(plants, PLANT, "outage").select(
         "facility",
         "period",
         F.avg("outage").over(week).alias("mean_7d"),
@@ -70,7 +70,8 @@ def year_over_year(
 
 def yearly_changes(plants: DataFrame) -> DataFrame:
     """Look back exactly twelve calendar months; no other month stands in for a missing one."""
-    year_before = Window.partitionBy("facility").orderBy(month_index("month")).rangeBetween(-12, -12)
+    months = Window.partitionBy("facility").orderBy(month_index("month"))
+    year_before = months.rangeBetween(-12, -12)
     return (
         known_days(plants, PLANT, "outage")
         .groupBy("facility", month_start("period").alias("month"))

@@ -31,7 +31,7 @@ FROM pulls
 FEED_FIELD_DRIFT = f"""
 WITH entries AS (
     SELECT feed, fetched_at,
-        unnest(json_extract(CASE WHEN json_valid(body) THEN body END, '$.response.data[*]')) AS entry
+        unnest(json_extract(if(json_valid(body), body, NULL), '$.response.data[*]')) AS entry
     FROM feed_pages WHERE http_status = 200),
 members AS (
     SELECT feed, fetched_at, unnest(json_keys(entry)) AS field_name,

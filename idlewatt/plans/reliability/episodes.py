@@ -9,8 +9,15 @@ from idlewatt.feeds import PLANT, UNIT
 from idlewatt.functions.dates import month_start
 from idlewatt.functions.numeric import exact_total, megawatt_hours
 from idlewatt.functions.readings import FULL_STOP_PERCENT
-from idlewatt.operators.daily import calendar_runs, offline_days, per_day
-from idlewatt.operators.day_masks import day_after_in, holds, last_day_in, month_masks
+from idlewatt.operators.daily import (
+    calendar_runs,
+    offline_days,
+    pack_months,
+    pack_plants,
+    per_day,
+    unpack_months,
+)
+from idlewatt.operators.day_masks import day_after_in, holds, last_day_in, month_masks, without
 from idlewatt.parameters import DEFAULT_SPIKE_PERCENT, Day, check_threshold
 from idlewatt.sources.warehouse import Warehouse
 
@@ -39,7 +46,7 @@ def with_ending(episodes: DataFrame, units: DataFrame) -> DataFrame:
     It is ``recovered`` if the next day has a known outage, ``open`` if the unit has not reported
     since, and ``unknown`` otherwise.
     """
-    masks = month_masks(units, UNIT, reported=F.lit(True), known=F.col("outage").isNotNull())
+    masks = month_masks(units, UNIT, known=F.col("outage").isNotNull())
     context = masks.select(
         *UNIT,
         "month",
@@ -88,17 +95,14 @@ def plant_blackouts(
 
 def blackout_spells(units: DataFrame) -> DataFrame:
     """A day is dark if two or more units report and all are at 100 percent; unknown is not."""
-    plant_days = (
-        per_day(units, UNIT, "outage", "percentOutage")
-        .groupBy("facility", "period")
-        .agg(
-            F.count("*").alias("units"),
-            F.count_if(F.col("percentOutage") >= FULL_STOP_PERCENT).alias("stopped"),
-            F.sum("outage").alias("outage"),
-        )
+    stopped = F.col("percentOutage") >= FULL_STOP_PERCENT
+    months = pack_plants(
+        pack_months(units, UNIT, "outage", stopped=stopped),
+        F.bit_or(without("reported", "stopped")).alias("running"),
     )
+    dark = months.withColumn("reported", without("reported", "running")).where("reported <> 0")
     return calendar_runs(
-        plant_days.where("units >= 2 AND stopped = units"),
+        unpack_months(dark, PLANT, "units", "outage").where("units >= 2"),
         PLANT,
         F.max("units").alias("max_units"),
         megawatt_hours(exact_total("outage")).alias("lost_mwh"),

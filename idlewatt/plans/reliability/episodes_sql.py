@@ -22,7 +22,8 @@ LEFT JOIN (SELECT *, period - 1 AS end_day FROM unit_day) AS next_day
 OUTAGE_SURVIVAL = f"""
 WITH lengths AS (
     SELECT CAST(quarter(start_day) AS INTEGER) AS start_quarter, days,
-        CAST(sum(count(*)) OVER (PARTITION BY start_quarter ORDER BY days DESC) AS BIGINT) AS at_risk,
+        CAST(sum(count(*)) OVER (PARTITION BY start_quarter ORDER BY days DESC) AS BIGINT)
+            AS at_risk,
         {count_if("ending = 'recovered'")} AS ended, {count_if("ending <> 'recovered'")} AS censored
     FROM ({OUTAGE_EPISODES}) GROUP BY 1, 2)
 SELECT *,

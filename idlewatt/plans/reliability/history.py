@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from idlewatt.feeds import PLANT, UNIT
-from idlewatt.operators.daily import dated, in_date_order
+from idlewatt.operators.daily import each_slot, in_date_order
+from idlewatt.operators.day_masks import month_masks
 from idlewatt.parameters import Day
 from idlewatt.sources.warehouse import Warehouse
 
@@ -22,7 +23,7 @@ def capacity_changes(
 
 def rating_changes(units: DataFrame) -> DataFrame:
     """Compare each day with the unit's last day of known capacity, however long ago that was."""
-    spells = value_spells(units, UNIT, "capacity", F.max)
+    spells = value_spells(units, UNIT, "capacity", "max")
     in_order = Window.partitionBy(*UNIT).orderBy("first_day")
     changes = spells.select(
         *UNIT,
@@ -45,7 +46,7 @@ def plant_name_history(
 def name_spells(plants: DataFrame) -> DataFrame:
     """Any difference in the text opens a spell, as does a return to an earlier name."""
     in_order = Window.partitionBy("facility").orderBy("first_day")
-    return value_spells(plants, PLANT, "facilityName", F.min).select(
+    return value_spells(plants, PLANT, "facilityName", "min").select(
         "facility",
         F.row_number().over(in_order).alias("spell_no"),
         "facilityName",
@@ -55,14 +56,21 @@ def name_spells(plants: DataFrame) -> DataFrame:
     )
 
 
-def value_spells(
-    rows: DataFrame, key: Sequence[str], value: str, choose: Callable[[str], Column]
-) -> DataFrame:
+def value_spells(rows: DataFrame, key: Sequence[str], value: str, choose: str) -> DataFrame:
     """One row per stretch in which a key keeps a value, with ``first_day`` and ``last_day``.
 
-    ``choose`` settles a day with several values. Days without a value are skipped.
+    ``choose``, ``min`` or ``max``, settles a day with several values, and days without one are
+    skipped. Values rarely change, so a month is shuffled as one mask of days per value, and only
+    days that differ from a neighbour go on to the window.
     """
-    days = dated(rows, [*key, value]).groupBy(*key, "period").agg(choose(value).alias(value))
+    chosen = each_slot(f"{choose}(if(getbit(reported, {{slot}}) = 1, {value}, NULL))")
+    months = month_masks(rows, [*key, value]).groupBy(*key, "month").agg(chosen.alias("days"))
+    days = (
+        months.select("*", F.posexplode("days").alias("slot", value))
+        .where(f"NOT ({value} <=> get(days, slot - 1) AND {value} <=> get(days, slot + 1))")
+        .where(F.col(value).isNotNull())
+        .select(*key, F.date_add("month", "slot").alias("period"), value)
+    )
     in_order = in_date_order(key)
     changed = F.col(value) != F.lag(value).over(in_order)
     return (

@@ -8,4 +8,6 @@ TYPED_PLANTS, TYPED_UNITS, TYPED_NATIONAL = (
     for feed in (PLANTS, UNITS, NATIONAL)
 )
 
-STORED_AND_FETCHED_PLANTS = f"SELECT * FROM {PLANT_ROWS} UNION BY NAME SELECT * FROM {typed(PLANTS)}"
+STORED_AND_FETCHED_PLANTS = f"""
+SELECT * FROM {PLANT_ROWS} UNION BY NAME SELECT * FROM {typed(PLANTS)}
+"""

@@ -75,7 +75,8 @@ UNIT_FEED_WINDOW = f"""
 WITH responses AS (SELECT * FROM {RESPONSES} WHERE feed = 'generator'),
 answers AS (
     SELECT * FROM responses WHERE http_status = 200 AND attempt <= 3
-    QUALIFY row_number() OVER (PARTITION BY pull_id, page_offset ORDER BY attempt, response_id) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY pull_id, page_offset ORDER BY attempt, response_id) = 1),
 asked AS (
     SELECT pull_id, count(DISTINCT page_offset) AS pages FROM responses
     GROUP BY 1 HAVING {count_if("http_status = 401")} = 0),
@@ -106,7 +107,8 @@ SELECT period, {count_if("NOT is_after")} AS rows_before, {count_if("is_after")}
     CAST(coalesce(sum({exact("outage")}) FILTER (WHERE is_after), 0) AS DOUBLE) AS outage_mw
 FROM (
     SELECT *, false AS is_after FROM {PLANT_ROWS}
-    UNION ALL SELECT *, true FROM {PLANT_ROWS} WHERE period NOT BETWEEN '2026-02-01' AND '2026-02-14'
+    UNION ALL SELECT *, true FROM {PLANT_ROWS}
+        WHERE period NOT BETWEEN '2026-02-01' AND '2026-02-14'
     UNION ALL SELECT DISTINCT *, true FROM {typed(PLANTS)}
         WHERE period BETWEEN '2026-02-01' AND '2026-02-14')
 WHERE period IS NOT NULL GROUP BY period

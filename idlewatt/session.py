@@ -23,12 +23,16 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Daily readings compress to about two bytes a row. File sizes therefore understate both the
-    # work in a split and the memory that a broadcast would take.
+    # Daily readings compress to about two bytes a row. Sizes therefore understate both the work
+    # in a partition and the memory that a broadcast would take.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.sources.fileCompressionFactor": "10",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Listing a few years of month folders is quicker without a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -30,9 +30,8 @@ from idlewatt.operators.filters import between_days, without_nan
 from idlewatt.parameters import Day, optional_day
 from idlewatt.sources.filesystem import Location
 
-Month = tuple[int, int]
-UNDATED: Month = (0, 0)
-SPLIT_COLUMNS = ("year", "month_no")
+# A month is the number YYYYMM. Rows without a date are filed under year 0, month 0.
+UNDATED = 0
 MONTH_FOLDERS = "data/*/year=*/month_no=*"
 
 
@@ -57,36 +56,60 @@ class Layout:
     order: tuple[str, ...] = ()
 
 
-def month_of_folder(folder: str) -> Month | None:
+@dataclass(frozen=True)
+class Footprint:
+    """The size of a batch and where in a table it belongs. The calendar bounds the months."""
+
+    rows: int
+    months: frozenset[int]
+    first_day: dt.date | None
+    last_day: dt.date | None
+
+
+def month_of_day(day: dt.date) -> int:
+    return day.year * 100 + day.month
+
+
+def months_between(start: dt.date, end: dt.date) -> set[int]:
+    """The months that a range of days touches."""
+    numbers = range(month_of_day(start), month_of_day(end) + 1)
+    return {month for month in numbers if 1 <= month % 100 <= 12}
+
+
+def month_of_folder(folder: str) -> int | None:
     """The month that a folder holds, or ``None`` if it may hold any."""
     found = re.search(r"/year=(-?\d+)/month_no=(\d+)$", folder)
-    return (int(found[1]), int(found[2])) if found else None
+    return int(found[1]) * 100 + int(found[2]) if found else None
 
 
 class Table:
     """The version of a table that was current when it was opened, plus this object's own writes.
 
-    Until its first version is published the table consists of ``inherited``: Parquet files or
-    folders elsewhere, which are read in place and never changed.
+    Until its first version is published the table consists of the ``folders`` given: Parquet
+    elsewhere, which is read in place and never changed. When months of such a folder are
+    rewritten, they are noted as ``superseded`` and its rows of those months are passed over.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, layout: Layout, inherited: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout,
+        folders: Sequence[str] = (),
+        superseded: Collection[int] = (),
     ):
         self.spark = spark
         self.location = Location(spark, path)
+        # Folders beside the table are listed relative to it, so that a warehouse can be moved.
+        self._root = self.location.path.rpartition("/")[0] + "/"
         self.layout = layout
         self.schema = layout.schema
-        self.version = 0
-        self.folders = list(inherited)
+        self.version, self.folders, self.superseded = 0, list(folders), set(superseded)
         if latest := self.location.last("versions/*.json"):
             state = json.loads(latest.read_text())
-            self.version = state["version"]
+            self.version, self.superseded = state["version"], set(state["superseded"])
             self.schema = self.schema or T.StructType.fromJson(state["schema"])
-            self.folders = [
-                f"{self.location.path}/{folder}" if folder.startswith("data/") else folder
-                for folder in state["folders"]
-            ]
+            self.folders = [f if ":/" in f else self._root + f for f in state["folders"]]
 
     @property
     def exists(self) -> bool:
@@ -99,33 +122,22 @@ class Table:
             raise MissingTableError(f"there is no table at {self.location.path}")
         if not start and not end:
             return without_nan(self._scan(self.folders))
-        rows = self.read_months(self.months_between(start, end))
-        return between_days(rows, start, end, day=self.day_of(rows))
+        months = range(month_of_day(start or dt.date.min), month_of_day(end or dt.date.max) + 1)
+        rows = without_nan(self._scan(self._folders_for(months)))
+        return between_days(rows, start, end, self.day_of(rows))
 
-    def read_months(self, months: Collection[Month]) -> DataFrame:
-        """The rows of every folder that can hold one of the months, NaN as null."""
-        return without_nan(self._scan(self._folders_for(months)))
+    def read_months(self, months: Collection[int]) -> DataFrame:
+        """The rows of some months, NaN as null. A table that is not split is read whole."""
+        return without_nan(self._scan(self._folders_for(months), only=months))
 
     def read_since(self, earlier: Table) -> DataFrame:
         """The rows written after ``earlier``, the same table, was opened."""
         return self._scan(sorted(set(self.folders) - set(earlier.folders)))
 
-    def months_between(self, start: dt.date | None, end: dt.date | None) -> set[Month]:
-        """The months within the bounds that have a folder of their own."""
-        start, end = start or dt.date.min, end or dt.date.max
-        first, last = (start.year, start.month), (end.year, end.month)
-        stored = filter(None, map(month_of_folder, self.folders))
-        return {month for month in stored if first <= month <= last}
-
-    def count_by_month(self, rows: DataFrame) -> dict[Month, int]:
-        """How many of ``rows`` belong in each month's folder. The calendar bounds the result."""
-        split = self._split(rows) or dict(zip(SPLIT_COLUMNS, map(F.lit, UNDATED)))
-        counts = rows.groupBy(*(value.alias(name) for name, value in split.items())).count()
-        return {(year, month): count for year, month, count in counts.collect()}
-
     def latest_rows(self) -> DataFrame:
-        """The smallest set of folders that is sure to hold the table's last day."""
-        return self.read_months(sorted(self.months_between(None, None))[-1:])
+        """The rows of the fewest folders that are sure to hold the table's last day."""
+        months = filter(None, map(month_of_folder, self.folders))
+        return self._scan(self._folders_for([max(months, default=UNDATED)]))
 
     def last_day(self) -> dt.date | None:
         """The greatest stored day; ``None`` if the table is missing or has no dated row."""
@@ -134,84 +146,106 @@ class Table:
         rows = self.latest_rows()
         return rows.agg(F.max(self.day_of(rows))).first()[0]
 
+    def day_of(self, rows: DataFrame) -> Column:
+        """The date by which rows are filed, whether they hold it as text, date or timestamp."""
+        name = self.layout.day
+        if name is None:
+            raise ValueError(f"the table at {self.location.path} has no date column")
+        is_text = isinstance(rows.schema[name].dataType, T.StringType)
+        return parse_day(name) if is_text else F.col(name).cast("date")
+
+    def footprint(self, batch: DataFrame) -> Footprint:
+        """Count a batch and find its months, in one pass over it."""
+        if self.layout.day is None:
+            return Footprint(batch.count(), frozenset(), None, None)
+        day = self.day_of(batch)
+        figures = batch.agg(F.count("*"), F.collect_set(_month(day)), F.min(day), F.max(day))
+        rows, months, first_day, last_day = figures.first()
+        return Footprint(rows, frozenset(months), first_day, last_day)
+
     def ensure_exists(self) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists:
-            self._publish([])
+            self._publish([], set())
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows and return them as read back. Without rows no version is published."""
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. Without any, no version is published."""
         written = self._write(rows)
-        added = self._scan(written)
-        if written and (self.layout.day or not added.isEmpty()):
-            self._publish(self.folders + written)
-        return added
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table and return it as read back."""
-        self._publish(self._write(rows))
-        return self.read()
-
-    def rewrite(self, months: Collection[Month], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the folders that can hold ``months`` with ``change`` applied to their rows.
-
-        A folder that is not split by month holds other months too, so ``change`` must pass on
-        the rows that do not concern it.
-        """
+        if written and (self.layout.day or not self._scan(written).isEmpty()):
+            self._publish(self.folders + written, self.superseded)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self._publish(self._write(rows), set())
+
+    def rewrite(self, months: Collection[int], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of some months with ``change`` applied to them."""
         touched = self._folders_for(months)
-        written = self._write(change(self._scan(touched)))
-        self._publish(sorted(set(self.folders) - set(touched)) + written)
+        changed = change(self._scan(touched, only=months))
+        if self.layout.day is None:
+            self.replace(changed)
+        else:
+            kept = [folder for folder in self.folders if month_of_folder(folder) not in months]
+            self._publish(kept + self._write(changed), self.superseded | set(months))
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed writes, which this version does not read."""
         pattern = MONTH_FOLDERS if self.layout.day else "data/*"
         return sorted(set(self.location.glob(pattern)) - set(self.folders))
 
-    def day_of(self, rows: DataFrame) -> Column:
-        """The date by which rows are filed, whether they hold it as text, date or timestamp."""
-        name = self.layout.day
-        if name is None:
-            raise ValueError(f"the table at {self.location.path} has no date column")
-        is_text = isinstance(rows.schema[name].dataType, T.StringType)
-        return parse_day(name) if is_text else F.col(name).cast("date")
-
-    def _split(self, rows: DataFrame) -> dict[str, Column]:
-        if self.layout.day is None:
-            return {}
-        day = self.day_of(rows)
-        return dict(zip(SPLIT_COLUMNS, (F.zeroifnull(F.year(day)), F.zeroifnull(F.month(day)))))
-
-    def _folders_for(self, months: Collection[Month]) -> list[str]:
-        wanted = {None, *months}
-        return [folder for folder in self.folders if month_of_folder(folder) in wanted]
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _folders_for(self, months: Collection[int]) -> list[str]:
+        held = {folder: month_of_folder(folder) for folder in self.folders}
+        return [folder for folder, month in held.items() if month is None or month in months]
+
+    def _scan(self, folders: Sequence[str], only: Collection[int] | None = None) -> DataFrame:
+        """Read folders as stored. Those that mix months are cut to the live and wanted ones."""
+        mixed = [folder for folder in folders if month_of_folder(folder) is None]
+        if not (mixed and self.layout.day and (self.superseded or only is not None)):
+            return self._parquet(folders)
+        rows = self._parquet(mixed)
+        month = _month(self.day_of(rows))
+        if only is None:
+            rows = rows.where(~month.isin(self.superseded))
+        else:
+            rows = rows.where(month.isin(set(only) - self.superseded))
+        split = [folder for folder in folders if folder not in mixed]
+        return rows.union(self._parquet(split)) if split else rows
+
+    def _parquet(self, folders: Sequence[str]) -> DataFrame:
         if folders:
             return self.spark.read.schema(self.schema).parquet(*folders)
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-        return self.spark.range(1).select(*nulls).limit(0)
+        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
+        return self.spark.range(1).selectExpr(*nulls).limit(0)
 
     def _write(self, rows: DataFrame) -> list[str]:
         self.schema = self.schema or rows.schema
         folder = self.location / f"data/{uuid.uuid4().hex}"
-        split = self._split(rows)
+        rows, split = rows.select(*self.schema.names), {}
+        if self.layout.day:
+            day = self.day_of(rows)
+            split = {"year": F.zeroifnull(F.year(day)), "month_no": F.zeroifnull(F.month(day))}
+            rows = rows.withColumns(split)
         # Rebalancing spreads a large month over many files and gives a small one a single file.
-        rows = rows.select(*self.schema.names, *(c.alias(name) for name, c in split.items()))
         rows = rows.hint("rebalance", *split)
         if self.layout.order:
             rows = rows.sortWithinPartitions(*split, *map(F.asc_nulls_last, self.layout.order))
         rows.write.partitionBy(*split).parquet(folder.path)
         return folder.glob("year=*/month_no=*") if split else [folder.path]
 
-    def _publish(self, folders: list[str]) -> None:
+    def _publish(self, folders: list[str], superseded: set[int]) -> None:
         version = self.version + 1
         state = {
             "version": version,
             "schema": self.schema.jsonValue(),
-            "folders": [folder.removeprefix(f"{self.location.path}/") for folder in folders],
+            "folders": [folder.removeprefix(self._root) for folder in folders],
+            "superseded": sorted(superseded),
         }
         try:
             (self.location / f"versions/{version:08d}.json").create_text(json.dumps(state))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"another job changed {self.location.path}") from error
-        self.version, self.folders = version, folders
+        self.version, self.folders, self.superseded = version, folders, superseded
+
+
+def _month(day: Column) -> Column:
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(UNDATED))

@@ -24,6 +24,9 @@ CATALOG = {
     RESPONSES_TABLE: Layout(RESPONSE_SCHEMA, "fetched_at"),
 }
 
+# Plain files may land in these at any time, also after jobs have begun to append to them.
+APPEND_ONLY = (RESPONSES_TABLE, *(feed.raw_table for feed in FEEDS))
+
 
 class Warehouse:
     """The tables under ``data_dir``, as changed by the jobs that have written to ``out_dir``.
@@ -50,14 +53,26 @@ class Warehouse:
             raise ValueError(f"unknown table {name!r}; choose from {', '.join(CATALOG)}")
         plain = self.landing(name)
         folders = [plain.path] if plain.holds_data() else []
+        table = Table(self.spark, f"{self.data_dir}/{name}", CATALOG[name], folders)
         if self.out_dir != self.data_dir:
-            folders = Table(self.spark, f"{self.data_dir}/{name}", CATALOG[name], folders).folders
-        return Table(self.spark, f"{self.out_dir}/{name}", CATALOG[name], folders)
+            path = f"{self.out_dir}/{name}"
+            table = Table(self.spark, path, table.layout, table.folders, table.superseded)
+        if name in APPEND_ONLY:
+            table.folders += [folder for folder in folders if folder not in table.folders]
+        return table
 
     def output(self, name: str, day: str | None = None, order: tuple[str, ...] = ()) -> Table:
         """Open a table that a job derives, such as a quarantine or a summary."""
         return Table(self.spark, f"{self.out_dir}/{name}", Layout(None, day, order))
 
+    def save(
+        self, name: str, rows: DataFrame, day: str | None = None, order: tuple[str, ...] = ()
+    ) -> DataFrame:
+        """Replace a derived table and return it as read back."""
+        table = self.output(name, day, order)
+        table.replace(rows)
+        return table.read()
+
     def landing(self, name: str) -> Location:
         """Where plain Parquet files for a table arrive."""
         return Location(self.spark, f"{self.data_dir}/{name}.parquet")

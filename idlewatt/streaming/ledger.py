@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idlewatt.feeds import Feed
 from idlewatt.functions.dates import month_start
-from idlewatt.operators.merge import REVISION_ORDER, latest, stored_matches
+from idlewatt.operators.merge import REVISION_ORDER, latest, stored_matches, stored_months
 from idlewatt.session import cached
+from idlewatt.sources.table import Footprint, Table
 from idlewatt.sources.warehouse import Warehouse
 
 
@@ -28,28 +30,19 @@ class Ledger:
         self.key = list(feed.key)
 
     @contextmanager
-    def posting(self, readings: DataFrame) -> Iterator[DataFrame]:
-        """Enter a batch, then provide its keys while the caller updates what depends on them."""
+    def posting(self, readings: DataFrame) -> Iterator[Posting]:
+        """Enter a batch, and hold it while the caller updates what depends on it."""
         with cached(latest(readings, self.key)) as offered:
+            footprint = self.table.footprint(offered)
             if self.table.exists:
-                self.table.append(self._entries(offered))
+                self.table.append(self._entries(offered, footprint))
             else:
                 self.table.replace(offered.withColumn("weight", F.lit(1)))
-            yield offered.select(*self.key)
+            yield Posting(self.table, offered.select(*self.key), footprint)
 
-    def entries_on_days_of(self, keys: DataFrame) -> DataFrame:
-        """All entries, of any plant, for the days that the keys fall on."""
-        return stored_matches(self.table, keys.select("period").distinct(), ["period"])
-
-    def current_in_months_of(self, keys: DataFrame) -> DataFrame:
-        """The current readings of each key's plant or unit throughout the key's ``month``."""
-        month = month_start("period")
-        entries = stored_matches(self.table, keys, [*self.key[:-1], month])
-        return latest(entries, self.key).withColumn("month", month)
-
-    def _entries(self, offered: DataFrame) -> DataFrame:
+    def _entries(self, offered: DataFrame, footprint: Footprint) -> DataFrame:
         reading = F.struct(*REVISION_ORDER)
-        stored = stored_matches(self.table, offered, self.key)
+        stored = stored_matches(self.table, offered, self.key, footprint)
         held = stored.groupBy(*self.key).agg(F.max(reading).alias("held"))
         return (
             offered.select(*self.key, reading.alias("offered"))
@@ -59,3 +52,23 @@ class Ledger:
             .where("reading IS NOT NULL")
             .select(*self.key, "reading.*", "weight")
         )
+
+
+@dataclass(frozen=True)
+class Posting:
+    """The ``keys`` of a batch that has been entered, and the part of the ledger around them."""
+
+    table: Table
+    keys: DataFrame
+    footprint: Footprint
+
+    def entries_on_same_days(self) -> DataFrame:
+        """All entries, of any plant, for the batch's days, which the calendar bounds."""
+        days = F.broadcast(self.keys.select("period").distinct())
+        return self.table.read_months(self.footprint.months).join(days, "period", "left_semi")
+
+    def current_in_same_months(self) -> DataFrame:
+        """The current readings of each key's plant or unit throughout the key's ``month``."""
+        series = self.keys.drop("period").columns
+        entries = stored_months(self.table, self.keys, series, self.footprint)
+        return latest(entries, self.keys.columns).withColumn("month", month_start("period"))

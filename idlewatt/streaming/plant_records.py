@@ -40,10 +40,10 @@ def stream_outage_alerts(
     table = store.output(OUTAGE_ALERTS, order=PLANTS.key)
 
     def apply(batch: DataFrame) -> None:
-        with ledger.posting(batch) as keys:
-            months = keys.select("facility", month_start("period").alias("month")).distinct()
-            plants = keys.select("facility").distinct()
-            revised = band_edges(ledger.current_in_months_of(keys))
+        with ledger.posting(batch) as posted:
+            months = posted.keys.select("facility", month_start("period").alias("month")).distinct()
+            plants = posted.keys.select("facility").distinct()
+            revised = band_edges(posted.current_in_same_months())
             replace_keys(edges, revised, months.columns, keys=months)
             affected = edges.read().join(plants, "facility", "left_semi")
             replace_keys(table, band_entries(affected), PLANT, keys=plants)
@@ -92,7 +92,8 @@ def stream_unit_contribution(
     def apply(batch: DataFrame) -> None:
         with cached(sightings_of(batch)) as sightings:
             waiting.append(sightings)
-            matches = matched_shares(stored_matches(waiting, sightings, PLANT_DAY))
+            footprint = waiting.footprint(sightings)
+            matches = matched_shares(stored_matches(waiting, sightings, PLANT_DAY, footprint))
             if table.exists:
                 append_new(table, matches)
             else:
@@ -119,7 +120,8 @@ def sightings_of(readings: DataFrame) -> DataFrame:
 def matched_shares(sightings: DataFrame) -> DataFrame:
     """One row per distinct pair of a unit's and its plant's outage that were seen together."""
     reach = f"INTERVAL {MATCH_DAYS} DAYS"
-    units, plants = of_feed(sightings, UNITS).alias("unit"), of_feed(sightings, PLANTS).alias("plant")
+    units = of_feed(sightings, UNITS).alias("unit")
+    plants = of_feed(sightings, PLANTS).alias("plant")
     return (
         units.join(plants, PLANT_DAY)
         .where(f"unit.first <= plant.last + {reach} AND plant.first <= unit.last + {reach}")

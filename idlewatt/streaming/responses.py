@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ from idlewatt.sources.pages import describe_responses, is_ok, is_well_formed, of
 from idlewatt.sources.warehouse import Warehouse
 from idlewatt.streaming.runner import follow, run, upsert_into
 
+log = logging.getLogger(__name__)
+
 MALFORMED_PAGES = "malformed_pages"
 STREAM_QUARANTINE = "stream_quarantine"
 FEED_HEALTH = "feed_health"
@@ -51,6 +54,7 @@ def load_responses(store: Warehouse, responses: DataFrame) -> None:
         append_new(store.output(MALFORMED_PAGES, day="fetched_at"), malformed, ["response_id"])
 
     with cached(records):
+        log.info("the batch offers %d records", records.count())
         loads = (partial(load, feed) for feed in FEEDS)
         concurrently(store.spark, [*loads, keep_unusable_records, keep_malformed_pages])
 

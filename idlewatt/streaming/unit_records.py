@@ -50,8 +50,8 @@ def stream_daily_totals(
     table = store.output(DAILY_TOTALS, order=("period",))
 
     def apply(batch: DataFrame) -> None:
-        with ledger.posting(batch) as keys:
-            replace_keys(table, weighted_totals(ledger.entries_on_days_of(keys)), ["period"])
+        with ledger.posting(batch) as posted:
+            replace_keys(table, weighted_totals(posted.entries_on_same_days()), ["period"])
 
     run(_unit_readings(store), apply, store, DAILY_TOTALS, every)
     return table.read()
@@ -83,10 +83,11 @@ def stream_streaks(
     table = store.output(UNIT_STREAKS, order=UNIT)
 
     def apply(batch: DataFrame) -> None:
-        with ledger.posting(batch) as keys:
-            retraced = monthly_traces(ledger.current_in_months_of(keys))
+        with ledger.posting(batch) as posted:
+            retraced = monthly_traces(posted.current_in_same_months())
             replace_keys(traces, retraced, [*UNIT, "month"])
-            affected = traces.read().join(keys.select(*UNIT).distinct(), list(UNIT), "left_semi")
+            units = posted.keys.select(*UNIT).distinct()
+            affected = traces.read().join(units, list(UNIT), "left_semi")
             replace_keys(table, streaks_of_traces(affected), UNIT)
 
     run(_unit_readings(store), apply, store, UNIT_STREAKS, every)

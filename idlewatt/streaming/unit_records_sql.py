@@ -7,7 +7,8 @@ UNIT_STATUS = f"""
 SELECT *, CASE WHEN outage > 0 THEN 'offline' WHEN outage = 0 THEN 'online' ELSE 'unknown' END
     AS unit_state
 FROM {readings(UNITS)}
-QUALIFY row_number() OVER (PARTITION BY facility, generator ORDER BY period DESC, {LATEST_FIRST}) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY facility, generator ORDER BY period DESC, {LATEST_FIRST}) = 1
 """
 
 DAILY_TOTALS = f"""

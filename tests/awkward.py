@@ -19,6 +19,7 @@ JUNK = (None, "", " ", "n/a", "NaN", "Infinity", "3d", "1,204.5", "0x10", "1e999
 SPELLINGS = ("0", "0.0", "-3", "12.5", " 12.5 ", "+12.50", "1.25e1", "50", "50.", "100", ".5")
 UNIT_TEXTS = ("1", "1", "2", "2", "1.0", "01", " 2", "1.5", "U1", "", "1e0", None)
 BAD_DAYS = (None, "", "2026-02-30", "03/04/2026", "2026-3-1", " 2026-03-01", "2026-03-01T00")
+BARE_BODIES = (None, "", "{}", "[]", "<html>", '{"response": null}', '{"response": {"total": 3}}')
 
 
 def _span(first: str, days: int) -> list[dt.date]:
@@ -26,9 +27,12 @@ def _span(first: str, days: int) -> list[dt.date]:
 
 
 # Stretches across a leap day, month ends and a year end, with whole months missing between them.
-STORED_DAYS = (
-    _span("2024-02-20", 15) + _span("2024-12-20", 75) + _span("2025-10-10", 25) + _span("2026-01-28", 22)
-)
+STORED_DAYS = [
+    *_span("2024-02-20", 15),
+    *_span("2024-12-20", 75),
+    *_span("2025-10-10", 25),
+    *_span("2026-01-28", 22),
+]
 FETCHED_DAYS = _span("2025-01-30", 4) + _span("2026-01-29", 6) + _span("2026-02-12", 20)
 PAGE_DAYS = _span("2026-02-16", 5) + _span("2026-03-02", 3) + _span("2026-03-14", 8)
 
@@ -74,7 +78,8 @@ def _series(rng: random.Random) -> Iterator[tuple]:
             outage = rng.choice((0.0, rng.choice(OUTAGES)))
         if rng.random() < 0.05:
             capacity = rng.choice(CAPACITIES)
-        value = (100.0, 100.0, 0.0)[place % 3] if place // 12 in joined and place % 12 < 6 else outage
+        with_fleet = place // 12 in joined and place % 12 < 6
+        value = (100.0, 100.0, 0.0)[place % 3] if with_fleet else outage
         for _ in range(rng.choice((0, 2, 3, *[1] * 15))):
             yield period, capacity, value, value
         if rng.random() < 0.1:
@@ -133,14 +138,14 @@ def _responses(rng: random.Random) -> Iterator[dict]:
         for offset in range(0, max(len(entries), 1), 5):
             good = page_body(entries[offset : offset + 5], len(entries))
             short = page_body(entries[offset : offset + 2], len(entries))
-            odd = (None, "", "{}", "[]", "<html>", '{"response": null}', '{"response": {"total": 3}}')
-            broken = (*odd, good[:-1], good[: len(good) // 2], good + " x", short, json.dumps(good))
+            cut = (good[:-1], good[: len(good) // 2])
+            broken = (*BARE_BODIES, *cut, good + " x", short, json.dumps(good))
             for attempt in range(1, rng.choice((1, *[5] * 20))):
                 status = rng.choice((*[200] * 20, 401, *[None, 429, 503] * 3))
                 for _ in range(rng.choice((2, *[1] * 8))):
                     body = rng.choice(broken) if rng.random() < 0.12 else good
                     page = {"pull_id": pull_id, "page_offset": offset, "page_length": 5}
-                    tried = {"attempt": attempt, "http_status": status, "fetched_at": _fetch_time(rng)}
-                    yield response(next(ids), name, body, **page, **tried)
+                    tried = {"attempt": attempt, "fetched_at": _fetch_time(rng)}
+                    yield response(next(ids), name, body, http_status=status, **page, **tried)
                 if status == 200 and rng.random() < 0.9:
                     break

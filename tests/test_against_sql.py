@@ -1,4 +1,4 @@
-"""Every query whose result SQL can state, against DuckDB: on realistic, awkward and empty tables."""
+"""Every query that SQL can state against DuckDB, on realistic, awkward and empty tables."""
 
 import pytest
 

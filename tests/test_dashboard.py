@@ -147,5 +147,5 @@ def test_an_unknown_outage_breaks_a_streak(spark, tmp_path):
 
 
 def test_streaks_take_any_grouping(spark, fleet_dir):
-    by_number = idlewatt.compute_streaks(spark, fleet_dir, table="generator", group_by=["generator"])
-    assert bag(by_number) == [(1, 2), (2, 1)]
+    streaks = idlewatt.compute_streaks(spark, fleet_dir, table="generator", group_by=["generator"])
+    assert bag(streaks) == [(1, 2), (2, 1)]

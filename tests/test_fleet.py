@@ -32,7 +32,7 @@ def flood_fill(holdings):
 def test_groups_follow_long_chains_hubs_and_random_links(spark):
     rng = random.Random(5)
     chain = rng.sample(range(200), 200)
-    holdings = [(f"c{m}", f"link{place + step}") for place, m in enumerate(chain) for step in (0, 1)]
+    holdings = [(f"c{m}", f"link{at + step}") for at, m in enumerate(chain) for step in (0, 1)]
     holdings += [(f"h{member}", "hub") for member in range(300)]
     holdings += [(f"r{rng.randrange(300)}", f"t{rng.randrange(300)}") for _ in range(330)]
     holdings += [("alone", None), ("also alone", None)]

@@ -54,7 +54,8 @@ def test_rounding_agrees_with_numpy(spark):
 
 def test_means_are_decimal_and_round_ties_to_even(spark):
     rng = random.Random(3)
-    groups = {n: [rng.randrange(-50, 999) / 100 for _ in range(rng.choice((2, 4)))] for n in range(400)}
+    sizes = {n: rng.choice((2, 4)) for n in range(400)}
+    groups = {n: [rng.randrange(-50, 999) / 100 for _ in range(sizes[n])] for n in sizes}
     rows = spark.createDataFrame([(n, v) for n in groups for v in groups[n]], "n int, value double")
 
     def mean(values):
@@ -93,4 +94,5 @@ def test_malformed_dates_are_rejected(value):
 
 def test_dates_may_be_text_objects_or_absent():
     given = ["2026-03-01", day("2026-03-01"), dt.datetime(2026, 3, 1, 9), "", None]
-    assert [parameters.optional_day(v, "end") for v in given] == [*[day("2026-03-01")] * 3, None, None]
+    parsed = [parameters.optional_day(value, "end") for value in given]
+    assert parsed == [*[day("2026-03-01")] * 3, None, None]

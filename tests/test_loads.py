@@ -78,7 +78,10 @@ def test_build_accounts_for_every_record_and_can_be_repeated(spark, awkward_dir,
 
 def test_a_failed_build_changes_no_typed_table(spark, tmp_path):
     data_dir = write_tables(
-        tmp_path, raw_plants=[fetched("someday")], raw_national=[fetched()], national_days=[STORED_DAY]
+        tmp_path,
+        raw_plants=[fetched("someday")],
+        raw_national=[fetched()],
+        national_days=[STORED_DAY],
     )
     with pytest.raises(MissingTableError, match="raw_units"):
         idlewatt.build_model(spark, data_dir, out_dir=data_dir)

@@ -5,13 +5,13 @@ import random
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 import idlewatt
 from idlewatt import presets
 from idlewatt.common_sql import NATIONAL_DAYS, PLANT_DAYS, UNIT_DAYS
+from idlewatt.feeds import MEASURES
 from idlewatt.plans.reliability.episodes_sql import OUTAGE_EPISODES
 from tests.builders import NAN, day, write_tables
 from tests.comparison import assert_same_rows, run_sql
@@ -30,17 +30,20 @@ ACTUALS = {
         WHERE period >= '{CUTOFF}' AND percentOutage IS NOT NULL""",
     presets.plant_backtest: f"""
         SELECT * FROM {PLANT_MONTHS}
-        QUALIFY month >= '{CUTOFF[:7]}' AND min(month) OVER (PARTITION BY facility) < '{CUTOFF[:7]}'""",
+        QUALIFY month >= '{CUTOFF[:7]}'
+            AND min(month) OVER (PARTITION BY facility) < '{CUTOFF[:7]}'""",
     presets.risk_backtest: f"""
         SELECT facility, generator, period, coalesce(max(percentOutage) OVER (
             PARTITION BY facility, generator ORDER BY period
             RANGE BETWEEN INTERVAL 1 DAY FOLLOWING AND INTERVAL 7 DAYS FOLLOWING) >= 50, false)
             AS went_down
         FROM {UNIT_DAYS}
-        QUALIFY outage = 0 AND period BETWEEN '{CUTOFF}' AND (SELECT max(period) - 7 FROM unit_days)""",
+        QUALIFY outage = 0
+            AND period BETWEEN '{CUTOFF}' AND (SELECT max(period) - 7 FROM unit_days)""",
     presets.recovery_backtest: f"""
         SELECT facility, generator, end_day - actual_days AS period, actual_days
-        FROM (SELECT *, CAST(unnest(range(days)) AS INTEGER) AS actual_days FROM ({OUTAGE_EPISODES}))
+        FROM (SELECT *, CAST(unnest(range(days)) AS INTEGER) AS actual_days
+              FROM ({OUTAGE_EPISODES}))
         WHERE ending = 'recovered' AND period >= '{CUTOFF}'""",
 }
 UPPER_BOUNDS = {"forecast_pct": 100, "risk": 1, "predicted_days": np.inf}
@@ -181,7 +184,7 @@ def test_season_clusters_are_tight_and_settled(spark, sample_dir):
 )
 def test_unsupervised_models_cope_with_odd_and_no_rows(spark, awkward_dir, empty_dir, model):
     result = pandas_of(model(spark, awkward_dir))
-    derived = result.drop(columns=["capacity", "outage", "percentOutage", "reason"], errors="ignore")
+    derived = result.drop(columns=[*MEASURES, "reason"], errors="ignore")
     assert derived.notna().all().all()
     assert model(spark, empty_dir).isEmpty()
 
@@ -242,5 +245,6 @@ def test_lasting_changes_are_found_and_seasons_and_overhauls_are_not(spark, tmp_
             percent = 100.0 if (n - overhaul) % 540 < 40 else 10.0 * (rng.random() < chance)
             rows.append((plant, plant, period, 100.0, percent, NAN if n % 97 == 0 else percent))
     found = idlewatt.regime_changes(spark, write_tables(tmp_path, plant_days=rows)).collect()
-    assert sorted(row[::2][:2] for row in found) == [("better", "better"), ("worse", "worse")]
+    directions = sorted((row.facility, row.direction) for row in found)
+    assert directions == [("better", "better"), ("worse", "worse")]
     assert all(abs(row.change_day - change).days <= 62 for row in found)

@@ -84,12 +84,13 @@ def test_only_wholly_well_formed_bodies_give_records(spark):
 
 def test_an_entry_that_is_no_object_keeps_its_place(spark):
     records = unnest(landed(spark, page_body([record(outage="1"), 5, None, record(outage="2")])))
-    assert tuples(records.select("record_no", "outage")) == [(0, "1"), (1, None), (2, None), (3, "2")]
+    places = tuples(records.select("record_no", "outage"))
+    assert places == [(0, "1"), (1, None), (2, None), (3, "2")]
 
 
 def test_error_bodies_are_not_offered_to_loads(spark):
     body = page_body([record()])
-    pages = [response(n, "us", body, http_status=status) for n, status in enumerate((200, 502, None))]
+    pages = [response(n, "us", body, http_status=code) for n, code in enumerate((200, 502, None))]
     assert offered_records(frame(spark, "feed_pages", pages)).count() == 1
 
 
@@ -103,16 +104,16 @@ def test_every_failed_pull_is_reported_and_gives_no_rows(spark, tmp_path):
         5: [(0, 1, 200, rest), (2, 1, 200, rest)],
         6: [(0, 1, 200, "{}")],
     }
+    columns = ("page_offset", "attempt", "http_status")
     pages = [
-        response(
-            pull * 10 + n, "us", body, pull_id=pull, page_offset=at, attempt=attempt, http_status=code
-        )
+        response(pull * 10 + n, "us", body, pull_id=pull, **dict(zip(columns, tried)))
         for pull, tries in attempts.items()
-        for n, (at, attempt, code, body) in enumerate(tries)
+        for n, (*tried, body) in enumerate(tries)
     ]
     data_dir = write_tables(tmp_path, feed_pages=pages)
     records = idlewatt.paged_source(spark, data_dir, feed="us", out_dir=data_dir)
-    assert bag(records.select("pull_id", "page_offset", "record_no")) == [(1, 0, 0), (1, 0, 1), (1, 2, 0)]
+    places = bag(records.select("pull_id", "page_offset", "record_no"))
+    assert places == [(1, 0, 0), (1, 0, 1), (1, 2, 0)]
     failed = Warehouse(spark, data_dir).output("failed_pulls").read()
     assert dict(failed.select("pull_id", "failure").collect()) == {
         2: "denied",

@@ -40,8 +40,8 @@ def crash_after_first_write(monkeypatch, start):
     """Fail a batch once it has changed a table, so that the next start replays it."""
     publish = Table._publish
 
-    def publish_then_crash(table, folders):
-        publish(table, folders)
+    def publish_then_crash(table, *state):
+        publish(table, *state)
         raise OSError("power cut")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
@@ -85,7 +85,8 @@ def test_refresh_stores_each_row_once_across_a_crash(spark, tmp_path, monkeypatc
     assert start().isEmpty()
 
     store = Warehouse(spark, data_dir)
-    assert sorted(row.period for row in store.units().collect()) == [day("2020-01-01"), day("2026-03-20")]
+    stored = sorted(row.period for row in store.units().collect())
+    assert stored == [day("2020-01-01"), day("2026-03-20")]
     assert store.output("stream_quarantine").read().count() == 2
     assert tuples(store.output("malformed_pages").read().select("response_id")) == [(3,)]
 

@@ -1,5 +1,7 @@
 """Stored tables, and merging batches into them."""
 
+import datetime as dt
+import random
 import shutil
 
 import pyarrow.parquet as pq
@@ -9,11 +11,13 @@ from pyspark.sql import functions as F
 import idlewatt
 from idlewatt.feeds import UNITS
 from idlewatt.jobs.maintenance import replace_days
+from idlewatt.jobs.revisions_sql import REVISION_HISTORY
 from idlewatt.operators import merge
 from idlewatt.operators.merge import append_new, replace_keys, union_without_repeats
 from idlewatt.sources.table import ConcurrentWriteError, Table
 from idlewatt.sources.warehouse import Warehouse
-from tests.builders import NAN, bag, day, fetched, frame, tuples, write_tables
+from tests.builders import NAN, NOON, bag, day, fetched, frame, tuples, write_tables
+from tests.comparison import assert_same_rows, run_sql
 
 OLD = ("1", 1, day("2025-06-01"), 9.0, 0.0, 0.0)
 RECENT = ("1", 1, day("2026-03-19"), 9.0, 3.0, 33.3)
@@ -73,8 +77,9 @@ def test_an_empty_batch_writes_nothing(store, rows, tmp_path):
 def test_stored_rows_survive_a_failed_write(store, rows, write):
     store.table("generator").replace(rows(OLD, RECENT))
     failing = F.coalesce("outage", F.raise_error(F.lit("disk on fire")))
+    batch = rows(RECENT, NEW).repartition(2).withColumn("outage", failing)
     with pytest.raises(Exception, match="disk on fire"):
-        write(store.table("generator"), rows(RECENT, NEW).repartition(2).withColumn("outage", failing))
+        write(store.table("generator"), batch)
     assert bag(store.units()) == bag([OLD, RECENT])
 
 
@@ -97,8 +102,10 @@ def test_the_second_of_two_writers_is_refused(store, rows):
 
 
 def test_earlier_reads_outlive_a_replacement(store, rows):
-    earlier = store.table("generator").replace(rows(OLD))
-    assert store.table("generator").replace(rows()).isEmpty()
+    store.table("generator").replace(rows(OLD))
+    earlier = store.units()
+    store.table("generator").replace(rows())
+    assert store.units().isEmpty()
     assert tuples(earlier) == [OLD]
 
 
@@ -110,11 +117,18 @@ def test_a_date_range_reads_only_its_months(store, rows):
 
 
 def test_a_warehouse_can_be_copied(spark, rows, tmp_path):
-    Warehouse(spark, tmp_path / "a").table("generator").replace(rows(OLD))
-    shutil.copytree(tmp_path / "a", tmp_path / "b c")
-    copied = Warehouse(spark, tmp_path / "b c").units()
-    assert tuples(copied) == [OLD]
-    assert "/a/" not in copied.inputFiles()[0]
+    original = Warehouse(spark, write_tables(tmp_path / "original", unit_days=[OLD]))
+    original.table("generator").append(rows(NEW))
+    shutil.copytree(original.data_dir, tmp_path / "a copy")
+    copied = Warehouse(spark, tmp_path / "a copy").units()
+    assert bag(copied) == bag([OLD, NEW])
+    assert not any("original" in file for file in copied.inputFiles())
+
+
+def test_files_may_land_in_a_raw_table_that_a_job_created(spark, store):
+    store.table("raw_units").append(frame(spark, "raw_units", [fetched()]))
+    write_tables(store.data_dir, raw_units=[fetched()])
+    assert store.read("raw_units").count() == 2
 
 
 def test_another_out_dir_leaves_the_source_untouched(spark, rows, tmp_path):
@@ -142,6 +156,30 @@ def test_backfill_can_empty_a_month_and_rewrites_no_other(store, rows):
     assert store.units(end="2025-12-31").inputFiles() == untouched
 
 
+def test_backfill_of_a_plain_table_writes_only_its_months(store, rows, tmp_path):
+    write_tables(store.data_dir, unit_days=[OLD, RECENT, NEW, UNDATED])
+    replace_days(store.table("generator"), rows(), "2026-03-01", "2026-03-19")
+    assert bag(store.units()) == bag([OLD, NEW, UNDATED])
+    written = (tmp_path / "unit_days").rglob("*.parquet")
+    assert [file.parent.name for file in written] == ["month_no=3"]
+
+    replace_days(store.table("generator"), rows(), "2026-03-20", "2026-03-20")
+    assert store.table("generator").last_day() == OLD[2]
+    append_new(store.table("generator"), rows(OLD, RECENT))
+    assert bag(store.units()) == bag([OLD, RECENT, UNDATED])
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, merge.MAX_BROADCAST_FINGERPRINTS])
+def test_merging_stays_exact_when_fingerprints_collide(store, rows, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(merge, "MAX_BROADCAST_FINGERPRINTS", broadcast_limit)
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: F.hash(columns[0]).cast("long"))
+    sister, revised = ("1", 2, *RECENT[2:]), (*RECENT[:4], 1.0, 1.0)
+    store.table("generator").replace(rows(RECENT))
+    append_new(store.table("generator"), rows(RECENT, sister))
+    replace_keys(store.table("generator"), rows(revised), UNITS.key)
+    assert bag(store.units()) == bag([revised, sister])
+
+
 def test_upsert_replaces_all_rows_of_a_key_and_only_those(spark, store):
     def stored(period, outage):
         return ("12", 1, day(period), 800.0, outage, 25.0)
@@ -153,7 +191,8 @@ def test_upsert_replaces_all_rows_of_a_key_and_only_those(spark, store):
         raw_units=[fetched("2026-03-01"), fetched("2026-03-02"), fetched("2026-04-01", outage="?")],
     )
     merged = idlewatt.upsert_revisions(spark, store.data_dir, out_dir=store.data_dir)
-    assert [row.outcome for row in merged.orderBy("period").collect()] == ["unchanged", "update", "insert"]
+    outcomes = [row.outcome for row in merged.orderBy("period").collect()]
+    assert outcomes == ["unchanged", "update", "insert"]
     assert bag(store.units()) == bag([OLD, OLD, UNDATED, same, changed, stored("2026-04-01", None)])
 
     again = idlewatt.upsert_revisions(spark, store.data_dir, out_dir=store.data_dir)
@@ -161,6 +200,15 @@ def test_upsert_replaces_all_rows_of_a_key_and_only_those(spark, store):
     assert store.table("generator").version == 1
 
 
+def test_versions_of_a_much_fetched_key_run_across_hours(spark, tmp_path):
+    rng = random.Random(8)
+    times = [NOON + dt.timedelta(minutes=rng.randrange(3000)) for _ in range(300)]
+    records = [fetched(at=time, outage=rng.choice(["1"] * 6 + ["2", "?"])) for time in times]
+    data_dir = write_tables(tmp_path, raw_units=records)
+    history = idlewatt.revision_history(spark, data_dir)
+    assert_same_rows(history, run_sql(REVISION_HISTORY, data_dir))
+
+
 def test_compaction_sorts_files_by_key_within_years(spark, awkward_dir, tmp_path):
     idlewatt.compact_history(spark, awkward_dir, out_dir=str(tmp_path))
     files = list(tmp_path.rglob("*.parquet"))
