@@ -11,9 +11,9 @@ from idlewatt.feeds import MEASURES, PLANTS, UNITS, feed_of
 from idlewatt.functions.dates import month_label, month_start
 from idlewatt.functions.numeric import exact_mean
 from idlewatt.operators.daily import dated
+from idlewatt.operators.joins import absent_from
 from idlewatt.operators.merge import (
     REVISION_ORDER,
-    absent_from,
     latest,
     replace_keys,
     stored_matches,

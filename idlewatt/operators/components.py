@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from idlewatt.operators.joins import join_summary
 from idlewatt.session import materialize
 
 
@@ -16,7 +17,7 @@ def groups_sharing_tokens(holdings: DataFrame, member: str, token: str) -> DataF
     """
     holdings = materialize(holdings.select(F.col(member).alias("node"), token).distinct())
     hubs = holdings.groupBy(token).agg(F.min("node").alias("smaller"))
-    edges = holdings.join(hubs, token).where("smaller < node").select("node", "smaller")
+    edges = join_summary(holdings, hubs, [token]).where("smaller < node").select("node", "smaller")
     itself = holdings.select("node", F.col("node").alias("smaller"))
     labels = (
         smallest_reachable(edges)
@@ -25,7 +26,7 @@ def groups_sharing_tokens(holdings: DataFrame, member: str, token: str) -> DataF
         .agg(F.min("smaller").alias("group_id"))
     )
     sizes = labels.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return labels.join(sizes, "group_id").select(member, "group_id", "group_size")
+    return join_summary(labels, sizes, ["group_id"]).select(member, "group_id", "group_size")
 
 
 def smallest_reachable(edges: DataFrame) -> DataFrame:
@@ -44,17 +45,16 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge past its smaller end, at that end's smallest neighbour."""
-    onward = edges.groupBy(F.col("node").alias("via")).agg(F.min("smaller").alias("least"))
-    return edges.join(onward, F.col("smaller") == F.col("via"), "left").select(
-        "node", F.coalesce("least", "smaller").alias("smaller")
-    )
+    onward = edges.groupBy("node").agg(F.min("smaller")).toDF("smaller", "least")
+    joined = join_summary(edges, onward, ["smaller"], "left")
+    return joined.selectExpr("node", "coalesce(least, smaller) AS smaller")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node, and all of its smaller neighbours, at the least of them."""
     least = edges.groupBy("node").agg(F.min("smaller").alias("least"))
-    moved = F.when(F.col("smaller") == F.col("least"), F.col("node")).otherwise(F.col("smaller"))
-    rewired = edges.join(least, "node").select(moved.alias("node"), F.col("least").alias("smaller"))
+    joined = join_summary(edges, least, ["node"])
+    rewired = joined.selectExpr("if(smaller = least, node, smaller) AS node", "least AS smaller")
     return rewired.distinct()
 
 

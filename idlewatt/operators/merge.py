@@ -8,19 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idlewatt.feeds import COLUMN_TYPES
-from idlewatt.functions import ColumnOrName
 from idlewatt.functions.dates import month_start
 from idlewatt.operators.day_masks import distinct_rows
 from idlewatt.operators.filters import between_days, without_nan
+from idlewatt.operators.joins import absent_from, narrow, without_keys
 from idlewatt.session import cached
 from idlewatt.sources.table import UNDATED, Footprint, Table
 
 # Between records of one key the greatest wins, compared in this order with nulls lowest.
 REVISION_ORDER = ("fetched_at", "outage", "capacity", "percentOutage")
 
-# The largest batch whose 8-byte fingerprints are sent to every executor.
-MAX_BROADCAST_FINGERPRINTS = 2_000_000
-
 
 def union_without_repeats(first: DataFrame, second: DataFrame) -> DataFrame:
     """Each distinct row of two inputs once. Columns match by name; null and NaN are equal."""
@@ -39,19 +36,6 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str] = REVISION_
     return winners.select(*key, "winner.*")
 
 
-def narrow(rows: DataFrame, wanted: DataFrame, on: Sequence[ColumnOrName], count: int) -> DataFrame:
-    """Cut many rows down to those that agree in ``on`` with one of ``count`` wanted rows.
-
-    Up to a checked size the wanted rows filter the others where they are read, and beyond it
-    through a shuffle. Rows are matched by fingerprint: none is missed, and very rarely a group
-    is included in vain.
-    """
-    fingerprint = F.xxhash64(*on)
-    strategy = "broadcast" if count <= MAX_BROADCAST_FINGERPRINTS else "merge"
-    fingerprints = wanted.select(fingerprint.alias("wanted")).hint(strategy)
-    return rows.join(fingerprints, fingerprint == F.col("wanted"), "left_semi")
-
-
 def stored_matches(
     table: Table, batch: DataFrame, on: Sequence[str], footprint: Footprint
 ) -> DataFrame:
@@ -70,13 +54,6 @@ def stored_months(
     return narrow(stored, batch, [*on, month_start("period")], footprint.rows)
 
 
-def absent_from(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows that equal none of the others in the given columns, nulls being equal."""
-    same = " AND ".join(f"offered.`{name}` <=> held.`{name}`" for name in on)
-    held = others.select(*on).distinct().alias("held")
-    return rows.alias("offered").join(held, F.expr(same), "left_anti")
-
-
 def append_new(table: Table, rows: DataFrame, identity: Sequence[str] | None = None) -> None:
     """Append each distinct row that the table does not hold yet, creating a missing table.
 
@@ -120,14 +97,3 @@ def replace_keys(
                 footprint.months,
                 lambda old: without_keys(old, replaced, footprint.rows).unionByName(rows),
             )
-
-
-def without_keys(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
-    """An anti join against ``count`` keys. If they are few, only likely matches are shuffled."""
-    if count > MAX_BROADCAST_FINGERPRINTS:
-        return rows.join(keys.hint("merge"), keys.columns, "left_anti")
-    fingerprint = F.xxhash64(*keys.columns)
-    fingerprints = F.broadcast(keys.select(fingerprint.alias("wanted")))
-    clear = rows.join(fingerprints, fingerprint == F.col("wanted"), "left_anti")
-    doubtful = narrow(rows, keys, keys.columns, count)
-    return clear.unionByName(doubtful.join(keys, keys.columns, "left_anti"))

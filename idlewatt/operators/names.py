@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from idlewatt.operators.joins import join_summary
+
 
 def first_names(plants: DataFrame) -> DataFrame:
     """Each plant's name on its earliest day; undated rows come last, ties go to the smallest name.
@@ -17,9 +19,9 @@ def first_names(plants: DataFrame) -> DataFrame:
     return spellings.groupBy("facility").agg(earliest["facilityName"].alias("facilityName"))
 
 
-def with_names(rows: DataFrame, names: DataFrame) -> DataFrame:
-    """Attach ``facilityName``, null for an unknown plant. Aggregate the rows before calling this.
+def with_names(rows: DataFrame, names: DataFrame, how: str = "left") -> DataFrame:
+    """Attach ``facilityName``, by default null for an unknown plant. Aggregate the rows first.
 
     The lookup grows with the fleet, so whether to broadcast it is left to Spark's size check.
     """
-    return rows.join(names, "facility", "left")
+    return join_summary(rows, names, ["facility"], how)

@@ -27,6 +27,11 @@ def greatest_first(measure: ColumnOrName, *ties: str) -> list[Column]:
     return [F.desc_nulls_last(measure), *ascending(*ties)]
 
 
+def sort_rows(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """A full sort. The input partition breaks ties, so a mass of equal rows is spread out."""
+    return rows.orderBy(*order, F.spark_partition_id())
+
+
 def top(rows: DataFrame, limit: int, order: Sequence[Column]) -> DataFrame:
     """The first ``limit`` rows. Each task keeps its own best, so nothing is sorted as a whole."""
     return rows.orderBy(*order).limit(check_limit(limit))

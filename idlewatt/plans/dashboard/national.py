@@ -11,7 +11,7 @@ from idlewatt.functions.numeric import exact_mean, share_pct
 from idlewatt.functions.readings import is_offline
 from idlewatt.operators.daily import dated
 from idlewatt.operators.filters import between_days
-from idlewatt.operators.paging import ascending, greatest_first, top
+from idlewatt.operators.paging import ascending, greatest_first, sort_rows, top
 from idlewatt.operators.shares import mean_share, share_sums
 from idlewatt.parameters import (
     DEFAULT_LIMIT,
@@ -82,12 +82,10 @@ def shares_on_day(plants: DataFrame, national: DataFrame, date: Day) -> DataFram
         "period", F.col("outage").alias("national_outage_mw")
     )
     share = F.when(F.col("national_outage_mw") > 0, share_pct("outage", "national_outage_mw"))
-    return (
-        between_days(plants, day, day)
-        .join(F.broadcast(nation), "period")
-        .withColumn("contribution_pct", share.otherwise(0.0))
-        .orderBy(*greatest_first("contribution_pct", "facility", "facilityName", "outage"))
-        .select("facilityName", "outage", "contribution_pct", "national_outage_mw")
+    rows = between_days(plants, day, day).join(F.broadcast(nation), "period")
+    order = greatest_first("contribution_pct", "facility", "facilityName", "outage")
+    return sort_rows(rows.withColumn("contribution_pct", share.otherwise(0.0)), order).select(
+        "facilityName", "outage", "contribution_pct", "national_outage_mw"
     )
 
 
@@ -171,15 +169,12 @@ def plants_on_peak_days(
         "period", "facility", "facilityName", F.col("outage").alias("facility_outage_mw")
     )
     unmatched = peaks.join(F.broadcast(offline.select("period").distinct()), "period", "left_anti")
-    return (
-        offline.join(F.broadcast(peaks), "period")
-        .unionByName(unmatched, allowMissingColumns=True)
-        .orderBy(*greatest_first("national_outage_mw", "period", "facility", "facility_outage_mw"))
-        .select(
-            iso_day("period").alias("period"),
-            "national_outage_mw",
-            "percentOutage",
-            "facilityName",
-            "facility_outage_mw",
-        )
+    matched = offline.join(F.broadcast(peaks), "period")
+    order = greatest_first("national_outage_mw", "period", "facility", "facility_outage_mw")
+    return sort_rows(matched.unionByName(unmatched, allowMissingColumns=True), order).select(
+        iso_day("period").alias("period"),
+        "national_outage_mw",
+        "percentOutage",
+        "facilityName",
+        "facility_outage_mw",
     )

@@ -9,12 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idlewatt.feeds import UNIT
+from idlewatt.feeds import UNIT, UNITS
 from idlewatt.functions.numeric import round_scaled
 from idlewatt.functions.readings import all_present, is_offline
 from idlewatt.operators.names import first_names, with_names
 from idlewatt.operators.paging import greatest_first, top
-from idlewatt.operators.shares import PLANT_DAY, mean_share, share_sums, with_share_of_units
+from idlewatt.operators.shares import (
+    PLANT_DAY,
+    count_equal_outages,
+    mean_share,
+    share_sums,
+    with_share_of_units,
+)
 from idlewatt.operators.streaks import longest_offline_runs
 from idlewatt.parameters import DEFAULT_LIMIT, MAX_LIMIT, Day
 from idlewatt.sources.warehouse import Warehouse
@@ -84,9 +90,10 @@ def unit_contributions(
 
     The denominator comes from the plant feed, which is independent, so a share can pass 100.
     """
-    per_unit = share_sums(units.where(all_present(UNIT)), plants, PLANT_DAY, UNIT, decimals=2)
+    parts = count_equal_outages(units.where(all_present(UNIT)), UNITS.key)
+    per_unit = share_sums(parts, plants, PLANT_DAY, UNIT, decimals=2, weight=F.col("count"))
     per_name = (
-        per_unit.join(names, "facility")
+        with_names(per_unit, names, "inner")
         .groupBy(*NAMED_UNIT)
         .agg(F.sum("points").alias("points"), F.sum("shares").alias("shares"))
         .select(*NAMED_UNIT, mean_share(2).alias("contribution_pct"))
@@ -144,7 +151,7 @@ def largest_units(units: DataFrame, names: DataFrame, limit: int = DEFAULT_LIMIT
         .agg(F.max("capacity").alias("capacity"), F.count_if(is_offline()).alias("offline"))
     )
     per_name = (
-        per_unit.join(names, "facility")
+        with_names(per_unit, names, "inner")
         .groupBy(*NAMED_UNIT)
         .agg(
             F.zeroifnull(F.max("capacity")).alias("max_capacity_mw"),

@@ -9,6 +9,7 @@ from idlewatt.feeds import PLANT
 from idlewatt.functions.readings import FULL_STOP_PERCENT
 from idlewatt.operators.components import groups_sharing_tokens
 from idlewatt.operators.daily import calendar_runs, dated
+from idlewatt.operators.joins import join_summary
 from idlewatt.parameters import Day
 from idlewatt.session import materialize
 from idlewatt.sources.warehouse import Warehouse
@@ -45,7 +46,7 @@ def groups_by_stops(plants: DataFrame) -> DataFrame:
     stops = materialize(runs.select("facility", F.struct("start_day", "end_day").alias("stop")))
     shared = stops.groupBy("stop").count().where(F.col("count") > 1)
     tokens = (
-        stops.join(shared, "stop", "left_semi")
+        join_summary(stops, shared, ["stop"], "left_semi")
         .groupBy("facility")
         .agg(F.sort_array(F.collect_list("stop")).alias("stops"))
         .select("facility", "stops", F.posexplode("stops").alias("place", "later"))

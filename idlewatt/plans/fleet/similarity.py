@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from idlewatt.feeds import PLANT
 from idlewatt.functions.readings import is_offline
 from idlewatt.operators.daily import dated
+from idlewatt.operators.joins import join_summary
 from idlewatt.parameters import Day
 from idlewatt.session import materialize
 from idlewatt.sources.warehouse import Warehouse
@@ -45,7 +46,7 @@ def closest_schedules(plants: DataFrame, min_similarity: float = MIN_SIMILARITY)
         )
     )
     other = F.when(F.col("facility") == F.col("first"), F.col("last")).otherwise(F.col("first"))
-    twins = schedules.join(distinct.where("first < last"), "days").select(
+    twins = join_summary(schedules, distinct.where("first < last"), ["days"]).select(
         "facility", other.alias("match_facility"), F.lit(1.0).alias("similarity")
     )
 

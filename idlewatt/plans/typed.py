@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from idlewatt.feeds import NATIONAL, PLANTS, UNITS, Feed, feed_of
 from idlewatt.operators.merge import union_without_repeats
-from idlewatt.operators.paging import ascending
+from idlewatt.operators.paging import ascending, sort_rows
 from idlewatt.operators.records import typed_rows
 from idlewatt.sources.warehouse import Warehouse
 
@@ -35,4 +35,4 @@ def union_distinct(spark: SparkSession, data_dir: str, *, table: str = PLANTS.ta
 
 def _modelled(store: Warehouse, feed: Feed) -> DataFrame:
     rows = typed_rows(store.read(feed.raw_table), feed, allow_undated=True)
-    return rows.orderBy(*ascending(*feed.row_order))
+    return sort_rows(rows, ascending(*feed.row_order))

@@ -1,5 +1,7 @@
 """Every query that SQL can state against DuckDB, on realistic, awkward and empty tables."""
 
+from functools import partial
+
 import pytest
 
 import idlewatt
@@ -12,6 +14,7 @@ from idlewatt.plans.quality import deliveries_sql, tables_sql
 from idlewatt.plans.reliability import episodes_sql, history_sql, transitions_sql
 from idlewatt.streaming import plant_records_sql, responses_sql, unit_records_sql
 from tests.comparison import assert_same_rows, run_sql
+from tests.parallel import start_cases
 
 SQL = {
     presets.extract_load_window: presets_sql.EXTRACT_LOAD_WINDOW,
@@ -120,10 +123,22 @@ ORDERED = {
 }
 
 
-@pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, tables, query):
-    data_dir = request.getfixturevalue(tables)
+def compare(spark, query, data_dir, may_be_empty):
     expected = run_sql(SQL[query], data_dir)
-    assert expected.num_rows or tables == "empty_dir"
+    assert expected.num_rows or may_be_empty
     assert_same_rows(query(spark, data_dir), expected, ordered=query in ORDERED)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    def prepare(tables, query):
+        data_dir = request.getfixturevalue(tables)
+        return partial(compare, spark, query, data_dir, may_be_empty=tables == "empty_dir")
+
+    yield from start_cases(request, prepare)
+
+
+@pytest.mark.parametrize("query", SQL, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_query_matches_its_sql(comparisons, request, tables, query):
+    comparisons[request.node.nodeid].result()

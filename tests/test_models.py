@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +14,7 @@ from idlewatt import presets
 from idlewatt.common_sql import NATIONAL_DAYS, PLANT_DAYS, UNIT_DAYS
 from idlewatt.feeds import MEASURES
 from idlewatt.plans.reliability.episodes_sql import OUTAGE_EPISODES
+from idlewatt.session import concurrently
 from tests.builders import NAN, day, write_tables
 from tests.comparison import assert_same_rows, run_sql
 
@@ -53,16 +55,26 @@ def pandas_of(rows):
     return rows.toArrow().to_pandas()
 
 
+def run_backtests(spark, data_dir):
+    results = concurrently(spark, (partial(backtest, spark, data_dir) for backtest in ACTUALS))
+    return dict(zip(ACTUALS, results))
+
+
 @pytest.fixture(scope="module")
 def backtests(spark, sample_dir):
-    return {backtest: backtest(spark, sample_dir) for backtest in ACTUALS}
+    return run_backtests(spark, sample_dir)
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def backtests_on_any_tables(spark, request, backtests):
+    data_dir = request.getfixturevalue(request.param)
+    return data_dir, backtests if request.param == "sample_dir" else run_backtests(spark, data_dir)
 
 
 @pytest.mark.parametrize("backtest", ACTUALS, ids=lambda backtest: backtest.__name__)
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_every_example_gets_a_prediction_in_range(spark, request, backtests, tables, backtest):
-    data_dir = request.getfixturevalue(tables)
-    result = backtests[backtest] if tables == "sample_dir" else backtest(spark, data_dir)
+def test_every_example_gets_a_prediction_in_range(backtests_on_any_tables, backtest):
+    data_dir, results = backtests_on_any_tables
+    result = results[backtest]
     prediction = result.columns[-1]
     assert_same_rows(result.drop(prediction), run_sql(ACTUALS[backtest], data_dir))
     assert pandas_of(result)[prediction].between(0, UPPER_BOUNDS[prediction]).all()

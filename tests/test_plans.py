@@ -6,6 +6,7 @@ import pytest
 
 import idlewatt
 from idlewatt import presets
+from idlewatt.operators.shares import with_share_of_units
 
 REPORTS = [
     query
@@ -49,6 +50,23 @@ def test_early_pages_need_no_sort_of_the_table(plan_of, page):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
+def test_a_hot_plant_day_is_split_over_tasks(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    units = session.range(40_000, numPartitions=8).selectExpr(
+        "string(if(id % 20 = 0, id, 0)) AS facility",
+        "id AS generator",
+        "DATE '2026-01-01' AS period",
+        "double(id) AS outage",
+    )
+    shares = with_share_of_units(units).groupBy("generator").avg("share")
+    assert len(shares.collect()) == 40_000
+    shares.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_page_bodies_are_never_shuffled(plan_of):
     shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(idlewatt.pull_audit))
     assert shuffled and not any("body#" in columns for columns in shuffled)

@@ -2,6 +2,8 @@
 
 import datetime as dt
 import random
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,10 +11,11 @@ from pyspark.errors import StreamingQueryException
 import idlewatt
 from idlewatt.sources.table import Table
 from idlewatt.sources.warehouse import Warehouse
-from idlewatt.streaming import plant_records_sql, responses_sql, runner, unit_records_sql
+from idlewatt.streaming import plant_records_sql, responses_sql, unit_records_sql
 from tests.awkward import awkward_tables
 from tests.builders import NOON, day, fetched, page_body, record, response, tuples, write_tables
 from tests.comparison import assert_same_rows, run_sql
+from tests.parallel import start_cases
 
 STREAMS = {
     idlewatt.stream_feed_health: (responses_sql.FEED_HEALTH, ["feed_pages"]),
@@ -36,24 +39,29 @@ def deliveries(names, parts):
     return [{name: tables[name][part::parts] for name in names} for part in range(parts)]
 
 
-def crash_after_first_write(monkeypatch, start):
-    """Fail a batch once it has changed a table, so that the next start replays it."""
-    publish = Table._publish
+@pytest.fixture(scope="module")
+def crash():
+    """Start a stream and fail its batch once that has changed a table, so that it is replayed."""
+    publish, doomed = Table._publish, set()
 
     def publish_then_crash(table, *state):
         publish(table, *state)
-        raise OSError("power cut")
+        if Path(table.location.path).parent.name in doomed:
+            raise OSError("power cut")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+    def start_and_crash(start, data_dir):
+        doomed.add(Path(data_dir).name)
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            start()
+        doomed.remove(Path(data_dir).name)
+
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Table, "_publish", publish_then_crash)
-        start()
+        yield start_and_crash
 
 
-@pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
-def test_disorder_restarts_and_replays_do_not_matter(spark, tmp_path, monkeypatch, stream):
+def arrive_in_disorder(spark, stream, data_dir, crash):
     sql, names = STREAMS[stream]
-    data_dir = str(tmp_path)
-    monkeypatch.setattr(runner, "FILES_PER_BATCH", len(names))
     first, second, third = deliveries(names, 3)
 
     def start():
@@ -62,12 +70,26 @@ def test_disorder_restarts_and_replays_do_not_matter(spark, tmp_path, monkeypatc
     write_tables(data_dir, **first)
     assert_same_rows(start(), run_sql(sql, data_dir))
     write_tables(data_dir, **second)
-    crash_after_first_write(monkeypatch, start)
+    crash(start, data_dir)
     write_tables(data_dir, **third)
     assert_same_rows(start(), run_sql(sql, data_dir))
 
 
-def test_refresh_stores_each_row_once_across_a_crash(spark, tmp_path, monkeypatch):
+@pytest.fixture(scope="module")
+def arrivals(spark, request, tmp_path_factory, crash):
+    def prepare(stream):
+        data_dir = str(tmp_path_factory.mktemp(stream.__name__))
+        return partial(arrive_in_disorder, spark, stream, data_dir, crash)
+
+    yield from start_cases(request, prepare)
+
+
+@pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
+def test_disorder_restarts_and_replays_do_not_matter(arrivals, request, stream):
+    arrivals[request.node.nodeid].result()
+
+
+def test_refresh_stores_each_row_once_across_a_crash(spark, tmp_path, crash):
     data_dir = str(tmp_path)
     late, usual = record("2020-01-01"), record()
 
@@ -81,7 +103,7 @@ def test_refresh_stores_each_row_once_across_a_crash(spark, tmp_path, monkeypatc
         response(3, "generator", page_body([usual])[:-5]),
     ]
     write_tables(data_dir, feed_pages=pages)
-    crash_after_first_write(monkeypatch, start)
+    crash(start, data_dir)
     assert start().isEmpty()
 
     store = Warehouse(spark, data_dir)

@@ -12,7 +12,7 @@ import idlewatt
 from idlewatt.feeds import UNITS
 from idlewatt.jobs.maintenance import replace_days
 from idlewatt.jobs.revisions_sql import REVISION_HISTORY
-from idlewatt.operators import merge
+from idlewatt.operators import joins
 from idlewatt.operators.merge import append_new, replace_keys, union_without_repeats
 from idlewatt.sources.table import ConcurrentWriteError, Table
 from idlewatt.sources.warehouse import Warehouse
@@ -48,9 +48,9 @@ def test_append_creates_extends_and_ignores_replays(store, rows):
     assert store.table("generator").last_day() == NEW[2]
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, merge.MAX_BROADCAST_FINGERPRINTS])
+@pytest.mark.parametrize("broadcast_limit", [0, joins.MAX_BROADCAST_FINGERPRINTS])
 def test_append_takes_nan_for_null_and_keeps_revisions(store, rows, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(merge, "MAX_BROADCAST_FINGERPRINTS", broadcast_limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_FINGERPRINTS", broadcast_limit)
     write_tables(store.data_dir, unit_days=[(*NEW[:4], NAN, None)])
     revised = (*NEW[:4], 1.0, None)
     append_new(store.table("generator"), rows((*NEW[:4], None, NAN), revised))
@@ -169,9 +169,9 @@ def test_backfill_of_a_plain_table_writes_only_its_months(store, rows, tmp_path)
     assert bag(store.units()) == bag([OLD, RECENT, UNDATED])
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, merge.MAX_BROADCAST_FINGERPRINTS])
+@pytest.mark.parametrize("broadcast_limit", [0, joins.MAX_BROADCAST_FINGERPRINTS])
 def test_merging_stays_exact_when_fingerprints_collide(store, rows, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(merge, "MAX_BROADCAST_FINGERPRINTS", broadcast_limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_FINGERPRINTS", broadcast_limit)
     monkeypatch.setattr(F, "xxhash64", lambda *columns: F.hash(columns[0]).cast("long"))
     sister, revised = ("1", 2, *RECENT[2:]), (*RECENT[:4], 1.0, 1.0)
     store.table("generator").replace(rows(RECENT))
