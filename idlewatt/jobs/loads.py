@@ -6,14 +6,15 @@ its own. After a failure they may stand at different days, and the next run catc
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from idlewatt.feeds import FEEDS, RECORD_FIELDS, RESPONSES_TABLE, Feed
+from idlewatt.functions.dates import day_literal
 from idlewatt.functions.parsing import parse_day
 from idlewatt.operators.filters import between_days
 from idlewatt.operators.merge import append_new
@@ -165,10 +166,11 @@ def extract_feed(table: Table, records: DataFrame, feed: Feed) -> None:
 
 def refresh_table(table: Table, records: DataFrame, feed: Feed, include_last_day: bool) -> None:
     """Validate and type the records from the table's resume day on, and append the new rows."""
-    resume = table.last_day()
-    if resume and not include_last_day:
-        resume += dt.timedelta(days=1)
-    append_new(table, between_days(typed_rows(records, feed), resume))
+    rows = typed_rows(records, feed)
+    if last_day := table.last_day():
+        period, last = F.col("period"), day_literal(last_day)
+        rows = rows.where(period >= last if include_last_day else period > last)
+    append_new(table, rows)
 
 
 def watch_typed_tables(store: Warehouse) -> Callable[[], DataFrame]:

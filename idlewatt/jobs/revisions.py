@@ -11,10 +11,10 @@ from idlewatt.feeds import MEASURES, PLANTS, UNITS, feed_of
 from idlewatt.functions.dates import month_label, month_start
 from idlewatt.functions.numeric import exact_mean
 from idlewatt.operators.daily import dated
-from idlewatt.operators.joins import absent_from
 from idlewatt.operators.merge import (
     REVISION_ORDER,
     latest,
+    new_rows,
     replace_keys,
     stored_matches,
     stored_months,
@@ -150,25 +150,24 @@ def monthly_avg_upkeep(
             summary.replace(months.agg(exact_mean("outage").alias("avg_outage_mw")))
 
     def find_changes() -> tuple[DataFrame, DataFrame]:
-        with cached(typed_rows(store.read(PLANTS.raw_table), PLANTS).distinct()) as batch:
+        with cached(typed_rows(store.read(PLANTS.raw_table), PLANTS)) as batch:
             footprint = plants.footprint(batch)
-            held = stored_matches(plants, batch, PLANTS.columns, footprint)
-            new = materialize(absent_from(batch, held, PLANTS.columns))
+            new = materialize(new_rows(plants, batch, PLANTS.columns, footprint))
         affected = stored_months(plants, new, ["facilityName"], footprint)
         return new, materialize(revised_means(affected, new))
 
-    _, (new_rows, changes) = concurrently(spark, [create_summary, find_changes])
+    _, (additions, changes) = concurrently(spark, [create_summary, find_changes])
     replace_keys(summary, changes.select(*NAME_AND_MONTH, "avg_outage_mw"), NAME_AND_MONTH)
-    plants.append(new_rows)
+    plants.append(additions)
     updated = changes.drop("avg_outage_mw").join(summary.read(), NAME_AND_MONTH)
     return updated.withColumn("month", month_label("month"))
 
 
-def revised_means(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
+def revised_means(stored: DataFrame, additions: DataFrame) -> DataFrame:
     """For each name and month with new rows: their count, and the mean without and with them."""
     is_new = F.col("is_new")
     rows = stored.withColumn("is_new", F.lit(False)).unionByName(
-        new_rows.withColumn("is_new", F.lit(True))
+        additions.withColumn("is_new", F.lit(True))
     )
     means = _by_name_and_month(rows).agg(
         F.count_if(is_new).alias("new_rows"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idlewatt.operators.joins import join_summary
-from idlewatt.session import materialize
+from idlewatt.session import checkpoint, materialize
 
 
 def groups_sharing_tokens(holdings: DataFrame, member: str, token: str) -> DataFrame:
@@ -37,9 +37,9 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     edges never grow in number. Neighbourhoods are aggregated and joined, never listed, so a hub
     of any degree is spread over tasks. Each pass is checkpointed.
     """
-    edges = materialize(edges.distinct())
+    edges = checkpoint(edges.distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = checkpoint(_small_star(_large_star(edges)))
     return edges
 
 

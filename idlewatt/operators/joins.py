@@ -46,17 +46,13 @@ def without_keys(rows: DataFrame, keys: DataFrame, count: int) -> DataFrame:
     return clear.unionByName(join_summary(doubtful, keys, keys.columns, "left_anti"))
 
 
-def absent_from(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows that equal none of the others in the given columns, nulls being equal."""
-    same = " AND ".join(f"offered.`{name}` <=> held.`{name}`" for name in on)
-    held = others.select(*on).distinct().alias("held")
-    return rows.alias("offered").join(held, F.expr(same), "left_anti")
-
-
 def _by_fingerprint(
     rows: DataFrame, others: DataFrame, on: Sequence[ColumnOrName], count: int, how: str
 ) -> DataFrame:
-    fingerprint = F.xxhash64(*on)
-    strategy = "broadcast" if count <= MAX_BROADCAST_FINGERPRINTS else "merge"
-    fingerprints = others.select(fingerprint.alias("_fingerprint")).hint(strategy)
-    return rows.join(fingerprints, fingerprint == F.col("_fingerprint"), how)
+    fingerprint = F.xxhash64(*on).alias("_fingerprint")
+    rows, fingerprints = rows.select("*", fingerprint), others.select(fingerprint)
+    if count <= MAX_BROADCAST_FINGERPRINTS:
+        joined = rows.join(F.broadcast(fingerprints), "_fingerprint", how)
+    else:
+        joined = join_summary(rows, fingerprints.distinct().hint("merge"), ["_fingerprint"], how)
+    return joined.drop("_fingerprint")

@@ -11,7 +11,7 @@ from idlewatt.feeds import COLUMN_TYPES
 from idlewatt.functions.dates import month_start
 from idlewatt.operators.day_masks import distinct_rows
 from idlewatt.operators.filters import between_days, without_nan
-from idlewatt.operators.joins import absent_from, narrow, without_keys
+from idlewatt.operators.joins import narrow, without_keys
 from idlewatt.session import cached
 from idlewatt.sources.table import UNDATED, Footprint, Table
 
@@ -54,28 +54,35 @@ def stored_months(
     return narrow(stored, batch, [*on, month_start("period")], footprint.rows)
 
 
+def new_rows(
+    table: Table, batch: DataFrame, identity: Sequence[str], footprint: Footprint
+) -> DataFrame:
+    """One batch row for each ``identity`` that the table does not hold, nulls being equal.
+
+    The batch and its stored look-alikes are grouped together, so one shuffle removes both the
+    batch's own repeats and what is stored. Other columns come from the copy that sorts first.
+    """
+    rows = batch.withColumn("_stored", F.lit(False))
+    if table.exists:
+        stored = stored_matches(table, batch, identity, footprint)
+        marked = stored.select(*identity, F.lit(True).alias("_stored"))
+        rows = rows.unionByName(marked, allowMissingColumns=True)
+    others = [name for name in batch.columns if name not in identity]
+    first = (F.min(F.struct(*others))[name].alias(name) for name in others)
+    groups = rows.groupBy(*identity).agg(F.bool_or("_stored").alias("_stored"), *first)
+    return groups.where(~F.col("_stored")).select(*batch.columns)
+
+
 def append_new(table: Table, rows: DataFrame, identity: Sequence[str] | None = None) -> None:
     """Append each distinct row that the table does not hold yet, creating a missing table.
 
-    Rows are compared in all columns, so a revised value adds a row. ``identity`` narrows the
-    comparison; the other columns then come from the copy that sorts first. A replayed batch adds
-    nothing, and an empty one writes nothing.
+    Rows are compared in all columns, so a revised value adds a row, unless ``identity`` names
+    fewer. A replayed batch adds nothing, and an empty one writes nothing.
     """
-    identity = list(identity or rows.columns)
-    rows = without_nan(rows)
-    if others := [name for name in rows.columns if name not in identity]:
-        first = F.min(F.struct(*others)).alias("first")
-        rows = rows.groupBy(*identity).agg(first).select(*identity, "first.*")
-    else:
-        rows = rows.distinct()
-
-    with cached(rows) as batch:
+    with cached(without_nan(rows)) as batch:
         footprint = table.footprint(batch)
-        if not footprint.rows:
-            return
-        if table.exists:
-            batch = absent_from(batch, stored_matches(table, batch, identity, footprint), identity)
-        table.append(batch)
+        if footprint.rows:
+            table.append(new_rows(table, batch, identity or rows.columns, footprint))
 
 
 def replace_keys(

@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 import random
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from idlewatt.feeds import PLANT
 from idlewatt.functions.readings import is_offline
-from idlewatt.operators.daily import dated
+from idlewatt.operators.daily import unpack_months
+from idlewatt.operators.day_masks import both, month_masks
 from idlewatt.operators.joins import join_summary
 from idlewatt.parameters import Day
 from idlewatt.session import materialize
@@ -30,29 +31,30 @@ def similar_outage_plants(
 def closest_schedules(plants: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Match plants by the Jaccard similarity of their sets of offline days.
 
-    Plants with the very same days match each other at once, and only one of them goes on. The
-    distinct sets are searched as in an LSH forest (Bawa et al., 2005). The search can miss the
-    best match; the similarity that it reports is exact.
+    A set is kept as one mask per month. Plants with the very same set match each other at once,
+    and only one of them goes on. The distinct sets are searched as in an LSH forest (Bawa et al.,
+    2005). The search can miss the best match; the similarity that it reports is exact.
     """
     schedules = materialize(
-        dated(plants, PLANT)
-        .where(is_offline())
+        month_masks(plants.where(is_offline()), PLANT)
         .groupBy("facility")
-        .agg(F.sort_array(F.collect_set(F.unix_date("period"))).alias("days"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("month", "reported"))).alias("months"),
+            F.sum(F.bit_count("reported")).alias("days"),
+        )
     )
     distinct = materialize(
-        schedules.groupBy("days").agg(
+        schedules.groupBy("months", "days").agg(
             F.min("facility").alias("first"), F.max("facility").alias("last")
         )
     )
-    other = F.when(F.col("facility") == F.col("first"), F.col("last")).otherwise(F.col("first"))
-    twins = join_summary(schedules, distinct.where("first < last"), ["days"]).select(
-        "facility", other.alias("match_facility"), F.lit(1.0).alias("similarity")
+    twins = join_summary(schedules, distinct.where("first < last"), ["months"]).selectExpr(
+        "facility", "if(facility = first, last, first) AS match_facility", "1D AS similarity"
     )
 
-    sets = distinct.select(F.col("first").alias("facility"), "days")
-    scored = _with_similarity(_neighbours(sets), sets).where(F.col("similarity") >= min_similarity)
-    both_ways = scored.selectExpr(
+    sets = distinct.select(F.col("first").alias("facility"), "months", "days")
+    scored = _with_similarity(_neighbours(sets, min_similarity), sets)
+    both_ways = scored.where(F.col("similarity") >= min_similarity).selectExpr(
         "stack(2, one, other, other, one) AS (facility, match_facility)", "similarity"
     )
     best = F.min(F.struct(-F.col("similarity"), "match_facility", "similarity")).alias("best")
@@ -60,45 +62,57 @@ def closest_schedules(plants: DataFrame, min_similarity: float = MIN_SIMILARITY)
     return matches.select("facility", "best.match_facility", "best.similarity")
 
 
-def _neighbours(sets: DataFrame) -> DataFrame:
-    """Candidate pairs: sets that lie side by side when sorted by some MinHash signature.
+def _signatures(sets: DataFrame) -> DataFrame:
+    """One MinHash ``signature`` per set and ``ordering``, drawn from a common pool of hashes.
 
-    Similar sets share long signature prefixes and so end up adjacent. Each ordering gives one
-    pair per set however crowded a prefix is, and the range partitioning splits crowded ones.
     A larger fleet has more near misses, so the number of orderings grows slowly with it.
     """
     orderings = max(32, math.ceil(12 * sets.count() ** 0.25))
     chooser = random.Random(0)
     choices = [chooser.sample(range(orderings), SIGNATURE_LENGTH) for _ in range(orderings)]
-    min_hashes = ", ".join(f"min(hash({seed}, day))" for seed in range(orderings))
-    days = sets.select("facility", F.explode("days").alias("day"))
     choice_table = F.from_json(F.lit(str(choices)), "array<array<int>>")
-    signature = F.array(*(F.expr(f"hashes[choice[{place}]]") for place in range(SIGNATURE_LENGTH)))
-    in_range = Window.partitionBy("range_no", "ordering").orderBy("signature", "shuffled")
+
+    pool = ", ".join(f"min(hash({seed}, period))" for seed in range(orderings))
+    chosen = ", ".join(f"pool[choice[{place}]]" for place in range(SIGNATURE_LENGTH))
     return (
-        days.groupBy("facility")
-        .agg(F.expr(f"array({min_hashes}) AS hashes"))
+        unpack_months(sets.select("facility", "days", F.inline("months")), ["facility", "days"])
+        .groupBy("facility", "days")
+        .agg(F.expr(f"array({pool}) AS pool"))
         .select("*", F.posexplode(choice_table).alias("ordering", "choice"))
-        .select(
-            "facility",
-            "ordering",
-            signature.alias("signature"),
-            F.xxhash64("ordering", "facility").alias("shuffled"),
-        )
+        .selectExpr("facility", "days", "ordering", f"array({chosen}) AS signature")
+    )
+
+
+def _neighbours(sets: DataFrame, min_similarity: float) -> DataFrame:
+    """Candidate pairs: sets that lie side by side in some ordering and are close enough in size.
+
+    Similar sets share long signature prefixes and so end up adjacent. Each ordering gives one
+    pair per set however crowded a prefix is, and the range partitioning splits crowded ones.
+    """
+    in_range = Window.partitionBy("range_no", "ordering").orderBy("signature", "shuffled")
+    return (
+        _signatures(sets)
+        .withColumn("shuffled", F.xxhash64("ordering", "facility"))
         .repartitionByRange("ordering", "signature", "shuffled")
         .withColumn("range_no", F.spark_partition_id())
-        .withColumn("neighbour", F.lag("facility").over(in_range))
-        .where(F.col("neighbour").isNotNull())
+        .withColumns({f"next_{name}": F.lead(name).over(in_range) for name in ("facility", "days")})
+        .where(F.least("days", "next_days") / F.greatest("days", "next_days") >= min_similarity)
+        .where(F.col("next_facility").isNotNull())
         .select(
-            F.least("facility", "neighbour").alias("one"),
-            F.greatest("facility", "neighbour").alias("other"),
+            F.least("facility", "next_facility").alias("one"),
+            F.greatest("facility", "next_facility").alias("other"),
         )
         .distinct()
     )
 
 
 def _with_similarity(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    joined = pairs.join(sets.toDF("one", "days"), "one").join(sets.toDF("other", "theirs"), "other")
-    counted = joined.withColumn("common", F.size(F.array_intersect("days", "theirs")))
-    similarity = F.col("common") / (F.size("days") + F.size("theirs") - F.col("common"))
-    return counted.select("one", "other", similarity.alias("similarity"))
+    masks = sets.select("facility", F.map_from_entries("months"), "days")
+    ours, theirs = masks.toDF("one", "ours", "days"), masks.toDF("other", "theirs", "their_days")
+
+    def add_month(days: Column, month: Column) -> Column:
+        return days + F.zeroifnull(F.bit_count(both(month["value"], F.col("theirs")[month["key"]])))
+
+    common = F.aggregate(F.map_entries("ours"), F.lit(0), add_month)
+    counted = pairs.join(ours, "one").join(theirs, "other").withColumn("common", common)
+    return counted.selectExpr("one", "other", "common / (days + their_days - common) AS similarity")

@@ -69,13 +69,19 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, where they outlive executors."""
+    """Compute ``rows`` once into Parquet in the shared folder, where they outlive executors."""
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut lineage through the shared folder. Lighter than :func:`materialize` for narrow rows."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def literal_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     """A few summary rows as a DataFrame. Unlike ``createDataFrame`` it starts no Python worker."""
     parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")

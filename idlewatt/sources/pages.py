@@ -20,7 +20,8 @@ RECORD_TYPE = f"struct<{', '.join(f'{name}: string' for name in (*RECORD_FIELDS,
 MEMBERS_TYPE = "map<string, variant>"
 
 # A JSON number that is the value of a member. Only a closing quote can follow a word character.
-UNQUOTED_NUMBER = r'"(?<=\w")\s*+:\s*+(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,}])'
+JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+UNQUOTED_NUMBER = r':(?=\s*+[-\d])(?<=\w"\s{0,64}:)\s*+(' + JSON_NUMBER + r")(?=\s*[,}])"
 
 
 def is_ok() -> Column:
@@ -62,7 +63,7 @@ def unnest(responses: DataFrame) -> DataFrame:
     (``812.30`` as ``812.3``). A body that is not well-formed as a whole gives no rows.
     """
     origin = [name for name in responses.columns if name != "body"]
-    quoted = F.regexp_replace("body", UNQUOTED_NUMBER, '":"$1"')
+    quoted = F.regexp_replace("body", UNQUOTED_NUMBER, ':"$1"')
     parsed = (
         responses.withColumn("body", F.when(is_well_formed("body"), quoted))
         .withColumn("response", _envelope("body", RECORD_TYPE))
