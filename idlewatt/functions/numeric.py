@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ EXACT = "decimal(38,12)"
 HOURS_PER_DAY = 24
 
 
+def is_finite(value: ColumnOrName) -> Column:
+    """Neither infinite nor NaN."""
+    return F.abs(value) < math.inf
+
+
 def round_scaled(value: ColumnOrName, decimals: int) -> Column:
     """Scale a double, round half to even and scale back, which is how NumPy and pandas round.
 

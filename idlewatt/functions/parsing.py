@@ -6,12 +6,11 @@ so each cast is guarded by a pattern.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from idlewatt.functions import ColumnOrName, column
+from idlewatt.functions.numeric import is_finite
 
 ISO_DAY = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 DECIMAL_NUMBER = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
@@ -27,7 +26,7 @@ def parse_number(text: ColumnOrName) -> Column:
     """A finite double, if the text is a decimal number; sign, exponent and outer spaces pass."""
     text = column(text)
     number = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL_NUMBER) & (F.abs(number) < math.inf), number)
+    return F.when(text.rlike(DECIMAL_NUMBER) & is_finite(number), number)
 
 
 def parse_whole(text: ColumnOrName) -> Column:

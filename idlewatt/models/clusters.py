@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from idlewatt.feeds import PLANT, UNIT
 from idlewatt.functions.dates import DAYS_PER_YEAR
-from idlewatt.functions.numeric import clamp, percent_of
+from idlewatt.functions.numeric import clamp, is_finite, percent_of
 from idlewatt.functions.readings import BAND_FLOORS, is_offline
-from idlewatt.operators.daily import calendar_runs, known_days, per_sparse_day
+from idlewatt.operators.daily import calendar_runs, known_days, per_day
 from idlewatt.session import materialize
 from idlewatt.sources.warehouse import Warehouse
 
@@ -42,7 +42,7 @@ def cluster_by_season(plants: DataFrame, clusters: int = SEASON_CLUSTERS) -> Dat
     """
     by_month = F.sort_array(F.collect_list(F.struct("month_no", "percent")))
     profiles = (
-        known_days(plants, PLANT, "percentOutage")
+        known_days(plants.where(is_finite("percentOutage")), PLANT, "percentOutage")
         .groupBy("facility", F.month("period").alias("month_no"))
         .agg(F.avg("percentOutage").alias("percent"))
         .groupBy("facility")
@@ -99,9 +99,9 @@ def outage_shapes(units: DataFrame, national: DataFrame) -> DataFrame:
     """
     stated = F.coalesce("percentOutage", percent_of("outage", "capacity"), F.lit(0.0))
     offline = units.where(is_offline()).withColumn("depth", clamp(stated, 0.0, 100.0))
-    nation = known_days(national, [], "percentOutage").toDF("period", "national_pct")
+    nation = per_day(national, [], "percentOutage").toDF("period", "national_pct")
     outages = calendar_runs(
-        per_sparse_day(offline, UNIT, "depth").join(F.broadcast(nation), "period", "left"),
+        per_day(offline, UNIT, "depth").join(F.broadcast(nation), "period", "left"),
         UNIT,
         F.max("depth").alias("peak_pct"),
         F.avg("depth").alias("mean_pct"),

@@ -15,9 +15,9 @@ from idlewatt.functions.dates import (
     month_label,
     month_of_index,
 )
-from idlewatt.functions.numeric import clamp
+from idlewatt.functions.numeric import clamp, is_finite
 from idlewatt.models import PREDICTION_DECIMALS
-from idlewatt.operators.daily import known_days
+from idlewatt.operators.daily import known_days, per_day
 from idlewatt.parameters import Day, optional_day, required_day
 from idlewatt.session import cached, materialize
 from idlewatt.sources.warehouse import Warehouse
@@ -50,7 +50,8 @@ def forecast_nation(national: DataFrame, cutoff: Day, until: Day = None) -> Data
     pattern has 366 rows at most and is broadcast.
     """
     first = day_literal(required_day(cutoff, "cutoff"))
-    days = known_days(national, [], "percentOutage").toDF("period", "actual_pct")
+    measured = national.where(is_finite("percentOutage"))
+    days = per_day(measured, [], "percentOutage").toDF("period", "actual_pct")
 
     apart = F.abs(F.col("day_no") - F.col("seen_on"))
     widths_apart = F.least(apart, DAYS_PER_YEAR - apart) / SEASON_WIDTH_DAYS
@@ -91,7 +92,7 @@ def forecast_plants(plants: DataFrame, cutoff: Day, until: Day = None) -> DataFr
     first = required_day(cutoff, "cutoff")
     origin = first.year * 12 + first.month - 1
     months = materialize(
-        known_days(plants, PLANT, "percentOutage")
+        known_days(plants.where(is_finite("percentOutage")), PLANT, "percentOutage")
         .groupBy("facility", month_index("period").alias("index"))
         .agg(F.avg("percentOutage").alias("actual_pct"))
     )

@@ -10,15 +10,25 @@ from pyspark.sql import functions as F
 
 from idlewatt.feeds import UNIT, UNITS
 from idlewatt.functions.dates import day_literal
-from idlewatt.functions.readings import BAND_FLOORS, is_online
+from idlewatt.functions.readings import BAND_FLOORS, is_offline, is_online
 from idlewatt.models import PREDICTION_DECIMALS
-from idlewatt.operators.daily import daily_series, in_date_order
+from idlewatt.operators.daily import unpack_months
+from idlewatt.operators.day_masks import (
+    both,
+    day_before_in,
+    day_bit,
+    holds,
+    in_month_order,
+    last_day_in,
+    month_masks,
+    without,
+)
 from idlewatt.parameters import Day, required_day
 from idlewatt.session import cached, materialize
 from idlewatt.sources.warehouse import Warehouse
 
 HORIZON_DAYS = 7
-OVERHAUL_DAYS = 14
+OVERHAUL_DAYS_IN_MONTH = 12
 FEATURES = ("fortnight", "since_overhaul", "since_stop", "stop_interval")
 
 # A unit without a past is taken to have had so many stops in so many days.
@@ -45,17 +55,19 @@ def score_stop_risk(units: DataFrame, cutoff: Day, include_pending: bool = False
     solver's passes run over those few rows however large the table is.
     """
     first = day_literal(required_day(cutoff, "cutoff"))
-    examples = materialize(online_days(units))
+    months = materialize(unit_months(units))
     week_end = F.date_add("period", HORIZON_DAYS)
     settled = week_end <= units.select(F.max("period")).scalar()
 
-    wanted = examples.where(F.col("period") >= first)
+    recent = online_days(months.where(F.last_day("month") >= first))
+    wanted = recent.where(F.col("period") >= first)
     wanted = wanted.withColumn("went_down", F.when(settled, F.col("went_down")))
     if not include_pending:
         wanted = wanted.where(settled)
 
     cells = (
-        examples.where(week_end < first)
+        online_days(months.where(F.col("month") < first))
+        .where(week_end < first)
         .groupBy(*FEATURES)
         .agg(F.count("*").alias("days"), F.count_if("went_down").alias("stops"))
     )
@@ -70,39 +82,55 @@ def score_stop_risk(units: DataFrame, cutoff: Day, include_pending: bool = False
     return scored.select(*UNITS.key, "went_down", risk)
 
 
-def online_days(units: DataFrame) -> DataFrame:
+def unit_months(units: DataFrame) -> DataFrame:
+    """Each unit's months as day masks, with a summary of all the months before.
+
+    This is all that a day's features need, so no window has to run over single days.
+    """
+    in_order = in_month_order(UNIT)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    is_down = F.col("percentOutage") >= BAND_FLOORS["hi"]
+    adjoining = F.lead("month").over(in_order) == F.add_months("month", 1)
+    masks = month_masks(units, UNIT, online=is_online(), offline=is_offline(), down=is_down)
+    return masks.withColumn("stops", without("down", day_before_in("down", UNIT))).withColumns(
+        {
+            "online": without("online", "offline"),
+            "next_down": F.when(adjoining, F.lead("down").over(in_order)).otherwise(0),
+            "days_before": F.zeroifnull(F.sum(F.bit_count("reported")).over(earlier)),
+            "stops_before": F.zeroifnull(F.sum(F.bit_count("stops")).over(earlier)),
+            "last_down": F.max(last_day_in("down")).over(earlier),
+            "last_overhaul": F.max(_overhaul_end(F.col("down"))).over(earlier),
+        }
+    )
+
+
+def online_days(months: DataFrame) -> DataFrame:
     """Every online unit-day with ``went_down`` and the features, which use no later day.
 
     They are the time of year, the unit's place in its overhaul cycle, the time since its last
     stop, and how far apart its stops have been.
     """
-    in_order = in_date_order(UNIT)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    period, down = F.col("period"), F.col("down")
-
-    def days_since(condition: Column) -> Column:
-        return F.datediff(period, F.max(F.when(condition, period)).over(so_far))
-
-    days = (
-        daily_series(units, UNIT, "outage", "percentOutage")
-        .withColumn("down", F.zeroifnull("percentOutage") >= BAND_FLOORS["hi"])
-        .withColumns(
-            {
-                "stopping": down & ~F.lag(down, default=False).over(in_order),
-                "in_overhaul": days_since(~down) >= OVERHAUL_DAYS,
-                "went_down": F.count_if(down).over(in_order.rangeBetween(1, HORIZON_DAYS)) > 0,
-            }
-        )
-    )
-    stops = F.count_if("stopping").over(so_far) + PRIOR_STOPS
+    days = unpack_months(months, months.columns).where(holds("online", "period"))
+    past = day_bit("period") - 1
+    down_so_far = both("down", past)
+    since_stop = F.datediff("period", F.coalesce(last_day_in(down_so_far), "last_down"))
+    since_overhaul = F.datediff("period", F.coalesce(_overhaul_end(down_so_far), "last_overhaul"))
+    stops = F.col("stops_before") + F.bit_count(both("stops", past)) + PRIOR_STOPS
+    age = F.col("days_before") + F.bit_count(both("reported", past)) + PRIOR_DAYS
     bins = (
-        F.dayofyear(period) / 14,
-        F.least(F.zeroifnull(days_since(F.col("in_overhaul")) / 28 + 1), F.lit(30)),
-        F.zeroifnull(F.log2(days_since(down) + 1) + 1),
-        F.log2((F.count("*").over(so_far) + PRIOR_DAYS) / stops) * 2,
+        F.dayofyear("period") / 14,
+        F.least(F.zeroifnull(since_overhaul / 28 + 1), F.lit(30)),
+        F.zeroifnull(F.log2(since_stop + 1) + 1),
+        F.log2(age / stops) * 2,
     )
-    binned = days.withColumns({name: value.cast("int") for name, value in zip(FEATURES, bins)})
-    return binned.where(is_online()).select(*UNITS.key, "went_down", *FEATURES)
+    from_tomorrow = "shiftright(down | shiftleft(next_down, day(last_day(month))), day(period))"
+    went_down = F.expr(f"{from_tomorrow} & {2**HORIZON_DAYS - 1} <> 0 AS went_down")
+    features = (value.cast("int").alias(name) for name, value in zip(FEATURES, bins))
+    return days.select(*UNITS.key, went_down, *features)
+
+
+def _overhaul_end(down: Column) -> Column:
+    return F.when(F.bit_count(down) >= OVERHAUL_DAYS_IN_MONTH, last_day_in(down))
 
 
 def _logistic_regression() -> Pipeline:

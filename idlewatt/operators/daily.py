@@ -4,9 +4,10 @@ Stored keys repeat without limit. Reducing to one value per day first, which hap
 that read the rows, leaves no key with more values than the calendar has days. Windows over a
 plant or a unit are safe only after that.
 
-Nearly every key is unique, so grouping by day would shuffle the whole table row by row. Instead
-a key's month travels as one packed row: an array of 31 values per measure, and a mask of the
-days that were ``reported`` with bit 0 for the first.
+Nearly every key is unique, so grouping by day shuffles the whole table row by row. Where one
+measure is enough, a key's month travels as one packed row instead: an array of 31 values, and a
+mask of the days that were ``reported``, with bit 0 for the first. Packing several measures at
+once would make the generated code too large to pay off.
 """
 
 from __future__ import annotations
@@ -29,47 +30,37 @@ def dated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def per_day(rows: DataFrame, key: Sequence[str], *measures: str) -> DataFrame:
     """One row per key and day. Where rows repeat or disagree, each measure is the greatest."""
-    if not key:
-        return per_sparse_day(rows, key, *measures)
-    return unpack_months(pack_months(rows, key, *measures), key, *measures)
-
-
-def per_sparse_day(rows: DataFrame, key: Sequence[str], *measures: str) -> DataFrame:
-    """:func:`per_day` without packing, for rows that are few or fill little of their months."""
     return dated(rows, key).groupBy(*key, "period").agg(*(F.max(m).alias(m) for m in measures))
 
 
-def daily_series(rows: DataFrame, key: Sequence[str], *measures: str) -> DataFrame:
-    """:func:`per_day` ready for windows by key: months are brought together while still packed."""
-    months = pack_months(rows, key, *measures).repartition(*key)
-    return unpack_months(months.sortWithinPartitions(*key, "month"), key, *measures)
+def offline_days(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The days of :func:`per_day` with an outage above 0. The rest never reach the shuffle."""
+    return per_day(rows.where(is_offline()), key, "outage")
 
 
 def known_days(rows: DataFrame, key: Sequence[str], measure: str) -> DataFrame:
-    """The days of :func:`per_day` on which a measure is known."""
-    return per_day(rows.where(F.col(measure).isNotNull()), key, measure)
+    """The days of :func:`per_day` on which a measure is known, shuffled as packed months."""
+    months = pack_months(rows.where(F.col(measure).isNotNull()), key, measure)
+    return unpack_months(months, key, measure)
 
 
-def offline_days(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The days of :func:`per_day` with an outage above 0. The rest never reach the shuffle."""
-    return per_sparse_day(rows.where(is_offline()), key, "outage")
+def daily_series(rows: DataFrame, key: Sequence[str], measure: str) -> DataFrame:
+    """:func:`per_day` ready for windows by key: months are brought together while still packed."""
+    months = pack_months(rows, key, measure).repartition(*key)
+    return unpack_months(months.sortWithinPartitions(*key, "month"), key, measure)
 
 
 def pack_months(
-    rows: DataFrame, key: Sequence[str], *measures: str, **conditions: Column
+    rows: DataFrame, key: Sequence[str], measure: str | None = None, **conditions: Column
 ) -> DataFrame:
     """One packed row per key and ``month``, with a further mask for each named condition."""
     bit = F.expr("shiftleft(1L, slot)")
     masks = {"reported": bit, **{name: F.when(met, bit) for name, met in conditions.items()}}
-    return (
-        dated(rows, key)
-        .withColumn("slot", F.dayofmonth("period") - 1)
-        .groupBy(*key, month_start("period").alias("month"))
-        .agg(
-            *(F.zeroifnull(F.bit_or(bits)).alias(name) for name, bits in masks.items()),
-            *(each_slot(f"max(if(slot = {{slot}}, {m}, NULL))").alias(m) for m in measures),
-        )
-    )
+    packed = [F.zeroifnull(F.bit_or(bits)).alias(name) for name, bits in masks.items()]
+    if measure:
+        packed.append(each_slot(f"max(if(slot = {{slot}}, {measure}, NULL))").alias(measure))
+    slots = dated(rows, key).withColumn("slot", F.dayofmonth("period") - 1)
+    return slots.groupBy(*key, month_start("period").alias("month")).agg(*packed)
 
 
 def pack_plants(unit_months: DataFrame, *aggregates: Column) -> DataFrame:

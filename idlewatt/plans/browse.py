@@ -133,11 +133,11 @@ def _probe(store: Warehouse, name: str) -> dict:
     status = {"table_name": name, "table_exists": True}
     try:
         in_catalog = name in CATALOG or name in FEEDS_BY_NAME
-        table = store.table(name) if in_catalog else store.output(name, day="period")
+        table = store.table(name) if in_catalog else store.output(name)
         if not table.exists:
             return {**status, "table_exists": False}
         rows = table.read()
-        day = table.day_of(rows)
+        day = table.day_of(rows) if table.layout.day else F.lit(None)
         figures = rows.agg(
             F.count("*").alias("records"),
             iso_day(F.min(day)).alias("first_day"),

@@ -132,7 +132,7 @@ def correlate_with_nation(plants: DataFrame, national: DataFrame) -> DataFrame:
     The national side has one row per calendar day, so it is broadcast.
     """
     own, nation = "percentOutage", "national_pct"
-    national_days = known_days(national, [], own).withColumnRenamed(own, nation)
+    national_days = per_day(national, [], own).dropna().withColumnRenamed(own, nation)
     varies = (F.min(own) < F.max(own)) & (F.min(nation) < F.max(nation))
     pearson = F.try_divide(F.covar_pop(own, nation), F.stddev_pop(own) * F.stddev_pop(nation))
     return (

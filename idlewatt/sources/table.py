@@ -49,6 +49,7 @@ class Layout:
 
     ``day`` names the column by whose year and month folders are split, and ``order`` the sort
     within each file. Without a ``schema`` the table takes that of the rows first written to it.
+    A table that has been written remembers its layout.
     """
 
     schema: T.StructType | None = None
@@ -109,6 +110,7 @@ class Table:
             state = json.loads(latest.read_text())
             self.version, self.superseded = state["version"], set(state["superseded"])
             self.schema = self.schema or T.StructType.fromJson(state["schema"])
+            self.layout = Layout(self.schema, state["day"], tuple(state["order"]))
             self.folders = [f if ":/" in f else self._root + f for f in state["folders"]]
 
     @property
@@ -237,6 +239,8 @@ class Table:
         state = {
             "version": version,
             "schema": self.schema.jsonValue(),
+            "day": self.layout.day,
+            "order": self.layout.order,
             "folders": [folder.removeprefix(self._root) for folder in folders],
             "superseded": sorted(superseded),
         }

@@ -12,6 +12,7 @@ from idlewatt.common_sql import PLANT_ROWS, UNIT_ROWS
 from idlewatt.feeds import PLANTS, UNITS
 from idlewatt.operators.paging import MAX_TOP_K_ROWS, ascending, number_rows
 from idlewatt.sources.table import MissingTableError
+from idlewatt.sources.warehouse import Warehouse
 from tests.builders import bag, tuples, write_tables
 from tests.comparison import run_sql
 
@@ -107,6 +108,16 @@ def test_one_bad_table_does_not_hide_the_others(spark, tmp_path):
     assert tuple(nation) == ("us", False, None, None, None, None)
 
 
+def test_status_covers_derived_tables(spark, fleet_dir, tmp_path):
+    store, plants = Warehouse(spark, tmp_path), Warehouse(spark, fleet_dir).plants()
+    store.save("dated", plants.withColumnRenamed("period", "seen"), day="seen")
+    store.save("undated", plants.select("facility"))
+    assert tuples(idlewatt.table_status(spark, store.data_dir, tables=["dated", "undated"])) == [
+        ("dated", True, 15, "2025-12-30", "2026-01-04", None),
+        ("undated", True, 15, None, None, None),
+    ]
+
+
 def test_missing_tables_have_no_last_day(spark, tmp_path):
     marks = idlewatt.high_water_mark(spark, str(tmp_path))
     assert bag(marks) == [("facility", None), ("generator", None), ("us", None)]
