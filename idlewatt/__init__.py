@@ -72,6 +72,7 @@ from idlewatt.plans.quality.deliveries import (
     delivery_lag,
     feed_field_drift,
     pull_audit,
+    revision_impact,
     unnest_envelope,
 )
 from idlewatt.plans.quality.tables import (
@@ -87,7 +88,7 @@ from idlewatt.plans.reliability.episodes import (
     plant_blackouts,
     spike_episodes,
 )
-from idlewatt.plans.reliability.history import capacity_changes, plant_name_history
+from idlewatt.plans.reliability.history import capacity_changes, fleet_changes, plant_name_history
 from idlewatt.plans.reliability.transitions import (
     severity_outlook,
     severity_transitions,
@@ -120,6 +121,7 @@ __all__ = [
     "delivery_lag",
     "feed_field_drift",
     "fetch_feed",
+    "fleet_changes",
     "full_load",
     "gap_filled_series",
     "generator_capacity",
@@ -163,6 +165,7 @@ __all__ = [
     "regime_changes",
     "return_to_service",
     "revision_history",
+    "revision_impact",
     "rolling_outage",
     "scan_table",
     "severity_band",

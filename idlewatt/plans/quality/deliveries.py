@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from idlewatt.feeds import RECORD_FIELDS, Feed
-from idlewatt.operators.records import PARSERS, accepted, across_feeds, typed_rows
+from idlewatt.functions.numeric import exact_total
+from idlewatt.operators.records import PARSERS, accepted, across_feeds, keyed_readings, typed_rows
 from idlewatt.sources.pages import describe_responses, is_ok, offered_members, unnest
 from idlewatt.sources.pulls import PAGE, first_answer, was_denied
 from idlewatt.sources.warehouse import Warehouse
@@ -131,3 +132,30 @@ def lag_by_fetch_day(rows: DataFrame) -> DataFrame:
         F.sum(F.when(period <= mark, count).otherwise(0)).alias("missed_next_day"),
         F.sum(F.when(period < mark, count).otherwise(0)).alias("missed_inclusive"),
     )
+
+
+def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far corrections moved each day's outage from what was first reported, per feed."""
+    store = Warehouse(spark, data_dir)
+    return across_feeds(
+        lambda feed: first_against_final(keyed_readings(store.read(feed.raw_table), feed), feed)
+    )
+
+
+def first_against_final(readings: DataFrame, feed: Feed) -> DataFrame:
+    """Sum, per day, the outage that each key had after its first fetch and after its last.
+
+    Of two values in one fetch the greater stands, as it does when revisions are merged.
+    """
+    outage = F.col("outage")
+    earliest = F.min(F.struct("fetched_at", outage.isNull(), -outage, outage))
+    keys = readings.groupBy(*feed.key).agg(
+        earliest["outage"].alias("first"),
+        F.max(F.struct("fetched_at", outage))["outage"].alias("final"),
+    )
+    return keys.groupBy("period").agg(
+        F.count("*").alias("readings"),
+        F.count_if(~F.col("first").eqNullSafe(F.col("final"))).alias("revised"),
+        exact_total("first").cast("double").alias("first_outage_mw"),
+        exact_total("final").cast("double").alias("final_outage_mw"),
+    )

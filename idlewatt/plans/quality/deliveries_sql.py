@@ -1,6 +1,17 @@
 """The checks of deliveries in DuckDB SQL."""
 
-from idlewatt.common_sql import CASTS, PAGE_RECORDS, RESPONSES, count_if, present, stacked, typed
+from idlewatt.common_sql import (
+    CASTS,
+    LATEST_FIRST,
+    PAGE_RECORDS,
+    RESPONSES,
+    count_if,
+    exact,
+    present,
+    readings,
+    stacked,
+    typed,
+)
 from idlewatt.feeds import RECORD_FIELDS, Feed
 
 UNNEST_ENVELOPE = f"""
@@ -73,3 +84,19 @@ SELECT feed, fetch_day, count(*) AS records, avg(fetch_day - period) AS mean_lag
     {count_if("period <= mark")} AS missed_next_day, {count_if("period < mark")} AS missed_inclusive
 FROM fetched JOIN marks USING (feed, fetch_day) GROUP BY feed, fetch_day, mark
 """
+
+
+def _first_and_final(feed: Feed) -> str:
+    return f"""(
+        SELECT period, first(outage ORDER BY fetched_at, outage DESC NULLS LAST) AS at_first,
+            first(outage ORDER BY {LATEST_FIRST}) AS at_last
+        FROM {readings(feed)} GROUP BY {", ".join(feed.key)})"""
+
+
+REVISION_IMPACT = f"""
+SELECT feed, period, count(*) AS readings,
+    {count_if("at_first IS DISTINCT FROM at_last")} AS revised,
+    CAST(coalesce(sum({exact("at_first")}), 0) AS DOUBLE) AS first_outage_mw,
+    CAST(coalesce(sum({exact("at_last")}), 0) AS DOUBLE) AS final_outage_mw
+FROM {stacked(_first_and_final)} GROUP BY 1, 2
+"""

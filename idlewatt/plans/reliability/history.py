@@ -1,4 +1,4 @@
-"""Slowly changing attributes, recovered from the daily rows: unit ratings and plant names."""
+"""Slow changes, recovered from the daily rows: ratings, names, and who is in the fleet."""
 
 from __future__ import annotations
 
@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from idlewatt.feeds import PLANT, UNIT
-from idlewatt.operators.daily import each_slot, in_date_order
+from idlewatt.operators.daily import dated, each_slot, in_date_order
 from idlewatt.operators.day_masks import month_masks
 from idlewatt.parameters import Day
+from idlewatt.session import materialize
 from idlewatt.sources.warehouse import Warehouse
 
+SILENT_DAYS = 30
+
 
 def capacity_changes(
     spark: SparkSession, data_dir: str, *, start: Day = None, end: Day = None
@@ -56,6 +59,36 @@ def name_spells(plants: DataFrame) -> DataFrame:
     )
 
 
+def fleet_changes(
+    spark: SparkSession, data_dir: str, *, silent_days: int = SILENT_DAYS
+) -> DataFrame:
+    """The units that joined the fleet or fell silent, whether retired or lost by the feed."""
+    return arrivals_and_departures(Warehouse(spark, data_dir).units(), silent_days)
+
+
+def arrivals_and_departures(units: DataFrame, silent_days: int = SILENT_DAYS) -> DataFrame:
+    """One row for a unit's first day (``joined``) and one for its last (``left``).
+
+    Each counts only if other units reported more than ``silent_days`` before or after it.
+    """
+    lives = materialize(
+        dated(units, UNIT)
+        .groupBy(*UNIT)
+        .agg(
+            F.min("period").alias("joined"),
+            F.max("period").alias("left"),
+            F.max("capacity").alias("max_capacity_mw"),
+        )
+    )
+    first_day, last_day = (lives.select(end).scalar() for end in (F.min("joined"), F.max("left")))
+    edge = F.when(F.col("change") == "joined", first_day).otherwise(last_day)
+    return (
+        lives.unpivot([*UNIT, "max_capacity_mw"], ["joined", "left"], "change", "period")
+        .where(F.abs(F.datediff("period", edge)) > silent_days)
+        .select(*UNIT, "change", "period", "max_capacity_mw")
+    )
+
+
 def value_spells(rows: DataFrame, key: Sequence[str], value: str, choose: str) -> DataFrame:
     """One row per stretch in which a key keeps a value, with ``first_day`` and ``last_day``.
 

@@ -1,4 +1,4 @@
-"""The histories of ratings and names in DuckDB SQL."""
+"""The histories of ratings, names and the fleet in DuckDB SQL."""
 
 from idlewatt.common_sql import UNIT_DAYS
 
@@ -26,3 +26,15 @@ SELECT facility, CAST(spell AS INTEGER) AS spell_no, name AS facilityName,
     spell = max(spell) OVER (PARTITION BY facility) AS is_current
 FROM numbered GROUP BY facility, spell, name
 """
+
+FLEET_CHANGES = f"""
+WITH lives AS (
+    SELECT facility, generator, min(period) AS first_day, max(period) AS last_day,
+        max(capacity) AS max_capacity_mw
+    FROM {UNIT_DAYS} GROUP BY 1, 2)
+SELECT facility, generator, 'joined' AS change, first_day AS period, max_capacity_mw
+FROM lives WHERE first_day - (SELECT min(first_day) FROM lives) > 30
+UNION ALL
+SELECT facility, generator, 'left', last_day, max_capacity_mw
+FROM lives WHERE (SELECT max(last_day) FROM lives) - last_day > 30
+"""

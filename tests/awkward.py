@@ -60,6 +60,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
     ]
     units += [(plant, 1, *reading) for plant in ("55", "lone") for reading in _series(rng)]
     units += [("veteran", 1, period, 100.0, 1.0, 1.0) for period in STORED_DAYS]
+    units += [("brief", 1, period, NAN, 0.0, 0.0) for period in STORED_DAYS[40:50]]
     return {
         "unit_days": units,
         "plant_days": plants,

@@ -68,6 +68,7 @@ SQL = {
     idlewatt.feed_field_drift: deliveries_sql.FEED_FIELD_DRIFT,
     idlewatt.coercion_losses: deliveries_sql.COERCION_LOSSES,
     idlewatt.delivery_lag: deliveries_sql.DELIVERY_LAG,
+    idlewatt.revision_impact: deliveries_sql.REVISION_IMPACT,
     idlewatt.key_conflicts: tables_sql.KEY_CONFLICTS,
     idlewatt.missing_day_gaps: tables_sql.MISSING_DAY_GAPS,
     idlewatt.measure_checks: tables_sql.MEASURE_CHECKS,
@@ -82,6 +83,7 @@ SQL = {
     idlewatt.severity_outlook: transitions_sql.SEVERITY_OUTLOOK,
     idlewatt.capacity_changes: history_sql.CAPACITY_CHANGES,
     idlewatt.plant_name_history: history_sql.PLANT_NAME_HISTORY,
+    idlewatt.fleet_changes: history_sql.FLEET_CHANGES,
     idlewatt.gap_filled_series: trends_sql.GAP_FILLED_SERIES,
     idlewatt.rolling_outage: trends_sql.ROLLING_OUTAGE,
     idlewatt.year_over_year: trends_sql.YEAR_OVER_YEAR,
