@@ -33,6 +33,10 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Listing a few years of month folders is quicker without a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # One load or stream batch generates more classes than Spark keeps by default, and each stream
+    # would get a class loader of its own. Either way the same code is compiled again and again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -96,7 +96,7 @@ class Table:
         spark: SparkSession,
         path: str,
         layout: Layout,
-        folders: Sequence[str] = (),
+        folders: Sequence[str] | None = None,
         superseded: Collection[int] = (),
     ):
         self.spark = spark
@@ -105,7 +105,8 @@ class Table:
         self._root = self.location.path.rpartition("/")[0] + "/"
         self.layout = layout
         self.schema = layout.schema
-        self.version, self.folders, self.superseded = 0, list(folders), set(superseded)
+        self._inherits = folders is not None
+        self.version, self.folders, self.superseded = 0, list(folders or ()), set(superseded)
         if latest := self.location.last("versions/*.json"):
             state = json.loads(latest.read_text())
             self.version, self.superseded = state["version"], set(state["superseded"])
@@ -115,7 +116,7 @@ class Table:
 
     @property
     def exists(self) -> bool:
-        return self.version > 0 or bool(self.folders)
+        return self.version > 0 or self._inherits
 
     def read(self, start: Day = None, end: Day = None) -> DataFrame:
         """The rows within optional, inclusive bounds, NaN as null. Other months are not listed."""

@@ -52,13 +52,13 @@ class Warehouse:
         if name not in CATALOG:
             raise ValueError(f"unknown table {name!r}; choose from {', '.join(CATALOG)}")
         plain = self.landing(name)
-        folders = [plain.path] if plain.holds_data() else []
-        table = Table(self.spark, f"{self.data_dir}/{name}", CATALOG[name], folders)
+        landed = [plain.path] if plain.holds_data() else None
+        table = Table(self.spark, f"{self.data_dir}/{name}", CATALOG[name], landed)
         if self.out_dir != self.data_dir:
-            path = f"{self.out_dir}/{name}"
-            table = Table(self.spark, path, table.layout, table.folders, table.superseded)
-        if name in APPEND_ONLY:
-            table.folders += [folder for folder in folders if folder not in table.folders]
+            path, inherited = f"{self.out_dir}/{name}", table.folders if table.exists else None
+            table = Table(self.spark, path, table.layout, inherited, table.superseded)
+        if landed and name in APPEND_ONLY and plain.path not in table.folders:
+            table.folders += landed
         return table
 
     def output(self, name: str, day: str | None = None, order: tuple[str, ...] = ()) -> Table:

@@ -72,6 +72,13 @@ def test_scans_fail_on_missing_tables_and_unknown_columns(spark, fleet_dir):
         idlewatt.scan_table(spark, fleet_dir, table="us", columns=["colour"])
 
 
+def test_scanning_an_unreadable_table_fails(spark, tmp_path):
+    # Deliberately corrupt, made up for the test.
+    (tmp_path / "unit_days.parquet").write_text("this is not Parquet")
+    with pytest.raises(Exception, match="unit_days.parquet"):
+        idlewatt.scan_table(spark, str(tmp_path), table="generator").collect()
+
+
 def test_sorting_goes_by_the_columns_type(spark, fleet_dir):
     def first(column, descending):
         options = {"table": "facility", "column": column, "descending": descending, "page_size": 1}

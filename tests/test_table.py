@@ -141,6 +141,11 @@ def test_another_out_dir_leaves_the_source_untouched(spark, rows, tmp_path):
     assert files_in(tmp_path / "source") == before
 
 
+def test_an_empty_table_exists_through_another_out_dir_too(spark, store, rows, tmp_path):
+    store.table("generator").replace(rows())
+    assert Warehouse(spark, store.data_dir, tmp_path / "branch").units().isEmpty()
+
+
 def test_union_matches_columns_by_name(spark):
     first = spark.createDataFrame([(1, NAN), (1, NAN), (2, 1.0)], "n int, x double")
     second = spark.createDataFrame([(None, 1, None), (1.0, 2, "new")], "x double, n int, t string")
