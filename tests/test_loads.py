@@ -5,9 +5,13 @@ import pytest
 import idlewatt
 from idlewatt.feeds import FEEDS
 from idlewatt.jobs.loads import MalformedDateError
-from idlewatt.sources.table import MissingTableError
+from idlewatt.jobs.loads_sql import INCREMENTAL_REFRESH
+from idlewatt.jobs.revisions_sql import UPSERT_REVISIONS
+from idlewatt.sources.table import MissingTableError, Table
 from idlewatt.sources.warehouse import Warehouse
+from idlewatt.streaming.unit_records_sql import UNIT_STREAKS
 from tests.builders import bag, day, fetched, page_body, record, response, tuples, write_tables
+from tests.comparison import assert_same_rows, run_sql
 
 STORED_DAY = (day("2026-03-18"), 800.0, 200.0, 25.0)
 
@@ -100,3 +104,25 @@ def test_a_failed_build_changes_no_typed_table(spark, tmp_path):
 def test_a_stopped_refresh_ends_like_an_unbroken_one(spark, awkward_dir):
     unbroken = bag(idlewatt.refresh_after_stop(spark, awkward_dir, stop_after=0))
     assert bag(idlewatt.refresh_after_stop(spark, awkward_dir, stop_after=2)) == unbroken
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (idlewatt.incremental_refresh, INCREMENTAL_REFRESH),
+        (idlewatt.upsert_revisions, UPSERT_REVISIONS),
+        (idlewatt.stream_streaks, UNIT_STREAKS),
+    ],
+    ids=["refresh", "upsert", "stream"],
+)
+def test_jobs_survive_the_loss_of_cached_blocks(spark, awkward_dir, monkeypatch, job, sql):
+    write, lost = Table._write, []
+
+    def lose_blocks_then_write(table, rows):
+        for cached_rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
+            lost.append(cached_rdd.unpersist(True))
+        return write(table, rows)
+
+    monkeypatch.setattr(Table, "_write", lose_blocks_then_write)
+    assert_same_rows(job(spark, awkward_dir), run_sql(sql, awkward_dir))
+    assert lost
