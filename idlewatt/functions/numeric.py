@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from idlewatt.functions import ColumnOrName, column
 
-EXACT = "decimal(38,12)"
+# Sizes in this range are added as decimals, so that no number of rows can overflow their sum.
+DECIMAL_RANGE = (1e-6, 1e12)
+EXACT = "decimal(26,12)"
 HOURS_PER_DAY = 24
 
 
@@ -37,13 +39,27 @@ def share_pct(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return round_scaled(percent_of(part, whole), 2)
 
 
+def as_decimal(value: ColumnOrName) -> Column:
+    """A double as the decimal that it is spelled as, to 12 places; null outside ``DECIMAL_RANGE``.
+
+    Most readings are zero, and so skip the costly conversion.
+    """
+    return F.when(F.abs(value).between(*DECIMAL_RANGE), column(value).cast(EXACT))
+
+
+def beyond_decimals(value: ColumnOrName) -> Column:
+    """The values other than zero that :func:`as_decimal` leaves out: tiny, huge or infinite."""
+    return F.when((column(value) != 0) & ~F.abs(value).between(*DECIMAL_RANGE), column(value))
+
+
 def exact_total(value: ColumnOrName) -> Column:
-    """Aggregate: the decimal sum of a double column, 0 without values.
+    """Aggregate: the sum of any doubles, as a double; 0 without values.
 
-    Most readings are zero, and skip the costly conversion to decimal.
+    Ordinary values are added as decimals, which is exact in any order, and the others as doubles.
+    Infinities of both signs have no sum and give null.
     """
-    value = column(value)
-    return F.coalesce(F.sum(F.when(value != 0, value.cast(EXACT))), F.lit(0))
+    ordinary = F.zeroifnull(F.sum(as_decimal(value)).cast("double"))
+    return F.nanvl(ordinary + F.zeroifnull(F.sum(beyond_decimals(value))), F.lit(None))
 
 
 def exact_sum(value: ColumnOrName) -> Column:
@@ -51,19 +67,21 @@ def exact_sum(value: ColumnOrName) -> Column:
     return F.when(F.count(value) > 0, exact_total(value))
 
 
-def rounded_mean(total: ColumnOrName, count: ColumnOrName) -> Column:
-    """A decimal total over its count, rounded half to even to two decimals; null for no values."""
-    return F.bround(F.try_divide(total, count), 2).cast("double")
+def exact_mean(value: ColumnOrName) -> Column:
+    """Aggregate: the mean of any doubles, rounded half to even to two decimals; null for none."""
 
+    def mean(total: Column) -> Column:
+        return F.bround(F.try_divide(total, F.count(value)), 2).cast("double")
 
-def exact_mean(value: ColumnOrName) -> Column:
-    """Aggregate: the decimal mean of a double column, rounded half to even to two decimals."""
-    return rounded_mean(exact_total(value), F.count(value))
+    all_ordinary = F.sum(beyond_decimals(value)).isNull()
+    decimal_total = F.zeroifnull(F.sum(as_decimal(value)))
+    return F.when(all_ordinary, mean(decimal_total)).otherwise(mean(exact_total(value)))
 
 
 def megawatt_hours(megawatt_days: ColumnOrName) -> Column:
     """The energy that a sum of daily outages stands for."""
-    return (column(megawatt_days) * HOURS_PER_DAY).cast("double")
+    exact = (as_decimal(megawatt_days) * HOURS_PER_DAY).cast("double")
+    return F.coalesce(exact, column(megawatt_days) * HOURS_PER_DAY)
 
 
 def clamp(value: ColumnOrName, low: Column | float, high: Column | float) -> Column:

@@ -74,7 +74,7 @@ def backfill_date_range(
         .agg(
             F.count_if(~F.col("is_after")).alias("rows_before"),
             F.count_if("is_after").alias("rows_after"),
-            exact_total("outage").cast("double").alias("outage_mw"),
+            exact_total("outage").alias("outage_mw"),
         )
     )
 
@@ -110,6 +110,6 @@ def compact_history(
     after = new.groupBy(year).agg(
         F.count("*").alias("rows_after"),
         F.count_distinct(plant).alias("plants"),
-        exact_total("outage").cast("double").alias("outage_mw"),
+        exact_total("outage").alias("outage_mw"),
     )
     return before.join(after, "year")

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from idlewatt.feeds import PLANT, UNIT
 from idlewatt.functions.dates import month_label, month_start, span_label
-from idlewatt.functions.numeric import EXACT, clamp, exact_total, megawatt_hours
+from idlewatt.functions.numeric import (
+    as_decimal,
+    beyond_decimals,
+    clamp,
+    exact_total,
+    megawatt_hours,
+)
 from idlewatt.functions.readings import is_offline
 from idlewatt.operators.daily import dated, offline_days
 from idlewatt.operators.paging import greatest_first
@@ -80,31 +86,40 @@ def outage_concentration(
 def daily_concentration(plants: DataFrame) -> DataFrame:
     """The share of the ten largest outages, the Herfindahl index, and the plants that make half.
 
-    The last needs running sums from the largest outage down. They are taken in two levels: over
-    the size classes of a day, and then over the distinct values within a class, but only for the
-    classes that begin before the top ten and the first half are complete.
+    The last needs running sums from the largest outage down. They are taken in two levels: over the
+    size classes of a day, and then over the distinct values within a class, but only for the
+    classes that begin before the top ten and the first half are complete. Each sum has a decimal
+    ``amount`` and, for values that decimals cannot hold, a ``rest``. An infinite total has no
+    shares.
     """
-    outage = F.col("outage")
+    outage, total = F.col("outage"), F.col("total")
     days = offline_days(plants, PLANT).withColumn(
         "size_class", F.floor(F.log2(outage) * SIZE_CLASSES_PER_DOUBLING)
     )
-    amounts = (F.count("*").alias("plants"), exact_total(outage).alias("amount"))
+    sums = {
+        "plants": F.count("*"),
+        "amount": F.zeroifnull(F.sum(as_decimal(outage))),
+        "rest": F.zeroifnull(F.sum(beyond_decimals(outage))),
+    }
+    amounts = [value.alias(name) for name, value in sums.items()]
+    # Squares are taken in units of their class, so that they cannot overflow.
+    unit = F.pow(2, F.expr(f"size_class div {SIZE_CLASSES_PER_DOUBLING}"))
 
     day = Window.partitionBy("period")
     larger_classes = day.orderBy(F.desc("size_class")).rowsBetween(Window.unboundedPreceding, -1)
     classes = (
         days.groupBy("period", "size_class")
-        .agg(*amounts, F.sum(outage * outage).alias("squares"))
-        .select(
-            "period",
-            "size_class",
-            F.zeroifnull(F.sum("plants").over(larger_classes)).alias("plants_before"),
-            F.zeroifnull(F.sum("amount").over(larger_classes)).alias("amount_before"),
-            F.sum("plants").over(day).alias("offline_plants"),
-            F.sum("amount").over(day).alias("total"),
-            F.sum("squares").over(day).alias("squares"),
+        .agg(*amounts, F.sum(F.pow(outage / unit, 2)).alias("squares"))
+        .withColumns(
+            {f"{name}_before": F.zeroifnull(F.sum(name).over(larger_classes)) for name in sums}
         )
-        .where(f"plants_before < {LEADING_PLANTS} OR amount_before * 2 < total")
+        .withColumns({f"all_{name}": F.sum(name).over(day) for name in sums})
+        .withColumn("total", F.expr("double(all_amount) + all_rest"))
+        .withColumn("hhi", F.sum(F.col("squares") * F.pow(unit / total, 2)).over(day))
+        .where(
+            f"plants_before < {LEADING_PLANTS} OR double(amount_before) + rest_before <= total / 2"
+        )
+        .drop(*sums)
     )
 
     in_class = Window.partitionBy("period", "size_class").orderBy(F.desc("outage"))
@@ -117,21 +132,33 @@ def daily_concentration(plants: DataFrame) -> DataFrame:
             {
                 f"{name}_before": F.col(f"{name}_before")
                 + F.zeroifnull(F.sum(name).over(larger_values))
-                for name in ("plants", "amount")
+                for name in sums
             }
         )
     )
 
     among_leaders = clamp(LEADING_PLANTS - F.col("plants_before"), 0, F.col("plants"))
-    short_of_half = F.try_divide(F.expr("total - amount_before * 2"), (outage * 2).cast(EXACT))
-    in_first_half = clamp(F.ceil(short_of_half), 0, F.col("plants"))
-    total = F.max("total").cast("double")
+    top_share = F.sum(among_leaders * outage) / F.max(total)
     return values.groupBy("period").agg(
-        F.max("offline_plants").alias("offline_plants"),
-        total.alias("outage_mw"),
-        (F.try_divide(F.sum(among_leaders * outage), total) * 100).alias("top10_pct"),
-        F.try_divide(F.max("squares"), total * total).alias("hhi"),
-        F.sum(in_first_half).cast("long").alias("plants_for_half"),
+        F.max("all_plants").alias("offline_plants"),
+        F.max(total).alias("outage_mw"),
+        F.nanvl(top_share * 100, F.lit(None)).alias("top10_pct"),
+        F.nanvl(F.max("hhi"), F.lit(None)).alias("hhi"),
+        F.sum(F.least(_plants_short_of_half(), F.col("plants"))).alias("plants_for_half"),
+    )
+
+
+def _plants_short_of_half() -> Column:
+    """How many outages of a row's size take the larger ones to half of the day's total."""
+    lacking = F.expr("all_amount - amount_before - amount_before")
+    step = as_decimal("outage") * 2
+    exactly = F.call_function("div", lacking, step) + (lacking % step > 0).cast("long")
+    roughly = F.expr("total / 2 - double(amount_before) - rest_before")
+    steps = F.ceil(F.nanvl(roughly / F.col("outage"), F.lit(1.0)))
+    return (
+        F.when(F.col("all_rest") == 0, F.when(lacking > 0, exactly).otherwise(0))
+        .when(F.nanvl(roughly, F.lit(0.0)) > 0, steps)
+        .otherwise(0)
     )
 
 

@@ -105,8 +105,8 @@ def roll_up_losses(plants: DataFrame) -> DataFrame:
     levels = [[*scope, *span] for scope in (PLANT, ()) for span in (["month"], ["year"], [])]
     totals = months.groupingSets(levels, "facility", "year", "month").agg(
         F.sum("days").alias("days"),
-        megawatt_hours(F.sum("outage")).alias("lost_mwh"),
-        (F.sum("outage") * 100 / F.sum("capacity")).alias("lost_pct"),
+        megawatt_hours(exact_total("outage")).alias("lost_mwh"),
+        (exact_total("outage") / F.sum("capacity") * 100).alias("lost_pct"),
     )
     return totals.select(
         F.when(F.col("facility").isNull(), "fleet").otherwise("plant").alias("scope"),
