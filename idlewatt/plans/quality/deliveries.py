@@ -61,14 +61,13 @@ def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_inventory(responses: DataFrame) -> DataFrame:
     """Read records without a schema, since a declared one hides exactly what is sought here."""
-    kind = F.schema_of_variant("value")
     return (
         offered_members(responses)
         .groupBy("feed", "field_name")
         .agg(
             F.count("*").alias("records"),
-            F.count_if(F.col("value").isNull() | (kind == "VOID")).alias("null_values"),
-            F.count_if(~kind.isin("VOID", "STRING")).alias("non_text_values"),
+            F.count_if(F.col("is_text").isNull()).alias("null_values"),
+            F.count_if(~F.col("is_text")).alias("non_text_values"),
             F.min("fetched_at").alias("first_seen"),
             F.max("fetched_at").alias("last_seen"),
         )
@@ -156,6 +155,6 @@ def first_against_final(readings: DataFrame, feed: Feed) -> DataFrame:
     return keys.groupBy("period").agg(
         F.count("*").alias("readings"),
         F.count_if(~F.col("first").eqNullSafe(F.col("final"))).alias("revised"),
-        exact_total("first").cast("double").alias("first_outage_mw"),
-        exact_total("final").cast("double").alias("final_outage_mw"),
+        exact_total("first").alias("first_outage_mw"),
+        exact_total("final").alias("final_outage_mw"),
     )

@@ -5,6 +5,8 @@ Bodies are parsed where they are scanned and never shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +19,12 @@ HTTP_DENIED = 401
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 RECORD_TYPE = f"struct<{', '.join(f'{name}: string' for name in (*RECORD_FIELDS, 'remark'))}>"
-MEMBERS_TYPE = "map<string, variant>"
 
 # A JSON number that is the value of a member. Only a closing quote can follow a word character.
 JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-UNQUOTED_NUMBER = r':(?=\s*+[-\d])(?<=\w"\s{0,64}:)\s*+(' + JSON_NUMBER + r")(?=\s*[,}])"
+UNQUOTED_NUMBER = r'"(?<=\w")\s*+:\s*+(' + JSON_NUMBER + r")(?=\s*[,}])"
+JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+TEXT_MARK = "_"
 
 
 def is_ok() -> Column:
@@ -59,19 +62,11 @@ def describe_responses(responses: DataFrame) -> DataFrame:
 def unnest(responses: DataFrame) -> DataFrame:
     """One row per record, with the response's columns, ``total`` and ``record_no``.
 
-    Fields are text as sent. Numbers are quoted before parsing, since Spark would respell them
-    (``812.30`` as ``812.3``). A body that is not well-formed as a whole gives no rows.
+    Fields are text as sent. A body that is not well-formed as a whole gives no rows, and an entry
+    that is no object gives a row of nulls. Of members with the same name the last counts.
     """
-    origin = [name for name in responses.columns if name != "body"]
-    quoted = F.regexp_replace("body", UNQUOTED_NUMBER, ':"$1"')
-    parsed = (
-        responses.withColumn("body", F.when(is_well_formed("body"), quoted))
-        .withColumn("response", _envelope("body", RECORD_TYPE))
-        .withColumn("total", parse_whole("response.total"))
-    )
-    entries = F.coalesce("response.data", _entries_one_by_one("body", RECORD_TYPE))
-    records = parsed.select(*origin, "total", F.posexplode(entries).alias("record_no", "record"))
-    return records.select(*origin, "total", "record_no", "record.*")
+    checked = responses.withColumn("usable", is_well_formed("body"))
+    return _records(checked, F.posexplode).drop("usable")
 
 
 def offered_records(responses: DataFrame) -> DataFrame:
@@ -79,14 +74,48 @@ def offered_records(responses: DataFrame) -> DataFrame:
     return unnest(responses.where(F.col("http_status") == HTTP_OK))
 
 
+def responses_with_records(responses: DataFrame) -> DataFrame:
+    """:func:`offered_records` and whether each response is ``usable``, from one parse.
+
+    A response that offers no record has one row, with a null ``record_no``.
+    """
+    checked = responses.withColumn("usable", is_ok() & is_well_formed("body"))
+    return _records(checked, F.posexplode_outer)
+
+
 def offered_members(responses: DataFrame) -> DataFrame:
-    """One row per member of an offered record, whatever its name: ``field_name`` and ``value``."""
+    """One row per distinct member of an offered record: ``field_name`` and whether it ``is_text``.
+
+    That is null for a JSON null. Of members with the same name the last counts.
+    """
     usable = responses.where((F.col("http_status") == HTTP_OK) & is_well_formed("body"))
-    entries = F.coalesce(
-        _envelope("body", MEMBERS_TYPE)["data"], _entries_one_by_one("body", MEMBERS_TYPE)
+    entries = usable.withColumn("entry", F.explode(_marked_entries("body")))
+    record = F.from_json(F.when(_is_object(F.col("entry")), F.col("entry")), "map<string, string>")
+    origin = [name for name in responses.columns if name != "body"]
+    return (
+        entries.select(*origin, F.reverse(F.map_entries(record)).alias("members"))
+        .select(*origin, F.col("members.key").alias("names"), F.posexplode_outer("members"))
+        .where("array_position(names, col.key) = pos + 1")
+        .select(
+            *origin,
+            F.substr("col.key", F.lit(len(TEXT_MARK) + 1)).alias("field_name"),
+            F.col("col.value").startswith(TEXT_MARK).alias("is_text"),
+        )
     )
-    records = usable.withColumn("record", F.explode(entries)).drop("body")
-    return records.select("*", F.explode("record").alias("field_name", "value")).drop("record")
+
+
+def _records(checked: DataFrame, explode: Callable[[Column], Column]) -> DataFrame:
+    """Numbers are quoted first, since Spark would respell them: ``812.30`` as ``812.3``."""
+    origin = [name for name in checked.columns if name != "body"]
+    quoted = F.regexp_replace("body", UNQUOTED_NUMBER, '":"$1"')
+    parsed = (
+        checked.withColumn("body", F.when(F.col("usable"), quoted))
+        .withColumn("response", _envelope("body", RECORD_TYPE))
+        .withColumn("total", parse_whole("response.total"))
+    )
+    entries = F.coalesce("response.data", _entries_one_by_one("body"))
+    records = parsed.select(*origin, "total", explode(entries).alias("record_no", "record"))
+    return records.select(*origin, "total", "record_no", "record.*")
 
 
 def _envelope(body: ColumnOrName, entry_type: str) -> Column:
@@ -94,7 +123,24 @@ def _envelope(body: ColumnOrName, entry_type: str) -> Column:
     return F.from_json(body, schema, STRICT_JSON)["response"]
 
 
-def _entries_one_by_one(body: ColumnOrName, entry_type: str) -> Column:
+def _entries_one_by_one(body: ColumnOrName) -> Column:
     """The slow way, for a page on which an entry that is no object voids the typed array."""
-    texts = _envelope(body, "variant")["data"]
-    return F.transform(texts, lambda entry: F.from_json(F.to_json(entry), entry_type))
+
+    def parse(entry: Column, marked: Column) -> Column:
+        return F.from_json(F.when(_is_object(marked), entry), RECORD_TYPE)
+
+    return F.zip_with(_envelope(body, "string")["data"], _marked_entries(body), parse)
+
+
+def _marked_entries(body: ColumnOrName) -> Column:
+    """The entries as text, with a mark at the start of every JSON string, names included.
+
+    Spark can read any value as text, but only the mark then tells ``"1"`` from ``1``.
+    """
+    marked = F.regexp_replace(body, JSON_STRING, f'"{TEXT_MARK}$1"')
+    response, data = f"{TEXT_MARK}response", f"{TEXT_MARK}data"
+    return F.from_json(marked, f"{response} struct<{data}: array<string>>")[response][data]
+
+
+def _is_object(marked: Column) -> Column:
+    return marked.startswith("{")
