@@ -14,7 +14,7 @@ from idlewatt.functions.numeric import share_pct
 from idlewatt.functions.readings import is_offline, severity
 from idlewatt.operators.merge import latest
 from idlewatt.operators.names import first_names
-from idlewatt.operators.paging import ascending, greatest_first, number_rows
+from idlewatt.operators.paging import greatest_first, number_rows
 from idlewatt.operators.records import keyed_readings
 from idlewatt.parameters import (
     DEFAULT_LIMIT,
@@ -54,6 +54,7 @@ def analytics_export(
     """
     limit, threshold = check_limit(limit), check_threshold(threshold)
     date = optional_day(date, "date")
+    start, end = optional_day(start, "start"), optional_day(end, "end")
     store = Warehouse.for_job(spark, data_dir, out_dir)
     plants, units = store.plants(start, end), store.units(start, end)
     national = store.national(start, end)
@@ -163,27 +164,21 @@ def paged_export(
     check_page_size(page_size)
     store, feed = Warehouse.for_job(spark, data_dir, out_dir), feed_of(table)
     folder = export_folder(store.out_dir, f"{feed.table}_pages")
-    numbered = number_rows(store.read(feed.table), ascending(*feed.row_order))
+    numbered = number_rows(store.read(feed.table), feed.row_order)
     paged = numbered.withColumn("page", F.expr(f"(row_no - 1) div {page_size} + 1"))
     paged.write.parquet(folder)
     log.info("exported the pages of %s to %s", feed.table, folder)
 
-    return page_index(spark.read.schema(paged.schema).parquet(folder), feed.key, page_size)
+    return page_index(spark.read.schema(paged.schema).parquet(folder), feed.key)
 
 
-def page_index(paged: DataFrame, key: Sequence[str], page_size: int) -> DataFrame:
-    """Describe each page. Keys are compared only for the two rows at the ends of a page."""
-    counts = paged.groupBy("page").agg(
-        F.count("*").alias("records"), F.count_if(is_offline()).alias("offline_rows")
-    )
-    at_an_end = (F.col("row_no") % page_size <= 1) | (F.col("row_no") == paged.count())
-    ends = (
-        paged.where(at_an_end)
-        .groupBy("page")
-        .agg(
-            F.min_by(F.struct(*key), "row_no").alias("first"),
-            F.max_by(F.struct(*key), "row_no").alias("last"),
-        )
+def page_index(paged: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Describe each page. Its rows lie together, so a task hands on about one row for it."""
+    pages = paged.groupBy("page").agg(
+        F.count("*").alias("records"),
+        F.min_by(F.struct(*key), "row_no").alias("first"),
+        F.max_by(F.struct(*key), "row_no").alias("last"),
+        F.count_if(is_offline()).alias("offline_rows"),
     )
     keys = (F.col(end)[name].alias(f"{end}_{name}") for end in ("first", "last") for name in key)
-    return counts.join(ends, "page").select("page", "records", *keys, "offline_rows")
+    return pages.select("page", "records", *keys, "offline_rows")

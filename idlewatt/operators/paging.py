@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from idlewatt.functions import ColumnOrName, column
+from idlewatt.operators.ranges import RANGE, split_into_ranges
 from idlewatt.parameters import check_count, check_limit, check_page_size
-from idlewatt.session import scratch_folder
 
-# Pages that end beyond this row are cut from a distributed sort instead of a top-k.
-MAX_TOP_K_ROWS = 10_000
-
-# monotonically_increasing_id() keeps the partition above this bit and the row's position below.
-POSITION_BITS = 33
+# The search for a page narrows the rows by about this factor at each step, until no more than so
+# many rows lie before the page.
+BOUNDS_PER_STEP = 1000
+ROWS_BEFORE_PAGE = 10_000
+# Copies of one row are numbered in batches of this many.
+COPIES_PER_BATCH = 100_000
 
 
 def ascending(*names: str) -> list[Column]:
@@ -48,42 +49,68 @@ def with_totals(page: DataFrame, rows: DataFrame, page_size: int) -> DataFrame:
     return counted.withColumn("total_pages", page_count("total_records", page_size))
 
 
-def page_of(rows: DataFrame, order: Sequence[Column], page: int, page_size: int) -> DataFrame:
-    """One page, counted from 1, with each row's ``row_no``. A page past the end is empty."""
-    last = check_count(page, "page") * check_page_size(page_size)
-    skipped = last - page_size
-    if last > MAX_TOP_K_ROWS:
-        numbered = number_rows(rows, order)
-        return numbered.where(F.col("row_no").between(skipped + 1, last)).orderBy("row_no")
+def page_of(
+    rows: DataFrame, by: Sequence[str], page: int, page_size: int, descending: bool = False
+) -> DataFrame:
+    """One page, counted from 1, with each row's ``row_no``. A page past the end is empty.
+
+    ``by`` names all columns, and ``descending`` turns the first of them round. Rows are counted
+    per key range, and ranges off the page are filtered away, until a small top-k can take it. At
+    any depth, no row is shuffled or written.
+    """
+    first_row_no = (check_count(page, "page") - 1) * check_page_size(page_size) + 1
+    skipped = first_row_no - 1
+    while skipped > ROWS_BEFORE_PAGE:
+        rows, skipped = _closer_to_page(rows, by, descending, skipped, page_size)
+    order = greatest_first(*by) if descending else ascending(*by)
     # The window sees only the rows that the top-k has kept.
-    head = rows.orderBy(*order).limit(last)
-    row_no = F.row_number().over(Window.orderBy(*order)).cast("long")
-    return head.select(row_no.alias("row_no"), "*").where(F.col("row_no") > skipped)
+    head = rows.orderBy(*order).limit(skipped + page_size)
+    row_no = F.row_number().over(Window.orderBy(*order)).cast("long") + (first_row_no - 1 - skipped)
+    return head.select(row_no.alias("row_no"), "*").where(F.col("row_no") >= first_row_no)
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Add ``row_no``, from 1, to any number of rows without bringing them into one task.
+def number_rows(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``row_no``, from 1, in ascending order of ``by``, which names all columns.
 
-    Rows are sorted in ranges and numbered within each; the sizes of the ranges give the offsets.
-    The input partition is the last sort key, which spreads a mass of identical rows over several
-    ranges. Range bounds come from a sample, so the sorted rows are written once and both the
-    sizes and the result are read from that copy.
+    The sizes of the key ranges give each range's first number, so one shuffle by range is enough.
+    Copies of a bound, which may be a large part of the rows, are made afresh instead of shuffled.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    ranged = (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
-        .sortWithinPartitions(*order)
-        .select(F.monotonically_increasing_id().alias("_id"), *rows.columns)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = split_into_ranges(rows, by, 8 * tasks)
+    starts = F.from_json(F.lit(str(ranges.starts)), "array<bigint>")
+    before, through = starts[F.col(RANGE)], starts[F.col(RANGE) + 1]
+    position = F.row_number().over(Window.partitionBy(RANGE).orderBy(*ascending(*by)))
+    between = ranges.rows.where(F.col(RANGE) % 2 == 0).select(
+        (before + position).alias("row_no"), *rows.columns
+    )
+
+    batches = F.sequence(before + 1, through, F.lit(COPIES_PER_BATCH))
+    numbers = F.sequence("_first", F.least(F.col("_first") + COPIES_PER_BATCH - 1, through))
+    copies = (
+        ranges.bounds.where(before < through)
+        .withColumn("_first", F.explode(batches))
+        .repartition(tasks)
+        .select(F.explode(numbers).alias("row_no"), *rows.columns)
     )
-    ranged.write.parquet(folder)
-    ranged = spark.read.schema(ranged.schema).parquet(folder)
-
-    range_no = F.shiftright("_id", POSITION_BITS).cast("int")
-    sizes = dict(ranged.groupBy(range_no).count().collect())
-    ranges = range(max(sizes, default=0))
-    starts = accumulate((sizes.get(number, 0) for number in ranges), initial=1)
-    first_row_no = F.from_json(F.lit(str(list(starts))), "array<bigint>")[range_no]
-    position = F.col("_id").bitwiseAND(2**POSITION_BITS - 1)
-    return ranged.select((first_row_no + position).alias("row_no"), *rows.columns)
+    return between.union(copies)
+
+
+def _closer_to_page(
+    rows: DataFrame, by: Sequence[str], descending: bool, skipped: int, page_size: int
+) -> tuple[DataFrame, int]:
+    """The rows of the ranges that hold a page, and how many of those come before it."""
+    ranges = split_into_ranges(rows, by, BOUNDS_PER_STEP, descending)
+    if skipped >= ranges.starts[-1]:
+        return rows.limit(0), 0
+    first, last = (bisect_right(ranges.starts, skipped + n) - 1 for n in (0, page_size - 1))
+
+    def within(low: int, high: int) -> DataFrame:
+        return ranges.rows.where(F.col(RANGE).between(low, high)).drop(RANGE)
+
+    order = greatest_first(*by) if descending else ascending(*by)
+    rest = within(first + 1, last).orderBy(*order).limit(page_size if last > first else 0)
+    if first % 2 == 0:
+        return within(first, first).union(rest), skipped - ranges.starts[first]
+    # The page starts among copies of one row, and it does not matter which of them it shows.
+    shown = min(ranges.starts[first + 1] - skipped, page_size)
+    return within(first, first).limit(shown).union(rest), 0

@@ -10,10 +10,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idlewatt.feeds import FEEDS_BY_NAME, feed_of
+from idlewatt.feeds import FEEDS, FEEDS_BY_NAME, feed_of
 from idlewatt.functions.dates import iso_day
 from idlewatt.operators.filters import of_plant, with_severity_bands
-from idlewatt.operators.paging import ascending, page_count, page_of, with_totals
+from idlewatt.operators.paging import page_count, page_of, with_totals
 from idlewatt.operators.records import across_feeds
 from idlewatt.parameters import DEFAULT_PAGE_SIZE, Day
 from idlewatt.session import concurrently, literal_rows
@@ -53,7 +53,7 @@ def browse_page(
     page_size: int = DEFAULT_PAGE_SIZE,
 ) -> DataFrame:
     """One page of a typed table in key order, with the record and page totals of the filter."""
-    order = ascending(*feed_of(table).row_order)
+    order = feed_of(table).row_order
     rows = scan_table(spark, data_dir, table=table, facility=facility, start=start, end=end)
     shown = page_of(rows, order, page, page_size).withColumn("period", iso_day("period"))
     return with_totals(shown, rows, page_size)
@@ -63,19 +63,23 @@ def page_totals(
     spark: SparkSession,
     data_dir: str,
     *,
-    tables: Sequence[str] = tuple(FEEDS_BY_NAME),
+    tables: Sequence[str] = (),
     facility: str | None = None,
     start: Day = None,
     end: Day = None,
     page_size: int = DEFAULT_PAGE_SIZE,
 ) -> DataFrame:
-    """How many records and pages a filter leaves in each table, which an empty page cannot tell."""
+    """How many records and pages a filter leaves in each table, which an empty page cannot tell.
+
+    Without ``tables`` these are all typed tables to which the filter applies.
+    """
+    usual = [feed for feed in FEEDS if facility in (None, "") or "facility" in feed.columns]
 
     def count(feed):
         rows = of_plant(Warehouse(spark, data_dir).read(feed.table, start, end), facility)
         return rows.agg(F.count("*").alias("total_records"))
 
-    totals = across_feeds(count, map(feed_of, tables))
+    totals = across_feeds(count, [*map(feed_of, tables)] or usual)
     return totals.withColumn("total_pages", page_count("total_records", page_size))
 
 
@@ -93,11 +97,11 @@ def sort_records(
     page_size: int = DEFAULT_PAGE_SIZE,
 ) -> DataFrame:
     """One page of a whole typed table sorted by any column; ties follow the table's key."""
-    ties = ascending(*(name for name in feed_of(table).row_order if name != column))
+    ties = [name for name in feed_of(table).row_order if name != column]
     rows = scan_table(spark, data_dir, table=table, facility=facility, start=start, end=end)
     _check_columns(rows, [column])
-    leading = F.desc_nulls_last(column) if descending else F.asc_nulls_last(column)
-    return page_of(rows, [leading, *ties], page, page_size).withColumn("period", iso_day("period"))
+    shown = page_of(rows, [column, *ties], page, page_size, descending)
+    return shown.withColumn("period", iso_day("period"))
 
 
 def severity_band(

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import math
 import random
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlewatt.feeds import PLANT
@@ -13,28 +12,51 @@ from idlewatt.functions.readings import is_offline
 from idlewatt.operators.daily import unpack_months
 from idlewatt.operators.day_masks import both, month_masks
 from idlewatt.operators.joins import join_summary
-from idlewatt.parameters import Day
+from idlewatt.operators.paging import number_rows
+from idlewatt.parameters import Day, check_count
 from idlewatt.session import materialize
 from idlewatt.sources.warehouse import Warehouse
 
 MIN_SIMILARITY = 0.5
 SIGNATURE_LENGTH = 6
+POOL_OF_HASHES = 64
+ORDERINGS = 64
+NEIGHBOURS = 2
 
 
 def similar_outage_plants(
-    spark: SparkSession, data_dir: str, *, start: Day = None, end: Day = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: Day = None,
+    end: Day = None,
+    orderings: int = ORDERINGS,
+    neighbours: int = NEIGHBOURS,
 ) -> DataFrame:
-    """Each plant's closest match by offline days, to spot clashing maintenance schedules."""
-    return closest_schedules(Warehouse(spark, data_dir).plants(start, end))
+    """Each plant's closest match by offline days, to spot clashing maintenance schedules.
+
+    A plant is compared with so many ``neighbours`` on either side in each of so many
+    ``orderings``. More of either cost in proportion and miss the best match less often.
+    """
+    plants = Warehouse(spark, data_dir).plants(start, end)
+    return closest_schedules(plants, orderings=orderings, neighbours=neighbours)
 
 
-def closest_schedules(plants: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+def closest_schedules(
+    plants: DataFrame,
+    min_similarity: float = MIN_SIMILARITY,
+    orderings: int = ORDERINGS,
+    neighbours: int = NEIGHBOURS,
+) -> DataFrame:
     """Match plants by the Jaccard similarity of their sets of offline days.
 
     A set is kept as one mask per month. Plants with the very same set match each other at once,
     and only one of them goes on. The distinct sets are searched as in an LSH forest (Bawa et al.,
-    2005). The search can miss the best match; the similarity that it reports is exact.
+    2005). The search can miss the best match; the similarity that it reports is exact. The result
+    does not depend on how the rows are partitioned.
     """
+    check_count(orderings, "orderings")
+    check_count(neighbours, "neighbours")
     schedules = materialize(
         month_masks(plants.where(is_offline()), PLANT)
         .groupBy("facility")
@@ -53,7 +75,8 @@ def closest_schedules(plants: DataFrame, min_similarity: float = MIN_SIMILARITY)
     )
 
     sets = distinct.select(F.col("first").alias("facility"), "months", "days")
-    scored = _with_similarity(_neighbours(sets, min_similarity), sets)
+    candidates = _neighbours(_signatures(sets, orderings), neighbours, min_similarity)
+    scored = _with_similarity(candidates, sets)
     both_ways = scored.where(F.col("similarity") >= min_similarity).selectExpr(
         "stack(2, one, other, other, one) AS (facility, match_facility)", "similarity"
     )
@@ -62,42 +85,43 @@ def closest_schedules(plants: DataFrame, min_similarity: float = MIN_SIMILARITY)
     return matches.select("facility", "best.match_facility", "best.similarity")
 
 
-def _signatures(sets: DataFrame) -> DataFrame:
-    """One MinHash ``signature`` per set and ``ordering``, drawn from a common pool of hashes.
-
-    A larger fleet has more near misses, so the number of orderings grows slowly with it.
-    """
-    orderings = max(32, math.ceil(12 * sets.count() ** 0.25))
+def _signatures(sets: DataFrame, orderings: int) -> DataFrame:
+    """One MinHash ``signature`` per set and ``ordering``, drawn from a common pool of hashes."""
     chooser = random.Random(0)
-    choices = [chooser.sample(range(orderings), SIGNATURE_LENGTH) for _ in range(orderings)]
+    choices = [chooser.sample(range(POOL_OF_HASHES), SIGNATURE_LENGTH) for _ in range(orderings)]
     choice_table = F.from_json(F.lit(str(choices)), "array<array<int>>")
 
-    pool = ", ".join(f"min(hash({seed}, period))" for seed in range(orderings))
-    chosen = ", ".join(f"pool[choice[{place}]]" for place in range(SIGNATURE_LENGTH))
-    return (
+    pool = ", ".join(f"min(hash({seed}, period))" for seed in range(POOL_OF_HASHES))
+    pools = materialize(
         unpack_months(sets.select("facility", "days", F.inline("months")), ["facility", "days"])
         .groupBy("facility", "days")
         .agg(F.expr(f"array({pool}) AS pool"))
-        .select("*", F.posexplode(choice_table).alias("ordering", "choice"))
-        .selectExpr("facility", "days", "ordering", f"array({chosen}) AS signature")
+    )
+    chosen = ", ".join(f"pool[choice[{place}]]" for place in range(SIGNATURE_LENGTH))
+    return pools.select("*", F.posexplode(choice_table).alias("ordering", "choice")).selectExpr(
+        "ordering",
+        f"array({chosen}) AS signature",
+        "xxhash64(ordering, facility) AS shuffled",
+        "facility",
+        "days",
     )
 
 
-def _neighbours(sets: DataFrame, min_similarity: float) -> DataFrame:
-    """Candidate pairs: sets that lie side by side in some ordering and are close enough in size.
+def _neighbours(signatures: DataFrame, neighbours: int, min_similarity: float) -> DataFrame:
+    """Candidate pairs: sets that lie near each other in some ordering and are close in size.
 
-    Similar sets share long signature prefixes and so end up adjacent. Each ordering gives one
-    pair per set however crowded a prefix is, and the range partitioning splits crowded ones.
+    Similar sets share long signature prefixes and so end up together. Each ordering gives the
+    same few pairs per set however crowded a prefix is.
     """
-    in_range = Window.partitionBy("range_no", "ordering").orderBy("signature", "shuffled")
+    placed = number_rows(signatures, signatures.columns).select(
+        "row_no", "ordering", "facility", "days"
+    )
+    ahead = F.explode(F.sequence(F.col("row_no") + 1, F.col("row_no") + neighbours))
+    following = placed.toDF("row_no", "ordering", "next_facility", "next_days")
     return (
-        _signatures(sets)
-        .withColumn("shuffled", F.xxhash64("ordering", "facility"))
-        .repartitionByRange("ordering", "signature", "shuffled")
-        .withColumn("range_no", F.spark_partition_id())
-        .withColumns({f"next_{name}": F.lead(name).over(in_range) for name in ("facility", "days")})
+        placed.withColumn("row_no", ahead)
+        .join(following, ["row_no", "ordering"])
         .where(F.least("days", "next_days") / F.greatest("days", "next_days") >= min_similarity)
-        .where(F.col("next_facility").isNotNull())
         .select(
             F.least("facility", "next_facility").alias("one"),
             F.greatest("facility", "next_facility").alias("other"),

@@ -30,6 +30,11 @@ def watched_plant_page(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def watched_plant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The watched plant's records and pages of a hundred in one year, in each of its tables."""
+    return browse.page_totals(spark, data_dir, facility=WATCHED_PLANT, **YEAR)
+
+
 def watched_plant_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """All unit rows of the watched plant."""
     return browse.scan_table(spark, data_dir, table=UNITS.table, facility=WATCHED_PLANT)

@@ -26,6 +26,13 @@ FROM (
 WHERE row_no BETWEEN 201 AND 300 ORDER BY row_no
 """
 
+WATCHED_PLANT_TOTALS = " UNION ALL ".join(
+    f"""SELECT '{feed.name}' AS feed, count(*) AS total_records,
+        greatest((total_records + 99) // 100, 1) AS total_pages
+    FROM {feed.table} WHERE facility = '7310' AND year(period) = 2025"""
+    for feed in (PLANTS, UNITS)
+)
+
 WATCHED_PLANT_UNITS = f"SELECT * FROM {UNIT_ROWS} WHERE facility = '7310'"
 
 PLANT_ROWS_OF_YEAR = f"SELECT * FROM {PLANT_ROWS} WHERE year(period) = 2025"

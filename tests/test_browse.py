@@ -1,6 +1,7 @@
 """The record browser, table status and the exports."""
 
 import json
+import math
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 import idlewatt
 from idlewatt.common_sql import PLANT_ROWS, UNIT_ROWS
 from idlewatt.feeds import PLANTS, UNITS
-from idlewatt.operators.paging import MAX_TOP_K_ROWS, ascending, number_rows
+from idlewatt.operators import paging
+from idlewatt.operators.paging import ROWS_BEFORE_PAGE, number_rows, page_of
 from idlewatt.sources.table import MissingTableError
 from idlewatt.sources.warehouse import Warehouse
 from tests.builders import bag, tuples, write_tables
@@ -88,8 +90,8 @@ def test_sorting_goes_by_the_columns_type(spark, fleet_dir):
     assert (first("facility", False), first("facility", True)) == ("204", "7")
 
 
-def test_a_deep_page_is_cut_from_a_distributed_sort(spark, sample_dir):
-    page = MAX_TOP_K_ROWS // 100 * 7
+def test_a_deep_page_is_that_of_a_full_sort(spark, sample_dir):
+    page = ROWS_BEFORE_PAGE // 100 * 7
     found = idlewatt.browse_page(spark, sample_dir, table="generator", page=page)
     expected = run_sql(
         f"""SELECT * REPLACE (period::VARCHAR AS period) FROM {UNIT_ROWS}
@@ -99,9 +101,32 @@ def test_a_deep_page_is_cut_from_a_distributed_sort(spark, sample_dir):
     assert found.select(*UNITS.columns).toArrow().to_pylist() == expected.to_pylist()
 
 
-def test_row_numbers_are_whole_when_most_rows_are_identical(spark):
+@pytest.mark.parametrize("descending", [False, True])
+def test_narrowing_finds_pages_among_nulls_ties_and_copies(spark, monkeypatch, descending):
+    monkeypatch.setattr(paging, "ROWS_BEFORE_PAGE", 15)
+    monkeypatch.setattr(paging, "BOUNDS_PER_STEP", 6)
+    sizes, names = (None, -1.5, 0.0, 7.0, math.inf), (None, "", 'a"\\', "\U0001f50c", "\uffee")
+    given = [(size, name, n) for size in sizes for name in names for n in range(8)]
+    given += [(0.0, "", 3)] * 100
+    rows = spark.createDataFrame(given, "size double, name string, n int").coalesce(2).cache()
+    sign = -1 if descending else 1
+    given.sort(key=lambda row: (row[0] is None, sign * (row[0] or 0), row[1] is None, *row[1:]))
+    numbered = [(row_no, *row) for row_no, row in enumerate(given, 1)]
+    for page in (2, 3, 5, 6):
+        found = page_of(rows, rows.columns, page, 70, descending)
+        assert tuples(found) == numbered[(page - 1) * 70 : page * 70]
+    rows.unpersist()
+
+
+def test_totals_under_a_plant_filter_leave_the_nation_out(spark, fleet_dir):
+    totals = idlewatt.page_totals(spark, fleet_dir, facility="46", page_size=4)
+    assert bag(totals) == [("facility", 5, 2), ("generator", 10, 3)]
+
+
+def test_row_numbers_are_whole_when_most_rows_are_identical(spark, monkeypatch):
+    monkeypatch.setattr(paging, "COPIES_PER_BATCH", 1000)
     values = spark.range(9000, numPartitions=9).select(F.expr("IF(id % 3 = 0, id, 4000) AS value"))
-    numbered = sorted(tuples(number_rows(values, ascending("value"))))
+    numbered = sorted(tuples(number_rows(values, ["value"])))
     assert numbered == list(enumerate(sorted(value for (value,) in values.collect()), 1))
 
 

@@ -86,6 +86,15 @@ def test_matches_are_exact_and_nearly_always_near_the_best(spark, request, table
     assert sum(near) >= 0.95 * len(near)
 
 
+def test_matches_do_not_depend_on_partitioning(spark, crowded_dir):
+    def matches(partitions):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        return bag(idlewatt.similar_outage_plants(session, crowded_dir, orderings=1, neighbours=1))
+
+    assert matches(1) == matches(20)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
