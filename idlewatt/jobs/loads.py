@@ -6,22 +6,25 @@ its own. After a failure they may stand at different days, and the next run catc
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idlewatt.feeds import FEEDS, RECORD_FIELDS, RESPONSES_TABLE, Feed
-from idlewatt.functions.dates import day_literal
+from idlewatt.feeds import FEEDS, RECORD_FIELDS, Feed
 from idlewatt.functions.parsing import parse_day
 from idlewatt.operators.filters import between_days
 from idlewatt.operators.merge import append_new
 from idlewatt.operators.records import (
     MALFORMED_DATE,
+    MalformedDateError,
     accepted,
     across_feeds,
+    by_feed,
+    is_usable,
     of_feed,
     quarantined,
     typed_across_feeds,
@@ -29,7 +32,8 @@ from idlewatt.operators.records import (
 )
 from idlewatt.parameters import Day, optional_day
 from idlewatt.session import cached, concurrently, scratch_folder
-from idlewatt.sources.pages import describe_responses, offered_records
+from idlewatt.sources.page_log import PageLog, Wanted
+from idlewatt.sources.pages import responses_with_records
 from idlewatt.sources.pulls import failed_pages
 from idlewatt.sources.table import Table
 from idlewatt.sources.warehouse import Warehouse
@@ -41,10 +45,6 @@ PAGE_QUARANTINE = "page_quarantine"
 MODEL_QUARANTINE = "model_quarantine"
 
 
-class MalformedDateError(ValueError):
-    """A strict build met a period that is not a date."""
-
-
 def incremental_extract(
     spark: SparkSession,
     data_dir: str,
@@ -57,18 +57,23 @@ def incremental_extract(
     """Append new valid records from the landed pages to the raw tables, and return them.
 
     Each feed resumes on its last stored day, which may have been incomplete, or on ``first_day``
-    if it has none. ``fetched_since`` skips responses that landed before that day.
+    if it has none. Pages that an earlier run has exhausted are not read again, and
+    ``fetched_since`` skips responses that landed before that day.
     """
     first_day, end = optional_day(first_day, "first_day"), optional_day(end, "end")
     store = Warehouse.for_job(spark, data_dir, out_dir)
     before = {feed: store.table(feed.raw_table) for feed in FEEDS}
+    wanted = {
+        feed: Wanted(last or first_day or dt.date.min, end or dt.date.max, last or dt.date.min)
+        for feed, last in _last_days(spark, before).items()
+    }
 
     def load(records: DataFrame, feed: Feed) -> None:
-        table = store.table(feed.raw_table)
-        wanted = between_days(records, table.last_day() or first_day, end, parse_day("period"))
-        extract_feed(table, wanted, feed)
+        extract_feed(store.table(feed.raw_table), records, feed)
 
-    load_pages(store, store.read(RESPONSES_TABLE, fetched_since), load)
+    page_log = PageLog(store, "extract", wanted)
+    unread = page_log.unread(store, optional_day(fetched_since, "fetched_since"))
+    load_pages(store, unread, page_log, load)
     appended = across_feeds(lambda feed: store.table(feed.raw_table).read_since(before[feed]))
     return appended.select("feed", *RECORD_FIELDS)
 
@@ -86,7 +91,7 @@ def build_model(
     raw = {feed: store.read(feed.raw_table) for feed in FEEDS}
 
     unusable = across_feeds(lambda feed: quarantined(raw[feed], feed, allow_undated=True))
-    counts = _quarantine(store, MODEL_QUARANTINE, unusable)
+    counts = _count_set_aside(store, MODEL_QUARANTINE, store.save(MODEL_QUARANTINE, unusable))
     if strict and (feeds := [feed for feed, reason in counts if reason == MALFORMED_DATE]):
         raise MalformedDateError(f"malformed dates in {', '.join(feeds)}; see {MODEL_QUARANTINE}")
 
@@ -108,7 +113,9 @@ def full_load(spark: SparkSession, data_dir: str, *, out_dir: str | None = None)
         extract_feed(table, records, feed)
         table.ensure_exists()
 
-    load_pages(store, Warehouse(spark, data_dir).responses(), load, allow_undated=True)
+    page_log = PageLog(store, "extract", dict.fromkeys(FEEDS, Wanted()))
+    unread = page_log.unread(Warehouse(spark, data_dir))
+    load_pages(store, unread, page_log, load, allow_undated=True)
     return build_model(spark, store.data_dir, out_dir=store.data_dir)
 
 
@@ -122,15 +129,29 @@ def incremental_refresh(
 ) -> DataFrame:
     """Append the days after each typed table's last one from the landed pages; return the rows.
 
-    ``include_last_day`` also takes records of the last stored day, to complete it.
+    ``include_last_day`` also takes records of the last stored day, to complete it. Pages that an
+    earlier run has exhausted are not read again.
     """
     store = Warehouse.for_job(spark, data_dir, out_dir)
     appended = watch_typed_tables(store)
+    tables = {feed: store.table(feed.table) for feed in FEEDS}
+
+    def after(last: dt.date | None) -> Wanted:
+        if last is None:
+            return Wanted()
+        if include_last_day:
+            return Wanted(last, last_stored=last)
+        if last == dt.date.max:
+            return Wanted(last, dt.date.min, last)
+        return Wanted(last + dt.timedelta(1), last_stored=last)
 
     def load(records: DataFrame, feed: Feed) -> None:
-        refresh_table(store.table(feed.table), records, feed, include_last_day)
+        append_new(tables[feed], typed_rows(records, feed))
 
-    load_pages(store, store.read(RESPONSES_TABLE, fetched_since), load)
+    wanted = {feed: after(last) for feed, last in _last_days(spark, tables).items()}
+    page_log = PageLog(store, "refresh", wanted)
+    unread = page_log.unread(store, optional_day(fetched_since, "fetched_since"))
+    load_pages(store, unread, page_log, load)
     return appended()
 
 
@@ -153,7 +174,8 @@ def refresh_from_raw(store: Warehouse, feeds: Sequence[Feed] = FEEDS) -> None:
     """Bring typed tables up to date with their raw ones, from their last day on, inclusive."""
 
     def load(feed: Feed) -> None:
-        refresh_table(store.table(feed.table), store.read(feed.raw_table), feed, True)
+        table, rows = store.table(feed.table), typed_rows(store.read(feed.raw_table), feed)
+        append_new(table, between_days(rows, table.last_day()))
 
     concurrently(store.spark, (partial(load, feed) for feed in feeds))
 
@@ -164,15 +186,6 @@ def extract_feed(table: Table, records: DataFrame, feed: Feed) -> None:
     append_new(table, rows, identity=feed.required)
 
 
-def refresh_table(table: Table, records: DataFrame, feed: Feed, include_last_day: bool) -> None:
-    """Validate and type the records from the table's resume day on, and append the new rows."""
-    rows = typed_rows(records, feed)
-    if last_day := table.last_day():
-        period, last = F.col("period"), day_literal(last_day)
-        rows = rows.where(period >= last if include_last_day else period > last)
-    append_new(table, rows)
-
-
 def watch_typed_tables(store: Warehouse) -> Callable[[], DataFrame]:
     """Note the state of the typed tables. The returned function reads back what was added since."""
     before = {feed: store.table(feed.table) for feed in FEEDS}
@@ -186,36 +199,54 @@ def watch_typed_tables(store: Warehouse) -> Callable[[], DataFrame]:
 def load_pages(
     store: Warehouse,
     responses: DataFrame,
+    page_log: PageLog,
     load: Callable[[DataFrame, Feed], None],
     allow_undated: bool = False,
 ) -> None:
-    """Parse the responses once and hand each feed's records to ``load``.
+    """Parse the responses once and hand each feed's records of the wanted days to ``load``.
 
-    What is lost on the way is written down: pages that never succeeded in ``failed_pages``, and
-    records that cannot become typed rows in ``page_quarantine``.
+    What is lost on the way is added to what earlier runs wrote down: records that cannot become
+    typed rows in ``page_quarantine``, and pages that have not succeeded so far in ``failed_pages``.
+    The responses are logged last, so a run that dies reads them again.
     """
-    origin = ("feed", "response_id", "record_no", "fetched_at")
-    records = offered_records(responses).select(*origin, *RECORD_FIELDS, "remark")
+    day, start, end = parse_day("period"), page_log.wanted("start"), page_log.wanted("end")
+    # A page's first row always stays, to carry its status.
+    too_early = by_feed(is_usable) & (day < start) & (F.col("record_no") > 0)
+    parsed = responses_with_records(responses).where(~too_early.eqNullSafe(True))
+    origin = ("response_id", "record_no")
+    columns = ("feed", *origin, "fetched_at", *RECORD_FIELDS, "remark")
+    records = parsed.dropna(subset="record_no").select(*columns)
+    wanted = records.where(F.coalesce(day.between(start, end), F.lit(allow_undated)))
 
     def report_pages() -> None:
-        if count := store.save(FAILED_PAGES, failed_pages(describe_responses(responses))).count():
+        known = entries.unionByName(page_log.table.read()) if page_log.table.exists else entries
+        if count := store.save(FAILED_PAGES, failed_pages(known)).count():
             log.warning("%d pages never succeeded; see %s/%s", count, store.out_dir, FAILED_PAGES)
 
     def report_records() -> None:
         unusable = across_feeds(
             lambda feed: quarantined(of_feed(records, feed), feed, allow_undated=allow_undated)
         )
-        _quarantine(store, PAGE_QUARANTINE, unusable)
-
-    with cached(records):
-        log.info("the pages offer %d records", records.count())
-        loads = (partial(load, of_feed(records, feed), feed) for feed in FEEDS)
+        if (quarantine := store.output(PAGE_QUARANTINE, day="fetched_at")).exists:
+            append_new(quarantine, unusable, origin)
+        else:
+            quarantine.replace(unusable)
+        _count_set_aside(store, PAGE_QUARANTINE, unusable)
+
+    with cached(parsed), cached(page_log.entries(parsed)) as entries:
+        log.info("parsed %d responses", entries.count())
+        loads = (partial(load, of_feed(wanted, feed), feed) for feed in FEEDS)
         concurrently(store.spark, [*loads, report_records, report_pages])
+        page_log.table.append(entries)
+
+
+def _last_days(spark: SparkSession, tables: Mapping[Feed, Table]) -> dict[Feed, dt.date | None]:
+    return dict(zip(tables, concurrently(spark, (table.last_day for table in tables.values()))))
 
 
-def _quarantine(store: Warehouse, name: str, records: DataFrame) -> dict[tuple[str, str], int]:
-    """Store the records that a load sets aside; log and return the count per feed and reason."""
-    tally = store.save(name, records).groupBy("feed", "reason").count()
+def _count_set_aside(store: Warehouse, name: str, records: DataFrame) -> dict[tuple[str, str], int]:
+    """Log and return, per feed and reason, how many records a load has put into a quarantine."""
+    tally = records.groupBy("feed", "reason").count()
     counts = {(feed, reason): count for feed, reason, count in sorted(tally.collect())}
     path = f"{store.out_dir}/{name}"
     for (feed, reason), count in counts.items():

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,16 +12,10 @@ from idlewatt.feeds import MEASURES, PLANTS, UNITS, feed_of
 from idlewatt.functions.dates import month_label, month_start
 from idlewatt.functions.numeric import exact_mean
 from idlewatt.operators.daily import dated
-from idlewatt.operators.merge import (
-    REVISION_ORDER,
-    latest,
-    new_rows,
-    replace_keys,
-    stored_matches,
-    stored_months,
-)
+from idlewatt.operators.merge import REVISION_ORDER, latest, new_rows, stored_matches, stored_months
 from idlewatt.operators.records import keyed_readings, typed_rows
 from idlewatt.session import cached, concurrently, materialize
+from idlewatt.sources.table import Table, month_of_folder
 from idlewatt.sources.warehouse import Warehouse
 
 MONTHLY_MEANS = "monthly_plant_means"
@@ -33,7 +28,7 @@ def upsert_revisions(
     """Merge the fetched records into a typed table by key, so that the latest revision stands.
 
     Returns each delivered key's row as now stored, with the ``outcome`` ``insert``, ``update`` or
-    ``unchanged``. Only months in which something changes are rewritten.
+    ``unchanged``. Only the changed rows are written; ``compact_history`` folds them in.
     """
     store, feed = Warehouse.for_job(spark, data_dir, out_dir), feed_of(table)
     stored, key = store.table(feed.table), list(feed.key)
@@ -45,7 +40,7 @@ def upsert_revisions(
         outcomes = materialize(merge_outcomes(winners, held, key))
 
     changes = outcomes.where("outcome <> 'unchanged' OR stored_rows > 1")
-    replace_keys(stored, changes.select(*feed.columns), key)
+    stored.correct(changes.select(*feed.columns))
     merged = stored_matches(stored, outcomes, key, footprint)
     return merged.join(outcomes.select(*key, "outcome"), key).select(*feed.columns, "outcome")
 
@@ -136,18 +131,15 @@ def monthly_avg_upkeep(
 ) -> DataFrame:
     """Append new plant records and keep ``monthly_plant_means`` equal to a full recomputation.
 
-    Returns the names and months that got new rows, with their means before and after. The means
-    are updated before the rows are appended. A run that dies in between finds the same rows new
-    the next time and arrives at the same means, and a replayed batch changes nothing.
+    Returns the names and months that got new rows, with their means before and after. The summary
+    notes the state of the plant table that it reflects, and months that other jobs have changed
+    since are recomputed first. The means are updated before the rows are appended. A run that dies
+    in between finds the same rows new the next time, and a replayed batch changes nothing.
     """
     store = Warehouse.for_job(spark, data_dir, out_dir)
     plants = store.table(PLANTS.table)
     summary = store.output(MONTHLY_MEANS, day="month", order=("facilityName",))
-
-    def create_summary() -> None:
-        if not summary.exists:
-            months = _by_name_and_month(dated(plants.read(), []))
-            summary.replace(months.agg(exact_mean("outage").alias("avg_outage_mw")))
+    stamps, folders = plants.stamps(), set(plants.folders)
 
     def find_changes() -> tuple[DataFrame, DataFrame]:
         with cached(typed_rows(store.read(PLANTS.raw_table), PLANTS)) as batch:
@@ -156,13 +148,28 @@ def monthly_avg_upkeep(
         affected = stored_months(plants, new, ["facilityName"], footprint)
         return new, materialize(revised_means(affected, new))
 
-    _, (additions, changes) = concurrently(spark, [create_summary, find_changes])
-    replace_keys(summary, changes.select(*NAME_AND_MONTH, "avg_outage_mw"), NAME_AND_MONTH)
+    catch_up = partial(recompute_months, summary, plants, stamps ^ set(summary.note))
+    _, (additions, changes) = concurrently(spark, [catch_up, find_changes])
+    summary.correct(changes.select(*NAME_AND_MONTH, "avg_outage_mw"))
     plants.append(additions)
+    summary.leave_note(stamps | (set(plants.folders) - folders))
     updated = changes.drop("avg_outage_mw").join(summary.read(), NAME_AND_MONTH)
     return updated.withColumn("month", month_label("month"))
 
 
+def recompute_months(summary: Table, plants: Table, changed: set[str]) -> None:
+    """Recompute the months of some of :meth:`Table.stamps`. A plain file may hold any month."""
+
+    def means(rows: DataFrame) -> DataFrame:
+        return _by_name_and_month(dated(rows, [])).agg(exact_mean("outage").alias("avg_outage_mw"))
+
+    months = set(map(month_of_folder, changed))
+    if None in months or not summary.exists:
+        summary.replace(means(plants.read()))
+    elif months:
+        summary.rewrite(months, lambda _: means(plants.read_months(months)))
+
+
 def revised_means(stored: DataFrame, additions: DataFrame) -> DataFrame:
     """For each name and month with new rows: their count, and the mean without and with them."""
     is_new = F.col("is_new")

@@ -88,10 +88,11 @@ def append_new(table: Table, rows: DataFrame, identity: Sequence[str] | None = N
 def replace_keys(
     table: Table, rows: DataFrame, key: Sequence[str], keys: DataFrame | None = None
 ) -> None:
-    """Replace all stored rows of some keys with ``rows``, rewriting only the months concerned.
+    """Replace all stored rows of some keys with ``rows``, rewriting the months concerned.
 
     The keys are those of ``rows``. Pass more of them as ``keys`` to withdraw rows that have no
-    successor. In a table that is split by month, the key must include the date column.
+    successor; where there are none, :meth:`Table.correct` writes far less. In a table that is
+    split by month, the key must include the date column.
     """
     if not table.exists:
         table.replace(rows)

@@ -18,6 +18,10 @@ MISSING_FIELDS = "missing_fields"
 MALFORMED_DATE = "malformed_date"
 
 
+class MalformedDateError(ValueError):
+    """A strict build met a period that is not a date."""
+
+
 def required_fields(feed_name: str) -> tuple[str, ...]:
     """The fields that a feed's records must carry. An unknown feed requires none."""
     return FEEDS_BY_NAME[feed_name].required if feed_name in FEEDS_BY_NAME else ()
@@ -49,6 +53,14 @@ def rejected(records: DataFrame, feed_name: str) -> DataFrame:
     return incomplete.withColumn(MISSING_FIELDS, missing_fields(records, feed_name))
 
 
+def is_usable(feed: Feed, allow_undated: bool = False) -> Column:
+    """The record can become a typed row: it is complete and its period is a real date."""
+    dated = parse_day("period").isNotNull()
+    if allow_undated:
+        dated |= F.col("period") == ""
+    return all_present(feed.required) & dated
+
+
 def typed_rows(
     records: DataFrame, feed: Feed, *, keep: Iterable[str] = (), allow_undated: bool = False
 ) -> DataFrame:
@@ -57,8 +69,7 @@ def typed_rows(
     An unreadable measure or unit number becomes null. A record whose period is not a real date
     is left out; with ``allow_undated`` an empty period is no fault and gives a null one.
     """
-    complete = all_present(feed.required)
-    usable = _with_all_fields(records, feed).where(complete & _has_period(allow_undated))
+    usable = _with_all_fields(records, feed).where(is_usable(feed, allow_undated))
     columns = (PARSERS.get(name, F.col)(name).alias(name) for name in feed.columns)
     return usable.select(*columns, *keep)
 
@@ -66,7 +77,7 @@ def typed_rows(
 def quarantined(records: DataFrame, feed: Feed, *, allow_undated: bool = False) -> DataFrame:
     """Exactly the records that :func:`typed_rows` leaves out, each with its ``reason``."""
     complete = all_present(feed.required)
-    unusable = _with_all_fields(records, feed).where(~(complete & _has_period(allow_undated)))
+    unusable = _with_all_fields(records, feed).where(~is_usable(feed, allow_undated))
     return unusable.withColumns(
         {
             "reason": F.when(complete, MALFORMED_DATE).otherwise(MISSING_FIELDS),
@@ -85,6 +96,11 @@ def of_feed(records: DataFrame, feed: Feed) -> DataFrame:
     return records.where(F.col("feed") == feed.name).drop("feed")
 
 
+def by_feed(value_of: Callable[[Feed], Column]) -> Column:
+    """An expression that depends on the row's ``feed``; null for an unknown feed."""
+    return F.coalesce(*(F.when(F.col("feed") == feed.name, value_of(feed)) for feed in FEEDS))
+
+
 def across_feeds(rows_of: Callable[[Feed], DataFrame], feeds: Iterable[Feed] = FEEDS) -> DataFrame:
     """Stack one DataFrame per feed under a ``feed`` column. Columns a feed lacks are null."""
     parts = (rows_of(feed).select(F.lit(feed.name).alias("feed"), "*") for feed in feeds)
@@ -100,8 +116,3 @@ def _with_all_fields(records: DataFrame, feed: Feed) -> DataFrame:
     absent = [name for name in feed.required if name not in records.columns]
     nulls = (f"CAST(NULL AS STRING) AS {name}" for name in absent)
     return records.selectExpr("*", *nulls) if absent else records
-
-
-def _has_period(allow_undated: bool) -> Column:
-    dated = parse_day("period").isNotNull()
-    return dated | (F.col("period") == "") if allow_undated else dated

@@ -1,29 +1,42 @@
-"""Raw records in their typed form, to preview what a load would store."""
+"""Raw records in their typed form, to preview what a load would store.
+
+A record that lacks a required field is rejected, and one whose period is neither a date nor empty
+is malformed. The builders leave both out, and :func:`build_counts` says how many there are. With
+``strict``, a malformed record raises ``MalformedDateError`` instead.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from idlewatt.feeds import NATIONAL, PLANTS, UNITS, Feed, feed_of
+from idlewatt.functions.readings import all_present
 from idlewatt.operators.merge import union_without_repeats
 from idlewatt.operators.paging import ascending, sort_rows
-from idlewatt.operators.records import typed_rows
+from idlewatt.operators.records import MalformedDateError, across_feeds, is_usable, typed_rows
 from idlewatt.sources.warehouse import Warehouse
 
 
-def build_facility(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_facility(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """The raw plant records as typed rows, in key order."""
-    return _modelled(Warehouse(spark, data_dir), PLANTS)
+    return _modelled(Warehouse(spark, data_dir), PLANTS, strict)
 
 
-def build_generator(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_generator(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """The raw unit records as typed rows, in key order. The plant name is not kept."""
-    return _modelled(Warehouse(spark, data_dir), UNITS)
+    return _modelled(Warehouse(spark, data_dir), UNITS, strict)
 
 
-def build_national(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_national(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """The raw national records as typed rows, in date order."""
-    return _modelled(Warehouse(spark, data_dir), NATIONAL)
+    return _modelled(Warehouse(spark, data_dir), NATIONAL, strict)
+
+
+def build_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, how many raw records a build types, rejects and finds malformed."""
+    store = Warehouse(spark, data_dir)
+    return across_feeds(lambda feed: _counts(store.read(feed.raw_table), feed))
 
 
 def union_distinct(spark: SparkSession, data_dir: str, *, table: str = PLANTS.table) -> DataFrame:
@@ -33,6 +46,17 @@ def union_distinct(spark: SparkSession, data_dir: str, *, table: str = PLANTS.ta
     return union_without_repeats(store.read(feed.table), fetched)
 
 
-def _modelled(store: Warehouse, feed: Feed) -> DataFrame:
-    rows = typed_rows(store.read(feed.raw_table), feed, allow_undated=True)
-    return sort_rows(rows, ascending(*feed.row_order))
+def _modelled(store: Warehouse, feed: Feed, strict: bool) -> DataFrame:
+    records = store.read(feed.raw_table)
+    if strict and (malformed := _counts(records, feed).first().malformed):
+        raise MalformedDateError(f"{malformed} malformed dates in {feed.name}")
+    return sort_rows(typed_rows(records, feed, allow_undated=True), ascending(*feed.row_order))
+
+
+def _counts(records: DataFrame, feed: Feed) -> DataFrame:
+    complete, usable = all_present(feed.required), is_usable(feed, allow_undated=True)
+    return records.agg(
+        F.count_if(usable).alias("typed"),
+        F.count_if(~complete).alias("rejected"),
+        F.count_if(complete & ~usable).alias("malformed"),
+    )

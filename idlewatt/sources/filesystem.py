@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -39,6 +41,19 @@ class Location:
         matches = self._matches(pattern)
         return Location(self.spark, matches[-1].getPath().toString()) if len(matches) else None
 
+    def stamp(self) -> str:
+        """A text that changes when a file is added, removed or replaced here."""
+        size = self._system.getContentSummary(self._path).getLength()
+        return f"{self.path} {size} {self._system.getFileStatus(self._path).getModificationTime()}"
+
+    def move_to(self, target: Location) -> None:
+        """Give this folder its final name. It is no fault if another process has just done so."""
+        self._system.mkdirs(target._path.getParent())
+        with suppress(Py4JJavaError):
+            self._system.rename(self._path, target._path)
+        if self.exists():
+            raise OSError(f"could not move {self.path} to {target.path}")
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

@@ -8,16 +8,21 @@ the live folders is published afterwards::
         data/5f0c.../year=2026/month_no=2/part-....parquet
         versions/00000007.json
 
+Streams find files by listing ``data``, so a table that they follow is written to ``staged`` and
+moved there only once it is published.
+
 Readers see a change whole or not at all, and DataFrames read earlier stay valid. Nothing is ever
 deleted; :meth:`Table.unused_folders` tells an operator what may be expired.
 """
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 import json
 import re
 import uuid
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
@@ -33,6 +38,10 @@ from idlewatt.sources.filesystem import Location
 # A month is the number YYYYMM. Rows without a date are filed under year 0, month 0.
 UNDATED = 0
 MONTH_FOLDERS = "data/*/year=*/month_no=*"
+# The rows in a folder with this prefix take the place of earlier rows with the same key. A month
+# that has gathered so many such folders is rewritten, so that reading it stays cheap.
+CORRECTIONS = "corrections-"
+CORRECTIONS_PER_MONTH = 8
 
 
 class MissingTableError(FileNotFoundError):
@@ -48,13 +57,19 @@ class Layout:
     """How a table is stored.
 
     ``day`` names the column by whose year and month folders are split, and ``order`` the sort
-    within each file. Without a ``schema`` the table takes that of the rows first written to it.
-    A table that has been written remembers its layout.
+    within each file. Together they are the key by which rows are corrected. Without a ``schema``
+    the table takes that of the rows first written to it. A table that has been written remembers
+    all three. ``streamed`` says that streams may follow the table.
     """
 
     schema: T.StructType | None = None
     day: str | None = None
     order: tuple[str, ...] = ()
+    streamed: bool = False
+
+    @property
+    def key(self) -> list[str]:
+        return list(dict.fromkeys(filter(None, (*self.order, self.day))))
 
 
 @dataclass(frozen=True)
@@ -107,12 +122,15 @@ class Table:
         self.schema = layout.schema
         self._inherits = folders is not None
         self.version, self.folders, self.superseded = 0, list(folders or ()), set(superseded)
+        self.note: list[str] = []
         if latest := self.location.last("versions/*.json"):
             state = json.loads(latest.read_text())
             self.version, self.superseded = state["version"], set(state["superseded"])
             self.schema = self.schema or T.StructType.fromJson(state["schema"])
-            self.layout = Layout(self.schema, state["day"], tuple(state["order"]))
+            self.layout = Layout(self.schema, state["day"], tuple(state["order"]), layout.streamed)
             self.folders = [f if ":/" in f else self._root + f for f in state["folders"]]
+            self.note = state.get("note", [])
+            self._release_staged()
 
     @property
     def exists(self) -> bool:
@@ -121,8 +139,7 @@ class Table:
     def read(self, start: Day = None, end: Day = None) -> DataFrame:
         """The rows within optional, inclusive bounds, NaN as null. Other months are not listed."""
         start, end = optional_day(start, "start"), optional_day(end, "end")
-        if not self.exists:
-            raise MissingTableError(f"there is no table at {self.location.path}")
+        self._require()
         if not start and not end:
             return without_nan(self._scan(self.folders))
         months = range(month_of_day(start or dt.date.min), month_of_day(end or dt.date.max) + 1)
@@ -133,9 +150,16 @@ class Table:
         """The rows of some months, NaN as null. A table that is not split is read whole."""
         return without_nan(self._scan(self._folders_for(months), only=months))
 
+    def read_with_files(self) -> DataFrame:
+        """The rows of an append-only table, each with a ``file`` text that filters can prune by."""
+        self._require()
+        changed = F.unix_millis("_metadata.file_modification_time")
+        file = F.concat_ws(" ", "_metadata.file_path", changed) if self.folders else F.lit("")
+        return self._parquet(self.folders).withColumn("file", file)
+
     def read_since(self, earlier: Table) -> DataFrame:
         """The rows written after ``earlier``, the same table, was opened."""
-        return self._scan(sorted(set(self.folders) - set(earlier.folders)))
+        return self._parquet(sorted(set(self.folders) - set(earlier.folders)))
 
     def latest_rows(self) -> DataFrame:
         """The rows of the fewest folders that are sure to hold the table's last day."""
@@ -166,16 +190,37 @@ class Table:
         rows, months, first_day, last_day = figures.first()
         return Footprint(rows, frozenset(months), first_day, last_day)
 
+    def stamps(self) -> set[str]:
+        """Texts of which some come or go with any change. :func:`month_of_folder` tells where."""
+        mixed = {folder for folder in self.folders if month_of_folder(folder) is None}
+        passed_over = {f"/year={month // 100}/month_no={month % 100}" for month in self.superseded}
+        plain = {Location(self.spark, folder).stamp() for folder in mixed}
+        return (set(self.folders) - mixed) | passed_over | plain
+
     def ensure_exists(self) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists:
             self._publish([], set())
 
+    def leave_note(self, note: Collection[str]) -> None:
+        """Keep some texts with the table, for the next job that opens it."""
+        if set(note) != set(self.note):
+            self.note = sorted(note)
+            self._publish(self.folders, self.superseded)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows. Without any, no version is published."""
-        written = self._write(rows)
-        if written and (self.layout.day or not self._scan(written).isEmpty()):
-            self._publish(self.folders + written, self.superseded)
+        self._extend(self._write(rows))
+
+    def correct(self, rows: DataFrame) -> None:
+        """Let ``rows`` replace all stored rows of their keys, writing nothing but them."""
+        if not self.exists:
+            self.replace(rows)
+            return
+        self._extend(self._write(rows, CORRECTIONS))
+        gathered = Counter(map(month_of_folder, filter(_corrects, self.folders)))
+        if crowded := {month for month, n in gathered.items() if n >= CORRECTIONS_PER_MONTH}:
+            self.rewrite(crowded, lambda corrected: corrected)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -194,13 +239,33 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed writes, which this version does not read."""
         pattern = MONTH_FOLDERS if self.layout.day else "data/*"
-        return sorted(set(self.location.glob(pattern)) - set(self.folders))
+        written = self.location.glob(pattern) + self.location.glob("staged/*")
+        return sorted(set(written) - set(self.folders))
+
+    def _require(self) -> None:
+        if not self.exists:
+            raise MissingTableError(f"there is no table at {self.location.path}")
 
     def _folders_for(self, months: Collection[int]) -> list[str]:
         held = {folder: month_of_folder(folder) for folder in self.folders}
         return [folder for folder, month in held.items() if month is None or month in months]
 
     def _scan(self, folders: Sequence[str], only: Collection[int] | None = None) -> DataFrame:
+        """Read folders, given in the order of writing, with their corrections applied."""
+        corrected = {*map(month_of_folder, filter(_corrects, folders))}
+        if not corrected:
+            return self._uncorrected(folders, only)
+        untouched, layers, depth = [], defaultdict(list), Counter()
+        for folder, month in zip(folders, map(month_of_folder, folders)):
+            depth[month] += _corrects(folder)
+            (layers[depth[month]] if month in {None, *corrected} else untouched).append(folder)
+        rows = self._uncorrected(layers.pop(0, []), only)
+        for _, layer in sorted(layers.items()):
+            newer = self._parquet([*filter(_corrects, layer)])
+            rows = self._parquet(layer).unionByName(rows.join(newer, self.layout.key, "left_anti"))
+        return rows.union(self._parquet(untouched))
+
+    def _uncorrected(self, folders: Sequence[str], only: Collection[int] | None) -> DataFrame:
         """Read folders as stored. Those that mix months are cut to the live and wanted ones."""
         mixed = [folder for folder in folders if month_of_folder(folder) is None]
         if not (mixed and self.layout.day and (self.superseded or only is not None)):
@@ -210,7 +275,11 @@ class Table:
         if only is None:
             rows = rows.where(~month.isin(self.superseded))
         else:
-            rows = rows.where(month.isin(set(only) - self.superseded))
+            wanted = set(only) - self.superseded
+            rows = rows.where(month.isin(wanted))
+            if wanted and UNDATED not in wanted:
+                # Unlike the list of months, these bounds are pushed down to the files.
+                rows = between_days(rows, *_days_of(wanted), self.day_of(rows))
         split = [folder for folder in folders if folder not in mixed]
         return rows.union(self._parquet(split)) if split else rows
 
@@ -220,9 +289,10 @@ class Table:
         nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
         return self.spark.range(1).selectExpr(*nulls).limit(0)
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        self.schema = self.schema or rows.schema
-        folder = self.location / f"data/{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, prefix: str = "") -> list[str]:
+        self.schema, name = self.schema or rows.schema, prefix + uuid.uuid4().hex
+        final = self.location / f"data/{name}"
+        folder = self.location / f"staged/{name}" if self.layout.streamed else final
         rows, split = rows.select(*self.schema.names), {}
         if self.layout.day:
             day = self.day_of(rows)
@@ -233,7 +303,12 @@ class Table:
         if self.layout.order:
             rows = rows.sortWithinPartitions(*split, *map(F.asc_nulls_last, self.layout.order))
         rows.write.partitionBy(*split).parquet(folder.path)
-        return folder.glob("year=*/month_no=*") if split else [folder.path]
+        written = folder.glob("year=*/month_no=*") if split else [folder.path]
+        return [final.path + path.removeprefix(folder.path) for path in written]
+
+    def _extend(self, written: list[str]) -> None:
+        if written and (self.layout.day or not self._parquet(written).isEmpty()):
+            self._publish(self.folders + written, self.superseded)
 
     def _publish(self, folders: list[str], superseded: set[int]) -> None:
         version = self.version + 1
@@ -244,12 +319,30 @@ class Table:
             "order": self.layout.order,
             "folders": [folder.removeprefix(self._root) for folder in folders],
             "superseded": sorted(superseded),
+            "note": self.note,
         }
         try:
             (self.location / f"versions/{version:08d}.json").create_text(json.dumps(state))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"another job changed {self.location.path}") from error
         self.version, self.folders, self.superseded = version, folders, superseded
+        self._release_staged()
+
+    def _release_staged(self) -> None:
+        """Move published folders into place, also for a job that died before it could."""
+        for staged in self.location.glob("staged/*") if self.layout.streamed else ():
+            final = self.location / f"data/{staged.rpartition('/')[2]}"
+            if any(folder.startswith(final.path) for folder in self.folders):
+                Location(self.spark, staged).move_to(final)
+
+
+def _corrects(folder: str) -> bool:
+    return re.search(rf"/data/{CORRECTIONS}[0-9a-f]{{32}}\b", folder) is not None
+
+
+def _days_of(months: Collection[int]) -> tuple[dt.date, dt.date]:
+    first, last = divmod(min(months), 100), divmod(max(months), 100)
+    return dt.date(*first, 1), dt.date(*last, calendar.monthrange(*last)[1])
 
 
 def _month(day: Column) -> Column:

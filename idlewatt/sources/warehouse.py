@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 
 from idlewatt.feeds import (
@@ -20,12 +22,12 @@ from idlewatt.sources.table import Layout, Table
 
 CATALOG = {
     **{feed.table: Layout(feed.schema, "period", feed.key) for feed in FEEDS},
-    **{feed.raw_table: Layout(feed.raw_schema, "period", feed.key) for feed in FEEDS},
-    RESPONSES_TABLE: Layout(RESPONSE_SCHEMA, "fetched_at"),
+    **{feed.raw_table: Layout(feed.raw_schema, "period", feed.key, True) for feed in FEEDS},
+    RESPONSES_TABLE: Layout(RESPONSE_SCHEMA, "fetched_at", streamed=True),
 }
 
-# Plain files may land in these at any time, also after jobs have begun to append to them.
-APPEND_ONLY = (RESPONSES_TABLE, *(feed.raw_table for feed in FEEDS))
+# In a folder that holds only changes, this file names the folder to which they apply.
+SOURCE_NOTE = "_source.txt"
 
 
 class Warehouse:
@@ -33,32 +35,46 @@ class Warehouse:
 
     A table starts out as plain Parquet, a file or folder called ``NAME.parquet``. Jobs keep their
     changes in the :class:`Table` ``NAME`` under ``out_dir``, which is ``data_dir`` itself unless
-    given. With another ``out_dir`` a job leaves ``data_dir`` as it is, without copying it.
+    given. With another ``out_dir`` a job leaves ``data_dir`` as it is, without copying it. That
+    folder remembers its source, so it can later be a ``data_dir`` itself. ``layers`` lists the
+    folders that make up the tables, source first.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self.out_dir = str(out_dir or data_dir).rstrip("/")
+        given = (Location(spark, folder).path for folder in (self.data_dir, self.out_dir))
+        self.layers = list(dict.fromkeys(given))
+        while (note := Location(spark, f"{self.layers[0]}/{SOURCE_NOTE}")).exists():
+            if (source := note.read_text()) in self.layers:
+                raise ValueError(f"{source} cannot take changes from a folder derived from it")
+            self.layers.insert(0, source)
 
     @classmethod
     def for_job(cls, spark: SparkSession, data_dir: str, out_dir: str | None) -> Warehouse:
         """Open for writing. A job that names no ``out_dir`` gets a new scratch folder."""
-        return cls(spark, data_dir, out_dir or scratch_folder(spark))
+        store = cls(spark, data_dir, out_dir or scratch_folder(spark))
+        note = Location(spark, f"{store.out_dir}/{SOURCE_NOTE}")
+        if out_dir and len(store.layers) > 1 and not note.exists():
+            with suppress(FileExistsError):
+                note.create_text(store.layers[-2])
+        return store
 
     def table(self, name: str) -> Table:
         """Open a catalog table, which need not exist. Feed names stand for their typed tables."""
         name = FEEDS_BY_NAME[name].table if name in FEEDS_BY_NAME else name
         if name not in CATALOG:
             raise ValueError(f"unknown table {name!r}; choose from {', '.join(CATALOG)}")
-        plain = self.landing(name)
-        landed = [plain.path] if plain.holds_data() else None
-        table = Table(self.spark, f"{self.data_dir}/{name}", CATALOG[name], landed)
-        if self.out_dir != self.data_dir:
-            path, inherited = f"{self.out_dir}/{name}", table.folders if table.exists else None
-            table = Table(self.spark, path, table.layout, inherited, table.superseded)
-        if landed and name in APPEND_ONLY and plain.path not in table.folders:
-            table.folders += landed
+        layout, inherited, superseded = CATALOG[name], None, set()
+        for layer in self.layers:
+            if (plain := Location(self.spark, f"{layer}/{name}.parquet")).holds_data():
+                inherited = [*(inherited or ()), plain.path]
+            table = Table(self.spark, f"{layer}/{name}", layout, inherited, superseded)
+            if layout.streamed:
+                # Such a table only grows, and may do so below a layer that has added to it.
+                table.folders = list(dict.fromkeys([*table.folders, *(inherited or ())]))
+            inherited, superseded = table.folders if table.exists else None, table.superseded
         return table
 
     def output(self, name: str, day: str | None = None, order: tuple[str, ...] = ()) -> Table:
@@ -73,10 +89,6 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
-    def landing(self, name: str) -> Location:
-        """Where plain Parquet files for a table arrive."""
-        return Location(self.spark, f"{self.data_dir}/{name}.parquet")
-
     def read(self, name: str, start: Day = None, end: Day = None) -> DataFrame:
         """Read a catalog table with its declared schema, within optional inclusive bounds."""
         return self.table(name).read(start, end)

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlewatt.feeds import PLANT, PLANTS, UNITS
-from idlewatt.functions.dates import month_start
 from idlewatt.functions.numeric import share_pct
 from idlewatt.functions.readings import BAND_FLOORS, is_offline
 from idlewatt.operators.daily import in_date_order
+from idlewatt.operators.joins import narrow
 from idlewatt.operators.merge import append_new, replace_keys, stored_matches
 from idlewatt.operators.records import across_feeds, keyed_readings, of_feed
 from idlewatt.operators.shares import PLANT_DAY
 from idlewatt.session import cached
+from idlewatt.sources.table import Table
 from idlewatt.sources.warehouse import Warehouse
 from idlewatt.streaming.ledger import Ledger
 from idlewatt.streaming.runner import follow, run
@@ -23,6 +24,9 @@ UNIT_CONTRIBUTIONS = "unit_contributions"
 
 ALERT_PERCENT = BAND_FLOORS["hi"]
 MATCH_DAYS = 2
+# The units of one plant are dealt into so many groups, each of which may go to another task.
+UNIT_GROUPS = 4096
+PLANT_MONTH = ["facility", "month"]
 
 
 def stream_outage_alerts(
@@ -30,46 +34,79 @@ def stream_outage_alerts(
 ) -> DataFrame:
     """Keep ``outage_alerts``: the days on which a plant entered the high severity band.
 
-    All alerts of the plants in a batch are replaced, which corrects or withdraws those that late
-    records disprove. They are derived from a few days per plant and month, and only the months
-    that the batch touches are looked at day by day.
+    A record can raise, move or withdraw an alert in its own month and in the next one for which
+    its plant has a known percent. Only the alerts of those months are replaced. They are derived
+    from a few days per plant and month, and a list of each plant's months says where to look.
     """
     store = Warehouse.for_job(spark, data_dir, out_dir)
     ledger = Ledger(store, f"{OUTAGE_ALERTS}_ledger", PLANTS)
-    edges = store.output(f"{OUTAGE_ALERTS}_edges", day="month", order=PLANTS.key)
-    table = store.output(OUTAGE_ALERTS, order=PLANTS.key)
+    edges = store.output(f"{OUTAGE_ALERTS}_edges", day="month", order=PLANT)
+    calendars = store.output(f"{OUTAGE_ALERTS}_months", order=PLANT)
+    table = store.output(OUTAGE_ALERTS, day="month", order=PLANTS.key)
 
     def apply(batch: DataFrame) -> None:
         with ledger.posting(batch) as posted:
-            months = posted.keys.select("facility", month_start("period").alias("month")).distinct()
-            plants = posted.keys.select("facility").distinct()
-            revised = band_edges(posted.current_in_same_months())
-            replace_keys(edges, revised, months.columns, keys=months)
-            affected = edges.read().join(plants, "facility", "left_semi")
-            replace_keys(table, band_entries(affected), PLANT, keys=plants)
+            with cached(band_edges(posted.current_in_same_months())) as revised:
+                plants = _known_months(revised, calendars, posted.footprint.rows)
+                edges.correct(revised)
+                calendars.correct(plants)
+                with cached(_months_around(revised, plants)) as needed:
+                    _renew_alerts(table, edges, needed)
 
     run(keyed_readings(follow(store, PLANTS.raw_table), PLANTS), apply, store, OUTAGE_ALERTS, every)
-    return table.read()
+    return table.read().select(
+        *PLANTS.key, "percentOutage", "outage", "previous_day", "previous_pct"
+    )
 
 
 def band_edges(readings: DataFrame) -> DataFrame:
-    """The first and last day of each stretch of a plant's month in or out of the high band."""
+    """Per plant and month, the ``days`` at either end of a stretch in or out of the high band."""
     high = F.col("percentOutage") >= ALERT_PERCENT
-    in_month = in_date_order([*PLANT, "month"])
+    in_month = in_date_order(PLANT_MONTH).orderBy(high.isNull(), "period")
     inside = high.eqNullSafe(F.lag(high).over(in_month)) & high.eqNullSafe(
         F.lead(high).over(in_month)
     )
-    days = readings.where(high.isNotNull()).withColumn("inside", inside)
-    return days.where(~F.col("inside")).select(*PLANTS.key, "month", "percentOutage", "outage")
+    edge = F.when(high.isNotNull() & ~inside, F.struct("period", "percentOutage", "outage"))
+    days = readings.select(*PLANT_MONTH, edge.alias("edge"))
+    return days.groupBy(*PLANT_MONTH).agg(F.collect_list("edge").alias("days"))
+
+
+def _known_months(revised: DataFrame, calendars: Table, count: int) -> DataFrame:
+    """For each plant of a batch, all ``months`` in which it now has a known percent."""
+    plants = revised.groupBy("facility").agg(
+        F.collect_list(F.when(F.size("days") > 0, F.col("month"))).alias("months"),
+        F.collect_list("month").alias("touched"),
+    )
+    if calendars.exists:
+        stored = narrow(calendars.read(), revised, PLANT, count).toDF("facility", "stored")
+        others = F.array_except(F.coalesce("stored", "touched"), "touched")
+        plants = plants.join(stored, "facility", "left")
+        plants = plants.withColumn("months", F.concat("months", others))
+    return plants.select("facility", "months")
+
+
+def _months_around(revised: DataFrame, plants: DataFrame) -> DataFrame:
+    """The revised months and the known ones next to them, and if their alerts are ``stale``."""
+    around = """stack(3,
+        array_max(filter(months, other -> other < month)), false,
+        month, true,
+        array_min(filter(months, other -> other > month)), true) AS (month, stale)"""
+    months = revised.join(plants, "facility").selectExpr("facility", around).dropna()
+    return months.groupBy(*PLANT_MONTH).agg(F.bool_or("stale").alias("stale"))
+
+
+def _renew_alerts(alerts: Table, edges: Table, needed: DataFrame) -> None:
+    months = stored_matches(edges, needed, PLANT_MONTH, edges.footprint(needed))
+    days = months.join(needed, PLANT_MONTH).select(*PLANT_MONTH, "stale", F.inline("days"))
+    renewed = band_entries(days).where("stale").drop("stale")
+    replace_keys(alerts, renewed, PLANT_MONTH, keys=needed.where("stale"))
 
 
 def band_entries(days: DataFrame) -> DataFrame:
     """The days in the high band whose previous day with a known percent was below it."""
     in_order = in_date_order(PLANT)
     compared = days.select(
-        *PLANTS.key,
-        "percentOutage",
-        "outage",
+        "*",
         F.lag("period").over(in_order).alias("previous_day"),
         F.lag("percentOutage").over(in_order).alias("previous_pct"),
     )
@@ -118,12 +155,22 @@ def sightings_of(readings: DataFrame) -> DataFrame:
 
 
 def matched_shares(sightings: DataFrame) -> DataFrame:
-    """One row per distinct pair of a unit's and its plant's outage that were seen together."""
-    reach = f"INTERVAL {MATCH_DAYS} DAYS"
-    units = of_feed(sightings, UNITS).alias("unit")
-    plants = of_feed(sightings, PLANTS).alias("plant")
+    """One row per distinct pair of a unit's and its plant's outage that were seen together.
+
+    Sightings meet only within a span of each other. A plant's sighting is first handed to each
+    group of its units that was seen then, so a plant with very many units is spread over tasks.
+    """
+    reach, cell = f"INTERVAL {MATCH_DAYS} DAYS", [*PLANT_DAY, "span", "unit_group"]
+    unit_group = F.pmod(F.hash("generator", "outage"), F.lit(UNIT_GROUPS))
+    units = of_feed(sightings, UNITS).withColumn("unit_group", unit_group)
+    plants = (
+        of_feed(sightings, PLANTS)
+        .withColumn("span", F.expr("explode(sequence(span - 1, span + 1))"))
+        .join(units.select(*cell).distinct(), cell[:-1])
+    )
     return (
-        units.join(plants, PLANT_DAY)
+        units.alias("unit")
+        .join(plants.alias("plant").repartition(*cell), cell)
         .where(f"unit.first <= plant.last + {reach} AND plant.first <= unit.last + {reach}")
         .select(
             "facility",

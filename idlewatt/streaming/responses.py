@@ -15,7 +15,7 @@ from idlewatt.operators.records import across_feeds, of_feed, quarantined, typed
 from idlewatt.session import cached, concurrently
 from idlewatt.sources.pages import describe_responses, is_ok, is_well_formed, offered_records
 from idlewatt.sources.warehouse import Warehouse
-from idlewatt.streaming.runner import follow, run, upsert_into
+from idlewatt.streaming.runner import follow, run
 
 log = logging.getLogger(__name__)
 
@@ -64,10 +64,9 @@ def stream_feed_health(
 ) -> DataFrame:
     """Keep ``feed_health``: retries, failures, broken bodies and records per feed and hour."""
     store = Warehouse.for_job(spark, data_dir, out_dir)
-    key = ("feed", "hour_start")
-    table = store.output(FEED_HEALTH, day="hour_start", order=key)
+    table = store.output(FEED_HEALTH, day="hour_start", order=("feed", "hour_start"))
     metrics = hourly_health(follow(store, RESPONSES_TABLE))
-    run(metrics, upsert_into(table, key), store, FEED_HEALTH, every)
+    run(metrics, table.correct, store, FEED_HEALTH, every)
     return table.read()
 
 

@@ -2,29 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from idlewatt.operators.merge import replace_keys
-from idlewatt.sources.table import MONTH_FOLDERS, Table
-from idlewatt.sources.warehouse import CATALOG, Warehouse
+from idlewatt.sources.table import MONTH_FOLDERS
+from idlewatt.sources.warehouse import Warehouse
 
 # A backlog is worked off in batches of this many files.
 FILES_PER_BATCH = 2000
+# Spark would pass over a file that turns up a week after it was written.
+FOREVER = "36500d"
 
 
 def follow(store: Warehouse, name: str) -> DataFrame:
-    """Stream an append-only table: the files that land in it and those that jobs add to it."""
-    reader = store.spark.readStream.schema(CATALOG[name].schema)
-    files = f"{store.data_dir}/{{{name}.parquet,{name}/{MONTH_FOLDERS}}}"
-    return reader.option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(files)
-
-
-def upsert_into(table: Table, key: Sequence[str]) -> Callable[[DataFrame], None]:
-    """A sink for a streaming aggregate: each updated row replaces the stored row of its key."""
-    # Spark fails to cache a batch that still carries the sort order of its stateful operator.
-    return lambda updated: replace_keys(table, updated.repartition(*key), key)
+    """Stream an append-only table: the files that land in it and those that jobs publish."""
+    schema = store.table(name).schema
+    reader = store.spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    files = (f"{layer}/{{{name}.parquet,{name}/{MONTH_FOLDERS}}}" for layer in store.layers)
+    return reduce(DataFrame.union, map(reader.option("maxFileAge", FOREVER).parquet, files))
 
 
 def run(

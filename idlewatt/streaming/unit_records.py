@@ -6,13 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlewatt.feeds import MEASURES, UNIT, UNITS
-from idlewatt.functions.numeric import exact_total
+from idlewatt.functions.dates import month_start
+from idlewatt.functions.numeric import beyond_decimals, exact_total
 from idlewatt.functions.readings import is_offline, is_online
-from idlewatt.operators.merge import REVISION_ORDER, latest, replace_keys
+from idlewatt.operators.joins import narrow
+from idlewatt.operators.merge import REVISION_ORDER, latest
 from idlewatt.operators.records import keyed_readings
+from idlewatt.session import cached
+from idlewatt.sources.table import Table
 from idlewatt.sources.warehouse import Warehouse
 from idlewatt.streaming.ledger import Ledger
-from idlewatt.streaming.runner import follow, run, upsert_into
+from idlewatt.streaming.runner import follow, run
 
 UNIT_STATUS = "unit_status"
 DAILY_TOTALS = "daily_totals"
@@ -30,7 +34,7 @@ def stream_unit_status(
     store = Warehouse.for_job(spark, data_dir, out_dir)
     table = store.output(UNIT_STATUS, order=UNIT)
     status = newest_readings(_unit_readings(store))
-    run(status, upsert_into(table, UNIT), store, UNIT_STATUS, every)
+    run(status, table.correct, store, UNIT_STATUS, every)
     return table.read()
 
 
@@ -51,20 +55,34 @@ def stream_daily_totals(
 
     def apply(batch: DataFrame) -> None:
         with ledger.posting(batch) as posted:
-            replace_keys(table, weighted_totals(posted.entries_on_same_days()), ["period"])
+            table.correct(weighted_totals(posted.entries_on_same_days()))
 
     run(_unit_readings(store), apply, store, DAILY_TOTALS, every)
     return table.read()
 
 
 def weighted_totals(entries: DataFrame) -> DataFrame:
-    """Sum ledger entries per day. The sums are decimal, so a beaten reading cancels exactly."""
-    weight = F.col("weight")
-    return entries.groupBy("period").agg(
+    """Sum ledger entries per day, such that a beaten reading cancels exactly.
+
+    In decimal sums it does so by itself. Entries of a value beyond those are netted first.
+    """
+    weight, names = F.col("weight"), ("capacity", "outage")
+
+    def ordinary(name: str) -> Column:
+        return exact_total(F.when(beyond_decimals(name).isNull(), F.col(name) * weight)).alias(name)
+
+    def whole(name: str) -> Column:
+        standing = F.expr(f"{name} + zeroifnull({name}_beyond * units)")
+        return exact_total(standing).alias(f"{name}_mw")
+
+    outsized = (beyond_decimals(name).alias(f"{name}_beyond") for name in names)
+    netted = entries.groupBy("period", *outsized).agg(
         F.sum(weight).alias("units"),
-        F.sum(F.when(is_offline(), weight).otherwise(0)).alias("offline_units"),
-        exact_total(F.col("capacity") * weight).cast("double").alias("capacity_mw"),
-        exact_total(F.col("outage") * weight).cast("double").alias("outage_mw"),
+        F.sum(F.when(is_offline(), weight).otherwise(0)).alias("offline"),
+        *map(ordinary, names),
+    )
+    return netted.groupBy("period").agg(
+        F.sum("units").alias("units"), F.sum("offline").alias("offline_units"), *map(whole, names)
     )
 
 
@@ -74,8 +92,8 @@ def stream_streaks(
     """Keep ``unit_streaks``: each unit's current and longest offline streak.
 
     A late record can split or join streaks anywhere in a unit's past. Each month of a unit is
-    therefore kept as a short trace. A batch retraces only the months it touches, and the streaks
-    of its units are read off their traces.
+    therefore kept as a short trace, and a batch retraces only the months it touches. The streak
+    table carries a digest of each unit's past, so old traces are read only for late records.
     """
     store = Warehouse.for_job(spark, data_dir, out_dir)
     ledger = Ledger(store, f"{UNIT_STREAKS}_ledger", UNITS)
@@ -84,41 +102,67 @@ def stream_streaks(
 
     def apply(batch: DataFrame) -> None:
         with ledger.posting(batch) as posted:
-            retraced = monthly_traces(posted.current_in_same_months())
-            replace_keys(traces, retraced, [*UNIT, "month"])
-            units = posted.keys.select(*UNIT).distinct()
-            affected = traces.read().join(units, list(UNIT), "left_semi")
-            replace_keys(table, streaks_of_traces(affected), UNIT)
+            with cached(monthly_traces(posted.current_in_same_months())) as retraced:
+                traces.correct(retraced)
+                if table.exists:
+                    history = _other_months(retraced, table, traces, posted.footprint.rows)
+                    retraced = retraced.unionByName(history)
+                table.correct(streaks_of_traces(retraced))
 
     run(_unit_readings(store), apply, store, UNIT_STREAKS, every)
-    return table.read()
+    return table.read().drop("earlier", "recent")
 
 
 def monthly_traces(readings: DataFrame) -> DataFrame:
     """One mark per reported day of a unit's month, in order. A missing date leaves no mark."""
     mark = F.when(is_offline(), OFFLINE_MARK).otherwise(OTHER_MARK)
-    return readings.groupBy(*UNIT, "month").agg(
-        F.max("period").alias("last_day"), _joined_by("period", mark).alias("trace")
-    )
+    trace = F.array_join(_in_order("period", mark), "").alias("trace")
+    return readings.groupBy(*UNIT, "month").agg(F.max("period").alias("last_day"), trace)
 
 
 def streaks_of_traces(traces: DataFrame) -> DataFrame:
-    """Join a unit's traces, at most one character per calendar day, and measure the runs."""
+    """Join a unit's traces, at most one character per calendar day, and measure the runs.
+
+    ``recent`` is the trace of the last month. ``earlier`` stands for all before it by their
+    longest run and their last one.
+    """
+
+    def longest_and_last(pieces: Column) -> tuple[Column, Column]:
+        runs = F.split(F.array_join(pieces, ""), OTHER_MARK)
+        return F.array_max(runs), F.element_at(runs, -1)
+
+    pieces = F.col("pieces")
+    longest, current = longest_and_last(pieces)
+    earlier = longest_and_last(F.slice(pieces, 1, F.size(pieces) - 1))
     units = traces.groupBy(*UNIT).agg(
-        F.max("last_day").alias("last_day"),
-        F.split(_joined_by("month", F.col("trace")), OTHER_MARK).alias("runs"),
+        F.max("last_day").alias("last_day"), _in_order("month", F.col("trace")).alias("pieces")
     )
     return units.select(
         *UNIT,
         "last_day",
-        F.length(F.element_at("runs", -1)).cast("long").alias("current_streak_days"),
-        F.length(F.array_max("runs")).cast("long").alias("longest_streak_days"),
+        F.length(current).cast("long").alias("current_streak_days"),
+        F.length(longest).cast("long").alias("longest_streak_days"),
+        F.concat_ws(OTHER_MARK, *earlier).alias("earlier"),
+        F.element_at(pieces, -1).alias("recent"),
+    )
+
+
+def _other_months(retraced: DataFrame, streaks: Table, traces: Table, count: int) -> DataFrame:
+    """What the retraced units did in their other months, from their digests where those will do."""
+    touched = retraced.groupBy(*UNIT).agg(F.min("month").alias("since"))
+    known = narrow(streaks.read(), retraced, UNIT, count).join(touched, list(UNIT))
+    known = known.withColumn("last_month", month_start("last_day"))
+    history = known.where("since >= last_month").selectExpr(
+        *UNIT, "last_day", "stack(2, NULL, earlier, last_month, recent) AS (month, trace)"
     )
+    if not (late := known.where("since < last_month")).isEmpty():
+        past = narrow(traces.read(), late, UNIT, count).join(late, list(UNIT), "left_semi")
+        history = history.unionByName(past)
+    return history.join(retraced, [*UNIT, "month"], "left_anti")
 
 
-def _joined_by(order: str, text: Column) -> Column:
-    pieces = F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))
-    return F.array_join(pieces["text"], "")
+def _in_order(order: str, text: Column) -> Column:
+    return F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))["text"]
 
 
 def _unit_readings(store: Warehouse) -> DataFrame:

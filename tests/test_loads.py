@@ -1,5 +1,8 @@
 """The load jobs: what they store and report, and that running them again is safe."""
 
+import datetime as dt
+import os
+
 import pytest
 
 import idlewatt
@@ -10,7 +13,17 @@ from idlewatt.jobs.revisions_sql import UPSERT_REVISIONS
 from idlewatt.sources.table import MissingTableError, Table
 from idlewatt.sources.warehouse import Warehouse
 from idlewatt.streaming.unit_records_sql import UNIT_STREAKS
-from tests.builders import bag, day, fetched, page_body, record, response, tuples, write_tables
+from tests.builders import (
+    NOON,
+    bag,
+    day,
+    fetched,
+    page_body,
+    record,
+    response,
+    tuples,
+    write_tables,
+)
 from tests.comparison import assert_same_rows, run_sql
 
 STORED_DAY = (day("2026-03-18"), 800.0, 200.0, 25.0)
@@ -53,6 +66,81 @@ def test_extract_resumes_on_the_last_day_and_reports_losses(spark, tmp_path, cap
     assert idlewatt.incremental_extract(spark, data_dir, **options).isEmpty()
 
 
+@pytest.mark.parametrize("load", [idlewatt.incremental_extract, idlewatt.incremental_refresh])
+def test_a_later_run_opens_no_exhausted_file_but_takes_late_ones(spark, tmp_path, load):
+    data_dir = write_tables(tmp_path, feed_pages=[national_page(1, 17, 18)])
+    assert periods(load(spark, data_dir, out_dir=data_dir)) == ["17", "18"]
+
+    # Deliberately corrupted for the test, so that reading it again would fail.
+    (consumed,) = (tmp_path / "feed_pages.parquet").iterdir()
+    before = consumed.stat()
+    consumed.write_bytes(b"?" * before.st_size)
+    os.utime(consumed, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    late = national_page(2, 19) | {"fetched_at": NOON - dt.timedelta(days=400)}
+    write_tables(tmp_path, feed_pages=[late])
+    assert periods(load(spark, data_dir, out_dir=data_dir)) == ["19"]
+
+
+def test_pages_are_read_again_for_days_that_were_not_taken_or_were_lost(spark, tmp_path):
+    pages = [national_page(1, 18, 19, 20, outage="1")]
+    data_dir = write_tables(tmp_path, feed_pages=pages, national_days=[STORED_DAY])
+
+    def run(load, **options):
+        return periods(load(spark, data_dir, out_dir=data_dir, **options))
+
+    assert run(idlewatt.incremental_extract, fetched_since="2027-01-01") == []
+    assert run(idlewatt.incremental_extract, end="2026-03-18") == ["18"]
+    assert run(idlewatt.incremental_extract) == ["19", "20"]
+    assert run(idlewatt.incremental_refresh) == ["19", "20"]
+    table = Warehouse(spark, data_dir).table("us")
+    table.replace(table.read(end="2026-03-19"))
+    assert run(idlewatt.incremental_refresh) == ["20"]
+
+
+def test_failures_stay_reported_until_they_are_mended(spark, tmp_path):
+    def reports_after(*pages, **options):
+        data_dir = write_tables(tmp_path, feed_pages=pages)
+        idlewatt.incremental_extract(spark, data_dir, out_dir=data_dir, **options)
+        store = Warehouse(spark, data_dir)
+        return [store.output(name).read().count() for name in ("failed_pages", "page_quarantine")]
+
+    def failure(response_id, pull_id):
+        return response(response_id, "us", None, http_status=503, pull_id=pull_id)
+
+    assert reports_after(failure(1, 1), national_page(2, 18, outage=None)) == [1, 1]
+    assert reports_after(failure(3, 2), fetched_since="2027-01-01") == [1, 1]
+    assert reports_after(national_page(4, 19) | {"pull_id": 1}) == [0, 1]
+
+
+def test_kept_monthly_means_follow_what_other_jobs_change(spark, tmp_path):
+    stored = [("12", "Alder Point", day(f"2026-0{n}-01"), 800.0, 100.0, 1.0) for n in (1, 2, 3)]
+    page = page_body([record("2026-03-25", outage="600"), record("2026-04-01")])
+    data_dir = write_tables(
+        tmp_path, plant_days=stored, raw_plants=[fetched()], feed_pages=[
+            response(1, "facility", page)
+        ]
+    )
+    here = {"spark": spark, "data_dir": data_dir, "out_dir": data_dir}
+
+    def check():
+        idlewatt.monthly_avg_upkeep(**here)
+        kept = Warehouse(spark, data_dir).output("monthly_plant_means").read().collect()
+        labelled = [(name, f"{month:%Y-%m}", mean) for name, month, mean in kept]
+        assert bag(labelled) == bag(idlewatt.monthly_avg(spark, data_dir))
+
+    check()
+    idlewatt.incremental_refresh(**here)
+    check()
+    write_tables(tmp_path, raw_plants=[fetched("2026-01-09")])
+    idlewatt.append_dedup(**here, table="facility")
+    check()
+    idlewatt.backfill_date_range(**here, start="2026-02-01", end="2026-02-28")
+    check()
+    write_tables(tmp_path, plant_days=[("9", "Birch", day("2025-05-05"), 1.0, 1.0, 1.0)])
+    check()
+
+
 def test_refresh_takes_the_last_day_only_on_request(spark, tmp_path):
     pages = [national_page(1, 17, 18, 19), national_page(2, 18, outage="1")]
     data_dir = write_tables(tmp_path, feed_pages=pages, national_days=[STORED_DAY])
@@ -118,10 +206,10 @@ def test_a_stopped_refresh_ends_like_an_unbroken_one(spark, awkward_dir):
 def test_jobs_survive_the_loss_of_cached_blocks(spark, awkward_dir, monkeypatch, job, sql):
     write, lost = Table._write, []
 
-    def lose_blocks_then_write(table, rows):
+    def lose_blocks_then_write(table, *change):
         for cached_rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
             lost.append(cached_rdd.unpersist(True))
-        return write(table, rows)
+        return write(table, *change)
 
     monkeypatch.setattr(Table, "_write", lose_blocks_then_write)
     assert_same_rows(job(spark, awkward_dir), run_sql(sql, awkward_dir))

@@ -9,11 +9,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 import idlewatt
-from idlewatt.sources.table import Table
+from idlewatt.sources.filesystem import Location
+from idlewatt.sources.table import ConcurrentWriteError, Table
 from idlewatt.sources.warehouse import Warehouse
 from idlewatt.streaming import plant_records_sql, responses_sql, unit_records_sql
 from tests.awkward import awkward_tables
-from tests.builders import NOON, day, fetched, page_body, record, response, tuples, write_tables
+from tests.builders import (
+    NOON,
+    day,
+    fetched,
+    frame,
+    page_body,
+    record,
+    response,
+    small_fleet,
+    tuples,
+    write_tables,
+)
 from tests.comparison import assert_same_rows, run_sql
 from tests.parallel import start_cases
 
@@ -129,3 +141,57 @@ def test_streams_see_what_the_extract_job_appends(spark, tmp_path):
     data_dir = write_tables(tmp_path, feed_pages=[response(1, "generator", page_body([record()]))])
     idlewatt.incremental_extract(spark, data_dir, out_dir=data_dir)
     assert idlewatt.stream_unit_status(spark, data_dir).first().unit_state == "offline"
+
+
+def test_streams_count_only_what_was_published(spark, tmp_path, monkeypatch):
+    store = Warehouse(spark, str(tmp_path))
+
+    def append(table, response_id):
+        table.append(frame(spark, "feed_pages", [response(response_id, "us", "{}")]))
+
+    def append_but_die_in(step, response_id):
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(Location, step, lambda *_: 1 / 0)
+            append(store.table("feed_pages"), response_id)
+
+    def streamed():
+        health = idlewatt.stream_feed_health(spark, store.data_dir, out_dir=store.data_dir)
+        return health.first().responses
+
+    first, second = store.table("feed_pages"), store.table("feed_pages")
+    append(first, 1)
+    with pytest.raises(ConcurrentWriteError):
+        append(second, 2)
+    append_but_die_in("create_text", 3)
+    assert streamed() == store.responses().count() == 1
+    append_but_die_in("move_to", 4)
+    assert streamed() == store.responses().count() == 2
+    assert len(store.table("feed_pages").unused_folders()) == 2
+
+
+def test_streams_and_reports_see_through_another_out_dir(spark, tmp_path):
+    pages = [response(1, "generator", page_body([record("2026-03-21")]))]
+    source = write_tables(
+        tmp_path / "source", feed_pages=pages, raw_units=[fetched()], **small_fleet()
+    )
+    branch = str(tmp_path / "branch")
+    idlewatt.incremental_extract(spark, source, out_dir=branch)
+    idlewatt.append_dedup(spark, source, out_dir=branch)
+
+    assert idlewatt.stream_unit_status(spark, source, out_dir=branch).first().period.day == 21
+    assert idlewatt.stream_unit_status(spark, source).first().period.day == 20
+    assert [idlewatt.generator_failures(spark, d).count() for d in (source, branch)] == [3, 4]
+
+
+def test_streaks_grow_month_by_month_and_are_split_by_a_late_record(spark, tmp_path):
+    def streaks_after(**outages):
+        records = [
+            fetched(f"2026-{d[1:3]}-{d[3:]}", outage=outage) for d, outage in outages.items()
+        ]
+        data_dir = write_tables(tmp_path, raw_units=records)
+        return idlewatt.stream_streaks(spark, data_dir, out_dir=data_dir).first()[-2:]
+
+    assert streaks_after(d0101="1", d0102="1", d0103="1", d0104="0", d0131="1", d0201="1") == (2, 3)
+    assert streaks_after(d0202="1", d0401="1") == (4, 4)
+    assert streaks_after(d0501="0", d0502="1") == (1, 4)
+    assert streaks_after(d0215="0") == (1, 3)

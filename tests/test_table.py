@@ -68,11 +68,12 @@ def test_an_empty_batch_writes_nothing(store, rows, tmp_path):
     [
         Table.append,
         Table.replace,
+        Table.correct,
         append_new,
         lambda table, batch: replace_keys(table, batch, UNITS.key),
         lambda table, batch: replace_days(table, batch, "2026-03-01", "2026-03-31"),
     ],
-    ids=["append", "replace", "append_new", "replace_keys", "replace_days"],
+    ids=["append", "replace", "correct", "append_new", "replace_keys", "replace_days"],
 )
 def test_stored_rows_survive_a_failed_write(store, rows, write):
     store.table("generator").replace(rows(OLD, RECENT))
@@ -205,6 +206,25 @@ def test_upsert_replaces_all_rows_of_a_key_and_only_those(spark, store):
     assert store.table("generator").version == 1
 
 
+def test_corrections_hide_only_earlier_rows_and_are_folded_in(store, rows, monkeypatch):
+    monkeypatch.setattr("idlewatt.sources.table.CORRECTIONS_PER_MONTH", 3)
+    write_tables(store.data_dir, unit_days=[OLD, RECENT, RECENT, UNDATED])
+    revised, revised_old = (*RECENT[:4], 1.0, 1.0), (*OLD[:4], 2.0, 2.0)
+
+    store.table("generator").correct(rows(revised))
+    store.table("generator").append(rows(RECENT, OLD))
+    store.table("generator").correct(rows(NEW, revised_old))
+    assert bag(store.units()) == bag([revised_old, revised, RECENT, NEW, UNDATED])
+    assert bag(store.units("2026-03-19", "2026-03-19")) == bag([revised, RECENT])
+
+    store.table("generator").correct(rows(RECENT))
+    assert bag(store.units()) == bag([revised_old, RECENT, NEW, UNDATED])
+    assert sum("year=2026" in folder for folder in store.table("generator").folders) == 1
+    idlewatt.compact_history(store.spark, store.data_dir, out_dir=store.data_dir)
+    assert not any("/corrections-" in folder for folder in store.table("generator").folders)
+    assert bag(store.units()) == bag([revised_old, RECENT, NEW, UNDATED])
+
+
 def test_versions_of_a_much_fetched_key_run_across_hours(spark, tmp_path):
     rng = random.Random(8)
     times = [NOON + dt.timedelta(minutes=rng.randrange(3000)) for _ in range(300)]
