@@ -9,18 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idlewatt.feeds import UNIT, UNITS
+from idlewatt.feeds import UNIT
 from idlewatt.functions.numeric import round_scaled
 from idlewatt.functions.readings import all_present, is_offline
 from idlewatt.operators.names import first_names, with_names
 from idlewatt.operators.paging import greatest_first, top
-from idlewatt.operators.shares import (
-    PLANT_DAY,
-    count_equal_outages,
-    mean_share,
-    share_sums,
-    with_share_of_units,
-)
+from idlewatt.operators.shares import mean_share, mean_share_of_units, unit_share_sums
 from idlewatt.operators.streaks import longest_offline_runs
 from idlewatt.parameters import DEFAULT_LIMIT, MAX_LIMIT, Day
 from idlewatt.sources.warehouse import Warehouse
@@ -90,10 +84,8 @@ def unit_contributions(
 
     The denominator comes from the plant feed, which is independent, so a share can pass 100.
     """
-    parts = count_equal_outages(units.where(all_present(UNIT)), UNITS.key)
-    per_unit = share_sums(parts, plants, PLANT_DAY, UNIT, decimals=2, weight=F.col("count"))
     per_name = (
-        with_names(per_unit, names, "inner")
+        with_names(unit_share_sums(units, plants), names, "inner")
         .groupBy(*NAMED_UNIT)
         .agg(F.sum("points").alias("points"), F.sum("shares").alias("shares"))
         .select(*NAMED_UNIT, mean_share(2).alias("contribution_pct"))
@@ -119,13 +111,8 @@ def dominant_units(units: DataFrame, names: DataFrame, limit: int = MAX_LIMIT) -
 
     Means are cut to 12 decimals, which keeps summation noise out of the threshold and the ties.
     """
-    dominant = (
-        with_share_of_units(units)
-        .where(all_present([*UNIT, "share"]))
-        .groupBy(*UNIT)
-        .agg(F.round(F.avg("share"), 12).alias("share"))
-        .where(F.col("share") > DOMINANT_SHARE)
-    )
+    means = mean_share_of_units(units).withColumn("share", F.round("share", 12))
+    dominant = means.where(F.col("share") > DOMINANT_SHARE)
     share_pct = round_scaled(F.col("share") * 100, 2).alias("share_pct")
     return _leading_units(dominant, "share", names, limit).select(*NAMED_UNIT, share_pct)
 
@@ -145,13 +132,8 @@ def generator_capacity(
 
 def largest_units(units: DataFrame, names: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Group by plant name and unit number; units of a plant without a name are left out."""
-    per_unit = (
-        units.where(all_present(UNIT))
-        .groupBy(*UNIT)
-        .agg(F.max("capacity").alias("capacity"), F.count_if(is_offline()).alias("offline"))
-    )
     per_name = (
-        with_names(per_unit, names, "inner")
+        with_names(unit_totals(units), names, "inner")
         .groupBy(*NAMED_UNIT)
         .agg(
             F.zeroifnull(F.max("capacity")).alias("max_capacity_mw"),
@@ -171,24 +153,26 @@ def unit_scorecard(
 
 def score_units(units: DataFrame, names: DataFrame) -> DataFrame:
     """The metrics of the top-k unit reports side by side, for all units and unrounded."""
-    metrics = (
-        with_share_of_units(units)
-        .where(all_present(UNIT))
-        .groupBy(*UNIT)
-        .agg(
-            F.max("capacity").alias("max_capacity_mw"),
-            F.count_if(is_offline()).alias("offline_days"),
-            (F.avg("share") * 100).alias("share_pct"),
-        )
+    scored = (
+        unit_totals(units)
+        .join(mean_share_of_units(units), list(UNIT), "left")
+        .join(longest_offline_runs(units, UNIT), list(UNIT), "left")
     )
-    scored = metrics.join(longest_offline_runs(units, UNIT), list(UNIT), "left")
     return with_names(scored, names).select(
         *UNIT,
         "facilityName",
-        "max_capacity_mw",
-        "offline_days",
+        F.col("capacity").alias("max_capacity_mw"),
+        F.col("offline").alias("offline_days"),
         F.zeroifnull("streak_days").alias("streak_days"),
-        "share_pct",
+        (F.col("share") * 100).alias("share_pct"),
+    )
+
+
+def unit_totals(units: DataFrame) -> DataFrame:
+    """Each unit's greatest ``capacity`` and its ``offline`` rows."""
+    per_unit = units.where(all_present(UNIT)).groupBy(*UNIT)
+    return per_unit.agg(
+        F.max("capacity").alias("capacity"), F.count_if(is_offline()).alias("offline")
     )
 
 
