@@ -19,11 +19,14 @@ from idlewatt.jobs.maintenance import (
     compact_history,
     write_table,
 )
+from idlewatt.jobs.publishing import audited_publish
+from idlewatt.jobs.repairs import repair_unit_history
 from idlewatt.jobs.revisions import monthly_avg_upkeep, revision_history, upsert_revisions
-from idlewatt.models.anomalies import regime_changes, suspect_readings
+from idlewatt.models.anomalies import suspect_readings
 from idlewatt.models.clusters import outage_kinds, plant_season_clusters
 from idlewatt.models.forecasts import national_forecast, plant_monthly_forecast
 from idlewatt.models.recovery import return_to_service
+from idlewatt.models.regimes import regime_changes
 from idlewatt.models.risk import unit_outage_risk
 from idlewatt.plans.browse import (
     browse_page,
@@ -94,7 +97,13 @@ from idlewatt.plans.reliability.transitions import (
     severity_transitions,
     unit_reliability,
 )
-from idlewatt.plans.typed import build_facility, build_generator, build_national, union_distinct
+from idlewatt.plans.typed import (
+    build_counts,
+    build_facility,
+    build_generator,
+    build_national,
+    union_distinct,
+)
 from idlewatt.streaming.plant_records import stream_outage_alerts, stream_unit_contribution
 from idlewatt.streaming.responses import stream_feed_health, stream_refresh
 from idlewatt.streaming.unit_records import stream_daily_totals, stream_streaks, stream_unit_status
@@ -104,9 +113,11 @@ __all__ = [
     "append_dedup",
     "approx_offline_units",
     "approx_outage_quantiles",
+    "audited_publish",
     "avg_contribution",
     "backfill_date_range",
     "browse_page",
+    "build_counts",
     "build_facility",
     "build_generator",
     "build_model",
@@ -163,6 +174,7 @@ __all__ = [
     "pull_audit",
     "refresh_after_stop",
     "regime_changes",
+    "repair_unit_history",
     "return_to_service",
     "revision_history",
     "revision_impact",

@@ -53,13 +53,18 @@ def month_masks(rows: DataFrame, key: Sequence[str], **conditions: Column) -> Da
     return pack_months(rows, key, **conditions)
 
 
-def distinct_rows(rows: DataFrame) -> DataFrame:
-    """``distinct`` for daily rows. Equal readings of one month share a row in the shuffle."""
+def pack_equal_rows(rows: DataFrame) -> DataFrame:
+    """One row for the equal readings of a ``month``, with a mask of the days ``reported``."""
     others = [name for name in rows.columns if name != "period"]
-    packed = rows.groupBy(*others, month_start("period").alias("month")).agg(
+    return rows.groupBy(*others, month_start("period").alias("month")).agg(
         F.coalesce(F.bit_or(day_bit("period")), F.lit(1)).alias("reported")
     )
-    return unpack_months(packed, others).select(*rows.columns)
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """``distinct`` for daily rows. Equal readings of one month share a row in the shuffle."""
+    others = [name for name in rows.columns if name != "period"]
+    return unpack_months(pack_equal_rows(rows), others).select(*rows.columns)
 
 
 def band_masks(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -6,7 +6,15 @@ import pytest
 
 import idlewatt
 from idlewatt import presets, presets_sql
-from idlewatt.jobs import exports_sql, intake_sql, loads_sql, maintenance_sql, revisions_sql
+from idlewatt.jobs import (
+    exports_sql,
+    intake_sql,
+    loads_sql,
+    maintenance_sql,
+    publishing_sql,
+    repairs_sql,
+    revisions_sql,
+)
 from idlewatt.plans import browse_sql, typed_sql
 from idlewatt.plans.dashboard import national_sql, plants_sql, units_sql
 from idlewatt.plans.fleet import groups_sql, rankings_sql, trends_sql
@@ -29,6 +37,9 @@ SQL = {
     idlewatt.build_facility: typed_sql.TYPED_PLANTS,
     idlewatt.build_generator: typed_sql.TYPED_UNITS,
     idlewatt.build_national: typed_sql.TYPED_NATIONAL,
+    idlewatt.build_counts: typed_sql.BUILD_COUNTS,
+    idlewatt.audited_publish: publishing_sql.AUDITED_DAYS,
+    idlewatt.repair_unit_history: repairs_sql.REPAIRED_UNIT_DAYS,
     idlewatt.union_distinct: typed_sql.STORED_AND_FETCHED_PLANTS,
     idlewatt.write_table: maintenance_sql.REWRITTEN_PLANTS,
     idlewatt.append_dedup: maintenance_sql.APPEND_DEDUP,
@@ -41,6 +52,7 @@ SQL = {
     presets.plant_rows_of_year: presets_sql.PLANT_ROWS_OF_YEAR,
     presets.watched_plant_units: presets_sql.WATCHED_PLANT_UNITS,
     presets.watched_plant_page: presets_sql.WATCHED_PLANT_PAGE,
+    presets.watched_plant_totals: presets_sql.WATCHED_PLANT_TOTALS,
     idlewatt.page_totals: browse_sql.PAGE_TOTALS,
     presets.largest_outages_page: presets_sql.LARGEST_OUTAGES_PAGE,
     idlewatt.severity_band: browse_sql.SEVERITY_BAND,

@@ -196,7 +196,8 @@ def test_season_clusters_are_tight_and_settled(spark, sample_dir):
 )
 def test_unsupervised_models_cope_with_odd_and_no_rows(spark, awkward_dir, empty_dir, model):
     result = pandas_of(model(spark, awkward_dir))
-    derived = result.drop(columns=[*MEASURES, "reason"], errors="ignore")
+    as_stored = ["generator", "period"] if model is idlewatt.suspect_readings else []
+    derived = result.drop(columns=[*as_stored, *MEASURES, "reason"], errors="ignore")
     assert derived.notna().all().all()
     assert model(spark, empty_dir).isEmpty()
 
@@ -260,3 +261,56 @@ def test_lasting_changes_are_found_and_seasons_and_overhauls_are_not(spark, tmp_
     directions = sorted((row.facility, row.direction) for row in found)
     assert directions == [("better", "better"), ("worse", "worse")]
     assert all(abs(row.change_day - change).days <= 62 for row in found)
+
+
+def test_errors_that_last_days_score_and_real_outages_do_not(spark, tmp_path):
+    usual, stopped = (500.0, 0.0, 0.0), (500.0, 500.0, 100.0)
+    real = {(2, n): stopped for n in range(200, 240)} | {(1, n): stopped for n in range(270, 273)}
+    real |= {(2, n): (520.0, 0.0, 0.0) for n in range(300, 365)}
+    errors = {}
+    for start, days, reading, reason in [
+        (20, 2, (500.0, 400.0, 80.0), "plant_disagrees"),
+        (55, 7, (500.0, 400.0, 80.0), "plant_disagrees"),
+        (100, 2, (5000.0, 0.0, 0.0), "capacity_blip"),
+        (148, 7, (50.0, 0.0, 0.0), "capacity_blip"),
+        (215, 4, (500.0, 300.0, 60.0), "plant_disagrees"),
+    ]:
+        errors |= {(1, n): (reading, reason) for n in range(start, start + days)}
+    errors |= {(2, n): (usual, "plant_disagrees") for n in range(225, 228)}
+
+    def row(unit, n, reading):
+        return ("1", unit, None if n is None else FIRST_DAY + dt.timedelta(n), *reading)
+
+    expected = {row(*key, reading): reason for key, (reading, reason) in errors.items()}
+    expected[row(1, 180, (500.0, -400.0, -80.0))] = "out_of_range"
+    expected[row(2, 210, (500.0, 100.0, 20.0))] = "plant_disagrees"
+    expected[row(None, None, (500.0, 900.0, 180.0))] = "out_of_range"
+    keys = [(unit, n) for unit in (1, 2) for n in range(365) if (unit, n) not in errors]
+    totals = [sum(real.get((unit, n), usual)[1] for unit in (1, 2)) for n in range(365)]
+    data_dir = write_tables(
+        tmp_path,
+        unit_days=[*expected, *(row(*key, real.get(key, usual)) for key in keys)] * 2,
+        plant_days=[row("A", n, (1000.0, total, None)) for n, total in enumerate(totals)],
+    )
+    scored = idlewatt.suspect_readings(spark, data_dir).collect()
+    assert len(scored) == len(keys) + len(expected)
+    assert {found[:6]: found.reason for found in scored if found.score > 0} == expected
+
+
+def test_changes_in_depth_alone_are_found(spark, tmp_path):
+    rng = random.Random(7)
+    change = day("2024-07-01")
+    # The chance of an outage on any day, and its depth before and after the change.
+    plants = {"derated": (1, 2, 60), "deeper": (0.1, 5, 100), "milder": (0.1, 100, 5)}
+    plants |= {str(n): (0.1, 30, 30) for n in range(8)}
+    rows = []
+    for plant, (chance, before, after) in plants.items():
+        for period in (FIRST_DAY + dt.timedelta(n) for n in range(1095)):
+            percent = float(before if period < change else after) * (rng.random() < chance)
+            rows.append((plant, plant, period, 100.0, percent, percent))
+    found = idlewatt.regime_changes(spark, write_tables(tmp_path, plant_days=rows)).collect()
+    directions = sorted((row.facility, row.direction) for row in found)
+    assert directions == [("deeper", "worse"), ("derated", "worse"), ("milder", "better")]
+    assert all(
+        abs(row.change_day - change).days <= 62 and row.signal != "frequency" for row in found
+    )

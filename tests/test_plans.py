@@ -1,19 +1,30 @@
 """The shape of physical plans: what decides whether a report survives a large table."""
 
+import inspect
 import re
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 import idlewatt
 from idlewatt import presets
 from idlewatt.operators.shares import with_share_of_units
+from idlewatt.session import concurrently
+from idlewatt.streaming.plant_records import matched_shares
+from tests.executions import watched
 
-REPORTS = [
-    query
-    for query in (getattr(idlewatt, name) for name in idlewatt.__all__)
-    if query.__module__.startswith("idlewatt.plans.")
-    and query.__module__ != "idlewatt.plans.browse"
-    and query is not idlewatt.contribution_by_date
+
+def needs_no_options(query):
+    options = list(inspect.signature(query).parameters.values())[2:]
+    return all(option.default is not option.empty for option in options)
+
+
+# A page is numbered by one window over the few rows that its top-k has kept.
+PAGES = [presets.watched_plant_page, presets.largest_outages_page]
+QUERIES = [
+    *filter(needs_no_options, (getattr(idlewatt, name) for name in idlewatt.__all__)),
+    *(query for _, query in inspect.getmembers(presets, inspect.isfunction) if query not in PAGES),
 ]
 
 
@@ -26,11 +37,19 @@ def plan_of(spark, awkward_dir, capsys):
     return explain
 
 
-@pytest.mark.parametrize("report", [*REPORTS, presets.autumn_day_contributions])
-def test_reports_stay_in_the_jvm_and_join_and_window_by_key(plan_of, report):
-    plan = plan_of(report)
-    assert not re.search("Python|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan)
-    assert not re.search(r"windowspecdefinition\([^,]* (ASC|DESC) ", plan)
+@pytest.mark.parametrize("part", range(12))
+def test_every_action_stays_in_the_jvm_and_joins_and_windows_by_key(spark, awkward_dir, part):
+    def plan_of_result(query):
+        return query(spark, awkward_dir)._jdf.queryExecution().executedPlan().toString()
+
+    with watched(spark, count_rows=False) as work:
+        results = concurrently(
+            spark, [partial(plan_of_result, query) for query in QUERIES[part::12]]
+        )
+    assert work.plans
+    for plan in work.plans + results:
+        assert not re.search("Python|InPandas|InArrow|CartesianProduct|NestedLoopJoin", plan)
+        assert not re.search(r"windowspecdefinition\([^,]* (ASC|DESC) ", plan)
 
 
 def test_filters_and_columns_reach_the_scan(plan_of):
@@ -44,7 +63,7 @@ def test_peak_days_are_pushed_down_to_the_plant_scan(plan_of):
     assert re.search(r"PushedFilters: .*In\(period", plan_of(idlewatt.peak_national_days))
 
 
-@pytest.mark.parametrize("page", [presets.watched_plant_page, presets.largest_outages_page])
+@pytest.mark.parametrize("page", PAGES)
 def test_early_pages_need_no_sort_of_the_table(plan_of, page):
     plan = plan_of(page)
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
@@ -67,6 +86,26 @@ def test_a_hot_plant_day_is_split_over_tasks(spark, capsys):
     assert "skew=true" in capsys.readouterr().out
 
 
+def test_the_units_of_a_hot_plant_day_are_matched_in_all_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    sightings = session.range(20_001).selectExpr(
+        "if(id = 0, 'facility', 'generator') AS feed",
+        "string(id div 100000) AS facility",
+        "nullif(id, 0) AS generator",
+        "date_add(DATE '2026-01-01', int(id div 100000)) AS period",
+        "double(id + 1) AS outage",
+        "sign(id) AS span",
+        "TIMESTAMP_NTZ '2026-01-02' AS first",
+        "TIMESTAMP_NTZ '2026-01-02' AS last",
+    )
+    matches = matched_shares(sightings.withColumn("span", F.col("span").cast("long")))
+    plan = matches._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Join \[facility#\d+, period#\d+, span#\d+L, unit_group#\d+\]", plan)
+    assert matches.count() == 20_000
+
+
 def test_page_bodies_are_never_shuffled(plan_of):
     shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(idlewatt.pull_audit))
     assert shuffled and not any("body#" in columns for columns in shuffled)

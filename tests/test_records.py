@@ -1,10 +1,19 @@
 """Parsing pages, and validating and typing their records."""
 
+import json
+
 import pytest
 
 import idlewatt
 from idlewatt.feeds import FEEDS, PLANTS
-from idlewatt.operators.records import accepted, quarantined, rejected, typed_rows
+from idlewatt.operators.records import (
+    MalformedDateError,
+    accepted,
+    quarantined,
+    rejected,
+    typed_rows,
+)
+from idlewatt.plans.quality.deliveries import field_inventory
 from idlewatt.sources.pages import describe_responses, offered_records, unnest
 from idlewatt.sources.warehouse import Warehouse
 from tests.builders import bag, fetched, frame, page_body, record, response, tuples, write_tables
@@ -88,6 +97,45 @@ def test_an_entry_that_is_no_object_keeps_its_place(spark):
     assert places == [(0, "1"), (1, None), (2, None), (3, "2")]
 
 
+def test_repeated_member_names_lose_no_record(spark):
+    entries = [
+        '{"outage": "1", "m": {"a": 1, "a": 2}}',
+        json.dumps('{"outage": "forged"}'),
+        '{"x": "1", "x": 2, "outage": null}',
+    ]
+    pages = landed(spark, f'{{"response": {{"total": 3, "data": [{", ".join(entries)}]}}}}')
+    assert tuples(unnest(pages).select("record_no", "outage")) == [(0, "1"), (1, None), (2, None)]
+    fields = field_inventory(pages).select(
+        "field_name", "records", "null_values", "non_text_values"
+    )
+    assert bag(fields) == [("m", 1, 0, 1), ("outage", 2, 1, 0), ("x", 1, 0, 1)]
+
+
+def test_numbers_keep_their_spelling_after_any_white_space(spark):
+    body = page_body([record()]).replace('"outage": "200"', f'"outage"{" " * 500}:\n 812.30')
+    assert unnest(landed(spark, body)).first().outage == "812.30"
+
+
+def test_builders_count_what_they_leave_out_or_fail_on_it(spark, tmp_path):
+    records = [fetched("2026-03-02", outage="3d"), fetched(""), fetched("2026-03-01")]
+    records += [fetched("someday", outage=None)]
+    data_dir = write_tables(tmp_path, raw_national=records, raw_plants=records, raw_units=records)
+    built = idlewatt.build_national(spark, data_dir, strict=True).collect()
+    assert [(str(row.period), row.outage) for row in built] == [
+        ("2026-03-01", 200),
+        ("2026-03-02", None),
+        ("None", 200),
+    ]
+
+    malformed = [fetched("2026-02-30")] * 2
+    write_tables(tmp_path, raw_national=malformed, raw_plants=malformed, raw_units=malformed)
+    assert {row[1:] for row in idlewatt.build_counts(spark, data_dir).collect()} == {(3, 1, 2)}
+    for build in (idlewatt.build_facility, idlewatt.build_generator, idlewatt.build_national):
+        assert build(spark, data_dir).count() == 3
+        with pytest.raises(MalformedDateError, match="2 malformed"):
+            build(spark, data_dir, strict=True)
+
+
 def test_error_bodies_are_not_offered_to_loads(spark):
     body = page_body([record()])
     pages = [response(n, "us", body, http_status=code) for n, code in enumerate((200, 502, None))]
