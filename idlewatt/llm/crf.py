@@ -40,7 +40,8 @@ class ChainField:
         expected = (pairs / pairs.sum(axis=(1, 2), keepdims=True)).sum(axis=0).ravel()
         seen = np.bincount(2 * labels[later - 1] + labels[later], minlength=4)
 
-        log_total = np.log(before @ steps[:, 0]).sum() + np.log1p(forward[np.roll(starts, -1)]).sum()
+        lasts = np.roll(starts, -1)
+        log_total = np.log(before @ steps[:, 0]).sum() + np.log1p(forward[lasts]).sum()
         score = labels @ np.log(odds) + seen @ np.log(steps).ravel()
         errors = 1 - 1 / (1 + forward * backward) - labels
         return log_total - score, np.concatenate([errors @ features, expected - seen])

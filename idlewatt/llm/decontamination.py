@@ -1,9 +1,9 @@
 """Finding benchmark items in documents, also where their numbers, names or units were changed.
 
 Items and documents are cut into windows of tokens, once as written and once as templates, and the
-windows are joined by hash. A Bloom filter of bounded size keeps nearly all windows of the corpus out
-of that join; it never holds back one that matches. Template windows count only where the slots are
-filled consistently: what was one value in the item must be one value in the document.
+windows are joined by hash. A Bloom filter of bounded size keeps nearly all windows of the corpus
+out of that join; it never holds back one that matches. Template windows count only where the slots
+are filled consistently: what was one value in the item must be one value in the document.
 """
 
 from __future__ import annotations
@@ -51,8 +51,8 @@ def find_leaks(
 
     An item shorter than a window must match whole, and one below ``SHORTEST_ITEM`` tokens never
     matches; nor does a null or empty text. Equal items count once, under the smallest id. Rows that
-    share an id, or all lack one, are judged together. Texts are searched to their end, other columns
-    are ignored, and an empty table gives no rows.
+    share an id, or all lack one, are judged together. Texts are searched to their end, other
+    columns are ignored, and an empty table gives no rows.
     """
     check_count(width, "width")
     ship_package(docs.sparkSession)
@@ -161,7 +161,12 @@ def _cut_windows(
 
 
 def _window_rows(
-    ids: pa.Array, tokens: Tokens, places: np.ndarray, hashes: np.ndarray, width: int, as_template: bool
+    ids: pa.Array,
+    tokens: Tokens,
+    places: np.ndarray,
+    hashes: np.ndarray,
+    width: int,
+    as_template: bool,
 ) -> pa.RecordBatch:
     """Windows that lie in one text. A template window needs a slot, and as many plain words."""
     text = np.searchsorted(tokens.bounds, places, "right") - 1

@@ -2,7 +2,8 @@
 
 The lexicon holds the terms whose inverse document frequency lies in a band: neither stop words nor
 one-offs. A signature is the hash of a text's sorted distinct terms within some subset of the
-lexicon (Chowdhury et al., 2002; Kołcz, Chowdhury and Alspector, 2004). There are two sorts of subset.
+lexicon (Chowdhury et al., 2002; Kołcz, Chowdhury and Alspector, 2004). There are two sorts of
+subset.
 
 - Broad ones, the whole lexicon and a few random two-thirds of it, survive a changed word or two.
   Texts that agree on one are near duplicates, so their signatures serve as grouping keys.
@@ -55,10 +56,10 @@ def fingerprint_texts(
 ) -> DataFrame:
     """One row for each value of ``keys``, with the ``fingerprint`` of its whole ``text``.
 
-    Equal texts have equal fingerprints under the same lexicon and ``seed``, and word order, case and
-    punctuation do not matter. A text without a term of the lexicon is hashed by all of its words
-    instead, so that such texts do not all match; null and empty texts match each other. Rows that
-    share their keys, null or not, are one document with the terms of all. Other columns are
+    Equal texts have equal fingerprints under the same lexicon and ``seed``, and word order, case
+    and punctuation do not matter. A text without a term of the lexicon is hashed by all of its
+    words instead, so that such texts do not all match; null and empty texts match each other. Rows
+    that share their keys, null or not, are one document with the terms of all. Other columns are
     ignored, and no rows give no rows.
     """
     term, rest, known = unused_name(), unused_name(), unused_name()
@@ -119,7 +120,9 @@ def _signatures(terms: Column) -> Column:
 
         if name == BROAD_SUBSETS[0]:
             return signed(terms)
-        return let(F.filter(terms, lambda term: F.xxhash64(term, F.lit(ord(name))) % 3 != 0), signed)
+        return let(
+            F.filter(terms, lambda term: F.xxhash64(term, F.lit(ord(name))) % 3 != 0), signed
+        )
 
     def thin(subsets: Column) -> Column:
         """Thin subsets are ranges of the lot, so each is one slice of the sorted terms."""
@@ -133,7 +136,9 @@ def _signatures(terms: Column) -> Column:
             return F.transform(ends, entry)
 
         places = F.sequence(F.lit(1), F.size(terms))
-        return let(F.filter(places, lambda n: ~subsets[n - 1].eqNullSafe(F.get(subsets, n))), signed)
+        return let(
+            F.filter(places, lambda n: ~subsets[n - 1].eqNullSafe(F.get(subsets, n))), signed
+        )
 
     def thin_subset(term: Column) -> Column:
         return ((63 - F.log2(term + 1.0)) * THIN_SUBSETS_PER_HALVING).cast("int")

@@ -101,7 +101,8 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
         return docs.where(text_of().rlike(r"\p{L}"))
     row = unused_name()
     judged = identify_languages(docs.select(F.struct("*").alias(row), "text"), model)
-    return judged.where((F.size("languages") > 0) & (F.col("score") >= min_score)).select(f"{row}.*")
+    accepted = (F.size("languages") > 0) & (F.col("score") >= min_score)
+    return judged.where(accepted).select(f"{row}.*")
 
 
 def infer_mixture(

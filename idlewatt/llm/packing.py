@@ -77,7 +77,7 @@ class OpenBins:
 def cut_documents(
     docs: DataFrame, tokenizer: str = "byte_bpe_50k.json", capacity: int = CAPACITY, end_id: int = 0
 ) -> DataFrame:
-    """Tokenize whole texts and cut them to fit: ``doc_id``, ``piece``, ``start``, ``length``, ``ids``.
+    """Tokenize and cut whole texts: ``doc_id``, ``piece``, ``start``, ``length`` and ``ids``.
 
     A document is its ids under the ``tokenizers`` file, followed by ``end_id``. One that is longer
     than ``capacity`` is cut into full pieces, except that its first may be shorter. ``piece``
@@ -129,11 +129,13 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, **tokenizing) -> D
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row for each sequence: ``sequence_id``, its ``ids``, and the ``offsets`` of its pieces."""
+    """One row per sequence: ``sequence_id``, its ``ids`` and the ``offsets`` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, piece: F.concat(before, piece))
     sequences = packed.dropna(subset="sequence_id").groupBy("sequence_id").agg(pieces)
-    return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
+    return sequences.select(
+        "sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets")
+    )
 
 
 def _cut(
@@ -160,12 +162,15 @@ def _cut(
             )
 
 
-def _place(batches: Iterator[pa.RecordBatch], shards: int, capacity: int) -> Iterator[pa.RecordBatch]:
+def _place(batches: Iterator[pa.RecordBatch], shards: int, capacity: int) -> Iterator[
+    pa.RecordBatch
+]:
     bins, shard = OpenBins(capacity), TaskContext.get().partitionId()
     for batch in batches:
         lengths = batch["length"].fill_null(0).to_numpy()
         fits = (lengths > 0) & (lengths <= capacity)
         places = np.zeros((len(lengths), 2), np.int64)
-        places[fits] = np.reshape([bins.place(length) for length in lengths[fits].tolist()], (-1, 2))
-        batch = batch.append_column("sequence_id", pa.array(places[:, 0] * shards + shard, mask=~fits))
-        yield batch.append_column("offset", pa.array(places[:, 1], mask=~fits))
+        places[fits] = np.reshape([*map(bins.place, lengths[fits].tolist())], (-1, 2))
+        numbers, offsets = places.T
+        batch = batch.append_column("sequence_id", pa.array(numbers * shards + shard, mask=~fits))
+        yield batch.append_column("offset", pa.array(offsets, mask=~fits))

@@ -91,9 +91,9 @@ def fit_quality(
 def score_quality(docs: DataFrame, field: ChainField) -> DataFrame:
     """Add ``score`` (0 to 1), ``n_lines`` and ``line_scores`` to each row, from ``text`` alone.
 
-    ``line_scores`` holds the probability of being good for each non-blank line, however many
-    there are. A null, empty or blank text has no lines and scores 0. Repeated rows stay repeated,
-    other columns may be null, columns with the result's names are replaced, and no rows give no rows.
+    ``line_scores`` holds the probability of being good for each non-blank line, however many there
+    are. A null, empty or blank text has no lines and scores 0. Repeated rows stay repeated, other
+    columns may be null, columns with the result's names are replaced, and no rows give no rows.
     """
     schema = "score double, n_lines long, line_scores array<float>"
     return annotate(docs, schema, partial(_score, field=field))

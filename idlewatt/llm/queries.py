@@ -34,7 +34,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The session's key for surrogates. With the public default, anyone can test a guessed value."""
+    """The session's key for surrogates. With the public default, anyone can test a guess."""
     key = spark.conf.get(SURROGATE_KEY_SETTING, None)
     if not key:
         log.warning("%s is not set, so surrogates come from a public key", SURROGATE_KEY_SETTING)

@@ -142,7 +142,9 @@ def _rewritten(attempts: Column, secret: bytes) -> Column:
         return let(F.transform(mentions, surrogate), joined)
 
     none = F.array().cast("array<struct<kind: string, surrogate: string>>")
-    return F.coalesce(with_mentions(text_of(), spliced), outcome(F.col("text").cast("string"), none))
+    return F.coalesce(
+        with_mentions(text_of(), spliced), outcome(F.col("text").cast("string"), none)
+    )
 
 
 def _identity(kind: Column, value: Column, secret: bytes) -> Column:
@@ -212,6 +214,8 @@ def _given_name_cycle(secret: bytes) -> dict[str, str]:
     """Each name's successor in a keyed order of its group. No name gets itself or shares one."""
     successors = {}
     for names in GIVEN_NAMES.values():
-        order = sorted(map(str.lower, names), key=lambda n: hmac.digest(secret, n.encode(), "sha256"))
+        order = sorted(
+            map(str.lower, names), key=lambda n: hmac.digest(secret, n.encode(), "sha256")
+        )
         successors.update(zip(order, [*order[1:], order[0]]))
     return successors

@@ -77,7 +77,9 @@ def canonicalise(texts: pa.Array) -> Tokens:
     words, starts, is_digits = _tokenise(texts, points, edges)
 
     def among(spellings: Iterable[str]) -> np.ndarray:
-        wanted = pa.array([word.lower().encode("utf-32-le") for word in spellings], pa.large_binary())
+        wanted = pa.array(
+            [word.lower().encode("utf-32-le") for word in spellings], pa.large_binary()
+        )
         return pc.is_in(words.distinct, wanted).to_numpy(zero_copy_only=False)[words.codes]
 
     owner = arrays.owners(words.bounds)

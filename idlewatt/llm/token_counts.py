@@ -22,7 +22,7 @@ from idlewatt.llm import arrays
 from idlewatt.llm.frames import annotate
 from idlewatt.llm.tokenizing import read_tokenizer
 
-# SentencePiece writes a space as this sign, and scores an unknown character this far below any piece.
+# SentencePiece writes a space as this sign, and scores unknown characters this far below any piece.
 SPACE_SIGN = "▁"
 UNKNOWN_PENALTY = 10.0
 MAX_PIECES = 1_000_000

@@ -87,7 +87,9 @@ class Encoder:
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        return pa.array([np.array(one.ids, TOKEN).tobytes() for one in encodings], pa.large_binary())
+        return pa.array(
+            [np.array(one.ids, TOKEN).tobytes() for one in encodings], pa.large_binary()
+        )
 
     def _encode_distinct(self, stretches: pa.Array) -> pa.Array:
         unusual = pc.greater(pc.binary_length(stretches), MAX_RANKED_BYTES)
@@ -130,4 +132,6 @@ def _ranked_encoding(settings: dict) -> tiktoken.Encoding:
         for token, rank in model["vocab"].items()
         if rank < 256 + len(model["merges"])
     }
-    return tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "ranks", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
+    )

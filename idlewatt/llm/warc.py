@@ -111,9 +111,7 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.format("binaryFile").options(
         pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
     )
-    return files.load(folder).select(
-        F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))).alias("path")
-    )
+    return files.load(folder).select("path")
 
 
 def normalise_archives(archives: DataFrame, folder: str, level: int = 6) -> DataFrame:
@@ -146,7 +144,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_records(index: DataFrame) -> DataFrame:
-    """The records that rows of :func:`read_index` point at, each once, with the ``RECORDS`` columns.
+    """The records that rows of :func:`read_index` point at, each once, as ``RECORDS``.
 
     ``payload`` is the block without any HTTP header, and so is empty for a revisit. ``stated_sha1``
     (in hex) and ``stated_bytes`` are what the headers say about the full payload, or null.
@@ -201,15 +199,21 @@ def _write_pages(
 
 
 def _page_record(
-    page_id: int | None, url: str | None, payload: bytes, sha1: bytes, refers_to: int | None, date: str
+    page_id: int | None,
+    url: str | None,
+    payload: bytes,
+    sha1: bytes,
+    refers_to: int | None,
+    date: str,
 ) -> Record:
     revisit = refers_to is not None
+    record_id = f"<urn:sha1:{sha1.hex()}>" if page_id is None else f"<urn:page:{page_id}>"
     http_header = (
         b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
     ) % len(payload)
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<urn:sha1:{sha1.hex()}>" if page_id is None else f"<urn:page:{page_id}>",
+        "WARC-Record-ID": record_id,
         "WARC-Date": date,
         "WARC-Target-URI": url and re.sub(r"[\x00-\x20\x7f]", lambda bad: quote(bad[0]), url),
         "WARC-Payload-Digest": f"sha1:{base64.b32encode(sha1).decode()}",

@@ -36,7 +36,9 @@ def make_record(fields: dict[str, str | None], block: bytes) -> Record:
     fields["Content-Length"] = str(len(block))
     lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items())]
     header = "\r\n".join(lines).encode() + RECORD_END
-    return Record({name.lower(): value for name, value in fields.items()}, [header, block, RECORD_END])
+    return Record(
+        {name.lower(): value for name, value in fields.items()}, [header, block, RECORD_END]
+    )
 
 
 def parse_fields(header: bytes) -> dict[str, str]:
