@@ -25,7 +25,7 @@ from idlewatt.llm.tokenizing import encoder_for, read_tokenizer
 from idlewatt.parameters import check_count
 
 CAPACITY = 2048
-# A shard wastes at most about one sequence more than packing everything together would.
+# Large enough that the partly filled sequence at the end of each shard hardly matters.
 DOCUMENTS_PER_SHARD = 20_000
 # Larger slices repeat more of their words, each of which is encoded once.
 SLICE_BYTES = 4 << 20

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlewatt.llm.decontamination import contamination_report
+from idlewatt.llm.fingerprints import build_lexicon, fingerprint_texts
 from idlewatt.llm.language import fit_languages, identify_languages
 from idlewatt.llm.licenses import scan_licenses
 from idlewatt.llm.near_duplicates import near_duplicate_groups
@@ -91,11 +92,30 @@ def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(pieces, shards_for(texts))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's I-Match fingerprint under the lexicon of the whole corpus."""
+    texts = _texts(spark, data_dir)
+    return fingerprint_texts(texts, build_lexicon(texts))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens under a unigram model of the 32,000-piece vocabulary."""
     return count_tokens(_texts(spark, data_dir), load_pieces()).drop("text")
 
 
+QUERIES = (
+    document_licenses,
+    document_languages,
+    pseudonymised_documents,
+    document_quality,
+    near_duplicates,
+    benchmark_contamination,
+    packing_plan,
+    document_fingerprints,
+    document_token_counts,
+)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 

@@ -5,6 +5,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from idlewatt.llm.__main__ import main
 from idlewatt.llm.tokenizing import read_tokenizer
 from idlewatt.session import materialize
 from tests.llm.corpus import cluttered, prose, table
@@ -57,3 +58,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 def test_a_run_packs_what_all_stages_kept(spark, tmp_path, rows, packed):
     corpus(spark, tmp_path, rows)
     assert {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()} == packed
+
+
+def test_the_command_line_writes_a_result(spark, tmp_path):
+    corpus(spark, tmp_path, ROWS)
+    main(["document_fingerprints", str(tmp_path), str(tmp_path / "result")])
+    assert spark.read.parquet(str(tmp_path / "result")).count() == len(ROWS)
