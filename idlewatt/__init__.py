@@ -23,6 +23,7 @@ from idlewatt.jobs.publishing import audited_publish
 from idlewatt.jobs.repairs import repair_unit_history
 from idlewatt.jobs.revisions import monthly_avg_upkeep, revision_history, upsert_revisions
 from idlewatt.models.anomalies import suspect_readings
+from idlewatt.models.causes import outage_causes
 from idlewatt.models.clusters import outage_kinds, plant_season_clusters
 from idlewatt.models.forecasts import national_forecast, plant_monthly_forecast
 from idlewatt.models.recovery import return_to_service
@@ -153,6 +154,7 @@ __all__ = [
     "national_by_month",
     "national_by_year",
     "national_forecast",
+    "outage_causes",
     "outage_concentration",
     "outage_episodes",
     "outage_kinds",

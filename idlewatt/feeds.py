@@ -38,6 +38,18 @@ RESPONSE_SCHEMA = T.StructType(
     ]
 )
 
+# The causes that operators can state in their reports on outages.
+CAUSES = ("derate", "trip", "planned", "weather", "grid", "extended")
+REPORTS_TABLE = "outage_reports"
+REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("report_id", T.LongType()),
+        *(T.StructField(name, COLUMN_TYPES[name]) for name in (*UNIT, "period")),
+        T.StructField("cause", T.StringType()),
+        T.StructField("filed_at", T.TimestampNTZType()),
+    ]
+)
+
 
 @dataclass(frozen=True)
 class Feed:

@@ -11,6 +11,8 @@ from idlewatt.feeds import (
     FEEDS_BY_NAME,
     NATIONAL,
     PLANTS,
+    REPORT_SCHEMA,
+    REPORTS_TABLE,
     RESPONSE_SCHEMA,
     RESPONSES_TABLE,
     UNITS,
@@ -24,6 +26,7 @@ CATALOG = {
     **{feed.table: Layout(feed.schema, "period", feed.key) for feed in FEEDS},
     **{feed.raw_table: Layout(feed.raw_schema, "period", feed.key, True) for feed in FEEDS},
     RESPONSES_TABLE: Layout(RESPONSE_SCHEMA, "fetched_at", streamed=True),
+    REPORTS_TABLE: Layout(REPORT_SCHEMA, "filed_at"),
 }
 
 # In a folder that holds only changes, this file names the folder to which they apply.

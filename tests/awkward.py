@@ -8,7 +8,7 @@ import json
 import random
 from collections.abc import Iterator
 
-from idlewatt.feeds import FEEDS, Feed
+from idlewatt.feeds import CAUSES, FEEDS, Feed
 from tests.builders import NAN, day, page_body, response
 
 PLANTS = ("7310", "07310", "46", "204", "9", "10", "é1", "", "55", "56", "57", "58", "59", "60")
@@ -67,6 +67,10 @@ def awkward_tables(seed: int) -> dict[str, list]:
         "national_days": [*_series(rng), (day("2025-10-16"), -9.0, 80.0, 20.0)],
         **{feed.raw_table: list(_fetches(rng, feed)) for feed in FEEDS},
         "feed_pages": list(_responses(rng)),
+        "outage_reports": [
+            (number, *rng.choice(units)[:3], rng.choice((*CAUSES, "?", None)), _fetch_time(rng))
+            for number in range(300)
+        ],
     }
 
 

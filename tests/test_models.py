@@ -222,6 +222,34 @@ def test_planted_kinds_of_outage_are_told_apart(spark, tmp_path):
     assert {(row.facility, row.start_day): row.kind for row in found} == planted
 
 
+def test_causes_of_held_out_plants_agree_with_their_reports(spark, sample_dir, empty_dir):
+    outages = pandas_of(idlewatt.outage_causes(spark, sample_dir))
+    assert len(outages) == idlewatt.outage_episodes(spark, sample_dir).count()
+    known = outages[outages.held_out & outages.reported_cause.notna()]
+    assert len(known) > 50 and (known.likely_cause == known.reported_cause).mean() > 0.75
+    assert idlewatt.outage_causes(spark, empty_dir).isEmpty()
+
+
+def test_the_last_report_on_any_day_of_an_outage_stands(spark, tmp_path):
+    def report(number, period, cause, hour):
+        return (number, "1", 1, day(period), cause, dt.datetime(2026, 3, 1, hour))
+
+    offline = ["2026-01-31", "2026-02-01", "2026-02-05"]
+    data_dir = write_tables(
+        tmp_path,
+        unit_days=[("1", 1, day(period), 100.0, 100.0, 100.0) for period in offline],
+        national_days=[],
+        outage_reports=[
+            report(9, "2026-01-31", "planned", 1),
+            report(1, "2026-02-01", "trip", 2),
+            report(2, "2026-02-01", None, 3),
+            report(3, "2026-02-04", "grid", 4),
+        ],
+    )
+    outages = idlewatt.outage_causes(spark, data_dir).orderBy("start_day").collect()
+    assert [(row.days, row.reported_cause) for row in outages] == [(2, "trip"), (1, None)]
+
+
 def test_misreported_readings_score_and_a_real_trip_does_not(spark, tmp_path):
     days = [FIRST_DAY + dt.timedelta(n) for n in range(60)]
     usual = (500.0, 0.0, 0.0)
