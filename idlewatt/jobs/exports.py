@@ -65,18 +65,18 @@ def analytics_export(
     def export(name: str, report: Callable[[], DataFrame]) -> dict:
         return {"report": name, "records": write_json_lines(report(), f"{folder}/{name}").count()}
 
-    with cached(first_names(store.plants())) as names:
+    with cached(first_names(store.plants())) as names, cached(on_units.unit_totals(units)) as sums:
         by_unit, by_day = (units, names, limit), (plants, national)
         reports = {
             "plant_summary": partial(on_plants.summarize_plants, plants, limit),
             "monthly_avg": partial(on_plants.monthly_means, plants),
-            "generator_failures": partial(on_units.most_offline_units, *by_unit),
+            "generator_failures": partial(on_units.rank_by_failures, sums, names, limit),
             "longest_streak": partial(on_units.longest_unit_streaks, *by_unit),
             "generator_contribution": partial(
                 on_units.unit_contributions, units, plants, names, limit
             ),
             "single_generator_outage": partial(on_units.dominant_units, *by_unit),
-            "generator_capacity": partial(on_units.largest_units, *by_unit),
+            "generator_capacity": partial(on_units.rank_by_capacity, sums, names, limit),
             "national_by_month": partial(on_nation.seasonal_means, national),
             "national_by_year": partial(on_nation.yearly_means, national),
             "contribution_by_date": partial(on_nation.shares_on_day, *by_day, date),

@@ -38,8 +38,12 @@ def generator_failures(
 
 def most_offline_units(units: DataFrame, names: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Count offline rows per unit. Units that were never offline do not appear."""
-    offline = units.where(all_present(UNIT) & is_offline())
-    counts = offline.groupBy(*UNIT).agg(F.count("*").alias("failure_days"))
+    return rank_by_failures(unit_totals(units.where(is_offline())), names, limit)
+
+
+def rank_by_failures(totals: DataFrame, names: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """:func:`most_offline_units` from :func:`unit_totals`."""
+    counts = totals.where("offline > 0").withColumnRenamed("offline", "failure_days")
     return _leading_units(counts, "failure_days", names, limit)
 
 
@@ -132,8 +136,13 @@ def generator_capacity(
 
 def largest_units(units: DataFrame, names: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Group by plant name and unit number; units of a plant without a name are left out."""
+    return rank_by_capacity(unit_totals(units), names, limit)
+
+
+def rank_by_capacity(totals: DataFrame, names: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """:func:`largest_units` from :func:`unit_totals`."""
     per_name = (
-        with_names(unit_totals(units), names, "inner")
+        with_names(totals, names, "inner")
         .groupBy(*NAMED_UNIT)
         .agg(
             F.zeroifnull(F.max("capacity")).alias("max_capacity_mw"),
