@@ -72,9 +72,9 @@ def annotate(
     return with_fields(docs, measured(text_of()))
 
 
-def broadcast_if_few(stored: DataFrame) -> DataFrame:
-    """Count stored, narrow rows and have them broadcast if they are few, or else shuffled."""
-    return stored.hint("broadcast" if stored.count() <= MAX_BROADCAST_ROWS else "merge")
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count narrow rows, and have them broadcast if they are few, or else shuffled."""
+    return rows.hint("broadcast" if rows.count() <= MAX_BROADCAST_ROWS else "merge")
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -7,8 +7,8 @@ One hash function orders all shingles, and a document's sketch is its k smallest
    sketches with a sufficient overlap must meet in some list. Boilerplate stays out that way.
 3. Every list member is compared with the list's hub. That settles a group of near copies with one
    comparison for each member.
-4. Lists that still span several components are compared across those components, in tiles of
-   bounded size. No list is cut short.
+4. Where the other members still span several components, they are compared across those, in tiles
+   of bounded size. No list is cut short.
 
 A comparison first estimates the similarity from the sketch of the union, and then confirms it on
 the full sets. Texts are read twice and only sketches, ids and the sets of list members move.
@@ -46,18 +46,18 @@ def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance()) ->
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     sketches = materialize(_described(docs, rule, rule.k))
-    members = materialize(_members(sketches))
-    nodes = members.where("doc_id = node AND n_shingles > 0")
-    postings = materialize(_postings(sketches.join(nodes, ["doc_id", "digest"], "semi"), rule))
+    postings = materialize(_with_hubs(_postings(_nodes(sketches), rule)))
+    sets = _full_sets(docs, postings, rule)
 
-    stars = materialize(_stars(postings))
-    sets = materialize(_full_sets(docs, stars, rule))
-    settled = smallest_reachable(_links(stars, sets, rule))
-    rest = materialize(_unsettled(postings, settled, sets, rule))
-    joined = smallest_reachable(settled.unionByName(_links(rest, sets, rule)))
+    spokes = materialize(_links(_stars(postings), sets, rule))
+    mixed = materialize(_mixed_lists(postings, spokes))
+    sets = sets.join(broadcast_if_few(mixed.select("node")), "node", "semi")
+    links = spokes.drop("list").union(_links(_hopeful(mixed, sets, rule), sets, rule).drop("list"))
+    edges = links.selectExpr("greatest(component, other)", "least(component, other)")
+    joined = smallest_reachable(edges.toDF("node", "smaller"))
 
     component = F.coalesce("smaller", "node")
-    return join_summary(members, joined, ["node"], "left").select(
+    return join_summary(_members(sketches), joined, ["node"], "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -87,22 +87,33 @@ def _described(docs: DataFrame, rule: Resemblance, retained: int | None) -> Data
     return annotate(docs, schema, describe).drop("text")
 
 
+def _documents(sketches: DataFrame) -> DataFrame:
+    """One row for each id."""
+    largest = F.max(F.struct(*sketches.drop("doc_id").columns)).alias("set")
+    return sketches.groupBy("doc_id").agg(largest).select("doc_id", "set.*")
+
+
+def _nodes(sketches: DataFrame) -> DataFrame:
+    """One sketch for each distinct set, under the smallest id that has it."""
+    first = F.min(F.struct(F.col("doc_id").alias("node"), "n_shingles", "values")).alias("first")
+    return _documents(sketches).groupBy("digest").agg(first).select("first.*")
+
+
 def _members(sketches: DataFrame) -> DataFrame:
-    """Each document with its ``node``: the smallest id that has the very same set."""
-    largest = F.max(F.struct("n_shingles", "digest")).alias("set")
-    documents = sketches.groupBy("doc_id").agg(largest).select("doc_id", "set.*")
+    """Each document with the ``node`` that stands for it. One without shingles stands alone."""
+    documents = _documents(sketches.drop("values"))
     nodes = documents.groupBy("digest").agg(F.min("doc_id").alias("node"))
     node = F.expr("if(n_shingles = 0, doc_id, node)")
     return join_summary(documents, nodes, ["digest"]).withColumn("node", node)
 
 
-def _postings(sketches: DataFrame, rule: Resemblance) -> DataFrame:
+def _postings(nodes: DataFrame, rule: Resemblance) -> DataFrame:
     """The inverted lists: ``list`` (a retained value), ``node``, ``n_shingles``, ``centrality``.
 
     A pair passes the estimate only if it shares ``needed`` retained values. The rarest of those
     is then not among the ``needed - 1`` commonest of either sketch, which can be left out.
     """
-    held = sketches.selectExpr("doc_id AS node", "n_shingles", "explode(values) AS list")
+    held = nodes.selectExpr("node", "n_shingles", "explode(values) AS list")
     popular = held.groupBy("list").agg(F.count("*").alias("holders")).where("holders > 1")
     shared = (
         join_summary(held, popular, ["list"])
@@ -121,46 +132,63 @@ def _postings(sketches: DataFrame, rule: Resemblance) -> DataFrame:
     )
 
 
-def _stars(postings: DataFrame) -> DataFrame:
-    """Lists merged by their hub, the member with the most widely shared sketch, which probes."""
+def _with_hubs(postings: DataFrame) -> DataFrame:
+    """Lists of two or more, each with its ``hub``: the member with the commonest sketch."""
     hubs = postings.groupBy("list").agg(
-        F.max(F.struct("centrality", "node"))["node"].alias("hub"), F.count("*").alias("length")
+        F.max(F.struct("centrality", "node")).alias("hub"), F.count("*").alias("length")
     )
-    spokes = join_summary(postings, hubs.where("length > 1"), ["list"])
-    return spokes.selectExpr(
-        "hub AS list", "node", "node AS component", "n_shingles", "node = hub AS probes"
+    return join_summary(postings, hubs.where("length > 1").drop("length"), ["list"])
+
+
+def _stars(postings: DataFrame) -> DataFrame:
+    """Lists merged by their hub, which is the one member that ``probes``."""
+    return postings.selectExpr(
+        "hub AS list", "node", "node AS component", "n_shingles", "node = hub.node AS probes"
     ).distinct()
 
 
-def _full_sets(docs: DataFrame, stars: DataFrame, rule: Resemblance) -> DataFrame:
+def _full_sets(docs: DataFrame, postings: DataFrame, rule: Resemblance) -> DataFrame:
     """All shingles of the nodes that share a list with another: ``node``, ``values``."""
-    wanted = materialize(stars.selectExpr("node AS doc_id").distinct())
-    described = _described(docs.join(broadcast_if_few(wanted), "doc_id", "semi"), rule, None)
-    return described.groupBy(F.col("doc_id").alias("node")).agg(
-        F.max_by("values", F.struct("n_shingles", "digest")).alias("values")
-    )
+    wanted = broadcast_if_few(postings.selectExpr("node AS doc_id").distinct())
+    described = materialize(_described(docs.join(wanted, "doc_id", "semi"), rule, None))
+    return _documents(described).selectExpr("doc_id AS node", "values")
 
 
-def _unsettled(
-    postings: DataFrame, settled: DataFrame, sets: DataFrame, rule: Resemblance
-) -> DataFrame:
-    """The lists that may still hold a new link. Members outside a list's largest component probe.
+def _mixed_lists(postings: DataFrame, spokes: DataFrame) -> DataFrame:
+    """The lists, without their hubs, whose members are not yet known to be connected.
 
-    A member can share no shingle that is in none of the other remaining sets. If the rest is too
-    little even for the shortest member of a list, it leaves that list. This bound is exact, and
-    it removes documents that only have a long passage in common with many others.
+    A member's ``component`` so far is the most central hub that it is linked to. Those outside a
+    list's largest component are its ``probes``. Of lists with the same members, one is kept.
     """
-    labelled = postings.join(settled, "node", "left").selectExpr(
-        "list", "node", "coalesce(smaller, node) AS component", "n_shingles"
-    )
-    spans = labelled.groupBy("list").agg(
-        (F.min("component") < F.max("component")).alias("mixed"),
+    hubs = spokes.groupBy(F.col("other").alias("node")).agg(F.max("list")["node"].alias("leader"))
+    others = postings.where("node != hub.node").join(broadcast_if_few(hubs), "node", "left")
+    members = others.selectExpr("list", "node", "coalesce(leader, node) AS component", "n_shingles")
+    parts = members.groupBy("list", "component").agg(
+        F.count("*").alias("length"),
+        F.bit_xor(F.xxhash64("node")).alias("roster"),
         F.min("n_shingles").alias("shortest"),
     )
-    mixed = materialize(join_summary(labelled, spans.where("mixed"), ["list"]))
+    lists = parts.groupBy("list").agg(
+        F.max(F.struct("length", "component"))["component"].alias("largest"),
+        F.bit_xor("roster").alias("roster"),
+        F.min("shortest").alias("shortest"),
+        F.count("*").alias("components"),
+    )
+    alike = lists.where("components > 1").groupBy("largest", "roster", "shortest")
+    return join_summary(members, alike.agg(F.min("list").alias("list")), ["list"]).selectExpr(
+        *members.columns, "shortest", "component != largest AS probes"
+    )
+
+
+def _hopeful(mixed: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
+    """The members of mixed lists that could still reach the threshold with another.
+
+    A member cannot share a shingle that none of the other remaining ``sets`` has. If the rest is
+    too little even for the shortest member of a list, it leaves that list. This bound is exact, and
+    it removes documents that only have a long passage in common with many others.
+    """
     private = (
-        sets.join(mixed.select("node").distinct(), "node", "semi")
-        .select("node", F.explode("values").alias("shingle"))
+        sets.select("node", F.explode("values").alias("shingle"))
         .groupBy("shingle")
         .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
         .where("holders = 1")
@@ -169,36 +197,19 @@ def _unsettled(
     )
     sharable = F.col("n_shingles") - F.coalesce("private", F.lit(0))
     least_union = F.col("n_shingles") + F.greatest("shortest", sharable) - sharable
-    hopeful = mixed.join(private, "node", "left").where(
-        100 * sharable >= rule.percent * least_union
-    )
-    return _choose_probes(materialize(hopeful.select(*labelled.columns)))
-
-
-def _choose_probes(members: DataFrame) -> DataFrame:
-    """Keep one of the mixed lists that have the same members, and mark who ``probes`` in it."""
-    parts = members.groupBy("list", "component").agg(
-        F.count("*").alias("length"), F.bit_xor(F.xxhash64("node")).alias("roster")
-    )
-    lists = parts.groupBy("list").agg(
-        F.max(F.struct("length", "component"))["component"].alias("largest"),
-        F.bit_xor("roster").alias("roster"),
-        F.count("*").alias("components"),
-    )
-    chosen = lists.where("components > 1").groupBy("largest", "roster").agg(F.min("list"))
-    return join_summary(members, chosen.toDF("largest", "roster", "list"), ["list"]).selectExpr(
-        *members.columns, "component != largest AS probes"
-    )
+    members = mixed.join(private, "node", "left")
+    return materialize(members.where(100 * sharable >= rule.percent * least_union))
 
 
 def _links(lists: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
-    """Compare each list's probes with all of its members: edges between their components."""
+    """Compare each ``list``'s probes with all members: links from ``component`` to ``other``."""
 
     def compare(tile: pa.Table) -> pa.Table:
         return link_tile(tile, rule)
 
-    tiles = _tiles(lists).join(sets, "node").groupBy("list", "row", "column")
-    return tiles.applyInArrow(compare, "node long, smaller long")
+    tiles = _tiles(lists).join(sets, "node")
+    schema = tiles.selectExpr("list", "component", "component AS other").schema
+    return tiles.groupBy("list", "row", "column").applyInArrow(compare, schema)
 
 
 def _tiles(lists: DataFrame) -> DataFrame:
@@ -209,11 +220,12 @@ def _tiles(lists: DataFrame) -> DataFrame:
     sizes = lists.groupBy("list").agg(
         F.ceil(F.sum(F.when(probes, load).otherwise(0))).cast("long").alias("probing"),
         F.ceil(F.sum(F.when(~probes, load).otherwise(0))).cast("long").alias("resting"),
+        F.count("*").alias("length"),
     )
     probing, resting, lot = F.col("probing"), F.col("resting"), F.xxhash64("node")
     own = F.when(probes, F.pmod(lot, probing)).otherwise(probing + F.pmod(lot, resting))
     partners = F.sequence(F.lit(0), F.when(probes, probing + resting).otherwise(probing) - 1)
-    dealt = join_summary(lists, sizes, ["list"]).select(
+    dealt = join_summary(lists, sizes.where("probing > 0 AND length > 1"), ["list"]).select(
         "list", "node", "component", own.alias("own"), F.explode(partners).alias("partner")
     )
     return dealt.selectExpr(

@@ -69,7 +69,7 @@ def describe_sets(texts: pa.Array, width: int, retained: int | None) -> dict:
 
 
 def link_tile(tile: pa.Table, rule: Resemblance) -> pa.Table:
-    """Find the links within a tile that join different components, as (``node``, ``smaller``).
+    """The links in a tile that join two components: its ``list``, ``component`` and ``other``.
 
     Each ``asks`` row meets the ``answers`` rows that it is not yet connected with, so a tile
     gives fewer links than it has rows.
@@ -87,11 +87,13 @@ def link_tile(tile: pa.Table, rule: Resemblance) -> pa.Table:
         open_pairs = waiting & (component != component[row])
         others = np.flatnonzero(open_pairs & (100 * shorter >= rule.percent * longer))
         for other in others[_estimate_allows(sketches[row], sketches[others], rule)]:
-            smaller, larger = sorted((component[row], component[other]))
-            if smaller != larger and _resembles(sets[row], sets[other], rule.percent):
-                links.append((larger, smaller))
-                component[component == larger] = smaller
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "smaller"])
+            apart = component[other] != component[row]
+            if apart and _resembles(sets[row], sets[other], rule.percent):
+                links.append((row, other))
+                component[component == component[other]] = component[row]
+    rows, others = np.array(links, np.int64).reshape(-1, 2).T
+    asked = tile.select(["list", "component"]).take(rows)
+    return asked.append_column("other", tile["component"].take(others))
 
 
 def _estimate_allows(sketch: np.ndarray, others: np.ndarray, rule: Resemblance) -> np.ndarray:
