@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 
@@ -34,12 +36,15 @@ def watched(spark: SparkSession, count_rows: bool = True) -> Iterator[Work]:
     yield work
     query_after, jobs_after = mark()
     executions = map(queries.execution, range(query_before + 1, query_after))
-    work.plans = [one.get().physicalPlanDescription() for one in executions if one.isDefined()]
+    described = (one.get().physicalPlanDescription() for one in executions if one.isDefined())
+    work.plans = list(filter(None, described))
     if not count_rows:
         return
     jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(jobs_before, jobs_after - 1))
-    stages = {number for job in jobs for number in job.stageIds}
-    for stage in map(context.statusStore().lastStageAttempt, stages):
-        work.read += stage.inputRecords()
-        work.written += stage.outputRecords()
-        work.shuffled += stage.shuffleWriteRecords()
+    for number in {number for job in jobs for number in job.stageIds}:
+        # In a long session, Spark soon forgets the stages that it skipped.
+        with suppress(Py4JJavaError, PySparkException):
+            stage = context.statusStore().lastStageAttempt(number)
+            work.read += stage.inputRecords()
+            work.written += stage.outputRecords()
+            work.shuffled += stage.shuffleWriteRecords()
