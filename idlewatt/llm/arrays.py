@@ -55,7 +55,9 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     lengths = pc.binary_length(texts).to_numpy().astype(np.int64)
     runs = (np.cumsum(lengths) - lengths) // size
     edges = [0, *(np.flatnonzero(np.diff(runs)) + 1).tolist(), len(texts)]
-    return (slice(start, end) for start, end in pairwise(edges))
+    yield from (slice(start, end) for start, end in pairwise(edges))
+    # An idle worker would otherwise hold on to the most that it has ever used.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from idlewatt.llm import arrays
-from idlewatt.llm.frames import broadcast_if_few, ship_package, text_of
+from idlewatt.llm.frames import broadcast_if_few, prepare_workers, text_of
 from idlewatt.llm.templates import Slot, Tokens, canonicalise
 from idlewatt.parameters import check_count
 from idlewatt.session import materialize
@@ -55,7 +55,7 @@ def find_leaks(
     columns are ignored, and an empty table gives no rows.
     """
     check_count(width, "width")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     windows = materialize(_item_windows(benchmark, width))
     widths = [row.width for row in windows.select("width").distinct().collect()]
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(windows))

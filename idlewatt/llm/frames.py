@@ -24,6 +24,10 @@ from idlewatt.session import scratch_folder
 # The most rows of a few fixed-width columns that are sent to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Spark's own limit lets each task buffer 64 MB of text several times over, outside the JVM's heap.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 _shipped: WeakSet[SparkContext] = WeakSet()
 _shipping = threading.Lock()
 
@@ -59,7 +63,7 @@ def annotate(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns that ``measure`` computes from a bounded slice of whole texts at a time."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     struct = StructType.fromDDL(schema)
     columns = to_arrow_schema(struct)
 
@@ -77,7 +81,14 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return rows.hint("broadcast" if rows.count() <= MAX_BROADCAST_ROWS else "merge")
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Get ready to run Python in tasks: send the library, and limit batches unless that is set."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let Python workers import this library where it is not installed, once per application."""
     context, package = spark.sparkContext, Path(__file__).resolve().parent.parent
     with _shipping:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idlewatt.llm.arrays import Words, code_points, owners, slices, split_words, window_hashes
-from idlewatt.llm.frames import annotate, ship_package, text_of, unused_name
+from idlewatt.llm.frames import annotate, prepare_workers, text_of, unused_name
 
 UNDETERMINED = "und"
 ORDERS = (2, 3, 4)
@@ -54,7 +54,7 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     labelled = labelled.where("lang IS NOT NULL")
     if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     partial_counts = labelled.mapInArrow(_count_ngrams, "lang string, bucket long, n long")
     totals = partial_counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from idlewatt.llm import arrays
-from idlewatt.llm.frames import ship_package, text_of
+from idlewatt.llm.frames import prepare_workers, text_of
 from idlewatt.llm.tokenizing import encoder_for, read_tokenizer
 from idlewatt.parameters import check_count
 
@@ -88,7 +88,7 @@ def cut_documents(
     stays null, other columns are ignored, and no documents give no rows.
     """
     check_count(capacity, "capacity")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
     cut = partial(_cut, tokenizer=shared, capacity=capacity, end_id=end_id)
     texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
@@ -112,7 +112,7 @@ def pack_pieces(pieces: DataFrame, shards: int, capacity: int = CAPACITY) -> Dat
     """
     check_count(shards, "shards")
     check_count(capacity, "capacity")
-    ship_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
     shard = F.pmod(F.hash("doc_id", "piece", "length"), F.lit(shards))
     ordered = pieces.repartitionById(shards, shard).sortWithinPartitions(

@@ -32,7 +32,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from idlewatt.llm import storage, warc_format
 from idlewatt.llm.arrays import slices
-from idlewatt.llm.frames import broadcast_if_few, ship_package, text_of
+from idlewatt.llm.frames import broadcast_if_few, prepare_workers, text_of
 from idlewatt.llm.warc_format import INDEX_SUFFIX, RECORD_END, MemberWriter, Record
 from idlewatt.operators.joins import join_summary
 from idlewatt.session import materialize
@@ -150,7 +150,7 @@ def read_records(index: DataFrame) -> DataFrame:
     (in hex) and ``stated_bytes`` are what the headers say about the full payload, or null.
     """
     spark = index.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     ranges = index.groupBy("path", F.expr(f"offset div {RANGE_BYTES}").alias("stretch")).agg(
         F.sort_array(F.collect_set(F.array("offset", "length"))).alias("members")
     )
@@ -163,7 +163,7 @@ def _new_folder(spark: SparkSession, folder: str) -> str:
     location = Location(spark, folder)
     if location.holds_data():
         raise FileExistsError(f"{location.path} is not empty")
-    ship_package(spark)
+    prepare_workers(spark)
     storage.make_folder(location.path)
     return location.path
 
