@@ -19,15 +19,16 @@ from pyspark.sql import functions as F
 
 from idlewatt.llm import arrays
 from idlewatt.llm.frames import broadcast_if_few, prepare_workers, text_of
-from idlewatt.llm.templates import Slot, Tokens, canonicalise
+from idlewatt.llm.templates import Reading, canonicalise
 from idlewatt.parameters import check_count
 from idlewatt.session import materialize
 
-# An item with fewer tokens than this cannot be told from chance.
-SHORTEST_ITEM = 5
 FILTER_BITS_PER_WINDOW = 256
 MAX_FILTER_BITS = 1 << 28
-_WINDOWS = "id long, n_tokens long, position long, width int, hash long, slots array<long>"
+_WINDOWS = (
+    "id long, n_tokens long, n_symbols long, position long, width int, hash long, "
+    "tokens array<long>, slots array<long>"
+)
 
 
 def find_leaks(
@@ -37,26 +38,29 @@ def find_leaks(
     min_coverage: float = 0.6,
     min_tokens: int = 13,
     min_consistency: float = 0.8,
+    shortest_item: int = 5,
 ) -> DataFrame:
     """A row for each item of ``benchmark`` (``item_id``, ``text``) that a document contains.
 
     The columns are ``doc_id``, ``item_id``, ``matched_tokens`` and ``coverage`` (the number and the
     share of the item's tokens in matching windows of ``width`` tokens), and ``reparameterised``
     (some slot has another value). An item is contained if it reaches ``min_coverage`` or
-    ``min_tokens``. Case, punctuation and layout are ignored.
+    ``min_tokens``. Case, punctuation and layout are ignored. A full name or a number of several
+    words fills one slot, and counts as one matched token where it was changed.
 
     Within one alignment of item and document, consistency is the number of different slot values,
     on the side that has fewer, over the number of different pairings. It is 1 if values correspond
     one to one. Below ``min_consistency``, only the windows that match as written count.
 
-    An item shorter than a window must match whole, and one below ``SHORTEST_ITEM`` tokens never
-    matches; nor does a null or empty text. Equal items count once, under the smallest id. Rows that
-    share an id, or all lack one, are judged together. Texts are searched to their end, other
-    columns are ignored, and an empty table gives no rows.
+    An item shorter than a window must match whole. One below ``shortest_item`` tokens would be
+    found by chance and never matches; nor does a null or empty text. Equal items count once, under
+    the smallest id. Rows that share an id, or all lack one, are judged together. Texts are searched
+    to their end, other columns are ignored, and an empty table gives no rows.
     """
     check_count(width, "width")
+    check_count(shortest_item, "shortest_item")
     prepare_workers(docs.sparkSession)
-    windows = materialize(_item_windows(benchmark, width))
+    windows = materialize(_item_windows(benchmark, width, shortest_item))
     widths = [row.width for row in windows.select("width").distinct().collect()]
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(windows))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_of().alias("text"))
@@ -65,7 +69,7 @@ def find_leaks(
         "id AS doc_id", "position AS found_at", "hash", "slots AS fillers"
     ).join(windows, "hash")
 
-    pairs, tokens = F.col("pairs"), F.expr("sequence(position, position + width - 1)")
+    pairs, tokens = F.col("pairs"), F.col("tokens")
     item = ["doc_id", "item", "item_id", "n_tokens"]
     alignments = matches.groupBy(*item, F.expr("found_at - position")).agg(
         _union(tokens).alias("as_template"),
@@ -115,13 +119,13 @@ def _union(lists: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(lists)))
 
 
-def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
+def _item_windows(benchmark: DataFrame, width: int, shortest: int) -> DataFrame:
     """The windows of each distinct item, which is known by the hash ``item`` of its text."""
     items = benchmark.groupBy(text_of().alias("text")).agg(F.min("item_id").alias("item_id"))
     items = items.withColumn("id", F.xxhash64("text"))
-    widths = range(min(SHORTEST_ITEM, width), width + 1)
+    widths = range(min(shortest, width), width + 1)
     windows = items.select("id", "text").mapInArrow(partial(_cut_windows, widths=widths), _WINDOWS)
-    widest = windows.where(F.col("width") == F.least("n_tokens", F.lit(width)))
+    widest = windows.where(F.col("width") == F.least("n_symbols", F.lit(width)))
     return widest.join(items.drop("text"), "id").withColumnRenamed("id", "item")
 
 
@@ -153,35 +157,38 @@ def _cut_windows(
     for batch in batches:
         for part in arrays.slices(batch["text"]):
             ids, tokens = batch["id"][part], canonicalise(batch["text"][part])
-            for items, as_template in ((tokens.values, False), (tokens.template(), True)):
+            for reading, min_slots in ((tokens.as_written(), 0), (tokens.as_template(), 1)):
                 for width in widths:
-                    hashes = arrays.window_hashes(items, width).view(np.int64)
+                    hashes = arrays.window_hashes(reading.symbols, width).view(np.int64)
                     places = _passing(hashes, bloom.value) if bloom else np.arange(len(hashes))
-                    yield _window_rows(ids, tokens, places, hashes[places], width, as_template)
+                    yield _window_rows(ids, reading, places, hashes[places], width, min_slots)
 
 
 def _window_rows(
     ids: pa.Array,
-    tokens: Tokens,
+    reading: Reading,
     places: np.ndarray,
     hashes: np.ndarray,
     width: int,
-    as_template: bool,
+    min_slots: int,
 ) -> pa.RecordBatch:
     """Windows that lie in one text. A template window needs a slot, and as many plain words."""
-    text = np.searchsorted(tokens.bounds, places, "right") - 1
-    start, end = tokens.bounds[text], tokens.bounds[text + 1]
+    text = np.searchsorted(reading.bounds, places, "right") - 1
+    start, end = reading.bounds[text], reading.bounds[text + 1]
     members = places[:, None] + np.arange(width)
-    is_slot = (tokens.slots[members] != Slot.NONE) & as_template
+    tokens = reading.edges[members] - reading.edges[start, None]
+    is_slot = reading.is_slot[members]
     n_slots = is_slot.sum(axis=1)
-    values = tokens.values[members[is_slot]].view(np.int64)
+    values = reading.values[members[is_slot]].view(np.int64)
     rows = {
         "id": ids.take(text),
-        "n_tokens": end - start,
+        "n_tokens": reading.edges[end] - reading.edges[start],
+        "n_symbols": end - start,
         "position": places - start,
         "width": np.full(len(places), width, np.int32),
         "hash": hashes,
+        "tokens": pa.ListArray.from_arrays(np.arange(len(places) + 1) * width, tokens.ravel()),
         "slots": pa.ListArray.from_arrays(arrays.bounds_of(n_slots), values),
     }
-    telling = (n_slots >= as_template) & (2 * n_slots <= width)
+    telling = (n_slots >= min_slots) & (2 * n_slots <= width)
     return pa.record_batch(rows).filter(telling & (places + width <= end))

@@ -1,6 +1,6 @@
 """Reducing texts to templates, in which numbers, names and units are typed placeholders.
 
-"Mary buys 12 kg of rice" and "Omar buys seven pounds of rice" both become
+"Mary buys 12 kg of rice" and "Omar Haddad buys twenty-five pounds of rice" both become
 ``NAME buys NUMBER UNIT of rice``. What a placeholder stands for is kept as the value of its slot.
 """
 
@@ -43,6 +43,8 @@ PRONOUNS = "he she him her his hers himself herself".split()
 UNSPACED_RANGES = ((0x3040, 0x30FF), (0x3400, 0x9FFF))
 SENTENCE_BREAKS = '.!?:"“\n'
 NUMBER_JOINERS = ".,/:"
+# A longer run of names or number words is a heading or a list, and each word keeps its own slot.
+LONGEST_VALUE = 4
 
 _APART, _LETTER, _DIGIT, _SINGLE = range(4)
 
@@ -56,15 +58,45 @@ class Slot(IntEnum):
     UNIT = 3
 
 
+class Reading(NamedTuple):
+    """Texts as ``symbols`` to match, each a word's hash or a placeholder for one of ``values``.
+
+    Text ``i`` has the symbols from ``bounds[i]`` on, and symbol ``j`` the tokens from ``edges[j]``.
+    """
+
+    symbols: np.ndarray
+    values: np.ndarray
+    is_slot: np.ndarray
+    bounds: np.ndarray
+    edges: np.ndarray
+
+
 class Tokens(NamedTuple):
-    """The tokens of some texts: each one's hash, ignoring case, and its :class:`Slot`."""
+    """The tokens of some texts: each one's hash, ignoring case, and its :class:`Slot`.
+
+    A token ``continues`` the one before it in a value of several words, such as "twenty five".
+    """
 
     values: np.ndarray
     slots: np.ndarray
+    continues: np.ndarray
     bounds: np.ndarray
 
-    def template(self) -> np.ndarray:
-        return np.where(self.slots == Slot.NONE, self.values, self.slots)
+    def as_written(self) -> Reading:
+        """Every token stands for itself."""
+        no_slots, edges = np.zeros(len(self.values), bool), np.arange(len(self.values) + 1)
+        return Reading(self.values, self.values, no_slots, self.bounds, edges)
+
+    def as_template(self) -> Reading:
+        """One placeholder stands for all words of a value."""
+        edges = np.flatnonzero(np.append(~self.continues, True))
+        values, slots = self.values[edges[:-1]], self.slots[edges[:-1]]
+        later = np.flatnonzero(self.continues)
+        slot = np.searchsorted(edges, later) - 1
+        weights = (2 * (later - edges[slot]) + 1).astype(np.uint64)
+        np.add.at(values, slot, self.values[later] * weights)
+        is_slot, bounds = slots != Slot.NONE, np.searchsorted(edges, self.bounds)
+        return Reading(np.where(is_slot, slots, values), values, is_slot, bounds, edges)
 
 
 def canonicalise(texts: pa.Array) -> Tokens:
@@ -100,7 +132,15 @@ def canonicalise(texts: pa.Array) -> Tokens:
 
     slots = np.zeros(len(starts), np.uint8)
     slots[name], slots[unit], slots[number] = Slot.NAME, Slot.UNIT, Slot.NUMBER
-    return Tokens(np.where(among(PRONOUNS), np.uint64(0), words.hashes()), slots, words.bounds)
+    spelt_out = (name | number) & ~is_digits
+    continues = _in_short_runs(spelt_out & (slots == np.roll(slots, 1)) & ~opens[:-1])
+    values = np.where(among(PRONOUNS), np.uint64(0), words.hashes())
+    return Tokens(values, slots, continues, words.bounds)
+
+
+def _in_short_runs(continues: np.ndarray) -> np.ndarray:
+    run = np.cumsum(~continues)
+    return continues & (np.bincount(run) <= LONGEST_VALUE)[run]
 
 
 def _tokenise(

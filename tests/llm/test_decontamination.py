@@ -77,6 +77,34 @@ def test_only_the_slot_check_tells_a_muddled_variant_apart(spark, benchmark):
     assert find_leaks(docs, benchmark, min_consistency=0).first().coverage == 1
 
 
+def test_a_value_of_several_words_fills_one_slot(spark):
+    wordy = CHANGED | dict.fromkeys("ade", "Anna Maria Novak") | dict.fromkeys("bc", "Omar Haddad")
+    wordy |= dict.fromkeys("nj", "two hundred forty") | {"m": "twenty-five", "k": "3 dozen"}
+    muddled = wordy | {"c": "Omar Okafor", "d": "Anna Novak", "j": "forty two hundred"}
+    texts = [ITEM, QUESTION.format(**wordy), QUESTION.format(**muddled)]
+    leaks = find_leaks(documents(spark, texts), table(spark, enumerate(texts[:2]), "item_id"))
+    assert bag(leaks.select("doc_id", "item_id", "reparameterised")) == [
+        (0, 0, False),
+        (0, 1, True),
+        (1, 0, True),
+        (1, 1, False),
+        # The muddled text is no variant of either item, but repeats most of the second as written.
+        (2, 1, False),
+    ]
+
+
+def test_headings_lists_and_sentences_are_not_merged_into_values():
+    texts = ["by Mary Jones. Tom", "Tom", "see Some Very Long Loud Heading", "1 2 twenty", "five"]
+    continues = canonicalise(pa.array(texts)).continues
+    merged = [word for word, flag in zip(" ".join(texts).split(), continues, strict=True) if flag]
+    assert merged == ["Jones.", "twenty"]
+
+
+def test_very_short_items_are_found_on_request(spark, benchmark):
+    docs = documents(spark, ["far too short", "too long"])
+    assert bag(find_leaks(docs, benchmark, shortest_item=1).select("doc_id", "item_id")) == [(0, 4)]
+
+
 def test_windows_do_not_run_across_documents(spark, benchmark):
     parts = [" ".join(PASSAGE.split()[at : at + 5]) for at in range(0, 40, 5)]
     assert find_leaks(documents(spark, parts).coalesce(1).orderBy("doc_id"), benchmark).isEmpty()
