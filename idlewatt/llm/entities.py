@@ -18,6 +18,13 @@ from idlewatt.llm.names import GENDERED_ENDINGS, GIVEN_NAMES, TITLES
 SIGNIFICANT = r"[\p{L}\p{N}]"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _CAPITALISED = r"\p{Lu}[\p{L}\p{M}]{1,63}+"
+_HEXTET = r"\p{XDigit}{1,4}"
+# Codes of countries whose bank accounts have an IBAN, and words that end an English street address.
+IBAN_COUNTRIES = """
+    AE AT BE BG CH CY CZ DE DK EE ES FI FR GB GR HR HU IE IL IS IT LI LT LU LV NL PL PT RO RS SA SE
+    SI SK TR UA
+""".split()
+STREET_WORDS = "Ave Avenue Blvd Boulevard Drive Lane Rd Road St Street".split()
 
 
 class Form(NamedTuple):
@@ -38,12 +45,19 @@ FORMS = (
         r"(?=[A-Za-z_+/-]*+\d)[\w+/-]{8,}+",
     ),
     Form("secret", r"AKIA|gh[pousr]_|sk[-_]|xox[abp]-", r"(?=[A-Za-z_-]*+\d)[\w-]{16,}+"),
+    Form(
+        "iban",
+        rf"(?=[A-Z]{{2}}\d)(?={'|'.join(IBAN_COUNTRIES)})",
+        r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?(?![A-Z]{4})[A-Z\d]{4}){2,5}(?: ?\d{1,3})?",
+    ),
     Form("ssn", "", r"\d{3}-\d\d-\d{4}"),
     Form("phone", r"(?:\+?1[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
     Form("phone", r"\+(?:\d{1,3}[ .-]|[17]|\d\d)", r"\(?\d(?:[ .()-]{0,2}\d){6,11}"),
     Form("card", r"(?<!\d\.)(?=[2-6])", r"\d{13,19}|\d{4}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})"),
     Form("ipv4", r"(?<!\d\.)", rf"(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
-    Form("ipv6", "", r"(?:\p{XDigit}{1,4}:){7}\p{XDigit}{1,4}"),
+    Form("ipv6", "", rf"(?:{_HEXTET}:){{7}}{_HEXTET}"),
+    Form("ipv6", r"(?=[23]\p{XDigit}{3}:)", rf"(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}}"),
+    Form("street", "", rf"\d{{1,5}}+(?: {_CAPITALISED}){{1,3}}", f" (?:{'|'.join(STREET_WORDS)})"),
 )
 
 _GIVEN = [name for names in GIVEN_NAMES.values() for name in names]
@@ -94,6 +108,17 @@ def luhn_remainder(digits: Column) -> Column:
     return F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10
 
 
+def iban_check_digits(country: Column, account: Column) -> Column:
+    """The two digits that make an IBAN of a country code and an account (ISO 7064, modulo 97)."""
+
+    def carry(remainder: Column, character: Column) -> Column:
+        value = F.conv(character, 36, 10).cast("int")
+        return (remainder * F.when(value > 9, 100).otherwise(10) + value) % 97
+
+    characters = F.regexp_extract_all(F.concat(account, country, F.lit("00")), F.lit(r"\w"), 0)
+    return F.lpad((98 - F.aggregate(characters, F.lit(0), carry)).cast("string"), 2, "0")
+
+
 def _if_any(items: Column, value: Column) -> Column:
     return F.when(F.size(items) > 0, value)
 

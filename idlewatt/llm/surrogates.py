@@ -17,7 +17,13 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idlewatt.llm.entities import SIGNIFICANT, canonical, luhn_remainder, with_mentions
+from idlewatt.llm.entities import (
+    SIGNIFICANT,
+    canonical,
+    iban_check_digits,
+    luhn_remainder,
+    with_mentions,
+)
 from idlewatt.llm.frames import MAX_BROADCAST_ROWS, let, text_of, unused_name, with_fields
 from idlewatt.llm.names import GIVEN_NAMES
 from idlewatt.session import materialize
@@ -27,11 +33,20 @@ from idlewatt.session import materialize
 ALPHABETS = (
     (r"\p{N}", "0123456789"),
     ("[aeiouà-æè-ïò-öø-ü]", "aeiou"),
+    (r"\p{IsLatin}", "bcdfghjklmnprstvwz"),
     ("[аеёиоуыэюя]", "аеиоу"),
     (r"\p{IsCyrillic}", "бвгдзклмнпрстфх"),
     ("[αεηιουωάέήίόύώ]", "αεηιοω"),
     (r"\p{IsGreek}", "βγδζθκλμνπρτφχ"),
+    ("[աեէըիոօ]", "աեիո"),
+    (r"\p{IsArmenian}", "բգդզթլկհմնպսվտր"),
+    (r"\p{IsHebrew}", "אבגדהוזחטילסעקרשת"),
     (r"\p{IsArabic}", "ابتجحدرزسعفقكلمنهوي"),
+    (r"\p{IsDevanagari}", "कखगचजतदनपबमयरलवसह"),
+    (r"\p{IsThai}", "กขคงจชดตทนบปพมยรลวส"),
+    (r"\p{IsHangul}", "김이박최정강조윤장임한오서신권"),
+    (r"\p{IsHiragana}", "あいうかきこさしたちなのはひまみやゆらり"),
+    (r"\p{IsKatakana}", "アイウカキコサシタチナノハヒマミヤユラリ"),
     (r"\p{IsHan}", "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林"),
     (".", "bcdfghjklmnprstvwz"),
 )
@@ -44,10 +59,11 @@ ATTEMPTS_PER_LENGTH = 4
 def replace_personal_data(docs: DataFrame, key: str, report: bool = True) -> DataFrame:
     """Rewrite ``text``. With ``report``, add ``n_entities`` and ``entities`` (kind, surrogate).
 
-    E-mail and IP addresses, phone, card and social security numbers, secrets and names of people
-    are replaced by others of the same kind, script, case and layout. Cards keep their first digit
-    and a valid check digit. Given names are permuted among those of their gender and script, and
-    family names keep an ending that shows gender.
+    E-mail, IP and street addresses, phone, card, bank account and social security numbers, secrets
+    and names of people are replaced by others of the same kind, script, case and layout; a script
+    that ``ALPHABETS`` lacks becomes Latin. Cards keep their first digit and accounts their country,
+    and both get valid check digits. Given names are permuted among those of their gender and
+    script, and family names keep an ending that shows gender.
 
     Throughout ``docs``, all mentions of an entity get one surrogate, each in its own format, and
     different entities get different ones. Apart from given names, no surrogate is a value that
@@ -180,9 +196,11 @@ def _draw(kind: Column, shape: Column, entity: Column, attempt: Column) -> Colum
         card = F.concat(F.substring(shape, 1, 1), F.substring(drawn, 3, F.length(drawn)))
         check_digit = (10 - luhn_remainder(F.concat(card, F.lit("0")))) % 10
         leading = F.when(shape.startswith("0"), 0).otherwise(2 + lot(-1, 7)).cast("string")
+        country, account = F.substring(shape, 1, 2), F.substring(drawn, 5, F.length(drawn))
         return (
             F.when(kind == "card", F.concat(card, check_digit.cast("string")))
-            .when(kind.isin("phone", "ssn"), F.overlay(drawn, leading, 1))
+            .when(kind == "iban", F.concat(country, iban_check_digits(country, account), account))
+            .when(kind.isin("phone", "ssn", "street"), F.overlay(drawn, leading, 1))
             .otherwise(drawn)
         )
 
