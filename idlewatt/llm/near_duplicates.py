@@ -8,7 +8,7 @@ One hash function orders all shingles, and a document's sketch is its k smallest
 3. Every list member is compared with the list's hub. That settles a group of near copies with one
    comparison for each member.
 4. Where the other members still span several components, they are compared across those, in tiles
-   of bounded size. No list is cut short.
+   of bounded size. No list is cut short, and a pair is compared only in the first that holds both.
 
 A comparison first estimates the similarity from the sketch of the union, and then confirms it on
 the full sets. Texts are read twice and only sketches, ids and the sets of list members move.
@@ -19,7 +19,7 @@ from __future__ import annotations
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from idlewatt.llm.frames import annotate, broadcast_if_few
@@ -142,9 +142,10 @@ def _with_hubs(postings: DataFrame) -> DataFrame:
 
 def _stars(postings: DataFrame) -> DataFrame:
     """Lists merged by their hub, which is the one member that ``probes``."""
-    return postings.selectExpr(
+    stars = postings.selectExpr(
         "hub AS list", "node", "node AS component", "n_shingles", "node = hub.node AS probes"
-    ).distinct()
+    )
+    return stars.distinct().withColumn("earlier", F.array().cast("array<long>"))
 
 
 def _full_sets(docs: DataFrame, postings: DataFrame, rule: Resemblance) -> DataFrame:
@@ -186,6 +187,8 @@ def _hopeful(mixed: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
     A member cannot share a shingle that none of the other remaining ``sets`` has. If the rest is
     too little even for the shortest member of a list, it leaves that list. This bound is exact, and
     it removes documents that only have a long passage in common with many others.
+
+    ``earlier`` names the smaller lists that a member stays in, of which there are fewer than k.
     """
     private = (
         sets.select("node", F.explode("values").alias("shingle"))
@@ -198,7 +201,9 @@ def _hopeful(mixed: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
     sharable = F.col("n_shingles") - F.coalesce("private", F.lit(0))
     least_union = F.col("n_shingles") + F.greatest("shortest", sharable) - sharable
     members = mixed.join(private, "node", "left")
-    return materialize(members.where(100 * sharable >= rule.percent * least_union))
+    hopeful = members.where(100 * sharable >= rule.percent * least_union)
+    before = Window.partitionBy("node").orderBy("list").rowsBetween(Window.unboundedPreceding, -1)
+    return materialize(hopeful.withColumn("earlier", F.collect_list("list").over(before)))
 
 
 def _links(lists: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
@@ -226,7 +231,7 @@ def _tiles(lists: DataFrame) -> DataFrame:
     own = F.when(probes, F.pmod(lot, probing)).otherwise(probing + F.pmod(lot, resting))
     partners = F.sequence(F.lit(0), F.when(probes, probing + resting).otherwise(probing) - 1)
     dealt = join_summary(lists, sizes.where("probing > 0 AND length > 1"), ["list"]).select(
-        "list", "node", "component", own.alias("own"), F.explode(partners).alias("partner")
+        "*", own.alias("own"), F.explode(partners).alias("partner")
     )
     return dealt.selectExpr(
         "list",
@@ -234,6 +239,7 @@ def _tiles(lists: DataFrame) -> DataFrame:
         "greatest(own, partner) AS column",
         "node",
         "component",
+        "earlier",
         "own <= partner AS asks",
         "own >= partner AS answers",
     )

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from idlewatt.llm.arrays import sorted_distinct, split_words, window_hashes
+from idlewatt.llm.arrays import Words, owners, sorted_distinct, split_words, window_hashes
 from idlewatt.parameters import check_count
 
 # Fills up the sketch of a set with fewer than k shingles.
@@ -72,7 +72,7 @@ def link_tile(tile: pa.Table, rule: Resemblance) -> pa.Table:
     """The links in a tile that join two components: its ``list``, ``component`` and ``other``.
 
     Each ``asks`` row meets the ``answers`` rows that it is not yet connected with, so a tile
-    gives fewer links than it has rows.
+    gives fewer links than it has rows. Rows that share an ``earlier`` list are left to that one.
     """
     sets = list(tile["values"].to_numpy())
     sizes = np.array([len(values) for values in sets])
@@ -80,12 +80,18 @@ def link_tile(tile: pa.Table, rule: Resemblance) -> pa.Table:
     for sketch, values in zip(sketches, sets):
         sketch[: len(values)] = values[: rule.k]
     component, waiting = tile["component"].to_numpy().copy(), tile["answers"].to_numpy().copy()
+    lists = tile["earlier"].combine_chunks()
+    earlier = Words.of(lists.flatten(), lists.offsets.to_numpy() - lists.offsets[0].as_py())
+    listed = owners(earlier.bounds)
     links = []
     for row in np.flatnonzero(tile["asks"].to_numpy()):
         waiting[row] = False
         shorter, longer = np.minimum(sizes, sizes[row]), np.maximum(sizes, sizes[row])
         open_pairs = waiting & (component != component[row])
+        open_pairs[listed[_also_held_by(row, earlier)]] = False
         others = np.flatnonzero(open_pairs & (100 * shorter >= rule.percent * longer))
+        if not len(others):
+            continue
         for other in others[_estimate_allows(sketches[row], sketches[others], rule)]:
             apart = component[other] != component[row]
             if apart and _resembles(sets[row], sets[other], rule.percent):
@@ -96,6 +102,13 @@ def link_tile(tile: pa.Table, rule: Resemblance) -> pa.Table:
     return asked.append_column("other", tile["component"].take(others))
 
 
+def _also_held_by(row: int, held: Words) -> np.ndarray:
+    """For each value of every row, whether the given row has it too."""
+    own = np.zeros(len(held.distinct), bool)
+    own[held.codes[held.bounds[row] : held.bounds[row + 1]]] = True
+    return own.take(held.codes)
+
+
 def _estimate_allows(sketch: np.ndarray, others: np.ndarray, rule: Resemblance) -> np.ndarray:
     """The k smallest values of two sketches are their union's sketch. Are enough in both?"""
     merged = np.sort(np.hstack([np.broadcast_to(sketch, others.shape), others]), axis=1)

@@ -5,12 +5,13 @@ import re
 from collections import defaultdict
 from itertools import combinations
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from idlewatt.llm import frames, near_duplicates, queries
 from idlewatt.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from idlewatt.llm.shingles import Resemblance
+from idlewatt.llm.shingles import Resemblance, link_tile
 from tests.builders import bag
 from tests.llm.corpus import BLANKS, cluttered, documents, prose, table, words
 
@@ -75,7 +76,7 @@ def test_tiles_are_bounded_and_hold_every_pair_with_a_probe_once(spark, monkeypa
         "7L AS list", "id AS node", "id AS component", "10L AS n_shingles", "id < 50 AS probes"
     )
     tiles = defaultdict(list)
-    for row in near_duplicates._tiles(members).collect():
+    for row in near_duplicates._tiles(members.selectExpr("*", "array(1L) AS earlier")).collect():
         tiles[row.row, row.column].append(row)
     assert max(map(len, tiles.values())) < 70
     met = [
@@ -91,6 +92,15 @@ def test_tiles_are_bounded_and_hold_every_pair_with_a_probe_once(spark, monkeypa
     assert sorted(met) == [pair for pair in combinations(range(300), 2) if pair[0] < 50]
 
 
+@pytest.mark.parametrize(
+    ("earlier", "links"), [([[], []], 1), ([[1, 2], [3]], 1), ([[1, 2], [2, 3]], 0)]
+)
+def test_a_pair_is_compared_only_in_the_first_list_that_holds_both(earlier, links):
+    member = {"list": 7, "values": [7, 8, 9], "asks": True, "answers": True}
+    rows = [member | {"component": n, "earlier": lists} for n, lists in enumerate([[2], *earlier])]
+    assert link_tile(pa.Table.from_pylist(rows)[1:], Resemblance()).num_rows == links
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text, other = prose(60), prose(60, "other")
     rows = [
