@@ -148,9 +148,13 @@ def read_records(index: DataFrame) -> DataFrame:
 
     ``payload`` is the block without any HTTP header, and so is empty for a revisit. ``stated_sha1``
     (in hex) and ``stated_bytes`` are what the headers say about the full payload, or null.
+
+    A row with a null ``path``, ``offset`` or ``length`` points at nothing and is skipped. Other
+    columns are ignored, and no rows give no records.
     """
     spark = index.sparkSession
     prepare_workers(spark)
+    index = index.select("path", "offset", "length").dropna()
     ranges = index.groupBy("path", F.expr(f"offset div {RANGE_BYTES}").alias("stretch")).agg(
         F.sort_array(F.collect_set(F.array("offset", "length"))).alias("members")
     )

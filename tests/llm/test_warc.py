@@ -7,6 +7,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from idlewatt.llm import warc
 from tests.builders import bag
@@ -123,3 +124,14 @@ def test_a_folder_with_files_is_not_written_to(spark, tmp_path):
     (tmp_path / "precious").write_text("keep")
     with pytest.raises(FileExistsError):
         warc.write_archives(pages_of(spark, PAGES[:1]), str(tmp_path))
+
+
+def test_index_rows_that_point_at_nothing_are_skipped(spark, tmp_path):
+    folder = str(tmp_path / "written")
+    warc.write_archives(pages_of(spark, PAGES[:1]), folder)
+    entry = warc.read_index(spark, folder)
+    index = entry.union(entry)
+    for name in ("path", "offset", "length"):
+        index = index.union(entry.withColumn(name, F.lit(None)))
+    records = warc.read_records(cluttered(index, "members", "stretch"))
+    assert [row.payload for row in records.collect()] == [LARGE.encode()]
