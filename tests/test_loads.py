@@ -4,13 +4,14 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import idlewatt
 from idlewatt.feeds import FEEDS
 from idlewatt.jobs.loads import MalformedDateError
 from idlewatt.jobs.loads_sql import INCREMENTAL_REFRESH
 from idlewatt.jobs.revisions_sql import UPSERT_REVISIONS
-from idlewatt.sources.table import MissingTableError, Table
+from idlewatt.sources.table import MissingTableError
 from idlewatt.sources.warehouse import Warehouse
 from idlewatt.streaming.unit_records_sql import UNIT_STREAKS
 from tests.builders import (
@@ -204,13 +205,13 @@ def test_a_stopped_refresh_ends_like_an_unbroken_one(spark, awkward_dir):
     ids=["refresh", "upsert", "stream"],
 )
 def test_jobs_survive_the_loss_of_cached_blocks(spark, awkward_dir, monkeypatch, job, sql):
-    write, lost = Table._write, []
+    write, lost = DataFrameWriter.parquet, []
 
-    def lose_blocks_then_write(table, *change):
+    def lose_blocks_then_write(writer, *target, **options):
         for cached_rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
             lost.append(cached_rdd.unpersist(True))
-        return write(table, *change)
+        return write(writer, *target, **options)
 
-    monkeypatch.setattr(Table, "_write", lose_blocks_then_write)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lose_blocks_then_write)
     assert_same_rows(job(spark, awkward_dir), run_sql(sql, awkward_dir))
     assert lost
