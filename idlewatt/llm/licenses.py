@@ -1,15 +1,16 @@
 """Finding licences by the Dice coefficient of word bigrams, with built-in functions only.
 
 A licence is usually a small part of a document, so passages are compared and not whole texts. A
-text is cut into sentences and lines. Those that mostly consist of the templates' bigrams are
-passages, and so is each run of them, which finds a long licence however it is wrapped or commented.
+text is cut into sentences and lines. Those that mostly consist of the templates' bigrams form runs,
+and every range of consecutive sentences in a run is a passage. That finds a long licence however
+it is wrapped or commented, and each of several that follow one another.
 Everything happens within the row: there is no join and no shuffle.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 import regex
@@ -26,6 +27,13 @@ SPELLINGS = {"licenc": "licens", "https:": "http:"}
 # A run of licence wording may be interrupted by this many other sentences, such as a clause number.
 MAX_INTERRUPTION = 2
 _SLACK = 1e-9
+# Finds are filed under each block of sentences that they touch, to look up overlaps quickly.
+_BLOCK_SENTENCES = 64
+_PASSAGES = "array<struct<first: int, size_before: int, bigrams: array<string>>>"
+_FINDS = (
+    "array<struct<rank: double, license: string, dice: double, common: int, template: int, "
+    "first: int, last: int>>"
+)
 
 
 def scan_licenses(
@@ -35,9 +43,10 @@ def scan_licenses(
 
     ``templates`` are pairs of identifier and wording. Case, punctuation and layout are ignored.
     Each passage gets the template with the highest Dice coefficient, if that reaches
-    ``threshold``. ``licenses`` lists the identifiers found, sorted. ``license`` and ``dice``
-    describe the find with the most bigrams in common, so a full text outweighs a stray notice.
-    Ties go to the identifier that sorts first.
+    ``threshold``. Of overlapping passages that match much the same wording, the closest counts.
+    ``licenses`` lists the identifiers found, sorted. ``license`` and ``dice`` describe the find
+    with the most bigrams in common, so a full text outweighs a stray notice. Ties go to the
+    identifier that sorts first.
 
     A null or empty text, or one without a find, gets null, 0 and an empty list. Texts are scanned
     to their end. Repeated rows stay repeated, other columns may be null, columns with the result's
@@ -45,22 +54,30 @@ def scan_licenses(
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold!r}")
-    known = [{"license": name, "bigrams": _template_bigrams(text)} for name, text in templates]
+    known = [
+        {"number": number, "license": name, "bigrams": _template_bigrams(text)}
+        for number, (name, text) in enumerate(templates)
+    ]
     if not known or not all(template["bigrams"] for template in known):
         raise ValueError("there must be a template, and each needs at least two words")
     catalogue = F.from_json(
-        F.lit(json.dumps(known)), "array<struct<license: string, bigrams: array<string>>>"
+        F.lit(json.dumps(known)),
+        "array<struct<number: int, license: string, bigrams: array<string>>>",
     )
     wording = sorted({bigram for template in known for bigram in template["bigrams"]})
     # Two sets reach the threshold only if each has at least this share in the other.
     least_share = threshold / (2 - threshold) - _SLACK
+    largest = max(len(template["bigrams"]) for template in known) / least_share
 
-    def best_template(passage: Column) -> Column:
-        bigrams = F.array_distinct(_bigrams(passage))
-        return let(bigrams, lambda own: _closest(own, catalogue, least_share))
+    def best_template(passage: Column, last: Column) -> Column:
+        closest = _closest(passage, last, catalogue, least_share)
+        return let(closest, lambda find: F.when(find.dice >= threshold, find))
 
-    passages = let(_sentences(text_of()), lambda parts: _passages(parts, wording, least_share))
-    finds = F.filter(F.transform(passages, best_template), lambda find: find.dice >= threshold)
+    def finds_in(run: Column) -> Column:
+        return _without_rivals(_matches(run, largest, best_template), F.size(run), catalogue)
+
+    runs = let(_sentences(text_of()), lambda parts: _runs(parts, wording, least_share))
+    finds = F.flatten(F.transform(runs, finds_in))
     return with_fields(docs, let(finds, _summary))
 
 
@@ -86,15 +103,15 @@ def _bigrams(words: Column) -> Column:
     return F.transform(seconds, lambda word, place: F.concat(words[place], F.lit(" "), word))
 
 
-def _passages(sentences: Column, wording: list[str], least_share: float) -> Column:
-    """The distinct word lists worth comparing. No sentence that could match alone is left out."""
+def _runs(sentences: Column, wording: list[str], least_share: float) -> Column:
+    """The distinct runs, as lists of sentences. No sentence that could match alone is left out."""
 
     def sounds_like_licence(bigrams: Column) -> Column:
         shared = F.array_distinct(F.filter(bigrams, lambda bigram: bigram.isin(wording)))
         distinct = F.size(F.array_distinct(bigrams))
         return let(F.size(shared), lambda n: (n > 0) & (n >= min(least_share, 0.5) * distinct))
 
-    def alone_and_in_runs(places: Column) -> Column:
+    def as_texts(places: Column) -> Column:
         def apart(step: int) -> Column:
             def is_edge(place: Column, index: Column) -> Column:
                 distance = F.abs(F.get(places, index + step) - place)
@@ -103,22 +120,69 @@ def _passages(sentences: Column, wording: list[str], least_share: float) -> Colu
             return F.filter(places, is_edge)
 
         def run(first: Column, last: Column) -> Column:
-            return F.flatten(F.slice(sentences, first + 1, last - first + 1))
+            members = F.slice(sentences, first + 1, last - first + 1)
+            return F.array_join(F.transform(members, lambda words: F.array_join(words, " ")), "\n")
+
+        return F.zip_with(apart(-1), apart(1), run)
 
-        alone = F.transform(places, lambda place: sentences[place])
-        return F.concat(alone, F.zip_with(apart(-1), apart(1), run))
+    def as_sentences(text: Column) -> Column:
+        return F.transform(F.split(text, "\n"), lambda sentence: F.split(sentence, " "))
 
     marked = F.transform(
         sentences, lambda words, place: F.when(let(_bigrams(words), sounds_like_licence), place)
     )
-    passages = let(F.filter(marked, lambda place: place.isNotNull()), alone_and_in_runs)
-    joined = F.array_distinct(F.transform(passages, lambda words: F.array_join(words, " ")))
-    return F.transform(joined, lambda passage: F.split(passage, " "))
+    texts = let(F.filter(marked, lambda place: place.isNotNull()), as_texts)
+    return F.transform(F.array_distinct(texts), as_sentences)
+
+
+def _matches(run: Column, largest: float, match: Callable[[Column, Column], Column]) -> Column:
+    """What ``match`` finds in the passages of a run, which are grown a sentence at a time.
+
+    A passage with more than ``largest`` bigrams cannot match, and one with the same bigrams as a
+    shorter one inside it adds nothing. That bounds the comparisons per sentence in any run.
+    """
+
+    def grown(passages: Column, place: Column) -> Column:
+        def passage(first: Column, size_before: Column, bigrams: Column) -> Column:
+            return F.struct(
+                first.alias("first"), size_before.alias("size_before"), bigrams.alias("bigrams")
+            )
+
+        def extended(added: Column) -> Column:
+            return F.transform(
+                passages,
+                lambda p: passage(p.first, F.size(p.bigrams), F.array_union(p.bigrams, added)),
+            )
+
+        from_word_before = F.concat(F.slice(F.get(run, place - 1), -1, 1), run[place])
+        alone = passage(place, F.lit(0), F.array_distinct(_bigrams(run[place])))
+        return F.concat(let(let(from_word_before, _bigrams), extended), F.array(alone))
 
+    def promising(passages: Column) -> Column:
+        def may_match(passage: Column, index: Column) -> Column:
+            size, shorter = F.size(passage.bigrams), F.get(passages, index + 1)
+            return (size <= largest) & ~size.eqNullSafe(F.size(shorter.bigrams))
 
-def _closest(bigrams: Column, catalogue: Column, least_share: float) -> Column:
+        return F.filter(passages, may_match)
+
+    def step(state: Column, place: Column) -> Column:
+        def compared(passages: Column) -> Column:
+            changed = F.filter(passages, lambda p: F.size(p.bigrams) > p.size_before)
+            found = F.transform(changed, lambda passage: match(passage, place))
+            finds = F.concat(state.finds, F.filter(found, lambda find: find.isNotNull()))
+            return F.struct(passages.alias("passages"), finds.alias("finds"))
+
+        return let(let(grown(state.passages, place), promising), compared)
+
+    nothing = F.struct(
+        F.array().cast(_PASSAGES).alias("passages"), F.array().cast(_FINDS).alias("finds")
+    )
+    return F.aggregate(F.sequence(F.lit(0), F.size(run) - 1), nothing, step)["finds"]
+
+
+def _closest(passage: Column, last: Column, catalogue: Column, least_share: float) -> Column:
     """The best of the templates whose size allows a match, or null if there is none."""
-    size = F.size(bigrams)
+    size = F.size(passage.bigrams)
 
     def comparable(template: Column) -> Column:
         return F.size(template.bigrams).between(size * least_share, size / least_share)
@@ -131,13 +195,47 @@ def _closest(bigrams: Column, catalogue: Column, least_share: float) -> Column:
                 template.license.alias("license"),
                 dice.alias("dice"),
                 common.alias("common"),
+                template.number.alias("template"),
+                passage.first.alias("first"),
+                last.alias("last"),
             )
 
-        return let(F.size(F.array_intersect(bigrams, template.bigrams)), scored)
+        return let(F.size(F.array_intersect(passage.bigrams, template.bigrams)), scored)
 
     return F.array_min(F.transform(F.filter(catalogue, comparable), compare))
 
 
+def _without_rivals(finds: Column, n_sentences: Column, catalogue: Column) -> Column:
+    """Keep a find unless closer ones that overlap it account for most of its template.
+
+    A notice in the middle of another licence's text therefore counts, and so does that text.
+    """
+
+    def by_closeness(find: Column) -> Column:
+        return F.struct(find.rank.alias("rank"), (-find.common).alias("tie"), find.alias("find"))
+
+    def admit(blocks: Column, find: Column) -> Column:
+        start, end = _block(find.first), _block(find.last) + 1
+        near = F.slice(blocks, start + 1, end - start)
+        rivals = F.filter(
+            F.flatten(near), lambda kept: (kept.last >= find.first) & (kept.first <= find.last)
+        )
+        claimed = F.flatten(F.transform(rivals, lambda rival: catalogue[rival.template].bigrams))
+        own = catalogue[find.template].bigrams
+        is_new = 2 * F.size(F.array_intersect(own, claimed)) <= F.size(own)
+        filed = F.transform(near, lambda block: F.concat(block, F.array(find)))
+        before, after = F.slice(blocks, 1, start), F.slice(blocks, end + 1, F.size(blocks))
+        return F.when(is_new, F.concat(before, filed, after)).otherwise(blocks)
+
+    ranked = F.sort_array(F.transform(finds, by_closeness))["find"]
+    empty = F.array_repeat(F.array().cast(_FINDS), _block(n_sentences) + 1)
+    return F.flatten(F.aggregate(ranked, empty, admit))
+
+
+def _block(place: Column) -> Column:
+    return (place / _BLOCK_SENTENCES).cast("int")
+
+
 def _summary(finds: Column) -> Column:
     def by_evidence(find: Column) -> Column:
         return F.struct((-find.common).alias("rank"), find.alias("find"))

@@ -55,6 +55,40 @@ def test_a_full_text_outweighs_a_notice_and_all_finds_are_listed(spark):
     assert (row.license, row.licenses) == ("ISC", ["ISC", "LicenseRef-Proprietary", "MIT"])
 
 
+def test_licences_back_to_back_are_all_found(spark):
+    wordings = dict(reversed(TEMPLATES))
+    files = [
+        ["MIT", "BSD-3-Clause"],
+        ["MIT", "ISC", "BSD-3-Clause"],
+        ["BSD-2-Clause", "BSD-3-Clause"],
+        ["GPL-2.0", "LGPL-3.0", "Apache-2.0", "MPL-2.0"],
+        ["BSD-3-Clause", "ISC"] * 5,
+    ]
+    texts = ["\nThird party\n".join(map(wordings.get, names)) for names in files]
+    found = scanned(spark, [*texts, *(" ".join(text.split()) for text in texts)])
+    assert [row.licenses for row in found] == [sorted(set(names)) for names in files] * 2
+    assert min(row.dice for row in found) > 0.95
+
+
+def test_notices_beside_and_inside_a_licence_are_found_with_it(spark):
+    def interrupted(notice):
+        return license_templates.MIT.replace("THE SOFTWARE IS", f"{notice}\nTHE SOFTWARE IS")
+
+    wrapped = "Licensed under a Creative\nCommons Attribution 4.0\nInternational License."
+    texts = [
+        license_templates.MIT + wrapped,
+        interrupted(wrapped),
+        interrupted("Pictures licensed under CC BY 4.0."),
+    ]
+    found = [(row.license, row.licenses) for row in scanned(spark, texts)]
+    assert found == [("MIT", ["CC-BY-4.0", "MIT"])] * 3
+
+
+def test_a_long_run_is_searched_to_its_end(spark):
+    text = "All rights reserved.\n" * 5000 + license_templates.MIT + license_templates.ISC
+    assert scanned(spark, [text])[0].licenses == ["ISC", "LicenseRef-Proprietary", "MIT"]
+
+
 def test_ties_go_to_the_first_identifier(spark):
     templates = [("B", "free for all"), ("A", "Free, for all")]
     assert scanned(spark, ["free for all"], templates=templates)[0].licenses == ["A"]
