@@ -4,6 +4,9 @@ Items and documents are cut into windows of tokens, once as written and once as
 windows are joined by hash. A Bloom filter of bounded size keeps nearly all windows of the corpus
 out of that join; it never holds back one that matches. Template windows count only where the slots
 are filled consistently: what was one value in the item must be one value in the document.
+
+A template window that is mostly slots would match any list of figures, so it stays out of that
+join. It is compared afterwards, at the place where an anchor has aligned its item with a document.
 """
 
 from __future__ import annotations
@@ -14,12 +17,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from idlewatt.llm import arrays
 from idlewatt.llm.frames import broadcast_if_few, prepare_workers, text_of
-from idlewatt.llm.templates import Reading, canonicalise
+from idlewatt.llm.templates import Reading, Slot, canonicalise
 from idlewatt.parameters import check_count
 from idlewatt.session import materialize
 
@@ -27,8 +30,9 @@ FILTER_BITS_PER_WINDOW = 256
 MAX_FILTER_BITS = 1 << 28
 _WINDOWS = (
     "id long, n_tokens long, n_symbols long, position long, width int, hash long, "
-    "tokens array<long>, slots array<long>"
+    "n_words long, tokens array<long>, slots array<long>"
 )
+_LEAK = ("doc_id", "item", "item_id", "n_tokens")
 
 
 def find_leaks(
@@ -48,6 +52,10 @@ def find_leaks(
     ``min_tokens``. Case, punctuation and layout are ignored. A full name or a number of several
     words fills one slot, and counts as one matched token where it was changed.
 
+    A window of which at least half is plain words aligns item and document, and all windows of the
+    item's template are then compared in that alignment. A template without such a window must match
+    whole, and an item without any plain word matches only as written.
+
     Within one alignment of item and document, consistency is the number of different slot values,
     on the side that has fewer, over the number of different pairings. It is 1 if values correspond
     one to one. Below ``min_consistency``, only the windows that match as written count.
@@ -61,28 +69,21 @@ def find_leaks(
     check_count(shortest_item, "shortest_item")
     prepare_workers(docs.sparkSession)
     windows = materialize(_item_windows(benchmark, width, shortest_item))
-    widths = [row.width for row in windows.select("width").distinct().collect()]
-    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(windows))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_of().alias("text"))
-    sightings = texts.mapInArrow(partial(_cut_windows, widths=widths, bloom=bloom), _WINDOWS)
-    matches = sightings.selectExpr(
-        "id AS doc_id", "position AS found_at", "hash", "slots AS fillers"
-    ).join(windows, "hash")
-
-    pairs, tokens = F.col("pairs"), F.col("tokens")
-    item = ["doc_id", "item", "item_id", "n_tokens"]
-    alignments = matches.groupBy(*item, F.expr("found_at - position")).agg(
-        _union(tokens).alias("as_template"),
-        _union(F.when(F.size("slots") == 0, tokens)).alias("as_written"),
-        _union(F.arrays_zip("slots", "fillers")).alias("pairs"),
-    )
+    is_sought = F.col("anchor") | (F.size("slots") == 0)
+    sought, dense = windows.where(is_sought), windows.where(~is_sought)
+    begun = materialize(_alignments(_evidence(_sightings(texts, sought).join(sought, "hash"))))
+    alignments = _alignments(begun.unionByName(_extensions(begun, texts, dense)))
+
+    pairs = F.col("pairs")
     values = F.least(*(F.size(F.array_distinct(pairs[side])) for side in ("slots", "fillers")))
     consistent = values >= min_consistency * F.size(pairs)
+    accepted = consistent & (F.col("telling") | ~F.col("gaps"))
     changed = F.exists(pairs, lambda pair: pair.slots != pair.fillers)
-    counted = F.when(consistent, F.col("as_template")).otherwise(F.col("as_written"))
-    found = alignments.groupBy(*item).agg(
+    counted = F.when(accepted, F.col("as_template")).otherwise(F.col("as_written"))
+    found = alignments.groupBy(*_LEAK).agg(
         F.size(_union(counted)).cast("long").alias("matched_tokens"),
-        F.bool_or(consistent & changed).alias("reparameterised"),
+        F.bool_or(accepted & changed).alias("reparameterised"),
     )
     coverage = F.col("matched_tokens") / F.col("n_tokens")
     return found.where((coverage >= min_coverage) | (F.col("matched_tokens") >= min_tokens)).select(
@@ -114,19 +115,69 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     return docs.join(broadcast_if_few(leaky), docs["doc_id"].eqNullSafe(leaky["doc_id"]), "anti")
 
 
+def _sightings(texts: DataFrame, windows: DataFrame) -> DataFrame:
+    """The places in ``texts`` that may hold one of ``windows``, and what fills the slots there."""
+    widths = [row.width for row in windows.select("width").distinct().collect()]
+    bloom = texts.sparkSession.sparkContext.broadcast(_bloom_filter(windows))
+    sightings = texts.mapInArrow(partial(_cut_windows, widths=widths, bloom=bloom), _WINDOWS)
+    return sightings.selectExpr("id AS doc_id", "position AS found_at", "hash", "slots AS fillers")
+
+
+def _extensions(alignments: DataFrame, texts: DataFrame, dense: DataFrame) -> DataFrame:
+    """The evidence of each ``dense`` window, at the place where an anchored alignment puts it."""
+    anchored = alignments.where("anchor").select("doc_id", "item", "offset")
+    expected = anchored.join(dense, "item").withColumn("found_at", F.expr("offset + position"))
+    suspects = materialize(expected.select("doc_id").distinct())
+    reread = texts.join(broadcast_if_few(suspects), F.expr("id <=> doc_id"), "semi")
+    seen = _sightings(reread, dense).toDF("seen_in", "seen_at", "seen_hash", "fillers")
+    in_place = F.expr("doc_id <=> seen_in AND found_at = seen_at AND hash = seen_hash")
+    return _evidence(expected.join(seen, in_place, "left"))
+
+
+def _evidence(matches: DataFrame) -> DataFrame:
+    """What each window adds to its alignment. One without ``fillers`` was not found."""
+    found, tokens = F.col("fillers").isNotNull(), F.col("tokens")
+    return matches.select(
+        *_LEAK,
+        F.expr("found_at - position").alias("offset"),
+        F.when(found, tokens).alias("as_template"),
+        F.when(F.size("slots") == 0, tokens).alias("as_written"),
+        F.arrays_zip("slots", "fillers").alias("pairs"),
+        "anchor",
+        "telling",
+        (~found).alias("gaps"),
+    )
+
+
+def _alignments(evidence: DataFrame) -> DataFrame:
+    return evidence.groupBy(*_LEAK, "offset").agg(
+        *(_union(F.col(name)).alias(name) for name in ("as_template", "as_written", "pairs")),
+        *(F.bool_or(name).alias(name) for name in ("anchor", "telling", "gaps")),
+    )
+
+
 def _union(lists: Column) -> Column:
     """The distinct elements of a group's arrays. Here they are bounded by the item's length."""
     return F.array_distinct(F.flatten(F.collect_set(lists)))
 
 
 def _item_windows(benchmark: DataFrame, width: int, shortest: int) -> DataFrame:
-    """The windows of each distinct item, which is known by the hash ``item`` of its text."""
+    """The windows of each distinct item, which is known by the hash ``item`` of its text.
+
+    A window is ``telling`` if at least half of it is plain words. Such a window is an ``anchor``,
+    and so is the item's template window with the most plain words, if it has any.
+    """
     items = benchmark.groupBy(text_of().alias("text")).agg(F.min("item_id").alias("item_id"))
     items = items.withColumn("id", F.xxhash64("text"))
     widths = range(min(shortest, width), width + 1)
     windows = items.select("id", "text").mapInArrow(partial(_cut_windows, widths=widths), _WINDOWS)
     widest = windows.where(F.col("width") == F.least("n_symbols", F.lit(width)))
-    return widest.join(items.drop("text"), "id").withColumnRenamed("id", "item")
+    n_words, has_slots = F.col("n_words"), F.size("slots") > 0
+    by_words = Window.partitionBy("id").orderBy(has_slots.desc(), n_words.desc(), "position")
+    wordiest = (F.row_number().over(by_words) == 1) & has_slots & (n_words > 0)
+    telling = 2 * n_words >= F.col("width")
+    marked = widest.withColumns({"telling": telling, "anchor": telling | wordiest})
+    return marked.join(items.drop("text"), "id").withColumnRenamed("id", "item")
 
 
 def _bloom_filter(windows: DataFrame) -> np.ndarray:
@@ -157,11 +208,14 @@ def _cut_windows(
     for batch in batches:
         for part in arrays.slices(batch["text"]):
             ids, tokens = batch["id"][part], canonicalise(batch["text"][part])
+            layout = np.cumsum(~tokens.continues), tokens.slots == Slot.NONE
             for reading, min_slots in ((tokens.as_written(), 0), (tokens.as_template(), 1)):
                 for width in widths:
                     hashes = arrays.window_hashes(reading.symbols, width).view(np.int64)
                     places = _passing(hashes, bloom.value) if bloom else np.arange(len(hashes))
-                    yield _window_rows(ids, reading, places, hashes[places], width, min_slots)
+                    yield _window_rows(
+                        ids, reading, places, hashes[places], width, min_slots, *layout
+                    )
 
 
 def _window_rows(
@@ -171,8 +225,14 @@ def _window_rows(
     hashes: np.ndarray,
     width: int,
     min_slots: int,
+    symbol_of: np.ndarray,
+    is_word: np.ndarray,
 ) -> pa.RecordBatch:
-    """Windows that lie in one text. A template window needs a slot, and as many plain words."""
+    """Windows that lie in one text. A template window needs a slot.
+
+    ``symbol_of`` and ``is_word`` give each token's place in the template and whether it is a plain
+    word. Positions are places in the template, so that both readings agree on an alignment.
+    """
     text = np.searchsorted(reading.bounds, places, "right") - 1
     start, end = reading.bounds[text], reading.bounds[text + 1]
     members = places[:, None] + np.arange(width)
@@ -184,11 +244,11 @@ def _window_rows(
         "id": ids.take(text),
         "n_tokens": reading.edges[end] - reading.edges[start],
         "n_symbols": end - start,
-        "position": places - start,
+        "position": symbol_of[reading.edges[places]] - symbol_of[reading.edges[start]],
         "width": np.full(len(places), width, np.int32),
         "hash": hashes,
+        "n_words": is_word[reading.edges[members]].sum(axis=1),
         "tokens": pa.ListArray.from_arrays(np.arange(len(places) + 1) * width, tokens.ravel()),
         "slots": pa.ListArray.from_arrays(arrays.bounds_of(n_slots), values),
     }
-    telling = (n_slots >= min_slots) & (2 * n_slots <= width)
-    return pa.record_batch(rows).filter(telling & (places + width <= end))
+    return pa.record_batch(rows).filter((n_slots >= min_slots) & (places + width <= end))

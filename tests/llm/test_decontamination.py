@@ -93,6 +93,39 @@ def test_a_value_of_several_words_fills_one_slot(spark):
     ]
 
 
+def test_stretches_dense_in_slots_count_beside_an_anchor(spark):
+    item = "Mary has 12 kg, John has 5 kg and Tom has 3 kg. How many in all?"
+    variant = "Priya has 40 lbs, Omar has 9 lbs and Luis has 7 lbs. How many in all?"
+    rows = [
+        (0, variant),
+        (None, f"Set by Anna Maria Novak. {prose(30)}. {variant}"),
+        (2, "Priya has 9 cups, Priya has 9 miles and Luis has 7 lbs. How many in all?"),
+        (3, variant.removesuffix("How many in all?")),
+        (4, variant.replace("How", f"{prose(9)}. How")),
+    ]
+    leaks = find_leaks(table(spark, rows), table(spark, [(1, item)], "item_id"))
+    assert [tuple(row) for row in in_order(leaks)] == [(0, 1, 17, 1, True), (None, 1, 17, 1, True)]
+
+
+def test_plain_words_anchor_a_dense_stretch_beyond_an_edit(spark):
+    item = f"{prose(8)} first 1 kg 2 kg 3 kg 4 kg"
+    text = f"Set by Anna Maria Novak. {prose(8)} next 5 lbs 6 lbs 7 lbs 8 lbs"
+    leaks = find_leaks(documents(spark, [text]), table(spark, [(1, item)], "item_id"))
+    assert bag(leaks.select("matched_tokens", "reparameterised")) == [(16, True)]
+
+
+def test_an_item_dense_throughout_must_match_whole_and_needs_a_word(spark):
+    items = ["Add 12 kg, 5 kg, 8 kg and 3 kg.", "1 2 3 4 5 6 7 8 20 30 40 50 60 70"]
+    texts = [
+        "Add 40 lbs, 9 lbs, 2 lbs and 7 lbs.",
+        "Add 40 lbs, 9 lbs, 2 lbs and stir well.",
+        " ".join(map(str, range(100))),
+        items[1],
+    ]
+    leaks = find_leaks(documents(spark, texts), table(spark, enumerate(items), "item_id"))
+    assert bag(leaks.drop("matched_tokens")) == [(0, 0, 1, True), (3, 1, 1, False)]
+
+
 def test_headings_lists_and_sentences_are_not_merged_into_values():
     texts = ["by Mary Jones. Tom", "Tom", "see Some Very Long Loud Heading", "1 2 twenty", "five"]
     continues = canonicalise(pa.array(texts)).continues
