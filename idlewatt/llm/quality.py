@@ -7,7 +7,6 @@ document's score is the mean probability that a line is good, weighted by the li
 from __future__ import annotations
 
 from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +20,7 @@ from idlewatt.llm.arrays import Character
 from idlewatt.llm.crf import ChainField, fit_field
 from idlewatt.llm.frames import MAX_BROADCAST_ROWS, annotate
 from idlewatt.parameters import check_count
+from idlewatt.session import materialize
 
 FEATURES = (
     "log_length",
@@ -57,10 +57,11 @@ def fit_quality(
 ) -> ChainField:
     """Learn from ``labels`` (``doc_id``, ``quality`` 0 or 1). Lines inherit their document's label.
 
-    The sample is bounded: the ``max_documents`` labelled ids with the smallest hashes, and of a
-    longer document the ``max_lines`` lines in its middle. Null, other and contradictory labels are
-    ignored, as are documents without a line. Of rows that share an id, one counts. If nothing is
-    left, the field gives every line the probability 0.5.
+    The sample is the ``max_documents`` labelled ids with the smallest hashes, each with all of its
+    lines. They share a budget of ``max_documents * max_lines`` lines; in the order of their hashes,
+    one that does not fit what is left of it is passed over. Null, other and contradictory labels
+    are ignored, as are documents without a line. Of rows that share an id, one counts. If nothing
+    is left, the field gives every line the probability 0.5.
     """
     check_count(max_documents, "max_documents", MAX_BROADCAST_ROWS)
     check_count(max_lines, "max_lines")
@@ -77,8 +78,9 @@ def fit_quality(
     lot = F.xxhash64("doc_id")
     chosen = verdicts.orderBy(lot).limit(max_documents)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    excerpts = annotate(sample, "lines array<float>", partial(_excerpts, max_lines=max_lines))
-    examples = excerpts.groupBy(lot.alias("lot"), "label").agg(F.max("lines").alias("lines"))
+    described = annotate(sample, "lines array<float>", _line_features)
+    examples = described.groupBy(lot.alias("lot"), "label").agg(F.max("lines").alias("lines"))
+    examples = _within_budget(materialize(examples), max_documents * max_lines)
     examples = examples.toArrow().sort_by("lot")
 
     features = pc.list_flatten(examples["lines"]).to_numpy().reshape(-1, len(FEATURES))
@@ -149,14 +151,24 @@ def _score(texts: pa.Array, field: ChainField) -> dict:
     }
 
 
-def _excerpts(texts: pa.Array, max_lines: int) -> dict:
+def _line_features(texts: pa.Array) -> dict:
     features, _, bounds = describe_lines(texts)
-
-    def middle(start: int, end: int) -> np.ndarray:
-        start += max(end - start - max_lines, 0) // 2
-        return features[start:end][:max_lines].astype(np.float32).ravel()
-
-    return {"lines": [middle(start, end) for start, end in pairwise(bounds)]}
+    values = features.astype(np.float32).ravel()
+    return {"lines": pa.ListArray.from_arrays(bounds * len(FEATURES), values)}
+
+
+def _within_budget(examples: DataFrame, budget: int) -> DataFrame:
+    """The whole documents that fit into ``budget`` lines, tried in the order of their lots."""
+    passed_over = []
+    for lot, n_values in sorted(examples.select("lot", F.size("lines")).collect()):
+        if (n_lines := n_values // len(FEATURES)) <= budget:
+            budget -= n_lines
+        else:
+            passed_over.append(lot)
+    if not passed_over:
+        return examples
+    lots = examples.sparkSession.createDataFrame(pa.table({"lot": passed_over}))
+    return examples.join(F.broadcast(lots), "lot", "anti")
 
 
 def _starts(firsts: np.ndarray, count: int) -> np.ndarray:

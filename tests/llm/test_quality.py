@@ -106,6 +106,14 @@ def test_the_training_sample_is_bounded(training, monkeypatch):
     assert 8 <= fit_quality(*training, max_documents=10, max_lines=2) <= 20
 
 
+def test_training_documents_are_taken_whole(spark, monkeypatch):
+    monkeypatch.setattr(quality, "fit_field", lambda features, *_: len(features))
+    docs = documents(spark, ["\n".join(map(good_line, range(n))) for n in (250, 7, 400, 30)])
+    labels = labels_of(spark, [(n, 1) for n in range(4)])
+    assert fit_quality(docs, labels) == 687
+    assert fit_quality(docs, labels, max_documents=4, max_lines=10) == 37
+
+
 def test_held_out_documents_are_classified(spark, sample_dir):
     labels = queries.read_table(spark, sample_dir, "labels")
     held_out = queries.document_quality(spark, sample_dir).where("held_out").join(labels, "doc_id")
