@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from idlewatt.feeds import COLUMN_TYPES
 from idlewatt.functions.dates import month_start
 from idlewatt.operators.day_masks import distinct_rows
 from idlewatt.operators.filters import between_days, without_nan
-from idlewatt.operators.joins import narrow, without_keys
+from idlewatt.operators.joins import crowded_parts, narrow, narrow_in_place, without_keys
 from idlewatt.session import cached
 from idlewatt.sources.table import UNDATED, Footprint, Table
 
@@ -39,11 +40,26 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str] = REVISION_
 def stored_matches(
     table: Table, batch: DataFrame, on: Sequence[str], footprint: Footprint
 ) -> DataFrame:
-    """:func:`narrow` a table to a batch, reading only its days. ``on`` must include the date."""
-    stored = table.read_months(footprint.months)
-    if footprint.first_day and UNDATED not in footprint.months:
-        stored = between_days(stored, footprint.first_day, footprint.last_day, table.day_of(stored))
-    return narrow(stored, batch, on, footprint.rows)
+    """:func:`narrow` a table to a batch, reading only its days. ``on`` must determine the date.
+
+    A batch too large to broadcast is taken day by day. Its fullest days bring all their stored
+    rows, for the caller's exact join or grouping to sort out, and the others only their matches.
+    A few late records thus never draw the rest of their months into a shuffle.
+    """
+    if table.layout.day in on:
+        day_number = F.zeroifnull(F.unix_date(table.day_of(batch)))
+        crowded = crowded_parts(batch, day_number, footprint.rows)
+        matching = partial(narrow_in_place, crowded=crowded)
+    else:
+        matching = partial(narrow, count=footprint.rows)
+
+    def keep(stored: DataFrame) -> DataFrame:
+        if footprint.first_day and UNDATED not in footprint.months:
+            day = table.day_of(stored)
+            stored = between_days(stored, footprint.first_day, footprint.last_day, day)
+        return matching(stored, batch, on)
+
+    return table.read_months(footprint.months, keep)
 
 
 def stored_months(
