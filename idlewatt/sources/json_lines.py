@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from idlewatt.operators.filters import without_nan
 
 JSON_OPTIONS = {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"}
+# A gzip file cannot be split between readers, so none may grow with the table.
+LINES_PER_FILE = 1_000_000
 
 
 def export_folder(out_dir: str, name: str) -> str:
@@ -18,11 +20,14 @@ def export_folder(out_dir: str, name: str) -> str:
     return f"{out_dir}/{name}/{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
-def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
+def write_json_lines(rows: DataFrame, path: str, compression: str = "none") -> DataFrame:
     """Write one object per row to a new folder and return the rows as read back.
 
     NaN is written as null, because JSON has no spelling for it.
     """
-    without_nan(rows).write.options(**JSON_OPTIONS).json(path)
+    writer = without_nan(rows).write.options(**JSON_OPTIONS)
+    if compression != "none":
+        writer = writer.options(compression=compression, maxRecordsPerFile=LINES_PER_FILE)
+    writer.json(path)
     reader = rows.sparkSession.read.schema(rows.schema).options(**JSON_OPTIONS)
     return reader.json(path, mode="FAILFAST")

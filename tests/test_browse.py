@@ -1,5 +1,6 @@
 """The record browser, table status and the exports."""
 
+import gzip
 import json
 import math
 from pathlib import Path
@@ -164,7 +165,8 @@ def test_json_lines_give_back_the_rows(spark, awkward_dir, tmp_path):
     assert sorted(objects, key=repr) == sorted(stored.to_pylist(), key=repr)
     keys = [(row.facility, row.period and row.period.isoformat()) for row in exported]
     assert keys == [(members["facility"], members["period"]) for members in objects]
-    assert len(_json_lines(tmp_path)) == len(objects)
+    texts = [gzip.decompress(file.read_bytes()) for file in tmp_path.rglob("part-*.json.gz")]
+    assert len([json.loads(line) for text in texts for line in text.splitlines()]) == len(objects)
 
 
 def test_analytics_export_writes_what_the_reports_return(spark, fleet_dir, tmp_path):
