@@ -38,24 +38,28 @@ def split_into_ranges(
     key = F.struct(*(part for name in by for part in (F.isnull(name).alias(f"_no_{name}"), name)))
     keyed = rows.withColumn("_key", key)
     sample = rows.sample(min(bounds / max(rows.count(), 1), 1.0)).orderBy(*order).limit(2 * bounds)
-    drawn = dict.fromkeys(bound for (bound,) in sample.select(F.to_json(key)).collect())
-    keys = F.from_json(F.lit(f"[{','.join(drawn)}]"), T.ArrayType(keyed.schema["_key"].dataType))
+    drawn = list(dict.fromkeys(bound for (bound,) in sample.select(F.to_json(key)).collect()))
+    key_array = T.ArrayType(keyed.schema["_key"].dataType)
+
+    def literal(some: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(some)}]"), key_array)
 
     def precedes_row(bound: Column) -> Column:
         smaller = bound < F.col("_key")
         first_differs = (bound[by[0]] != F.col(by[0])).eqNullSafe(True)
         return smaller != first_differs if descending else smaller
 
-    def search(passed: Column, step: Column) -> Column:
-        return F.when(precedes_row(F.get(keys, passed + step - 1)), passed + step).otherwise(passed)
-
-    def range_after(passed: Column) -> Column:
-        return 2 * passed + F.get(keys, passed).eqNullSafe(F.col("_key")).cast("int")
-
-    steps = [1 << power for power in range(len(drawn).bit_length(), -1, -1)]
-    number = F.aggregate(F.lit(steps), F.lit(0), search, range_after)
+    # A binary search, which finds one bit of the number of bounds passed at each step. Spark
+    # compiles these plain columns, whereas it would interpret a lambda for every row.
+    passed, searched = F.col("_passed"), keyed.withColumn("_passed", F.lit(0))
+    for step in (1 << power for power in reversed(range(len(drawn).bit_length()))):
+        middle = F.get(literal(drawn[step - 1 :: 2 * step]), passed)
+        bit = F.when(precedes_row(middle), 1).otherwise(0)
+        searched = searched.withColumn("_passed", 2 * passed + bit)
+    keys = literal(drawn)
+    number = 2 * passed + F.get(keys, passed).eqNullSafe(F.col("_key")).cast("int")
     # A generator keeps later filters from repeating the binary search.
-    ranged = keyed.withColumn(RANGE, F.explode(F.array(number))).drop("_key")
+    ranged = searched.withColumn(RANGE, F.explode(F.array(number))).drop("_key", "_passed")
     sizes = dict(ranged.groupBy(RANGE).count().collect())
     starts = accumulate((sizes.get(n, 0) for n in range(2 * len(drawn) + 1)), initial=0)
     places = rows.sparkSession.range(1, numPartitions=1).select(F.posexplode(keys))
