@@ -14,7 +14,14 @@ from idlewatt.functions.dates import (
     span_label,
 )
 from idlewatt.functions.numeric import clamp, exact_mean, exact_total, megawatt_hours, round_scaled
-from idlewatt.operators.daily import daily_series, in_date_order, known_days, per_day
+from idlewatt.operators.daily import (
+    daily_series,
+    in_date_order,
+    known_days,
+    pack_months,
+    per_day,
+    unpack_months,
+)
 from idlewatt.parameters import Day
 from idlewatt.sources.warehouse import Warehouse
 
@@ -90,11 +97,15 @@ def lost_energy_rollup(
 
 
 def roll_up_losses(plants: DataFrame) -> DataFrame:
-    """Weight by capacity. The six levels are built from plant-months and not from daily rows."""
+    """Weight by capacity. The six levels are built from plant-months and not from daily rows.
+
+    Repeated days are resolved within packed months, so no task keeps an entry for every day.
+    """
+    packed = pack_months(plants, PLANT, "capacity", "outage")
     months = (
-        per_day(plants, PLANT, "capacity", "outage")
+        unpack_months(packed, ["facility", "month"], "capacity", "outage")
         .where("capacity > 0 AND outage IS NOT NULL")
-        .groupBy("facility", month_start("period").alias("month"))
+        .groupBy("facility", "month")
         .agg(
             F.count("*").alias("days"),
             exact_total("outage").alias("outage"),
