@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from idlewatt.feeds import COLUMN_TYPES
 from idlewatt.functions.dates import month_start
-from idlewatt.operators.day_masks import distinct_rows
+from idlewatt.operators.day_masks import distinct_rows, subtract_rows
 from idlewatt.operators.filters import between_days, without_nan
 from idlewatt.operators.joins import crowded_parts, narrow, narrow_in_place, without_keys
 from idlewatt.session import cached
@@ -23,8 +23,7 @@ REVISION_ORDER = ("fetched_at", "outage", "capacity", "percentOutage")
 def union_without_repeats(first: DataFrame, second: DataFrame) -> DataFrame:
     """Each distinct row of two inputs once. Columns match by name; null and NaN are equal."""
     rows = without_nan(first.unionByName(second, allowMissingColumns=True))
-    is_daily = ("period", "date") in rows.dtypes and set(rows.columns) <= set(COLUMN_TYPES)
-    return distinct_rows(rows) if is_daily else rows.distinct()
+    return distinct_rows(rows) if _is_daily(rows) else rows.distinct()
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str] = REVISION_ORDER) -> DataFrame:
@@ -77,13 +76,20 @@ def new_rows(
 
     The batch and its stored look-alikes are grouped together, so one shuffle removes both the
     batch's own repeats and what is stored. Other columns come from the copy that sorts first.
+
+    Daily readings that are compared whole are grouped by month, with their days as masks. A task
+    then holds and shuffles a steady reading once, instead of once for each of its days.
     """
+    others = [name for name in batch.columns if name not in identity]
+    if _is_daily(batch) and not others:
+        if not table.exists:
+            return distinct_rows(batch)
+        return subtract_rows(batch, stored_matches(table, batch, identity, footprint))
     rows = batch.withColumn("_stored", F.lit(False))
     if table.exists:
         stored = stored_matches(table, batch, identity, footprint)
         marked = stored.select(*identity, F.lit(True).alias("_stored"))
         rows = rows.unionByName(marked, allowMissingColumns=True)
-    others = [name for name in batch.columns if name not in identity]
     first = (F.min(F.struct(*others))[name].alias(name) for name in others)
     groups = rows.groupBy(*identity).agg(F.bool_or("_stored").alias("_stored"), *first)
     return groups.where(~F.col("_stored")).select(*batch.columns)
@@ -121,3 +127,7 @@ def replace_keys(
                 footprint.months,
                 lambda old: without_keys(old, replaced, footprint.rows).unionByName(rows),
             )
+
+
+def _is_daily(rows: DataFrame) -> bool:
+    return ("period", "date") in rows.dtypes and set(rows.columns) <= set(COLUMN_TYPES)

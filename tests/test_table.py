@@ -57,6 +57,16 @@ def test_append_takes_nan_for_null_and_keeps_revisions(store, rows, monkeypatch,
     assert bag(store.units()) == bag([NEW, revised])
 
 
+def test_append_tells_the_days_of_one_reading_apart(store, rows):
+    days = [None, day("1969-12-31"), *(day("2024-01-01") + dt.timedelta(n) for n in range(92))]
+    readings = [("1", None, period, 9.0, None, 0.0) for period in days]
+    append_new(store.table("generator"), rows(*readings[1::2]))
+    before = store.table("generator")
+    append_new(store.table("generator"), rows(*readings[:-1], *readings[:40]))
+    assert bag(store.table("generator").read_since(before)) == bag(readings[::2])
+    assert bag(store.units()) == bag(readings)
+
+
 def test_an_empty_batch_writes_nothing(store, rows, tmp_path):
     append_new(store.table("generator"), rows())
     assert not list(tmp_path.iterdir())
