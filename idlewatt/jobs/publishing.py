@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idlewatt.feeds import FEEDS, NATIONAL, PLANTS, UNITS, Feed
-from idlewatt.operators.daily import unpack_months
-from idlewatt.operators.day_masks import month_masks
+from idlewatt.operators.day_masks import key_tallies
 from idlewatt.operators.merge import new_rows
 from idlewatt.operators.records import across_feeds, typed_rows
 from idlewatt.session import cached, concurrently, materialize
@@ -72,9 +71,9 @@ def audited_publish(spark: SparkSession, data_dir: str, *, out_dir: str | None =
 def day_counts(stored: DataFrame, batch: DataFrame, new: DataFrame, feed: Feed) -> DataFrame:
     """Per day: the plants, units or nation ``reporting``, the ``new_rows``, and if ``fetched``."""
     series = feed.key[:-1]
-    reporting = unpack_months(month_masks(stored.unionByName(new), series), [])
+    reporting = key_tallies(stored.unionByName(new), series)
     marks = (
-        reporting.selectExpr("period", "1 AS reporting", "0 AS new_rows", "false AS fetched")
+        reporting.selectExpr("period", "keys AS reporting", "0 AS new_rows", "false AS fetched")
         .union(new.selectExpr("period", "0", "1", "true"))
         .union(batch.selectExpr("period", "0", "0", "true"))
     )

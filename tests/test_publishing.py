@@ -1,13 +1,15 @@
 """Audited publishing and repairs of the unit history, on cases worked out by hand."""
 
+import datetime as dt
 import math
 
 import pytest
 
 import idlewatt
+from idlewatt.operators.day_masks import key_tallies
 from idlewatt.sources.table import Table
 from idlewatt.sources.warehouse import Warehouse
-from tests.builders import NAN, bag, day, fetched, tuples, write_tables
+from tests.builders import NAN, bag, day, fetched, frame, tuples, write_tables
 
 DAY = day("2026-03-01")
 # The plants and units delivered for each day, and whether the nation reported.
@@ -64,6 +66,19 @@ def test_only_complete_days_are_published(spark, delivered):
     assert store.table("generator").version == 1
 
 
+@pytest.mark.parametrize("key", [(), ("facility",), ("facility", "generator")])
+def test_series_are_counted_on_every_day_of_a_long_history(spark, key):
+    days = [None, *(day("1968-07-01") + dt.timedelta(n) for n in range(1100))]
+    units = {2: ("1", 1), 3: ("1", 2), 5: ("2", 1), 7: ("3", None)}
+    readings = [
+        (*unit, period, 9.0, 0.0, 0.0) for step, unit in units.items() for period in days[::step]
+    ]
+    twins = [("4", *reading[1:]) for reading in readings]
+    rows = frame(spark, "unit_days", readings * 2 + twins)
+    expected = rows.select(*key, "period").dropna().distinct().groupBy("period").count()
+    assert bag(key_tallies(rows, key).groupBy("period").sum("keys")) == bag(expected)
+
+
 def test_the_next_run_completes_a_broken_one_and_releases_a_held_day(spark, delivered, monkeypatch):
     append = Table.append
 
